@@ -36,9 +36,12 @@ def compact(table: PartitionedTable, target_bytes: int = DEFAULT_FILE_BYTES) ->
     found = fragmented.collect()
     row_counts = {tuple(row[name] for name in table.partition_by): row.rows for row in found}
     if row_counts:
-        layout = partial(_one_task_per_file, table, fragmented, sum(row.needed for row in found))
-        with table.rewrite(table.read(row_counts.keys()), row_counts.keys(), layout) as staged:
-            table.check_row_counts(staged, row_counts)
+        table.rewrite(
+            table.read(row_counts.keys()),
+            row_counts.keys(),
+            before=partial(table.check_row_counts, expected=row_counts),
+            layout=partial(_one_task_per_file, table, fragmented, sum(row.needed for row in found)),
+        )
     return before
 
 

@@ -132,8 +132,7 @@ def _replace_exports(
     with materialized(arriving) as added:
         days = cleaned.partitions_of(added.unionByName(candidates.join(exports, list(EXPORT_KEY), "semi")))
         kept = cleaned.read(days).join(exports, list(EXPORT_KEY), "anti")
-        with cleaned.rewrite(added.unionByName(kept), days) as merged:
-            on_change(merged, days)
+        cleaned.rewrite(added.unionByName(kept), days, before=lambda merged: on_change(merged, days))
     return days
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulselake.datasets import Dataset
+from pulselake.functions.sql import with_columns
 from pulselake.operators.cleaning import add_date_parts
 from pulselake.plans.lake import Lake
 from pulselake.sources.partitioned import PartitionedTable
@@ -42,10 +43,11 @@ def read_mixed_parquet(spark: SparkSession, root: str, schema: str) -> DataFrame
     return files.load(root).select("path", "content").mapInArrow(decode, schema)
 
 
-def migrate_zone(lake: Lake, dataset: Dataset, legacy_root: str) -> None:
+def migrate_zone(lake: Lake, dataset: Dataset, legacy_root: str, account_id: int | None = None) -> None:
     """Copy a day-partitioned zone of mixed types into the lake's cleaned zone, and check each day's count.
 
     The legacy zone stays as it is. Its days replace those of the cleaned zone, so a rerun adds nothing.
+    One person's zone names no exports: with ``account_id``, its rows become that account's export of their day.
     """
     legacy, target = PartitionedTable(lake.spark, legacy_root, dataset.schema), lake.cleaned(dataset)
     if legacy.path == target.path:
@@ -54,5 +56,11 @@ def migrate_zone(lake: Lake, dataset: Dataset, legacy_root: str) -> None:
     expected = legacy.row_counts(legacy.read())
     if expected:
         rows = read_mixed_parquet(lake.spark, legacy.path, dataset.schema)
+        if account_id is not None:
+            rows = with_columns(
+                rows,
+                account_id=f"coalesce(account_id, {account_id})",
+                export_date=f"coalesce(export_date, date({dataset.time.name}))",
+            )
         target.replace(add_date_parts(rows, dataset.time.name))
         target.check_row_counts(target.read(expected.keys()), expected)

@@ -6,39 +6,48 @@ matched against its own header; Spark's CSV reader would apply one column order
 Spark lists no file of zero bytes, so such a file doesn't appear.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pulselake.datasets import DATASETS
 from pulselake.functions.sql import named
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _listing_options(export_date: dt.date | None = None) -> dict[str, str]:
+    """Options under which only CSV files, or only the exports of one date, are opened."""
+    names = [dataset.file_name(export_date) for dataset in DATASETS] if export_date else ["*.csv"]
+    return {"recursiveFileLookup": "true", "pathGlobFilter": "{" + ",".join(names) + "}"}
+
+
 def read_export_folder(
-    spark: SparkSession, root: str, account_id: int | None = None, file_glob: str = "*"
+    spark: SparkSession, root: str, account_id: int | None = None, export_date: dt.date | None = None
 ) -> DataFrame:
-    """The folder's files. Those whose name doesn't fit ``file_glob`` aren't opened."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=file_glob)
+    """The folder's CSV files, or only its exports of ``export_date``."""
+    reader = spark.read.format("binaryFile").options(**_listing_options(export_date))
     return _as_versions(reader.load(root), account_id)
 
 
 def stream_export_folder(spark: SparkSession, root: str, account_id: int | None = None) -> DataFrame:
-    """The folder's files as they arrive.
+    """The folder's CSV files as they arrive.
 
     Spark reads each path once, so a correction must come under a new one, such as
     ``ROOT/corrected/ACCOUNT/FILE_NAME``, or be loaded by a batch run.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_versions(reader.options(recursiveFileLookup=True).load(root), account_id)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_listing_options())
+    return _as_versions(reader.load(root), account_id)
 
 
 def _as_versions(files: DataFrame, account_id: int | None) -> DataFrame:
-    """A changed file is a new version. Files outside any account's folder aren't uploads."""
-    parent_folder = "try_element_at(split(path, '/'), -2)"
+    """A changed file is a new version. A file that belongs to no account isn't an upload."""
+    folder_account = "try_cast(try_element_at(split(path, '/'), -2) AS bigint)"
     since_1970 = "unix_micros(modificationTime) * INTERVAL '0.000001' SECOND"
     versions = files.select(
         *named(
             version_id="xxhash64(path, modificationTime, length)",
-            account_id=f"try_cast({parent_folder if account_id is None else account_id} AS bigint)",
+            account_id=folder_account if account_id is None else f"coalesce({folder_account}, {account_id})",
             file_name="substring_index(path, '/', -1)",
             arrived_at=f"TIMESTAMP_NTZ '1970-01-01' + {since_1970}",
             content="make_valid_utf8(string(content))",

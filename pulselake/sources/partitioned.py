@@ -7,8 +7,7 @@ the executors.
 import datetime as dt
 import json
 import secrets
-from collections.abc import Callable, Iterator, Mapping, Sequence, Set
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence, Set
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -125,23 +124,27 @@ class PartitionedTable:
                 return
             touched = self.partitions_of(changed)
             kept = self.read(touched).join(changed, list(key), "anti")
-            with self.rewrite(changed.unionByName(kept), touched):
-                pass
+            self.rewrite(changed.unionByName(kept), touched)
 
-    @contextmanager
     def rewrite(
-        self, rows: DataFrame, partitions: Set[Partition], layout: Layout | None = None
-    ) -> Iterator[DataFrame]:
+        self,
+        rows: DataFrame,
+        partitions: Set[Partition],
+        *,
+        before: Callable[[DataFrame], None] | None = None,
+        layout: Layout | None = None,
+    ) -> None:
         """Replace ``partitions`` with ``rows``, which may have been read from them.
 
         Spark replaces a partition by dropping its folder before it moves the new one in, so a stop
-        in between would lose rows. They are therefore staged first. The block gets the staged rows,
+        in between would lose rows. They are therefore staged first. ``before`` gets the staged rows,
         to check them or derive other tables, and the table changes only if it succeeds. From then
         on, ``recover`` completes whatever a stop leaves undone.
         """
         with self._storage.working_folder(f"{self.path}/_rewrites") as folder:
             staged = write_table(rows, f"{folder}/rows")
-            yield staged
+            if before:
+                before(staged)
             self._storage.write_text(f"{folder}/partitions.json", json.dumps(list(partitions)))
             with self._storage.marker(f"{folder}/pending"):
                 self._overwrite((layout or self._rebalance)(staged), partitions)

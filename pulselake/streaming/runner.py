@@ -36,6 +36,17 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, inter
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. The first failure stops the others and is raised."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def append_stream(rows: DataFrame, table: PartitionedTable, checkpoint: str, interval: Interval) -> StreamingQuery:
     """Append through Spark's file sink, whose commit log shows readers each batch exactly once."""
     writer = rows.writeStream.format("parquet").partitionBy(*table.partition_by).option("path", table.path)

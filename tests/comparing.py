@@ -1,13 +1,14 @@
 """Comparing results with each other and with DuckDB, in any row order."""
 
-import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 TABLES = ("export_files", "health_readings", "workout_sessions", "stream_records", "object_events")
+TOLERANCE = 1e-9
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -21,21 +22,21 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """Rows in an order that small differences between doubles don't change."""
-    exact_first = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema.types[index]))
+def _sorted(table: pa.Table) -> pa.Table:
+    """The rows in an order that small differences between doubles don't change."""
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    coarse = [column.cast(pa.float32()) for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(number): column for number, column in enumerate(exact + coarse)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
-    def key(row: tuple) -> list[tuple]:
-        values = (row[index] for index in exact_first)
-        return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in values]
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=key)
-
-
-def _is_same(actual: object, expected: object) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
-    return actual == expected
+def _are_same(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> pa.ChunkedArray:
+    if pa.types.is_floating(actual.type):
+        allowed = pc.multiply(pc.add(pc.abs(expected), 1), TOLERANCE)
+        same = pc.less_equal(pc.abs(pc.subtract(actual, expected)), allowed)
+    else:
+        same = pc.equal(actual, expected)
+    return pc.coalesce(same, pc.and_(actual.is_null(), expected.is_null()))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -44,5 +45,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     columns, expected_columns = ([(field.name, field.type) for field in rows.schema] for rows in (actual, expected))
     assert columns == expected_columns, f"columns {columns} instead of {expected_columns}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_is_same, row, expected_row)), f"{row} instead of {expected_row}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        row = pc.index(_are_same(actual[name], expected[name]), False).as_py()
+        assert row == -1, f"{name}: {actual.slice(row, 1).to_pylist()} instead of {expected.slice(row, 1).to_pylist()}"
