@@ -6,7 +6,7 @@ from pulselake.analytics.days import IN_DAY_ORDER, workout_days
 from pulselake.analytics.workouts import typed_sessions
 from pulselake.functions.measures import round_half_up
 from pulselake.functions.sql import named, with_columns
-from pulselake.operators.running import accumulate
+from pulselake.operators.running import accumulate, in_stretches
 
 # The number of days over which each decaying average of the load fades.
 _FADING_DAYS = {"fitness": 42, "fatigue": 7}
@@ -35,7 +35,8 @@ def distance_records(sessions: DataFrame) -> DataFrame:
     starts = with_distance.groupBy(*keys, "start").agg(*named(distance_km="max(distance_km)"))
     # The record holder is the longest session and, of equals, the earliest.
     standing = "struct(-distance_km AS minus_km, start)"
-    compared = accumulate(starts, "min", standing, keys=keys, order="start", chunk="date(start)")
+    by_start = {"keys": keys, "order": ["start"]}
+    compared = accumulate(in_stretches(starts, **by_start), "min", standing, **by_start)
     return compared.where("earlier IS NULL OR distance_km > -earlier.minus_km").select(
         *starts.columns,
         *named(

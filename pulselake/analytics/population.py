@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulselake.analytics.days import ACCOUNT_DAY, week_start
 from pulselake.functions.measures import heart_rate_midpoint, kj_to_kcal, round_half_up
 from pulselake.functions.sql import named, with_columns
+from pulselake.operators.lookup import look_up
 from pulselake.operators.running import cumulative_counts
 
 # Sums are rounded so that the order of addition can't break a tie. Names are in alphabetical order.
@@ -51,8 +52,7 @@ def weekly_rhythm(readings: DataFrame) -> DataFrame:
 def measure_correlations(readings: DataFrame) -> DataFrame:
     """Spearman's correlation for each pair of five daily figures, over the account-days that have all five.
 
-    Ranks come from counts of distinct values, so no task sorts all days. Heart rates have few values;
-    adaptive execution splits their partitions in the join that hands the ranks back.
+    Ranks come from counts of distinct values, so no task sorts all days.
     """
     days = (
         readings.where("date IS NOT NULL")
@@ -66,7 +66,7 @@ def measure_correlations(readings: DataFrame) -> DataFrame:
         "measure", "value", "below + (copies - total) / 2 AS rank"
     )
     rank_columns = {name: f"max(if(measure = {number}, rank, NULL))" for number, name in enumerate(_CORRELATED)}
-    ranked = values.join(ranks, ["measure", "value"]).groupBy(*ACCOUNT_DAY).agg(*named(**rank_columns))
+    ranked = look_up(values, ranks, ["measure", "value"]).groupBy(*ACCOUNT_DAY).agg(*named(**rank_columns))
     pairs = ", ".join(
         f"struct('{a}' AS measure_a, '{b}' AS measure_b, count(*) AS account_days, "
         f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a}) * sum({b} * {b}))) AS rank_correlation)"

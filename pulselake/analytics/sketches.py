@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, which each task builds from its own rows and Spark merges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from pulselake.analytics.days import week_start
 from pulselake.analytics.workouts import typed_sessions
@@ -11,13 +11,16 @@ from pulselake.functions.sql import named, with_columns
 _HLL_BITS = 14
 
 _PERCENTS = (1, 25, 50, 75, 95, 99)
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 4000
+# The size of a KLL sketch: about 200 KB, for ranks within 0.04% at 99% confidence.
+_KLL_SIZE = 8192
 
 # With this many counters, a type's count is off by under 0.1% of the month's sessions.
 _TRACKED_TYPES = 4096
 _REPORTED_SHARE = 0.0075
 
+# A month gets a sketch from every task. They are merged in lanes first, so that no one task merges them all.
+_LANE = "spark_partition_id() % 512"
+
 
 def daily_account_sketches(readings: DataFrame, sessions: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` per day, of the accounts with a reading or a workout on it."""
@@ -38,26 +41,39 @@ def active_accounts(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_lanes(rows: DataFrame, time: str) -> GroupedData:
+    return with_columns(rows, month_start=f"trunc({time}, 'month')", lane=_LANE).groupBy("month_start", "lane")
+
+
 def measure_quantiles(readings: DataFrame) -> DataFrame:
     """Each health measure's estimated quantiles for each month. Every estimate is a value that occurs."""
-    shares = ", ".join(f"{percent / 100}D" for percent in _PERCENTS)
-    summaries = ", ".join(
-        f"struct('{name}' AS measure, count({name}) AS value_count, "
-        f"approx_percentile({name}, array({shares}), {_RANK_ACCURACY}) AS estimates)"
+    each_measure = ", ".join(
+        f"struct('{name}' AS measure, count({name}) AS n, kll_sketch_agg_double({name}, {_KLL_SIZE}) AS sketch)"
         for name in HEALTH.measures
     )
-    months = readings.where("date IS NOT NULL").groupBy(*named(month_start="trunc(date, 'month')"))
-    measures = months.agg(*named(summaries=f"array({summaries})")).selectExpr("month_start", "inline(summaries)")
-    percents = f"array({', '.join(map(str, _PERCENTS))})"
-    estimates = measures.selectExpr("*", f"inline(arrays_zip({percents}, estimates)) AS (percent, estimate)")
+    lanes = _monthly_lanes(readings.where("date IS NOT NULL"), "date").agg(*named(measures=f"array({each_measure})"))
+    months = (
+        lanes.selectExpr("month_start", "inline(measures)")
+        .where("n > 0")
+        .groupBy("month_start", "measure")
+        .agg(*named(value_count="sum(n)", sketch=f"kll_merge_agg_double(sketch, {_KLL_SIZE})"))
+    )
+    percents, shares = ", ".join(map(str, _PERCENTS)), ", ".join(f"{percent / 100}D" for percent in _PERCENTS)
+    quantiles = f"arrays_zip(array({percents}), kll_sketch_get_quantile_double(sketch, array({shares})))"
+    estimates = months.selectExpr("*", f"inline({quantiles}) AS (percent, estimate)")
     return estimates.select("month_start", "measure", "percent", "value_count", "estimate")
 
 
 def frequent_types(sessions: DataFrame) -> DataFrame:
     """Each month's common workout types: all with 1% of its sessions or more, and none with under 0.5%."""
-    candidates = f"approx_top_k(workout_type, {int(1 / _REPORTED_SHARE) + 50}, {_TRACKED_TYPES})"
-    months = typed_sessions(sessions).groupBy(*named(month_start="trunc(start, 'month')"))
-    top = with_columns(months.agg(*named(top=candidates, month_sessions="count(*)")), type="explode(top)")
+    lanes = _monthly_lanes(typed_sessions(sessions), "start").agg(
+        *named(n="count(*)", sketch=f"approx_top_k_accumulate(workout_type, {_TRACKED_TYPES})")
+    )
+    months = lanes.groupBy("month_start").agg(
+        *named(month_sessions="sum(n)", sketch=f"approx_top_k_combine(sketch, {_TRACKED_TYPES})")
+    )
+    # No more than 200 types can have 0.5% each.
+    top = with_columns(months, type="explode(approx_top_k_estimate(sketch, 200))")
     return top.where(f"type.count >= month_sessions * {_REPORTED_SHARE}").selectExpr(
         "month_start", "type.item AS workout_type", "type.count AS estimated_sessions", "month_sessions"
     )

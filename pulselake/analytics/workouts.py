@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pulselake.analytics.days import week_start
 from pulselake.functions.sql import named, with_columns
 from pulselake.functions.times import duration_seconds, seconds_to_minutes
+from pulselake.operators.lookup import look_up
 from pulselake.operators.running import cumulative_counts
 from pulselake.sources.workspace import materialize
 
@@ -77,7 +78,7 @@ def frequent_combinations(sessions: DataFrame, min_percent: int = 1, min_baskets
     needed = max(min_baskets, -(-total * min_percent // 100))
     items = weekly.distinct()
     common = items.groupBy("workout_type").count().where(f"count >= {needed}")
-    marked = items.join(common, "workout_type", "left").groupBy("account_id", "week")
+    marked = look_up(items, common, ["workout_type"], "left").groupBy("account_id", "week")
     baskets = marked.agg(*named(items="collect_list(if(count IS NULL, NULL, workout_type))")).select("items")
     # The miner takes a share and rounds it up to a count; half a basket keeps that clear of rounding error.
     miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(total, 1)))

@@ -61,11 +61,8 @@ def _watch(args: argparse.Namespace) -> None:
 def _land(args: argparse.Namespace) -> None:
     """Land the ingestion stream in the raw zone."""
     lake = _lake(args)
-    records = STREAM_RECORDS.stream(lake.spark, args.tables)
-    if args.route_errors:
-        await_all(route_records(lake, records, args.interval))
-    else:
-        await_all([land_records(lake, records, args.interval)])
+    start = route_records if args.route_errors else land_records
+    start(lake, STREAM_RECORDS.stream(lake.spark, args.tables), args.interval).awaitTermination()
 
 
 def _rejected(args: argparse.Namespace) -> None:

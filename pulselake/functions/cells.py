@@ -42,8 +42,8 @@ def parse_number(cell: str) -> str:
 
 
 def finite(number: str) -> str:
-    """The double if it is finite, else null."""
-    return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
+    """The double if it is finite, else null. The remainder tells them apart with one evaluation of ``number``."""
+    return f"nanvl({number} % double('Infinity'), NULL)"
 
 
 def whole(number: str) -> str:

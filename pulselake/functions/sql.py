@@ -18,6 +18,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def doubles(numbers: Iterable[float]) -> str:
+    """An array literal that holds exactly these finite doubles."""
+    return f"array({', '.join(f'{float(number)!r}D' for number in numbers)})"
+
+
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -9,9 +9,11 @@ An account with more distinct values than that can hold is clipped by one Spark
 from pyspark.sql import DataFrame
 
 from pulselake.functions.sql import named, with_columns
+from pulselake.operators.lookup import look_up
 from pulselake.sources.workspace import materialize
 
 _DEVIATIONS = 3
+_ACCOUNT = ("account_id",)
 
 
 def _is_outlier(value: str, count: str, mean: str, squares: str) -> str:
@@ -27,8 +29,8 @@ def clipped_baseline(readings: DataFrame, max_values_in_task: int = 50_000) -> D
     if wide.isEmpty():
         clipped = _clip_in_task(counts)
     else:
-        narrow = _clip_in_task(counts.join(wide, "account_id", "anti"))
-        clipped = narrow.unionByName(_clip_across_tasks(materialize(counts.join(wide, "account_id", "semi"), "wide")))
+        narrow = _clip_in_task(look_up(counts, wide, _ACCOUNT, "anti"))
+        clipped = narrow.unionByName(_clip_across_tasks(materialize(look_up(counts, wide, _ACCOUNT, "semi"), "wide")))
     return clipped.selectExpr(
         "account_id",
         "readings",
@@ -63,7 +65,7 @@ def _clip_in_task(counts: DataFrame) -> DataFrame:
 
 def _moments(counts: DataFrame) -> DataFrame:
     means = counts.groupBy("account_id").agg(*named(kept="sum(copies)", mean="sum(bpm * copies) / sum(copies)"))
-    centred = counts.join(means, "account_id").groupBy("account_id", "kept", "mean")
+    centred = look_up(counts, means, _ACCOUNT).groupBy("account_id", "kept", "mean")
     return centred.agg(*named(squares="sum(copies * (bpm - mean) * (bpm - mean))", low="min(bpm)", high="max(bpm)"))
 
 
@@ -76,7 +78,7 @@ def _clip_across_tasks(counts: DataFrame) -> DataFrame:
     is_unsettled = f"{outlier('low')} OR {outlier('high')}"
     state = materialize(with_columns(_moments(counts), readings="kept", passes="0"), "clipping")
     while not (unsettled := state.where(is_unsettled)).isEmpty():
-        survivors = counts.join(unsettled, "account_id").where(f"bpm BETWEEN low AND high AND NOT ({outlier('bpm')})")
+        survivors = look_up(counts, unsettled, _ACCOUNT).where(f"bpm BETWEEN low AND high AND NOT ({outlier('bpm')})")
         progress = unsettled.selectExpr("account_id", "readings", "passes + 1 AS passes")
         advanced = _moments(survivors.select(counts.columns)).join(progress, "account_id")
         state = materialize(advanced.unionByName(state.where(f"NOT ({is_unsettled})")), "clipping")

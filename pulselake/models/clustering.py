@@ -7,7 +7,7 @@ grouping, and it needs no random seed. A step is one aggregation that returns on
 
 from pyspark.sql import DataFrame, Row
 
-from pulselake.functions.sql import named, with_columns
+from pulselake.functions.sql import doubles, named, with_columns
 from pulselake.sources.workspace import materialize
 
 _HOURS = 24
@@ -32,8 +32,7 @@ def activity_profiles(readings: DataFrame, min_hours: int = 6) -> DataFrame:
 
 
 def _distance(centre: list[float]) -> str:
-    point = f"array({', '.join(f'{share!r}D' for share in centre)})"
-    return f"aggregate(zip_with(profile, {point}, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap)"
+    return f"aggregate(zip_with(profile, {doubles(centre)}, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap)"
 
 
 def _nearest(centres: Centres) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pulselake.analytics.workouts import typed_sessions
 from pulselake.functions.sql import named, with_columns
 from pulselake.functions.times import duration_seconds, midnight, seconds_to_minutes
+from pulselake.operators.lookup import look_up
 
 _VARIABLES = ("minutes", "beats", "kcal")
 
@@ -71,7 +72,7 @@ def fit_energy(sessions: DataFrame, test_from: dt.date, min_rows: int = 30) -> D
 
 def estimate_energy(sessions: DataFrame, fits: DataFrame) -> DataFrame:
     """The sessions that lack their energy, with the estimate of their type's fit; null without a fit or inputs."""
-    lacking = _with_inputs(sessions.where("active_energy_kcal IS NULL")).join(fits, "workout_type", "left")
+    lacking = look_up(_with_inputs(sessions.where("active_energy_kcal IS NULL")), fits, ["workout_type"], "left")
     estimate = "greatest(intercept + per_minute * minutes + per_beat * beats, 0)"
     return lacking.select(
         *("account_id", "workout_type", "start", "duration", "avg_heart_rate_bpm"),

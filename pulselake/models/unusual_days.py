@@ -1,64 +1,115 @@
 """Scoring the days on which an account departs from its own habits.
 
-An account's norm for a figure is its median over the account's days, and its spread the median
-absolute deviation. Unlike a mean and a variance, neither is pulled along by the days to be found.
+Each figure of a day is first measured against the account's own median, in units of its median
+absolute deviation; unlike a mean and a variance, neither is pulled along by the days to be found.
+How these departures go together is then learnt from all accounts, and a day's score is its
+Mahalanobis distance. A long walk that raises energy and distance alike is therefore less unusual
+than the same distance without the energy.
 """
 
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame
 
 from pulselake.analytics.days import ACCOUNT_DAY, health_days, workout_days
-from pulselake.functions.sql import named, with_columns
-
-# The watched figures, each with the least spread assumed for it, so that a very steady account
-# isn't flagged for a trifle.
-_LEAST_SPREAD = {
-    "active_kcal": 25,
-    "resting_kcal": 100,
-    "distance_km": 0.5,
-    "max_bpm": 8,
-    "min_bpm": 2,
-    "workout_minutes": 40,
+from pulselake.functions.sql import doubles, named, with_columns
+from pulselake.quality.repairs import repair_readings
+from pulselake.sources.workspace import materialize
+
+
+class _Figure(NamedTuple):
+    """``level`` puts the figure on a scale where it scatters evenly. ``least_spread``, on that scale,
+    keeps a very steady account from being flagged for a trifle."""
+
+    level: str
+    least_spread: float
+
+
+_FIGURES = {
+    "active_kcal": _Figure("ln(active_kcal + 50)", 0.25),
+    "distance_km": _Figure("ln(distance_km + 0.5)", 0.25),
+    "max_bpm": _Figure("max_bpm", 15),
+    "min_bpm": _Figure("min_bpm", 3),
+    "workout_minutes": _Figure("sqrt(workout_minutes)", 3.5),
 }
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _NORMAL_SCALE = 1.4826
 
+# The squared distances that one normal day in 1,000 exceeds, for one to five known figures.
+_CHI_SQUARED_LIMITS = (10.83, 13.82, 16.27, 18.47, 20.52)
 
-def score_days(readings: DataFrame, sessions: DataFrame, threshold: float = 4, min_days: int = 7) -> DataFrame:
-    """One row per account and day, with its figures and the one that departs most from the account's norm.
+# Correlations are weakened by this share, which keeps their matrix invertible.
+_SHRINKAGE = 0.1
 
-    ``score`` is that departure in spreads, ``main_measure`` the figure, ``usual_value`` its norm and
-    ``direction`` 'above' or 'below'. ``unusual_measures`` counts the figures at least ``threshold`` spreads
-    away, and one is enough for ``is_unusual``. A figure counts once the account has it on ``min_days`` days;
-    a day without any such figure has no score.
-    """
-    health = health_days(readings, *(name for name in _LEAST_SPREAD if name != "workout_minutes"))
+
+def _departures(readings: DataFrame, sessions: DataFrame, min_days: int) -> DataFrame:
+    """Each account-day with, for every figure, its value, the account's ``usual_`` one and the departure ``z_``."""
+    health = health_days(repair_readings(readings), *(name for name in _FIGURES if name != "workout_minutes"))
     joined = health.join(workout_days(sessions), list(ACCOUNT_DAY), "full")
     days = with_columns(joined, workout_minutes="if(sessions IS NULL, 0, workout_minutes)")
 
     account = "OVER (PARTITION BY account_id)"
-    norms = {
-        f"usual_{name}": f"if(count({name}) {account} >= {min_days}, median({name}) {account}, NULL)"
-        for name in _LEAST_SPREAD
-    }
-    departures = {
-        f"z_{name}": f"({name} - usual_{name}) / greatest({_NORMAL_SCALE}D * median(abs({name} - usual_{name})) {account}, {least})"
-        for name, least in _LEAST_SPREAD.items()
-    }
-    findings = ", ".join(
-        f"if(z_{name} IS NULL, NULL, struct(abs(z_{name}) AS score, '{name}' AS measure, usual_{name} AS usual, z_{name} AS z))"
-        for name in _LEAST_SPREAD
+    norms, departures = {}, {}
+    for name, (level, least_spread) in _FIGURES.items():
+        norms[f"usual_{name}"] = f"median({name}) {account}"
+        norms[f"z_{name}"] = f"if(count({name}) {account} >= {min_days}, {level} - median({level}) {account}, NULL)"
+        spread = f"greatest({_NORMAL_SCALE}D * median(abs(z_{name})) {account}, {least_spread}D)"
+        departures[f"z_{name}"] = f"z_{name} / {spread}"
+    return with_columns(with_columns(days.select(*ACCOUNT_DAY, *_FIGURES), **norms), **departures)
+
+
+def _correlations(days: DataFrame) -> np.ndarray:
+    """How the departures go together. They are clipped, so that extreme days don't teach the norm."""
+    clipped = [f"greatest(-3, least(3, coalesce(z_{name}, 0)))" for name in _FIGURES]
+    products = (f"coalesce(sum({a} * {b}), 0)" for a, b in product(clipped, repeat=2))
+    identity = np.eye(len(_FIGURES))
+    moments = np.reshape(days.selectExpr(*products).first(), identity.shape) + identity
+    scale = np.sqrt(np.diag(moments))
+    return (1 - _SHRINKAGE) * moments / np.outer(scale, scale) + _SHRINKAGE * identity
+
+
+def _precision(correlations: np.ndarray) -> str:
+    """The inverse of the correlations among the figures that a day has, row by row, with zeros for the others."""
+    size, matrices = len(correlations), []
+    for pattern in range(2**size):
+        known = [index for index in range(size) if pattern >> index & 1]
+        inverse = np.zeros_like(correlations)
+        inverse[np.ix_(known, known)] = np.linalg.inv(correlations[np.ix_(known, known)])
+        matrices.append(doubles(inverse.flat))
+    pattern = " + ".join(f"if(z_{name} IS NULL, 0, {1 << index})" for index, name in enumerate(_FIGURES))
+    return f"array({', '.join(matrices)})[{pattern}]"
+
+
+def score_days(readings: DataFrame, sessions: DataFrame, min_days: int = 7) -> DataFrame:
+    """One row per account and day, with its figures after sensor faults are repaired, and how unusual they are.
+
+    ``score`` is the distance from the account's norm, and ``is_unusual`` marks one that fewer than one
+    normal day in 1,000 would reach. ``main_measure`` is the figure that adds most to it, ``usual_value``
+    that figure's norm, and ``direction`` 'above' or 'below'. A figure counts once the account has it on
+    ``min_days`` days; a day without any such figure has no score.
+    """
+    days = materialize(_departures(readings, sessions, min_days), "departures")
+    shares = {}
+    for row, name in enumerate(_FIGURES):
+        pulls = (f"precision[{row * len(_FIGURES) + i}] * coalesce(z_{other}, 0)" for i, other in enumerate(_FIGURES))
+        shares[f"share_{name}"] = f"z_{name} * ({' + '.join(pulls)})"
+    weighed = with_columns(with_columns(days, precision=_precision(_correlations(days))), **shares)
+
+    findings = (f"struct(share_{name} AS share, '{name}' AS name, usual_{name} AS usual, z_{name} AS z)" for name in _FIGURES)
+    summed = with_columns(
+        weighed,
+        known=" + ".join(f"int(z_{name} IS NOT NULL)" for name in _FIGURES),
+        squared=" + ".join(f"coalesce({share}, 0)" for share in shares),
+        main=f"greatest({', '.join(findings)})",
     )
-    scored = with_columns(with_columns(with_columns(days, **norms), **departures), main=f"greatest({findings})")
-    return scored.select(
-        *ACCOUNT_DAY,
-        *_LEAST_SPREAD,
-        *named(
-            score="main.score",
-            main_measure="main.measure",
-            usual_value="main.usual",
-            direction="CASE WHEN main.z > 0 THEN 'above' WHEN main.z < 0 THEN 'below' END",
-            unusual_measures=" + ".join(f"if(abs(z_{name}) >= {threshold}, 1, 0)" for name in _LEAST_SPREAD),
-            is_unusual=f"coalesce(main.score >= {threshold}, false)",
-        ),
+    verdict = named(
+        score="if(known > 0, sqrt(squared), NULL)",
+        is_unusual=f"known > 0 AND squared > get({doubles(_CHI_SQUARED_LIMITS)}, known - 1)",
+        main_measure="if(squared > 0, main.name, NULL)",
+        usual_value="if(squared > 0, main.usual, NULL)",
+        direction="CASE WHEN main.z > 0 THEN 'above' WHEN main.z < 0 THEN 'below' END",
     )
+    return summed.select(*ACCOUNT_DAY, *_FIGURES, *verdict)

@@ -1 +1 @@
-"""Transformations from DataFrame to DataFrame. They are lazy and touch no storage."""
+"""Building blocks from DataFrame to DataFrame, shared by batch jobs, streams and reports."""

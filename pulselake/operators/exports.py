@@ -126,3 +126,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     """
     newest_first = "PARTITION BY account_id, file_name ORDER BY arrived_at DESC, version_id DESC"
     return with_columns(versions, age=f"row_number() OVER ({newest_first})").where("age = 1").drop("age")
+
+
+def current_exports(files: DataFrame, dataset: Dataset) -> DataFrame:
+    """The latest well-formed version of each export of ``dataset``, opened."""
+    return latest_versions(well_formed(inspect_files(named_like(files, dataset))))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.sql import named, with_columns
 from pulselake.functions.times import MICROS_PER_SECOND, clock_micros, plus_seconds, time_slot
-from pulselake.operators.running import accumulate
+from pulselake.operators.lookup import look_up
+from pulselake.operators.running import accumulate, in_stretches
 
-# Nested cells of the clock, in microseconds: an instant, five minutes, a day, and all of time.
-_CELL_WIDTHS = (1, 300 * MICROS_PER_SECOND, 86_400 * MICROS_PER_SECOND, 2**60)
+# Nested cells of the clock, in microseconds: an instant, a minute, an hour, a day, and all of time.
+_CELL_WIDTHS = (1, 60 * MICROS_PER_SECOND, 3600 * MICROS_PER_SECOND, 86_400 * MICROS_PER_SECOND, 2**60)
 
 
 class Rollup(NamedTuple):
@@ -21,6 +22,23 @@ class Rollup(NamedTuple):
     value: str
 
 
+def _points_near(points: DataFrame, spans: DataFrame, since: str, until: str) -> DataFrame:
+    """The points in a half hour that one of their account's spans touches; most points are in none.
+
+    The spans are folded into one bit mask per account and day, so each point meets at most one row.
+    """
+    day_slots = 48
+    first, last, own = (time_slot(time, 86_400 // day_slots) for time in (since, until, "date"))
+    days = spans.select("account_id", *named(first=first, last=last)).selectExpr(
+        "*", f"explode(sequence(first div {day_slots}, last div {day_slots})) AS _day"
+    )
+    low, high = f"greatest(first - _day * {day_slots}, 0)", f"least(last - _day * {day_slots}, {day_slots - 1})"
+    masks = days.groupBy("account_id", "_day").agg(*named(_mask=f"bit_or((2L << int({high})) - (1L << int({low})))"))
+    placed = with_columns(points, _day=f"{own} div {day_slots}", _bit=f"int({own} % {day_slots})")
+    near = look_up(placed, masks, ["account_id", "_day"]).where("bit_get(_mask, _bit) = 1")
+    return near.drop("_day", "_bit", "_mask")
+
+
 def aggregate_within(intervals: DataFrame, points: DataFrame, rollups: Mapping[str, Rollup]) -> DataFrame:
     """Add to each distinct interval the ``rollups`` of its account's points; null if there are none.
 
@@ -40,7 +58,7 @@ def aggregate_within(intervals: DataFrame, points: DataFrame, rollups: Mapping[s
     cell_key = named(
         cell_account="account_id", cell_width="width", cell_parent="instant div wider", cell="instant div width"
     )
-    timed = points.where("date IS NOT NULL").select("account_id", *values)
+    timed = _points_near(points, intervals, "start", "end_time").select("account_id", *values)
     cells = timed.selectExpr("*", each_level).groupBy(*cell_key).agg(*merged)
 
     probes = (
@@ -50,7 +68,7 @@ def aggregate_within(intervals: DataFrame, points: DataFrame, rollups: Mapping[s
         .selectExpr("*", "explode(array_distinct(array(since div wider, until div wider))) AS parent")
     )
     is_largest_fit = F.expr(
-        """account_id = cell_account AND width = cell_width AND parent = cell_parent
+        """parent = cell_parent AND width = cell_width AND account_id = cell_account
            AND cell * width >= since AND (cell + 1) * width <= until
            AND NOT (parent * wider >= since AND (parent + 1) * wider <= until)"""
     )
@@ -66,17 +84,18 @@ def first_within(probes: DataFrame, points: DataFrame, *, since: str, seconds: i
     Probes and points are sorted together within slots as long as the search, and a probe visits its
     own slot and the next. No pairs are formed.
     """
-    instants = points.where("date IS NOT NULL").groupBy("account_id", "date").agg(F.min(value).alias(value))
+    until = plus_seconds(since, str(seconds))
+    instants = _points_near(points, probes, since, until).groupBy("account_id", "date").agg(F.min(value).alias(value))
     found = instants.select(
         "account_id", *named(_time="date", _slot=time_slot("date", seconds), _point=f"struct(date, {value})")
     )
     slot = time_slot(since, seconds)
     asked = probes.selectExpr("*", f"{since} AS _time", f"explode(array({slot}, {slot} + 1)) AS _slot")
-    backwards = "PARTITION BY account_id, _slot ORDER BY _time DESC, _point IS NULL ROWS UNBOUNDED PRECEDING"
+    backwards = "PARTITION BY _slot, account_id ORDER BY _time DESC, _point IS NULL ROWS UNBOUNDED PRECEDING"
     answered = with_columns(
         asked.unionByName(found, allowMissingColumns=True), _next=f"last(_point, true) OVER ({backwards})"
     )
-    in_reach = f"min(_next) FILTER (WHERE _next.date <= {plus_seconds(since, str(seconds))})"
+    in_reach = f"min(_next) FILTER (WHERE _next.date <= {until})"
     nearest = answered.where("_point IS NULL").groupBy(*probes.columns).agg(*named(_next=in_reach))
     return nearest.select(*probes.columns, "_next.*")
 
@@ -91,8 +110,8 @@ def merge_overlaps(intervals: DataFrame, rollups: Mapping[str, Rollup]) -> DataF
     valued = with_columns(intervals, **{name: rollup.value for name, rollup in rollups.items()})
     starts = valued.groupBy("account_id", "start").agg(*merged)
 
-    in_time_order = {"keys": ["account_id"], "order": "start", "chunk": time_slot("start", 3600)}
-    reached = accumulate(starts, "max", "end_time", **in_time_order)
+    in_time_order = {"keys": ["account_id"], "order": ["start"]}
+    reached = accumulate(in_stretches(starts, **in_time_order), "max", "end_time", **in_time_order)
     opened = with_columns(reached, opening="if(earlier > start, NULL, start)").drop("earlier", "overall")
     placed = accumulate(opened, "max", "opening", **in_time_order)
     blocks = placed.groupBy("account_id", *named(block_start="coalesce(opening, earlier)")).agg(*merged)

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame
 
 from pulselake.datasets import DATASETS, Dataset, Field, Kind
 from pulselake.functions.cells import finite, whole
-from pulselake.functions.sql import computed_once, literals, matches, named, with_columns
+from pulselake.functions.sql import computed_once, literal, literals, matches, named, with_columns
 from pulselake.functions.times import parse_event_time
 
+# A device that retries sends the same text under a new record id, so the text identifies a message.
+MESSAGE_KEY = ("account_id", "digest")
+
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_UNICODE_ESCAPE = literal(r"\u")
 _BLANK = r"[ \t\r\n]*+"
 
 
@@ -45,12 +49,21 @@ def _value(field: Field) -> str:
 
 def parse_messages(records: DataFrame, dataset: Dataset) -> DataFrame:
     """The records that are messages of ``dataset``, with its fields added under their cleaned names."""
-    parsed = _with_payload(records, list(dataset.fields)).where(f"{_text('kind')} = '{dataset.message_kind}'")
+    kind = literal(dataset.message_kind)
+    # A value can spell the kind only as it is or with an escape; the others needn't be parsed.
+    candidates = records.where(f"contains(value, {kind}) OR contains(value, {_UNICODE_ESCAPE})")
+    parsed = _with_payload(candidates, list(dataset.fields)).where(f"{_text('kind')} = {kind}")
     timed = computed_once(parsed, **{dataset.time.name: _value(dataset.time)})
     others = {field.name: _value(field) for field in dataset.fields if field != dataset.time}
     return with_columns(timed.where(f"{dataset.time.name} IS NOT NULL"), **others).drop("payload")
 
 
+def identified_messages(records: DataFrame, dataset: Dataset) -> DataFrame:
+    """The messages of ``dataset`` with only their ``MESSAGE_KEY`` and fields, so that retries are equal rows."""
+    messages = parse_messages(records.select("account_id", "value"), dataset)
+    return with_columns(messages, digest="unhex(sha2(value, 256))").drop("value")
+
+
 def check_records(records: DataFrame) -> DataFrame:
     """Add ``reason``: null for a message of either kind, else the first thing that is wrong with the record."""
     parsed = with_columns(_with_payload(records, [dataset.time for dataset in DATASETS]), kind=_text("kind"))

@@ -1,43 +1,55 @@
-"""Running aggregates and ranks over groups too big for the one task that a window would give them."""
+"""Running aggregates and ranks over groups too big for the one task that a window would give them.
+
+A group is cut into stretches of consecutive rows. Every stretch is sorted by itself, behind one extra
+row that carries the result of the stretches before it. So a task holds either one stretch of a group,
+or one row for each of its stretches.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from pulselake.functions.sql import named, with_columns
+from pulselake.sources.workspace import materialize
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def accumulate(
-    rows: DataFrame, function: str, value: str, *, keys: Sequence[str], order: str, chunk: str
-) -> DataFrame:
+def in_stretches(rows: DataFrame, *, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``stretch`` that cuts the rows, sorted by ``keys`` and ``order``, into ranges of about equal size.
+
+    The cuts follow the data, so even a burst from one account is spread evenly. They come from a sample
+    and could fall elsewhere a second time, which is why the result is stored.
+    """
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(with_columns(ranged, stretch="spark_partition_id()"), "stretches")
+
+
+def accumulate(rows: DataFrame, function: str, value: str, *, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``function(value)`` over each group's ``earlier`` rows and over all its rows (``overall``).
 
-    ``function`` is one that can merge its own results: sum, min or max. ``chunk`` cuts a group into
-    stretches, and must never fall along ``order``. Every stretch is sorted by itself, behind one extra
-    row that carries the result of the stretches before it. So a task holds either one stretch of a
-    group, or one row for each of its stretches.
+    ``function`` is one that can merge its own results: sum, min or max. The rows need a column
+    ``stretch`` that never falls along ``order``.
     """
     group = ", ".join(keys)
-    own = with_columns(rows, _chunk=chunk, _value=value, _is_own="true")
-    stretches = own.groupBy(*keys, "_chunk").agg(*named(_total=f"{function}(_value)"))
+    own = with_columns(rows, _value=value, _is_own="true")
+    stretches = own.groupBy(*keys, "stretch").agg(*named(_total=f"{function}(_value)"))
     carried = stretches.select(
         *keys,
-        "_chunk",
+        "stretch",
         *named(
-            _value=f"{function}(_total) OVER (PARTITION BY {group} ORDER BY _chunk {_EARLIER_ROWS})",
+            _value=f"{function}(_total) OVER (PARTITION BY {group} ORDER BY stretch {_EARLIER_ROWS})",
             _overall=f"{function}(_total) OVER (PARTITION BY {group})",
             _is_own="false",
         ),
     )
-    in_stretch = f"(PARTITION BY {group}, _chunk ORDER BY _is_own, {order} {_EARLIER_ROWS})"
+    in_stretch = f"(PARTITION BY {group}, stretch ORDER BY _is_own, {', '.join(order)} {_EARLIER_ROWS})"
     accumulated = with_columns(
         own.unionByName(carried, allowMissingColumns=True),
         earlier=f"{function}(_value) OVER {in_stretch}",
         overall=f"first(_overall) OVER {in_stretch}",
     )
-    return accumulated.where("_is_own").drop("_chunk", "_value", "_overall", "_is_own")
+    return accumulated.where("_is_own").drop("_value", "_overall", "_is_own")
 
 
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -47,7 +59,7 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     it and the group's ``total``. Exact percentiles and ranks follow from these without gathering a group.
     """
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(copies="count(*)"))
-    # Stretches of about 0.4% of the value suit numbers of any size.
-    chunk = f"floor(signum({value}) * log1p(abs({value})) * 256)"
-    placed = accumulate(counts, "sum", "copies", keys=keys, order=value, chunk=chunk)
+    # Counting has flattened every peak, so fixed stretches of about 0.4% of the value will do.
+    cut = with_columns(counts, stretch=f"floor(signum({value}) * log1p(abs({value})) * 256)")
+    placed = accumulate(cut, "sum", "copies", keys=keys, order=[value])
     return placed.select(*keys, value, "copies", *named(below="coalesce(earlier, 0)", total="overall"))

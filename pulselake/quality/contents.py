@@ -7,7 +7,7 @@ from pulselake.functions.cells import is_missing, parse_number, whole
 from pulselake.functions.sql import literal, literals, matches, named, union_all, with_columns
 from pulselake.functions.times import duration_seconds, parse_event_time
 from pulselake.operators.cleaning import data_lines, normalize_headers, required_cells
-from pulselake.operators.exports import inspect_files, latest_versions, named_like, open_files, well_formed
+from pulselake.operators.exports import current_exports, inspect_files, named_like, open_files, well_formed
 
 # Column types from the narrowest to the widest.
 _COLUMN_TYPES = ("empty", "integer", "float", "text")
@@ -74,7 +74,7 @@ def column_types(files: DataFrame) -> DataFrame:
 
 def extra_metrics(files: DataFrame, dataset: Dataset) -> DataFrame:
     """The numbers in the columns that cleaning drops, one per row, from each export's latest good version."""
-    versions = latest_versions(well_formed(inspect_files(named_like(files, dataset))))
+    versions = current_exports(files, dataset)
     time_cell = f"get(cells, int(array_position(header, {literal(dataset.time.header)})) - 1)"
     extra_headers = f"array_except(header, array({literals(dataset.headers)}))"
     cells = _cells_under(versions, extra_headers, **{dataset.time.name: parse_event_time(time_cell)})

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 
 from pulselake.datasets import HEALTH
-from pulselake.functions.sql import named, with_columns
-from pulselake.functions.times import seconds_between, time_slot
+from pulselake.functions.measures import kj_to_kcal
+from pulselake.functions.sql import named, union_all, with_columns
+from pulselake.functions.times import seconds_between
+from pulselake.operators.cleaning import clean_exports
 from pulselake.operators.events import RAW_BUCKET, upload_events
-from pulselake.operators.messages import parse_messages
-from pulselake.operators.running import accumulate
+from pulselake.operators.exports import current_exports
+from pulselake.operators.messages import identified_messages, parse_messages
+from pulselake.operators.running import accumulate, in_stretches
 
 
 def reconcile_events(files: DataFrame, events: DataFrame, bucket: str = RAW_BUCKET) -> DataFrame:
@@ -30,17 +33,28 @@ def reconcile_events(files: DataFrame, events: DataFrame, bucket: str = RAW_BUCK
     )
 
 
+def reconcile_channels(records: DataFrame, files: DataFrame) -> DataFrame:
+    """For each account and day, the health readings that came as distinct messages and those that came in exports."""
+    streamed = with_columns(identified_messages(records, HEALTH).distinct(), is_message="true")
+    exported = with_columns(clean_exports(current_exports(files, HEALTH), HEALTH), is_message="false")
+    readings = union_all([streamed, exported]).where("date IS NOT NULL")
+    return readings.groupBy("account_id", *named(activity_date="date(date)")).agg(
+        *named(
+            source="CASE WHEN every(is_message) THEN 'stream_only' WHEN any(is_message) THEN 'both' "
+            "ELSE 'export_only' END",
+            messages="count_if(is_message)",
+            export_rows="count_if(NOT is_message)",
+            streamed_kcal=kj_to_kcal("sum(if(is_message, active_energy_kj, NULL))"),
+            exported_kcal=kj_to_kcal("sum(if(is_message, NULL, active_energy_kj))"),
+        )
+    )
+
+
 def message_lateness(records: DataFrame) -> DataFrame:
     """For each account, how far its health messages lag behind the newest one that arrived before them."""
-    # Rows with one id are copies, so any aggregate picks their common value.
-    messages = (
-        parse_messages(records, HEALTH)
-        .groupBy("record_id")
-        .agg(*named(account_id="min(account_id)", arrived_at="min(arrived_at)", date="min(date)"))
-    )
-    ordered = accumulate(
-        messages, "max", "date", keys=["account_id"], order="arrived_at, record_id", chunk=time_slot("arrived_at", 600)
-    )
+    messages = parse_messages(records, HEALTH).select("record_id", "account_id", "arrived_at", "date").distinct()
+    by_arrival = {"keys": ["account_id"], "order": ["arrived_at", "record_id"]}
+    ordered = accumulate(in_stretches(messages, **by_arrival), "max", "date", **by_arrival)
     lags = with_columns(ordered, lag=f"if(earlier > date, {seconds_between('date', 'earlier')}, 0)")
     return lags.groupBy("account_id").agg(
         *named(

@@ -1,39 +1,67 @@
-"""Repairs of cleaned health rows: collapsing what was loaded twice, and marking what can't be true."""
+"""Repairs of cleaned health rows: collapsing what was loaded twice, and dealing with what can't be true."""
 
 from pyspark.sql import DataFrame
 
 from pulselake.datasets import HEALTH
 from pulselake.functions.sql import named, with_columns
+from pulselake.operators.lookup import look_up
 
-_LOWEST_BPM, _HIGHEST_BPM = 20, 250
+_HEART_RATES = ("heart_rate_max_bpm", "heart_rate_min_bpm")
+_PLAUSIBLE_BPM = "BETWEEN 20 AND 250"
+
+# Walking takes some 200 kJ per kilometre, so a distance beyond this per kilojoule was recorded in metres.
+_MOST_KM_PER_KJ = 0.1
 
 # Each rule is broken where its condition is true, so a null measure breaks none.
 _RULES = {
     "no_time": "date IS NULL",
     "negative": f"least({', '.join(HEALTH.measures)}) < 0",
-    "heart_rate_range": (
-        f"heart_rate_min_bpm NOT BETWEEN {_LOWEST_BPM} AND {_HIGHEST_BPM} "
-        f"OR heart_rate_max_bpm NOT BETWEEN {_LOWEST_BPM} AND {_HIGHEST_BPM}"
-    ),
+    "heart_rate_range": " OR ".join(f"{rate} NOT {_PLAUSIBLE_BPM}" for rate in _HEART_RATES),
     "heart_rate_order": "heart_rate_min_bpm > heart_rate_max_bpm",
 }
 
 
+def _names_that_apply(conditions: dict[str, str]) -> str:
+    names = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in conditions.items())
+    return f"concat_ws('|', {names})"
+
+
 def deduplicate_readings(readings: DataFrame) -> DataFrame:
     """Keep the newest export's rows for each account and time, and collapse equal rows into their ``copies``.
 
-    Rows without a time belong to no clash. The window sees one row per export date of a time, never
-    the rows themselves, and yields only the few exports that lose.
+    Rows without a time belong to no clash. Only the few times that several exports share take part in the join.
     """
-    claim = ["account_id", "date", "export_date"]
-    claims = readings.where("date IS NOT NULL").select(*claim).distinct()
-    ranked = with_columns(claims, newest="max(export_date) OVER (PARTITION BY account_id, date)")
+    key = ["account_id", "date"]
+    times = readings.where("date IS NOT NULL").groupBy(*key)
+    clashes = times.agg(*named(oldest="min(export_date)", newest="max(export_date)")).where("oldest < newest")
     distinct = readings.groupBy(*HEALTH.columns).agg(*named(copies="count(*)"))
-    return distinct.join(ranked.where("export_date < newest"), claim, "anti").select(*HEALTH.columns, "copies")
+    current = look_up(distinct, clashes, key, "left").where("newest IS NULL OR export_date = newest")
+    return current.select(distinct.columns)
 
 
 def split_implausible(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that break no rule, and the others with all their ``reasons``. Together they are the input."""
-    reasons = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in _RULES.items())
-    checked = with_columns(readings, reasons=f"concat_ws('|', {reasons})")
+    checked = with_columns(readings, reasons=_names_that_apply(_RULES))
     return checked.where("reasons = ''").drop("reasons"), checked.where("reasons <> ''")
+
+
+def repair_readings(readings: DataFrame) -> DataFrame:
+    """Mend single measures instead of setting their rows aside, and list each row's ``repairs``.
+
+    Negative amounts and impossible heart rates become null, swapped heart rates are put in order, and
+    a distance in metres becomes kilometres.
+    """
+    amounts = [name for name in HEALTH.measures if name not in _HEART_RATES]
+    distance = "walking__running_distance_km"
+    high, low = (f"if({rate} {_PLAUSIBLE_BPM}, {rate}, NULL)" for rate in _HEART_RATES)
+    faults = {
+        "negative": f"least({', '.join(amounts)}) < 0",
+        "heart_rate_range": _RULES["heart_rate_range"],
+        "heart_rate_order": f"{low} > {high}",
+        "metres": f"active_energy_kj > 0 AND {distance} > active_energy_kj * {_MOST_KM_PER_KJ}D",
+    }
+    mended = {name: f"if({name} < 0, NULL, {name})" for name in amounts}
+    mended[distance] = f"if({faults['metres']}, {distance} / 1000, {mended[distance]})"
+    mended["heart_rate_max_bpm"] = f"if({low} > {high}, {low}, {high})"
+    mended["heart_rate_min_bpm"] = f"if({low} > {high}, {high}, {low})"
+    return with_columns(readings, **mended, repairs=_names_that_apply(faults))

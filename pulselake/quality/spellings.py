@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.sql import named
+from pulselake.operators.lookup import look_up
 
 
 def type_spellings(sessions: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def type_spellings(sessions: DataFrame) -> DataFrame:
         return names.str.normalize("NFC").str.lower().str.replace(r"[ \t\r\n]+", " ", regex=True).str.strip(" ")
 
     counts = sessions.where("workout_type IS NOT NULL").groupBy("workout_type").agg(*named(sessions="count(*)"))
-    types = counts.withColumn("canonical", F.explode(F.array(canonical("workout_type"))))
+    types = counts.withColumn("canonical", canonical("workout_type"))
     groups = types.groupBy("canonical").agg(
         *named(
             preferred="min(struct(-sessions, workout_type)).workout_type",
@@ -24,6 +25,6 @@ def type_spellings(sessions: DataFrame) -> DataFrame:
             group_sessions="sum(sessions)",
         )
     )
-    return types.join(groups, "canonical").select(
+    return look_up(types, groups, ["canonical"]).select(
         "workout_type", "canonical", "preferred", "sessions", "spellings", "group_sessions"
     )

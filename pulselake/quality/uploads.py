@@ -1,13 +1,15 @@
-"""Uploads as whole files: their verdicts, what a re-upload changed, and whether a day's pair is complete."""
+"""Uploads as whole files: their verdicts, when they arrive in usable form, and what a re-upload changed."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from pulselake.datasets import DATASETS, EXPORT_KEY
 from pulselake.functions.cells import split_lines
 from pulselake.functions.sql import named, with_columns
-from pulselake.functions.times import seconds_between, time_slot
+from pulselake.functions.times import plus_seconds, seconds_between
 from pulselake.operators.exports import identify_exports, judge_files, latest_versions, well_formed
-from pulselake.operators.running import accumulate
+from pulselake.operators.running import accumulate, in_stretches
 
 
 def mark_versions_to_load(verdicts: DataFrame) -> DataFrame:
@@ -33,17 +35,27 @@ def pair_readiness(files: DataFrame) -> DataFrame:
     return with_columns(pairs, ready_at=ready_at, wait_seconds=wait_seconds).drop("health_at", "workouts_at")
 
 
+def arrival_delays(files: DataFrame, hours: Sequence[int] = (0, 3, 6, 12, 24, 72)) -> DataFrame:
+    """What a run would find that starts a number of ``hours`` after the end of the export date.
+
+    Of all the date's ``exports``, ``usable`` have a well-formed version by then, and ``final`` have their last.
+    """
+    usable_at = "if(status = 'ok', arrived_at, NULL)"
+    versions = judge_files(files).where("status <> 'ignored'").groupBy("dataset", *EXPORT_KEY)
+    exports = versions.agg(*named(first_at=f"min({usable_at})", final_at=f"max({usable_at})"))
+    runs = with_columns(exports, hours_after_midnight=f"explode(array({', '.join(map(str, hours))}))")
+    run_at = plus_seconds("cast(export_date + 1 AS timestamp_ntz)", "hours_after_midnight * 3600")
+    counts = runs.groupBy("dataset", "export_date", "hours_after_midnight").agg(
+        *named(exports="count(*)", usable=f"count_if(first_at <= {run_at})", final=f"count_if(final_at <= {run_at})")
+    )
+    return with_columns(counts, usable_share="usable / exports")
+
+
 def _successive_versions(files: DataFrame) -> DataFrame:
     """Each version of an export after the first, with the one just before it."""
     exports = identify_exports(files.drop("content")).where("dataset <> 'other'")
-    ordered = accumulate(
-        exports,
-        "max",
-        "struct(arrived_at, version_id)",
-        keys=["account_id", "file_name"],
-        order="arrived_at, version_id",
-        chunk=time_slot("arrived_at", 60),
-    )
+    by_arrival = {"keys": ["account_id", "file_name"], "order": ["arrived_at", "version_id"]}
+    ordered = accumulate(in_stretches(exports, **by_arrival), "max", "struct(arrived_at, version_id)", **by_arrival)
     return ordered.where("earlier IS NOT NULL").selectExpr("version_id", "earlier.version_id AS previous_version_id")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulselake.datasets import EXPORT_KEY, HEALTH, WORKOUTS, Dataset
 from pulselake.operators import curation
 from pulselake.operators.cleaning import normalize_headers, required_cells
-from pulselake.operators.exports import inspect_files, latest_versions, named_like, well_formed
+from pulselake.operators.exports import current_exports
 from pulselake.plans.lake import Lake
 from pulselake.plans.loading import import_history
 from pulselake.queries import DEFAULT_RUN_DATE
@@ -16,7 +16,7 @@ from pulselake.sources.tables import EXPORT_FILES, HEALTH_READINGS, WORKOUT_SESS
 
 
 def _selected_cells(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    versions = latest_versions(well_formed(inspect_files(named_like(EXPORT_FILES.read(spark, data_dir), dataset))))
+    versions = current_exports(EXPORT_FILES.read(spark, data_dir), dataset)
     origin = (*EXPORT_KEY, "version_id", "line_no")
     return normalize_headers(required_cells(versions, dataset, origin), origin)
 

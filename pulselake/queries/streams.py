@@ -7,7 +7,7 @@ from pulselake.plans.lake import Lake
 from pulselake.sources.catalog import new_database_name
 from pulselake.sources.tables import EXPORT_FILES, HEALTH_READINGS, OBJECT_EVENTS, STREAM_RECORDS
 from pulselake.streaming import arrivals, curation, heart_rate, landing, windows
-from pulselake.streaming.runner import DRAIN, await_all
+from pulselake.streaming.runner import DRAIN
 
 
 def land_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def land_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the ingestion stream into usable messages and failed records, each with its reason."""
     lake = Lake.empty(spark)
-    await_all(landing.route_records(lake, STREAM_RECORDS.stream(spark, data_dir), DRAIN))
+    landing.route_records(lake, STREAM_RECORDS.stream(spark, data_dir), DRAIN).awaitTermination()
     return landing.routed_records(lake)
 
 

@@ -51,6 +51,16 @@ def export_pair_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.pair_readiness(EXPORT_FILES.read(spark, data_dir))
 
 
+def export_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each date's exports are in some hours after it ends, to choose when to start the daily run."""
+    return uploads.arrival_delays(EXPORT_FILES.read(spark, data_dir))
+
+
+def reconcile_stream_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each account-day's live health messages with its exports, to find days that only one channel has."""
+    return deliveries.reconcile_channels(STREAM_RECORDS.read(spark, data_dir), EXPORT_FILES.read(spark, data_dir))
+
+
 def reconcile_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find uploads that never triggered a load, triggers without a file, and each notification's delay."""
     return deliveries.reconcile_events(EXPORT_FILES.read(spark, data_dir), OBJECT_EVENTS.read(spark, data_dir))

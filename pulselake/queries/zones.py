@@ -27,6 +27,11 @@ def quarantine_implausible_readings(spark: SparkSession, data_dir: str) -> DataF
     return write_table(failed, lake.report("implausible_readings"))
 
 
+def repair_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the health rows with a swapped, impossible or wrongly scaled measure, as they are once mended."""
+    return repairs.repair_readings(HEALTH_READINGS.read(spark, data_dir)).where("repairs <> ''")
+
+
 def rerun_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exports that were appended more than once, and the active energy that their copies add."""
     return union_all(zones.repeated_loads(table.read(spark, data_dir), dataset) for dataset, table in HISTORY.items())

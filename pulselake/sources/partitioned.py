@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.datasets import DAY_COLUMNS
 from pulselake.functions.sql import literals
+from pulselake.session import default_settings
 from pulselake.sources.storage import Storage
 from pulselake.sources.workspace import materialized, write_table
 
@@ -24,11 +25,19 @@ Layout = Callable[[DataFrame], DataFrame]
 # The folder name that Spark gives a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Opening a file costs more than a few rows do, so many small days shouldn't all fall to one task.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class RowCountMismatch(RuntimeError):
     """A copy doesn't hold as many rows as its original."""
 
 
+def as_read(rows: DataFrame) -> DataFrame:
+    """The layout without a shuffle, for rows that already come grouped by partition."""
+    return rows
+
+
 def day_partition(day: dt.date) -> Partition:
     return (day.year, day.month, day.day)
 
@@ -88,9 +97,8 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files; stored files stay as they are."""
         self.recover()
-        writer = self._rebalance(rows).write.mode("append").partitionBy(*self.partition_by)
         # Under the default number, this job would also commit the task output that a killed one left.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30)).parquet(self.path)
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": secrets.randbits(30)})
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
         """Append the distinct rows whose ``key`` isn't stored, and return the partitions of all ``rows``.
@@ -106,14 +114,14 @@ class PartitionedTable:
             self.append(offered.join(self.read(touched), list(key), "anti").select(rows.columns))
         return touched
 
-    def replace(self, rows: DataFrame, partitions: Set[Partition] = frozenset()) -> None:
+    def replace(self, rows: DataFrame, partitions: Set[Partition] = frozenset(), layout: Layout | None = None) -> None:
         """Overwrite each partition that ``rows`` reach. Those of ``partitions`` that they don't end up empty.
 
         This is for rows that can be computed again after a failure. Rows taken from the table itself
         go through ``rewrite``.
         """
         self.recover()
-        self._overwrite(self._rebalance(rows), partitions)
+        self._overwrite(rows, partitions, layout)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with their ``key``, which must fix the partition."""
@@ -147,7 +155,7 @@ class PartitionedTable:
                 before(staged)
             self._storage.write_text(f"{folder}/partitions.json", json.dumps(list(partitions)))
             with self._storage.marker(f"{folder}/pending"):
-                self._overwrite((layout or self._rebalance)(staged), partitions)
+                self._overwrite(staged, partitions, layout)
 
     def recover(self) -> None:
         """Complete a rewrite that was stopped. Call this before reading rows in order to write them back."""
@@ -157,25 +165,26 @@ class PartitionedTable:
                 continue
             partitions = json.loads(self.spark.read.text(f"{folder}/partitions.json").first().value)
             staged = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
-            self._overwrite(self._rebalance(staged), set(map(tuple, partitions)))
+            self._overwrite(staged, set(map(tuple, partitions)))
             self._storage.write_text(f"{folder}/recovered")
 
-    def _overwrite(self, rows: DataFrame, partitions: Set[Partition]) -> None:
+    def _overwrite(self, rows: DataFrame, partitions: Set[Partition], layout: Layout | None = None) -> None:
         # Every write names its files anew, so a partition that keeps an old file has received no row.
         old_files = {
             partition: next(self._storage.glob(f"{self._folder(partition)}/[^_.]*"), None)
             for partition in self.partitions() & partitions
         }
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, layout)
         for partition, old_file in old_files.items():
             if old_file and self._storage.exists(old_file):
                 no_rows = self.read(set()).drop(*self.partition_by)
                 no_rows.write.mode("overwrite").parquet(self._folder(partition))
 
-    def _rebalance(self, rows: DataFrame) -> DataFrame:
-        """One file for a small partition; adaptive execution splits a big one over many tasks."""
-        return rows.hint("rebalance", *self.partition_by)
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, object], layout: Layout | None = None) -> None:
+        """By default a small partition gets one file, and adaptive execution splits a big one over many tasks."""
+        laid_out = layout(rows) if layout else rows.hint("rebalance", *self.partition_by)
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            laid_out.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
 
     def _folder(self, partition: Sequence[object]) -> str:
         values = (_NULL_FOLDER if value is None else value for value in partition)

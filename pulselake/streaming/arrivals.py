@@ -12,7 +12,7 @@ from pulselake.plans.lake import Lake
 from pulselake.plans.loading import merge_exports
 from pulselake.plans.publishing import register_curated
 from pulselake.sources.partitioned import PartitionedTable
-from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_stream, for_each_batch
+from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_once, for_each_batch
 
 
 def load_triggers(lake: Lake) -> PartitionedTable:
@@ -28,9 +28,9 @@ def fire_triggers(
     created = upload_events(events, bucket).selectExpr(
         "event_id", "event_time", "version_id", "detail.object.key AS object_key"
     )
-    files = with_columns(created.dropDuplicates(["event_id"]), file_name="substring_index(object_key, '/', -1)")
+    files = with_columns(created, file_name="substring_index(object_key, '/', -1)")
     triggers = add_date_parts(identify_exports(files).drop("file_name"), "event_time")
-    return append_stream(triggers, load_triggers(lake), lake.checkpoint("triggers"), interval)
+    return append_once(triggers, load_triggers(lake), ["event_id"], lake.checkpoint("triggers"), interval)
 
 
 def process_new_exports(

@@ -1,27 +1,15 @@
-"""The published tables, fed by messages instead of daily exports.
-
-A device that retries sends the same text under a new record id, so a message is identified by its
-account and a digest of its text.
-"""
+"""The published tables, fed by messages instead of daily exports."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.datasets import HEALTH, WORKOUTS, Dataset
-from pulselake.functions.sql import with_columns
+from pulselake.datasets import HEALTH, WORKOUTS
 from pulselake.operators.curation import CURATED_SCHEMAS, SUMMARY_KEY, curate_health, curate_workouts
-from pulselake.operators.messages import parse_messages
+from pulselake.operators.messages import MESSAGE_KEY, identified_messages
 from pulselake.plans.lake import Lake
 from pulselake.sources.partitioned import PartitionedTable
 from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_once, upsert_stream
 
-_MESSAGE_KEY = ["account_id", "digest"]
-
-
-def _identified_messages(records: DataFrame, dataset: Dataset) -> DataFrame:
-    messages = parse_messages(records.select("account_id", "value"), dataset)
-    return with_columns(messages, digest="unhex(sha2(value, 256))").drop("value")
-
 
 def live_health(lake: Lake) -> PartitionedTable:
     """Curated health rows, each with the ``digest`` of its message."""
@@ -30,8 +18,8 @@ def live_health(lake: Lake) -> PartitionedTable:
 
 def curate_health_messages(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Append one curated row per distinct health message. The table itself remembers what has been seen."""
-    curated = curate_health(_identified_messages(records, HEALTH), keep=_MESSAGE_KEY)
-    return append_once(curated, live_health(lake), _MESSAGE_KEY, lake.checkpoint("health_messages"), interval)
+    curated = curate_health(identified_messages(records, HEALTH), keep=MESSAGE_KEY)
+    return append_once(curated, live_health(lake), MESSAGE_KEY, lake.checkpoint("health_messages"), interval)
 
 
 def live_workout_summary(lake: Lake) -> PartitionedTable:
@@ -43,6 +31,6 @@ def summarize_workout_messages(
     lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Add each distinct workout message to the summary of its own day, however late it comes."""
-    sessions = _identified_messages(records, WORKOUTS).dropDuplicates(_MESSAGE_KEY)
+    sessions = identified_messages(records, WORKOUTS).dropDuplicates(list(MESSAGE_KEY))
     summary, key = curate_workouts(sessions, per=["account_id"]), ["account_id", *SUMMARY_KEY]
     return upsert_stream(summary, live_workout_summary(lake), key, lake.checkpoint("workout_messages"), interval)

@@ -7,6 +7,7 @@ from pulselake.datasets import HEALTH
 from pulselake.functions.measures import heart_rate_midpoint
 from pulselake.functions.sql import named, with_columns
 from pulselake.operators.cleaning import add_date_parts
+from pulselake.operators.lookup import look_up
 from pulselake.operators.messages import parse_messages
 from pulselake.operators.running import cumulative_counts
 from pulselake.plans.lake import Lake
@@ -58,11 +59,11 @@ def raise_heart_rate_alerts(
 ) -> StreamingQuery:
     """Append an alert for each record above the threshold that the cleaned ``history`` gives its account.
 
-    Thresholds are computed once, when the query starts. The query keeps no state, so adaptive execution
-    applies to the join: it broadcasts the thresholds while they are small, and splits a busy account after.
+    Thresholds are computed once, when the query starts. It keeps nothing in the state store,
+    which would switch off the adaptive execution that the join with a busy account needs.
     """
     thresholds = materialize(alert_thresholds(history), "thresholds")
     messages = parse_messages(records, HEALTH).select("record_id", "account_id", "date", "heart_rate_max_bpm")
-    alerts = messages.join(thresholds, "account_id").where("heart_rate_max_bpm > threshold_bpm")
+    alerts = look_up(messages, thresholds, ["account_id"]).where("heart_rate_max_bpm > threshold_bpm")
     checkpoint = lake.checkpoint("heart_rate_alerts")
     return append_once(add_date_parts(alerts, "date"), heart_rate_alerts(lake), ["record_id"], checkpoint, interval)

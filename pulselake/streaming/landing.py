@@ -4,51 +4,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulselake.datasets import DAY_COLUMNS
 from pulselake.functions.sql import named, union_all, with_columns
+from pulselake.functions.times import date_parts
 from pulselake.operators.cleaning import add_date_parts
 from pulselake.operators.messages import check_records
 from pulselake.plans.lake import Lake
-from pulselake.sources.partitioned import PartitionedTable
+from pulselake.sources.partitioned import PartitionedTable, as_read
 from pulselake.sources.tables import STREAM_RECORDS
 from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_stream, for_each_batch
 
 _VOLUME_WINDOW = "120 seconds"
 
+# Where redeliveries are kept, a replayed batch can't be told from new input by its rows. Each batch
+# then writes partitions of its own, which a replay overwrites.
+_BY_DAY_AND_BATCH = (*DAY_COLUMNS, "batch")
+
 
 def landed_records(lake: Lake) -> PartitionedTable:
     """The records under ``data/``, by day of arrival."""
     return lake.table("raw/data", STREAM_RECORDS.schema)
 
 
-def failed_records(lake: Lake) -> PartitionedTable:
-    """The records under ``errors/`` with their reasons, by day of arrival."""
-    return lake.table("raw/errors", f"{STREAM_RECORDS.schema}, reason string")
-
-
 def land_records(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Write every record unchanged under ``data/``. Nothing is parsed, dropped or shuffled."""
     rows = add_date_parts(records, "arrived_at")
     return append_stream(rows, landed_records(lake), lake.checkpoint("land"), interval)
 
 
-def route_records(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+def _routes(lake: Lake) -> dict[str, PartitionedTable]:
+    columns = {"data": STREAM_RECORDS.schema, "errors": f"{STREAM_RECORDS.schema}, reason string"}
+    return {route: lake.table(f"raw/{route}", schema, _BY_DAY_AND_BATCH) for route, schema in columns.items()}
+
+
+def route_records(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Land messages under ``data/`` and all other records under ``errors/``; run it instead of ``land_records``.
 
-    Each folder has a query of its own. Both are therefore written exactly once, without a cached batch,
-    and neither holds the other up.
+    Each record is parsed once, and written by the task that read it.
     """
-    checked = add_date_parts(check_records(records), "arrived_at")
-    usable, failed = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
-    return [
-        append_stream(usable, landed_records(lake), lake.checkpoint("route_data"), interval),
-        append_stream(failed, failed_records(lake), lake.checkpoint("route_errors"), interval),
-    ]
+    routes = _routes(lake)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        checked = with_columns(check_records(batch), **date_parts("arrived_at"), batch=str(batch_id)).persist()
+        try:
+            routes["data"].replace(checked.where("reason IS NULL").drop("reason"), layout=as_read)
+            routes["errors"].replace(checked.where("reason IS NOT NULL"), layout=as_read)
+        finally:
+            checked.unpersist()
+
+    return for_each_batch(records, route, lake.checkpoint("route"), interval)
 
 
 def routed_records(lake: Lake) -> DataFrame:
-    """The content of both folders, with the ``route`` that each record took."""
-    routes = {"data": landed_records(lake), "errors": failed_records(lake)}
-    records = union_all(with_columns(table.read(), route=f"'{route}'") for route, table in routes.items())
+    """The content of both folders, with the ``route`` that each record took and the ``reason`` for an error."""
+    records = union_all(with_columns(table.read(), route=f"'{route}'") for route, table in _routes(lake).items())
     return records.select("record_id", "account_id", "value", "route", "reason")
 
 
@@ -59,16 +68,9 @@ def ingest_volume(lake: Lake) -> PartitionedTable:
 
 
 def monitor_volume(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Keep ``ingest_volume`` exact, however late a record is read.
-
-    Redeliveries count here, so a replayed batch can't be told from new input by its rows. Each batch
-    therefore tallies its records in partitions of its own, which a replay overwrites.
-    """
-    tallies = lake.table(
-        "state/ingest_volume/tallies",
-        "window_start timestamp_ntz, account_id bigint, record_id bigint, bytes bigint, deliveries bigint",
-        ("year", "month", "day", "batch"),
-    )
+    """Keep ``ingest_volume`` exact, however late a record is read, from a stored tally of each record."""
+    columns = "window_start timestamp_ntz, account_id bigint, record_id bigint, bytes bigint, deliveries bigint"
+    tallies = lake.table("state/ingest_volume/tallies", columns, _BY_DAY_AND_BATCH)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         tally = batch.groupBy(*batch.columns).agg(*named(deliveries="count(*)", batch=str(batch_id)))

@@ -1,11 +1,11 @@
 """Starting streaming queries: when they fire, where they keep state and how they write."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pulselake.session import default_settings, is_single_machine
 from pulselake.sources.partitioned import Partition, PartitionedTable
 
 # Seconds between micro-batches, or DRAIN to process what has arrived and then stop.
@@ -13,26 +13,20 @@ Interval = int | None
 DRAIN: Interval = None
 DEFAULT_INTERVAL: Interval = 120
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep state in RocksDB instead of the heap, unless the session chooses."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State that is never evicted belongs on disk, and one machine needs no more stores than it has cores."""
+    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: Interval) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is DRAIN else {"processingTime": f"{interval} seconds"}
-    with _state_on_disk(spark):
+    with default_settings(spark, _state_settings(spark)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -211,19 +211,25 @@ def test_forecasts_learn_weekends_and_never_see_later_days(spark):
 def test_planted_days_are_the_unusual_ones(spark):
     random = Random(3)
 
-    def usual_day(account: int, number: int) -> dict:
-        kj, bpm = random.uniform(0.8, 1.2) * 2000 * account, 50 * account + random.randrange(3)
-        return reading(day(number), account, active_energy_kj=kj, heart_rate_min_bpm=bpm)
-
-    rows = {(account, number): usual_day(account, number) for account in (1, 2) for number in range(30)}
-    rows[1, 5]["active_energy_kj"] = 4000
-    rows[2, 9]["heart_rate_min_bpm"] = 50
-    readings = frame(spark, HEALTH_READINGS, [*rows.values(), reading(day(0), 3, active_energy_kj=1e6), reading(None)])
+    def health_day(account: int, number: int, energy: float, distance: float, bpm: int | None = None) -> dict:
+        amounts = {"active_energy_kj": 2000 * account * energy, "walking__running_distance_km": 6 * account * distance}
+        bpm = 50 * account + random.randrange(3) if bpm is None else bpm
+        return reading(day(number), account, heart_rate_min_bpm=bpm, **amounts)
+
+    usual = [health_day(account, n, *[random.uniform(0.7, 1.4)] * 2) for account in (1, 2) for n in range(5, 60)]
+    planted = [
+        health_day(1, 0, 5, 4),
+        health_day(1, 1, 0.8, 1.8),
+        health_day(2, 2, 1, 1, bpm=50),
+    ]
+    long_walk, sensor_fault, newcomer = health_day(1, 3, 1.8, 1.8), health_day(1, 4, 1, 1, bpm=0), health_day(3, 0, 9, 9)
+    readings = frame(spark, HEALTH_READINGS, [*usual, *planted, long_walk, sensor_fault, newcomer, reading(None)])
     scored = score_days(readings, frame(spark, WORKOUT_SESSIONS, [session(day(20), "05:00:00"), session(day(21))]))
     assert values(scored.where("is_unusual"), "account_id", "string(activity_date)", "main_measure", "direction") == [
-        (1, day(5), "active_kcal", "above"),
+        (1, day(0), "active_kcal", "above"),
+        (1, day(1), "distance_km", "above"),
         (1, day(20), "workout_minutes", "above"),
-        (2, day(9), "min_bpm", "below"),
+        (2, day(2), "min_bpm", "below"),
     ]
     assert values(scored.where("score IS NULL"), "account_id") == [(3,)]
 

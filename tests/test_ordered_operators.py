@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from pulselake.functions.sql import with_columns
 from pulselake.operators.intervals import Rollup, aggregate_within, first_within, merge_overlaps
 from pulselake.operators.running import accumulate, cumulative_counts
 from tests.rows import table, values
@@ -39,8 +40,10 @@ def test_accumulating_in_stretches_equals_one_pass(spark, name, function):
         known = [value for other, place, value in rows if other == key and place < before and value is not None]
         return function(known) if known else None
 
-    result = accumulate(table(spark, "key place value", rows), name, "value", keys=["key"], order="place", chunk="place div 20")
-    assert values(result, "place", "earlier", "overall") == [(at, of_group(key, at), of_group(key, 900)) for key, at, _ in rows]
+    cut = with_columns(table(spark, "key place value", rows), stretch="place div 20")
+    result = accumulate(cut, name, "value", keys=["key"], order=["place"])
+    expected = [(place, of_group(key, place), of_group(key, 900)) for key, place, _ in rows]
+    assert values(result, "place", "earlier", "overall") == expected
 
 
 def test_cumulative_counts_place_numbers_of_any_size(spark):

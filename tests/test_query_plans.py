@@ -30,7 +30,7 @@ def shuffles(plan: str) -> int:
 
 
 def test_cleaning_cuts_each_file_once_and_never_shuffles(spark, odd_dir, plan):
-    files = named_like(EXPORT_FILES.read(spark, odd_dir), HEALTH)
+    files = named_like(spark.read.parquet(f"{odd_dir}/export_files.parquet"), HEALTH)
     cleaning = plan(clean_exports(well_formed(inspect_files(files)), HEALTH))
     assert shuffles(cleaning) == 0
     assert cleaning.count("array_remove(split(") == 1

@@ -41,7 +41,7 @@ def on_arrival(dataset) -> Job:
 JOBS = {
     "land_record_stream": job(STREAM_RECORDS, landing.land_records, landing.landed_records),
     "route_failed_records": Job(
-        STREAM_RECORDS, lambda lake, rows, _: landing.route_records(lake, rows, DRAIN), landing.routed_records
+        STREAM_RECORDS, lambda lake, rows, _: [landing.route_records(lake, rows, DRAIN)], landing.routed_records
     ),
     "stream_ingest_volume": job(STREAM_RECORDS, landing.monitor_volume, landing.ingest_volume),
     "match_arrival_events": job(OBJECT_EVENTS, arrivals.fire_triggers, arrivals.load_triggers),
