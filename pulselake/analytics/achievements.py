@@ -78,6 +78,7 @@ def training_load(sessions: DataFrame) -> DataFrame:
         for name, span in _FADING_DAYS.items()
     )
     point = f"struct(today.activity_date AS activity_date, today.load_kcal AS load_kcal, {averages})"
-    no_points = "cast(array() AS array<struct<activity_date: date, load_kcal: double, fitness: double, fatigue: double>>)"
+    point_type = "struct<activity_date: date, load_kcal: double, fitness: double, fatigue: double>"
+    no_points = f"cast(array() AS array<{point_type}>)"
     curve = f"aggregate(days, {no_points}, (curve, today) -> concat(curve, array({point})))"
     return history.selectExpr("account_id", f"inline({curve})")

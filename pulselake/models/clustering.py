@@ -25,7 +25,9 @@ def activity_profiles(readings: DataFrame, min_hours: int = 6) -> DataFrame:
     active = readings.where("date IS NOT NULL AND active_energy_kj > 0")
     hours = active.groupBy("account_id", *named(hour="hour(date)")).agg(*named(kj="sum(active_energy_kj)"))
     accounts = hours.groupBy("account_id").agg(
-        *named(active_hours="int(count(*))", total="sum(kj)", by_hour="map_from_entries(collect_list(struct(hour, kj)))")
+        *named(
+            active_hours="int(count(*))", total="sum(kj)", by_hour="map_from_entries(collect_list(struct(hour, kj)))"
+        )
     )
     profile = f"transform(sequence(0, {_HOURS - 1}), hour -> coalesce(by_hour[hour], 0) / total)"
     return accounts.where(f"active_hours >= {min_hours}").select("account_id", "active_hours", *named(profile=profile))

@@ -54,14 +54,15 @@ def fit_energy(sessions: DataFrame, test_from: dt.date, min_rows: int = 30) -> D
         .groupBy("workout_type")
         .agg(*named(train="max(if(trains, moments, NULL))", test="max(if(trains, NULL, moments))"))
     )
-    spread = "train.minutes_minutes * train.beats_beats"
-    determinant = f"({spread} - train.minutes_beats * train.minutes_beats)"
+    spread = "minutes_minutes * beats_beats"
+    determinant = f"({spread} - minutes_beats * minutes_beats)"
+    is_unique = f"varies AND {determinant} > {_COLLINEAR} * {spread}"
     slopes = with_columns(
-        parts.where(f"train.n >= {min_rows} AND train.varies AND {determinant} > {_COLLINEAR} * {spread}"),
-        per_minute=f"(train.minutes_kcal * train.beats_beats - train.beats_kcal * train.minutes_beats) / {determinant}",
-        per_beat=f"(train.beats_kcal * train.minutes_minutes - train.minutes_kcal * train.minutes_beats) / {determinant}",
+        parts.select("*", "train.*").where(f"n >= {min_rows} AND {is_unique}"),
+        per_minute=f"(minutes_kcal * beats_beats - beats_kcal * minutes_beats) / {determinant}",
+        per_beat=f"(beats_kcal * minutes_minutes - minutes_kcal * minutes_beats) / {determinant}",
     )
-    fits = with_columns(slopes, intercept="train.kcal - per_minute * train.minutes - per_beat * train.beats")
+    fits = with_columns(slopes, intercept="kcal - per_minute * minutes - per_beat * beats")
     return fits.select(
         "workout_type",
         *named(train_rows="train.n", test_rows="coalesce(test.n, 0)"),

@@ -38,7 +38,7 @@ _FIGURES = {
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _NORMAL_SCALE = 1.4826
 
-# The squared distances that one normal day in 1,000 exceeds, for one to five known figures.
+# The 99.9% points of the chi-squared distribution, for one to five known figures.
 _CHI_SQUARED_LIMITS = (10.83, 13.82, 16.27, 18.47, 20.52)
 
 # Correlations are weakened by this share, which keeps their matrix invertible.
@@ -86,10 +86,10 @@ def _precision(correlations: np.ndarray) -> str:
 def score_days(readings: DataFrame, sessions: DataFrame, min_days: int = 7) -> DataFrame:
     """One row per account and day, with its figures after sensor faults are repaired, and how unusual they are.
 
-    ``score`` is the distance from the account's norm, and ``is_unusual`` marks one that fewer than one
-    normal day in 1,000 would reach. ``main_measure`` is the figure that adds most to it, ``usual_value``
-    that figure's norm, and ``direction`` 'above' or 'below'. A figure counts once the account has it on
-    ``min_days`` days; a day without any such figure has no score.
+    ``score`` is the distance from the account's norm, and ``is_unusual`` marks one that normally
+    distributed departures would reach on fewer than one day in 1,000. ``main_measure`` is the figure that
+    adds most to it, ``usual_value`` that figure's norm, and ``direction`` 'above' or 'below'. A figure
+    counts once the account has it on ``min_days`` days; a day without any such figure has no score.
     """
     days = materialize(_departures(readings, sessions, min_days), "departures")
     shares = {}
@@ -98,7 +98,9 @@ def score_days(readings: DataFrame, sessions: DataFrame, min_days: int = 7) -> D
         shares[f"share_{name}"] = f"z_{name} * ({' + '.join(pulls)})"
     weighed = with_columns(with_columns(days, precision=_precision(_correlations(days))), **shares)
 
-    findings = (f"struct(share_{name} AS share, '{name}' AS name, usual_{name} AS usual, z_{name} AS z)" for name in _FIGURES)
+    findings = (
+        f"struct(share_{name} AS share, '{name}' AS name, usual_{name} AS usual, z_{name} AS z)" for name in _FIGURES
+    )
     summed = with_columns(
         weighed,
         known=" + ".join(f"int(z_{name} IS NOT NULL)" for name in _FIGURES),

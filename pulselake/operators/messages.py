@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pulselake.datasets import DATASETS, Dataset, Field, Kind
 from pulselake.functions.cells import finite, whole
-from pulselake.functions.sql import computed_once, literal, literals, matches, named, with_columns
+from pulselake.functions.sql import computed_once, literal, literals, matches, with_columns
 from pulselake.functions.times import parse_event_time
 
 # A device that retries sends the same text under a new record id, so the text identifies a message.

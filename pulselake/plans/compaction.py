@@ -5,7 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.datasets import DAY_COLUMNS, EXPORT_KEY, HEALTH
 from pulselake.functions.sql import named, with_columns
+from pulselake.plans.lake import Lake
 from pulselake.sources.partitioned import PartitionedTable
 from pulselake.sources.workspace import materialize
 
@@ -45,6 +47,22 @@ def compact(table: PartitionedTable, target_bytes: int = DEFAULT_FILE_BYTES) ->
     return before
 
 
+def compact_health_zone(lake: Lake, target_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """Compact the cleaned health zone, and report what each day then holds and its files before and after."""
+    table = lake.cleaned(HEALTH)
+    before = compact(table, target_bytes).selectExpr(*DAY_COLUMNS, "files AS files_before")
+    exports = table.read().groupBy(*DAY_COLUMNS, *EXPORT_KEY, *named(file="_metadata.file_name"))
+    totals = exports.agg(*named(rows="count(*)", kj="sum(active_energy_kj)"))
+    contents = {
+        "row_count": "sum(rows)",
+        "accounts": "count(DISTINCT account_id)",
+        "export_dates": "count(DISTINCT export_date)",
+        "active_kj": "sum(kj)",
+    }
+    after = totals.groupBy(*DAY_COLUMNS).agg(*named(**contents, files_after="count(DISTINCT file)"))
+    return after.join(before, list(DAY_COLUMNS)).select(*DAY_COLUMNS, *contents, "files_before", "files_after")
+
+
 def _one_task_per_file(table: PartitionedTable, fragmented: DataFrame, tasks: int, rows: DataFrame) -> DataFrame:
     """Give each partition a range of ``needed`` tasks of its own, and spread its rows evenly over them.
 

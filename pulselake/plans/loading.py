@@ -44,7 +44,7 @@ class _Verdicts:
 
 @contextmanager
 def _judged(lake: Lake, dataset: Dataset, files: DataFrame) -> Iterator[_Verdicts]:
-    """Judge the exports that the log doesn't know yet, and log them once the block has succeeded."""
+    """Check the exports that the log doesn't know yet, and log them once the block has succeeded."""
     log, candidates = lake.upload_log(dataset), named_like(files, dataset)
     verdicts = judge_files(candidates).where("status <> 'ignored'")
     logged = log.read()

@@ -42,16 +42,14 @@ def estimate_missing_workout_energy(spark: SparkSession, data_dir: str) -> DataF
 def classify_untyped_workouts(
     spark: SparkSession, data_dir: str, test_from: dt.date = DEFAULT_TEST_FROM
 ) -> DataFrame:
-    """Learn workout types from earlier sessions and label all others; log the accuracy on those with a type."""
+    """Learn workout types from earlier sessions and label all others; report the accuracy on those with a type."""
     lake = Lake.empty(spark)
     training, others = split_for_training(WORKOUT_SESSIONS.read(spark, data_dir), test_from)
     classifier = TypeClassifier.fit(training)
     predicted = write_table(classifier.predict(others), lake.report("predicted_types"))
-    accuracy = classifier.accuracy(predicted).collect()
-    correct, tested = sum(row.correct for row in accuracy), sum(row.sessions for row in accuracy)
-    logger.info("recognised %d of %d typed sessions that weren't trained on", correct, tested)
-    for row in accuracy:
-        logger.info("accuracy for %r: %.3f over %d sessions", row.workout_type, row.accuracy, row.sessions)
+    accuracy = write_table(classifier.accuracy(predicted), lake.report("type_accuracy"))
+    correct, tested = accuracy.selectExpr("coalesce(sum(correct), 0)", "coalesce(sum(sessions), 0)").first()
+    logger.info("recognised %d of %d held-out sessions; see %s", correct, tested, lake.report("type_accuracy"))
     return predicted
 
 

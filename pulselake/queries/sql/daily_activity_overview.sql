@@ -6,7 +6,10 @@ WITH health AS (
 workouts AS (
   SELECT account_id, start::DATE AS activity_date, count(*) AS n, sum(active_energy_kcal) AS workout_kcal,
          sum(seconds) / 60 AS workout_minutes, first(workout_type ORDER BY of_type DESC, workout_type) AS main_type
-  FROM (SELECT *, count(workout_type) OVER (PARTITION BY account_id, start::DATE, workout_type) AS of_type FROM timed_sessions)
+  FROM (
+    SELECT *, count(workout_type) OVER (PARTITION BY account_id, start::DATE, workout_type) AS of_type
+    FROM timed_sessions
+  )
   WHERE start IS NOT NULL GROUP BY ALL
 )
 SELECT account_id, activity_date, coalesce(health.n, 0) AS readings, coalesce(workouts.n, 0) AS sessions,

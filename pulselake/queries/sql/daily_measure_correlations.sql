@@ -6,7 +6,8 @@ WITH days AS (
 ),
 ranks AS (
   SELECT account_id, day, measure,
-         rank() OVER (PARTITION BY measure ORDER BY value) + (count(*) OVER (PARTITION BY measure, value) - 1) / 2 AS place
+         rank() OVER (PARTITION BY measure ORDER BY value)
+           + (count(*) OVER (PARTITION BY measure, value) - 1) / 2 AS place
   FROM (FROM days WHERE COLUMNS(*) IS NOT NULL) UNPIVOT (value FOR measure IN (active, distance, high, low, resting))
 ),
 names AS (SELECT unnest(['active', 'distance', 'high', 'low', 'resting']) AS name),

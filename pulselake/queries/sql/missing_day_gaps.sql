@@ -1,6 +1,7 @@
 WITH calendar AS (
   SELECT account_id,
-         unnest(generate_series(min(export_date), (SELECT max(export_date) FROM health_readings), INTERVAL 1 DAY))::DATE AS export_date
+         unnest(generate_series(min(export_date), (SELECT max(export_date) FROM health_readings), INTERVAL 1 DAY))::DATE
+           AS export_date
   FROM health_readings GROUP BY account_id
 ),
 missing AS (

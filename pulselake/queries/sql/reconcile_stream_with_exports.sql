@@ -8,6 +8,7 @@ exported AS (
   FROM health_lines WHERE date IS NOT NULL GROUP BY ALL
 )
 SELECT account_id, activity_date,
-       CASE WHEN exported.n IS NULL THEN 'stream_only' WHEN streamed.n IS NULL THEN 'export_only' ELSE 'both' END AS source,
+       CASE WHEN exported.n IS NULL THEN 'stream_only' WHEN streamed.n IS NULL THEN 'export_only'
+            ELSE 'both' END AS source,
        coalesce(streamed.n, 0) AS messages, coalesce(exported.n, 0) AS export_rows, streamed_kcal, exported_kcal
 FROM streamed FULL JOIN exported USING (account_id, activity_date)

@@ -12,7 +12,8 @@ SELECT account_id, export_date, date,
        CASE WHEN low > high THEN low ELSE high END AS heart_rate_max_bpm,
        CASE WHEN low > high THEN high ELSE low END AS heart_rate_min_bpm,
        CASE WHEN in_metres THEN walking__running_distance_km / 1000
-            WHEN walking__running_distance_km >= 0 THEN walking__running_distance_km END AS walking__running_distance_km,
+            WHEN walking__running_distance_km >= 0 THEN walking__running_distance_km
+       END AS walking__running_distance_km,
        CASE WHEN walking_speed_kmhr >= 0 THEN walking_speed_kmhr END AS walking_speed_kmhr,
        CASE WHEN apple_stand_hour_hours >= 0 THEN apple_stand_hour_hours END AS apple_stand_hour_hours,
        concat_ws('|',

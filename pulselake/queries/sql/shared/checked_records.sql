@@ -9,7 +9,8 @@ texts AS (
 )
 SELECT *,
        CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?( [+-]\d{4})?)?')
-            THEN try_cast(left(regexp_replace(time_text, ' [+-]\d{4}$', '') || if(length(time_text) > 10, ':00', ''), 19) AS TIMESTAMP)
+            THEN try_strptime(replace(regexp_replace(time_text, ' [+-]\d{4}$', ''), 'T', ' '),
+                              ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d'])
        END AS time,
        CASE WHEN regexp_full_match(coalesce(value, ''), '[ \t\r\n]*') THEN 'empty'
             WHEN body IS NULL THEN 'not_object'

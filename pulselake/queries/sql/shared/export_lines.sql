@@ -6,7 +6,8 @@ SELECT version_id, dataset, line_no, line,
 FROM (
   SELECT version_id, dataset, generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS line
   FROM (
-    SELECT *, [text FOR text IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') IF text <> ''] AS lines
+    SELECT *, regexp_replace(content, '^\x{FEFF}', '') AS unmarked,
+           [text FOR text IN regexp_split_to_array(unmarked, '\r?\n') IF text <> ''] AS lines
     FROM named_files WHERE dataset <> 'other'
   )
 )

@@ -1,5 +1,6 @@
 WITH runs AS (
-  SELECT account_id, start::DATE AS day, day - (dense_rank() OVER (PARTITION BY account_id ORDER BY start::DATE))::INT AS run
+  SELECT account_id, start::DATE AS day,
+         day - (dense_rank() OVER (PARTITION BY account_id ORDER BY start::DATE))::INT AS run
   FROM workout_sessions WHERE start IS NOT NULL
 )
 SELECT account_id, min(day) AS streak_start, max(day) AS streak_end, count(DISTINCT day)::INT AS streak_days,

@@ -25,6 +25,10 @@ Layout = Callable[[DataFrame], DataFrame]
 # The folder name that Spark gives a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Days that hash to one slot are split together, so there are many slots; the empty ones cost nothing.
+# This is the most for which Spark records exact shuffle sizes.
+_WRITE_SLOTS = 2000
+
 # Opening a file costs more than a few rows do, so many small days shouldn't all fall to one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -182,7 +186,7 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, object], layout: Layout | None = None) -> None:
         """By default a small partition gets one file, and adaptive execution splits a big one over many tasks."""
-        laid_out = layout(rows) if layout else rows.hint("rebalance", *self.partition_by)
+        laid_out = layout(rows) if layout else rows.hint("rebalance", _WRITE_SLOTS, *self.partition_by)
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
             laid_out.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
 

@@ -16,23 +16,22 @@ class InputTable:
     spread_by: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        rows = self._scan(spark, data_dir)
-        return self._spread(rows, rows)
+        return self._spread(self._scan(spark, data_dir), data_dir)
 
     def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
         """Follow the table's files. A backlog is worked off, and committed, ``batch_bytes`` at a time."""
         # The file source takes a folder or a pattern; the braces make a pattern that a lone file fits too.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
         rows = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-        return self._spread(rows, self._scan(spark, data_dir))
+        return self._spread(rows, data_dir)
 
     def _scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def _spread(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
+    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
         """Parsing text costs far more than moving it, so a table too small to occupy the cores is dealt out."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self.spread_by and scan.rdd.getNumPartitions() <= cores // 2:
+        if self.spread_by and self._scan(rows.sparkSession, data_dir).rdd.getNumPartitions() <= cores // 2:
             return rows.repartition(cores, self.spread_by)
         return rows
 

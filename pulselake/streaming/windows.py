@@ -112,7 +112,9 @@ def track_wear(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTE
         keys = ["account_id", *DAY_COLUMNS]
         slots = stored.read(days).groupBy(*keys, *named(slot=time_slot("date", _SESSION_GAP_SECONDS)))
         spans = slots.agg(
-            *named(first_time="min(date)", last_time="max(date)", messages="count(*)", active_kj="sum(active_energy_kj)")
+            *named(
+                first_time="min(date)", last_time="max(date)", messages="count(*)", active_kj="sum(active_energy_kj)"
+            )
         )
         _daily_wear(lake).replace(_join_spans(spans, keys))
 

@@ -13,11 +13,15 @@ from pulselake.sources.tables import InputTable
 from tests.rows import DAY, INPUT_TABLES
 
 ACCOUNTS = [1, 1, 1, 1, 2, 3, -4, 2**40]
-TYPES = ["Run", "Run", "Run", "run", " Run\t", "Dança", "Danc\N{COMBINING CEDILLA}a", 'A "b", c', "*", "", "🏃", "ｚ", None]
-DURATIONS = ["00:30:00", "00:15:00", "0:05:01", "02:00:00", "00:00:00", "49:00:00", "30:00", "00:61:00", "0:10:00 ", None]
-NUMBERS = ["1", "+2", "-3", "1.005", "12.0", ".5", "7.", "1e3", "1e999", "", "NA", "null", " 4", "1d", "0x1F", "٣", "Infinity"]
+TYPES = ["Run", "Run", "Run", "run", " Run\t", "Dança", "Danc\N{COMBINING CEDILLA}a"]
+TYPES += ['A "b", c', "*", "", "🏃", "ｚ", None]
+DURATIONS = ["00:30:00", "00:15:00", "0:05:01", "02:00:00", "00:00:00", "49:00:00"]
+DURATIONS += ["30:00", "00:61:00", "0:10:00 ", None]
+NUMBERS = ["1", "+2", "-3", "1.005", "12.0", ".5", "7.", "1e3"]
+NUMBERS += ["1e999", "", "NA", "null", " 4", "1d", "0x1F", "٣", "Infinity"]
 BAD_TIMES = ["junk", "2025-02-30", "2025-01-30 24:00", "2025-1-30", "2025-01-30 -0300", "2025-01-30 07:00:00.5", " "]
-EXTRA_HEADERS = ["X (a)", "X [a]", "a_b", "", "Note, long", 'Say "hi"', "Água\N{NO-BREAK SPACE}mL", "T\tC", "Date", "Start"]
+EXTRA_HEADERS = ["X (a)", "X [a]", "a_b", "", "Note, long", 'Say "hi"', "Água\N{NO-BREAK SPACE}mL", "T\tC"]
+EXTRA_HEADERS += ["Date", "Start"]
 
 
 def _time(random: Random, days: int = 45) -> dt.datetime:
@@ -55,7 +59,11 @@ def _time_text(random: Random, time: dt.datetime) -> str:
 
 def _csv_line(random: Random, cells: list[str]) -> str:
     quote_all = random.random() < 0.2
-    return ",".join('"' + cell.replace('"', '""') + '"' if quote_all or set(cell) & set(',"') else cell for cell in cells)
+
+    def written(cell: str) -> str:
+        return '"' + cell.replace('"', '""') + '"' if quote_all or set(cell) & set(',"') else cell
+
+    return ",".join(map(written, cells))
 
 
 def _content(random: Random, dataset: Dataset, export_date: dt.date) -> str | None:
@@ -113,7 +121,8 @@ def _payload(random: Random) -> str | None:
     if random.random() < 0.4:
         message[random.choice([*message, "note"])] = random.choice(["72", "", "NaN", True, [1], {"a": [2]}, 2.5, None])
     text = json.dumps(message, ensure_ascii=random.random() < 0.5)
-    return random.choice([text] * 30 + [f" {text}\n", text[:-9], text + " x", text * 2, f"[{text}]", "", " \t", "null", None])
+    broken = [text[:-9], text + " x", text * 2, f"[{text}]", "", " \t", "null", None]
+    return random.choice([text] * 30 + [f" {text}\n"] + broken)
 
 
 def _records(random: Random) -> list[dict]:

@@ -68,7 +68,8 @@ def test_a_table_from_sparks_csv_reader_can_be_cleaned_too(spark, tmp_path):
     file = upload(1, "Run,2025-01-30 07:00,0:30:00,1,2,3,4,2000.0,NaN", dataset=WORKOUTS)
     (tmp_path / "one.csv").write_text(file["content"], encoding="utf-8")
     raw = spark.read.csv(str(tmp_path / "one.csv"), header=True)
-    assert values(clean_rows(raw, WORKOUTS)) == [("Run", at("2025-01-30 07:00"), "0:30:00", 1, 2, 3, 4, 2000, None, 2025, 1, 30)]
+    expected = ("Run", at("2025-01-30 07:00"), "0:30:00", 1, 2, 3, 4, 2000, None, 2025, 1, 30)
+    assert values(clean_rows(raw, WORKOUTS)) == [expected]
     with pytest.raises(ValueError, match="Step Count"):
         clean_rows(raw.drop("Step Count"), WORKOUTS)
 
@@ -86,6 +87,9 @@ def test_a_folder_reads_like_the_table(spark, tmp_path):
 
     files = read_export_folder(spark, str(tmp_path))
     assert files.dtypes == frame(spark, EXPORT_FILES, []).dtypes
-    assert values(files, "account_id", "file_name", "content") == [(7, name, f"é\r\n7/{name}"), (8, earlier, f"é\r\n8/{earlier}")]
+    assert values(files, "account_id", "file_name", "content") == [
+        (7, name, f"é\r\n7/{name}"),
+        (8, earlier, f"é\r\n8/{earlier}"),
+    ]
     assert values(read_export_folder(spark, str(tmp_path), export_date=DAY), "account_id") == [(7,)]
     assert values(read_export_folder(spark, str(tmp_path), account_id=5), "account_id") == [(5,), (7,), (8,)]

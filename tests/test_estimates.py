@@ -22,11 +22,12 @@ def test_active_accounts_are_close_for_every_period(spark, data_dir):
     exact = keyed(
         """SELECT period, date_trunc(period, time)::DATE, count(DISTINCT account_id)
            FROM (SELECT *, unnest(['day', 'week', 'month']) AS period
-                 FROM (SELECT account_id, date AS time FROM health_readings UNION SELECT account_id, start FROM workout_sessions))
+                 FROM (SELECT account_id, date AS time FROM health_readings
+                       UNION SELECT account_id, start FROM workout_sessions))
            WHERE time IS NOT NULL GROUP BY ALL""",
         data_dir,
     )
-    estimates = {(period, start): count for period, start, count in values(health.approx_active_accounts(spark, data_dir))}
+    estimates = {tuple(key): count for *key, count in values(health.approx_active_accounts(spark, data_dir))}
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[key] - count) <= 0.02 * count for key, count in exact.items())
 
@@ -49,7 +50,8 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir):
         data_dir,
     )
     estimates = values(health.approx_measure_quantiles(spark, data_dir))
-    assert [row[:3] for row in estimates] == [(*key, percent) for key in sorted(exact) for percent in (1, 25, 50, 75, 95, 99)]
+    percents = (1, 25, 50, 75, 95, 99)
+    assert [row[:3] for row in estimates] == [(*key, percent) for key in sorted(exact) for percent in percents]
     for month, measure, percent, count, estimate in estimates:
         ordered = exact[month, measure]
         first, last, slack = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate), 0.001 * count + 1
@@ -99,5 +101,9 @@ def test_frequent_combinations_are_exactly_those_that_counting_finds(spark, data
 
 def test_baskets_of_rare_types_count_toward_the_one_percent(spark):
     baskets = [{"A", "B"}] * 7 + [{"A", "C"}] * 6 + [{f"custom {number}"} for number in range(687)]
-    rows = [session("2025-01-30", workout_type=name, account_id=n) for n, basket in enumerate(baskets) for name in basket]
+    rows = [
+        session("2025-01-30", workout_type=name, account_id=account)
+        for account, basket in enumerate(baskets)
+        for name in basket
+    ]
     assert values(frequent_combinations(frame(spark, WORKOUT_SESSIONS, rows))) == [("A|B", 2, 7, 0.01)]

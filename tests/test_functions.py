@@ -58,7 +58,8 @@ def test_a_very_long_quoted_cell_is_read_whole(check):
 
 def test_numbers_are_strict_and_finite(check):
     numbers = {"1": 1.0, "+2.": 2.0, "-.5": -0.5, "1.25e2": 125.0, "1e-999": 0.0}
-    others = [None, "", "NaN", "Infinity", "1e999", " 1", "1\n", "1d", "0x10", "1,5", ".", "1e", "٣", "9" * 100_000 + "x"]
+    others = [None, "", "NaN", "Infinity", "1e999", " 1", "1\n", "1d", "0x10", "1,5", ".", "1e", "٣"]
+    others.append("9" * 100_000 + "x")
     check(parse_number("x"), numbers | dict.fromkeys(others))
 
 
@@ -104,7 +105,8 @@ def test_durations_need_hours_minutes_and_seconds(check):
 def test_time_arithmetic_ignores_daylight_saving(check):
     before_the_skipped_hour = "TIMESTAMP_NTZ '2025-03-09 01:30:00'"
     check(plus_seconds(before_the_skipped_hour, "x"), {3600: at("2025-03-09 02:30")})
-    check(seconds_between(before_the_skipped_hour, "x"), {at("2025-03-09 03:30"): 7200, at("2025-03-09 01:29:59.5"): -1})
+    seconds = {at("2025-03-09 03:30"): 7200, at("2025-03-09 01:29:59.5"): -1}
+    check(seconds_between(before_the_skipped_hour, "x"), seconds)
 
 
 def test_time_slots_round_down_before_1970_too(check):

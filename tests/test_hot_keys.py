@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.operators.lookup import look_up
 from pulselake.operators.running import accumulate, in_stretches
+from pulselake.plans.compaction import file_inventory
 from pulselake.sources.partitioned import PartitionedTable
 from tests.rows import values
 
@@ -49,4 +50,4 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(small_c
     table = PartitionedTable(small_cluster, str(tmp_path / "table"), "id bigint", ["key"])
     table.append(skewed)
     assert largest_share(table.read(), "_metadata.file_path") < 0.15
-    assert min(values(table.read().select("key", "_metadata.file_path").distinct().groupBy("key").count(), "count")) == (1,)
+    assert values(file_inventory(table), "median(files)") == [(1,)]

@@ -39,7 +39,8 @@ def stored(lake):
 
 def assert_corrected(lake):
     assert stored(lake) == [(29, 5), (30, 4), (30, 100), (31, 200)]
-    assert values(lake.curated(HEALTH).read(), "day", "calorias_consumidas") == [(29, 1.19), (30, 0.96), (30, 23.9), (31, 47.8)]
+    curated = values(lake.curated(HEALTH).read(), "day", "calorias_consumidas")
+    assert curated == [(29, 1.19), (30, 0.96), (30, 23.9), (31, 47.8)]
 
 
 def test_a_correction_replaces_its_own_rows_on_every_day(history):
@@ -90,14 +91,17 @@ def test_appending_keeps_every_version_and_every_old_file(spark, history):
     old_files = data_files(history.cleaned(HEALTH).path)
     files = frame(spark, EXPORT_FILES, [CORRECTION, CORRECTION | {"version_id": 6}, upload(7, "junk")])
     ledger = append_exports(history, HEALTH, files).where("day >= 29")
-    assert values(ledger, "day", "rows_before", "rows_appended", "rows_after") == [(29, 1, 0, 1), (30, 2, 2, 4), (31, 0, 2, 2)]
+    counts = values(ledger, "day", "rows_before", "rows_appended", "rows_after")
+    assert counts == [(29, 1, 0, 1), (30, 2, 2, 4), (31, 0, 2, 2)]
     assert old_files < data_files(history.cleaned(HEALTH).path)
     assert values(rejected_versions(history, HEALTH), "version_id") == [(7,)]
 
 
 def test_recovered_rows_have_all_cleaned_columns_and_are_stored_once(spark, lake):
-    uploads = [upload(1, "02/01/2025 03:04:05,7", ",8"), upload(2, "02/01/2025 03:04:05", "2025-01-02"), upload(3, "NA")]
+    day_first = "02/01/2025 03:04:05"
+    uploads = [upload(1, f"{day_first},7", ",8"), upload(2, day_first, "2025-01-02"), upload(3, "NA")]
     for _ in range(2):
         table = recover_exports(lake, HEALTH, frame(spark, EXPORT_FILES, uploads), "dd/MM/yyyy HH:mm:ss")
     assert set(HEALTH.columns) < set(table.read().columns)
-    assert values(table.read(), "line_no", "date", "dietary_energy_kj") == [(1, at("2025-01-02 03:04:05"), 7), (2, None, 8)]
+    lines = values(table.read(), "line_no", "date", "dietary_energy_kj")
+    assert lines == [(1, at("2025-01-02 03:04:05"), 7), (2, None, 8)]

@@ -54,7 +54,8 @@ def assert_clipped(result, rates_by_account: dict[int, list[float]]) -> None:
 
 
 def test_baselines_equal_exact_clipping(spark, data_dir):
-    rates = "SELECT account_id, list(heart_rate_min_bpm) FROM health_readings WHERE heart_rate_min_bpm NOT NULL GROUP BY 1"
+    rates = """SELECT account_id, list(heart_rate_min_bpm) FROM health_readings
+               WHERE heart_rate_min_bpm IS NOT NULL GROUP BY ALL"""
     by_account = dict(zip(*run_sql(rates, data_dir).to_pydict().values()))
     assert_clipped(models.robust_heart_rate_baseline(spark, data_dir), by_account)
 
@@ -93,7 +94,7 @@ def test_clusters_are_settled_and_tighter_than_peak_quarters(spark, data_dir):
 @pytest.mark.parametrize("kinds", [1, 3, 4])
 def test_each_distinct_profile_gets_a_cluster_even_with_one_peak_hour(spark, kinds):
     rows = [
-        reading(f"2025-01-30 0{hour}:00", account, active_energy_kj=(account + 1) * (9 if hour == 0 else 1 + account % kinds))
+        reading(f"2025-01-30 0{hour}", account, active_energy_kj=(account + 1) * (1 + account % kinds if hour else 9))
         for account in range(12)
         for hour in range(6)
     ]
@@ -105,7 +106,8 @@ def test_energy_fits_equal_least_squares(spark, data_dir):
     usable = r"""
         SELECT workout_type, start < '2025-01-18' AS trains, active_energy_kcal AS kcal, 1 AS one,
                epoch(try_cast(duration AS INTERVAL)) / 60 AS minutes, minutes * avg_heart_rate_bpm AS beats
-        FROM workout_sessions WHERE regexp_full_match(duration, '\d+:[0-5]\d:[0-5]\d') AND minutes > 0 AND minutes < 1440
+        FROM workout_sessions
+        WHERE regexp_full_match(duration, '\d+:[0-5]\d:[0-5]\d') AND minutes > 0 AND minutes < 1440
     """
     expected = {}
     for name, rows in run_sql(usable, data_dir).drop_null().to_pandas().groupby("workout_type"):
@@ -145,13 +147,15 @@ def test_only_types_with_a_unique_fit_estimate_missing_energy(spark):
 def test_every_session_without_energy_is_listed_with_its_estimate(spark, data_dir):
     lacking = """SELECT account_id, workout_type, start, duration, avg_heart_rate_bpm
                  FROM workout_sessions WHERE active_energy_kcal IS NULL"""
-    assert_same_rows(models.estimate_missing_workout_energy(spark, data_dir).drop("estimated_kcal"), run_sql(lacking, data_dir))
+    estimates = models.estimate_missing_workout_energy(spark, data_dir)
+    assert_same_rows(estimates.drop("estimated_kcal"), run_sql(lacking, data_dir))
 
 
 def test_every_session_outside_training_gets_a_label(spark, data_dir):
     result = models.classify_untyped_workouts(spark, data_dir)
     assert_same_rows(result.drop("predicted_type"), run_sql(f"FROM workout_sessions WHERE NOT {IS_TRAINING}", data_dir))
-    trained = Counter(run_sql(f"SELECT workout_type FROM workout_sessions WHERE {IS_TRAINING}", data_dir)[0].to_pylist())
+    training = run_sql(f"FROM workout_sessions WHERE {IS_TRAINING}", data_dir)
+    trained = Counter(training["workout_type"].to_pylist())
     labels = {name for name, count in trained.items() if count * 100 >= trained.total()}
     assert {label for (label,) in values(result, "predicted_type")} <= (labels or {None})
 
@@ -193,7 +197,8 @@ def test_forecasts_cover_the_eligible_accounts_and_beat_the_last_value(spark, da
     assert_same_rows(result.drop_columns("predicted_kcal"), expected.drop_columns(["mean_kcal", "last_kcal"]))
     rows = result.drop_columns("actual_kcal").to_pandas().merge(expected.to_pandas())
     assert (np.isfinite(rows.predicted_kcal) & (rows.predicted_kcal >= 0)).all()
-    error, naive = (((guess - rows.actual_kcal).abs() / rows.mean_kcal).sum() for guess in (rows.predicted_kcal, rows.last_kcal))
+    errors = rows[["predicted_kcal", "last_kcal"]].sub(rows.actual_kcal, axis=0).abs().div(rows.mean_kcal, axis=0)
+    error, naive = errors.sum()
     assert error <= 0.8 * naive
 
 
@@ -222,7 +227,9 @@ def test_planted_days_are_the_unusual_ones(spark):
         health_day(1, 1, 0.8, 1.8),
         health_day(2, 2, 1, 1, bpm=50),
     ]
-    long_walk, sensor_fault, newcomer = health_day(1, 3, 1.8, 1.8), health_day(1, 4, 1, 1, bpm=0), health_day(3, 0, 9, 9)
+    long_walk = health_day(1, 3, 1.8, 1.8)
+    sensor_fault = health_day(1, 4, 1, 1, bpm=0)
+    newcomer = health_day(3, 0, 9, 9)
     readings = frame(spark, HEALTH_READINGS, [*usual, *planted, long_walk, sensor_fault, newcomer, reading(None)])
     scored = score_days(readings, frame(spark, WORKOUT_SESSIONS, [session(day(20), "05:00:00"), session(day(21))]))
     assert values(scored.where("is_unusual"), "account_id", "string(activity_date)", "main_measure", "direction") == [

@@ -34,7 +34,8 @@ def intervals() -> list[tuple]:
 @pytest.mark.parametrize(("name", "function"), [("sum", sum), ("max", max)])
 def test_accumulating_in_stretches_equals_one_pass(spark, name, function):
     random = Random(3)
-    rows = [(random.choice([1, 1, 2, None]), place, random.choice([None, *range(-5, 99)])) for place in range(0, 900, 3)]
+    keys, numbers = [1, 1, 2, None], [None, *range(-5, 99)]
+    rows = [(random.choice(keys), place, random.choice(numbers)) for place in range(0, 900, 3)]
 
     def of_group(key: int | None, before: int) -> int | None:
         known = [value for other, place, value in rows if other == key and place < before and value is not None]
@@ -49,7 +50,7 @@ def test_accumulating_in_stretches_equals_one_pass(spark, name, function):
 def test_cumulative_counts_place_numbers_of_any_size(spark):
     numbers = [-1e300, -5.0, -5.0, -0.0, 0.0, 1e-300, 1e-9, 60.0, 60.001, 60.001, 1e300]
     counts = cumulative_counts(table(spark, "key x", [(1, number) for number in [*numbers, None]]), ["key"], "x")
-    expected = [(1, x, numbers.count(x), sum(other < x for other in numbers), len(numbers)) for x in sorted(set(numbers))]
+    expected = [(1, x, numbers.count(x), sum(y < x for y in numbers), len(numbers)) for x in sorted(set(numbers))]
     assert values(counts) == expected
 
 
@@ -71,7 +72,8 @@ def test_probes_get_the_first_point_in_reach(spark, points, intervals):
 
     def first(account: int, since: dt.datetime) -> tuple:
         until = since + dt.timedelta(hours=2)
-        return min((point[1:] for point in sparse if point[0] == account and since <= point[1] <= until), default=(None, None))
+        in_reach = ((time, value) for owner, time, value in sparse if owner == account and since <= time <= until)
+        return min(in_reach, default=(None, None))
 
     asked, found = table(spark, "account_id since", probes), table(spark, "account_id date value", sparse)
     result = first_within(asked, found, since="since", seconds=7200, value="value")
@@ -81,7 +83,8 @@ def test_probes_get_the_first_point_in_reach(spark, points, intervals):
 def test_overlapping_intervals_merge_and_touching_ones_dont(spark):
     random = Random(4)
     starts = [(random.randrange(4), edgy_time(random)) for _ in range(600)]
-    intervals = [(owner, at, at + dt.timedelta(minutes=random.choice([1, 4, 5, 60] * 25 + [1500]))) for owner, at in starts]
+    minutes = [1, 4, 5, 60] * 25 + [1500]
+    intervals = [(owner, start, start + dt.timedelta(minutes=random.choice(minutes))) for owner, start in starts]
     blocks = []
     for account, start, end in sorted(intervals):
         if blocks and blocks[-1][0] == account and start < blocks[-1][2]:

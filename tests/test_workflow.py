@@ -41,7 +41,8 @@ def raw_folder(lake):
 def test_a_rerun_changes_nothing_and_the_next_day_adds_to_it(lake, files, database):
     for _ in range(2):
         run_exports(lake, files, database, DAY)
-        assert values(summarize_run(lake, database, DAY)) == [("health", 1, 1, 3, 1, 239, 2), ("workouts", 2, 0, 4, 2, 160, 5)]
+        summary = values(summarize_run(lake, database, DAY))
+        assert summary == [("health", 1, 1, 3, 1, 239, 2), ("workouts", 2, 0, 4, 2, 160, 5)]
     run_exports(lake, files, database, NEXT_DAY)
     assert values(summarize_days(lake, database)) == ALL_DAYS
 
