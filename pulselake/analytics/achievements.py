@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from pulselake.analytics.days import IN_DAY_ORDER, workout_days
+from pulselake.analytics.days import ACCOUNT_DAY, IN_DAY_ORDER, workout_days
 from pulselake.analytics.workouts import typed_sessions
 from pulselake.functions.measures import round_half_up
 from pulselake.functions.sql import named, with_columns
@@ -11,6 +11,10 @@ from pulselake.operators.running import accumulate, in_stretches
 # The number of days over which each decaying average of the load fades.
 _FADING_DAYS = {"fitness": 42, "fatigue": 7}
 
+# Over this many days the faster decay stays within a double's range (1e-201), and the slower one falls
+# far below its precision (1e-31), so loads from before the last epoch leave no trace.
+_EPOCH_DAYS = 3000
+
 
 def streaks(sessions: DataFrame) -> DataFrame:
     """Each account's runs of consecutive workout days. Of its longest runs, the most recent is marked."""
@@ -64,21 +68,22 @@ def distance_leaders(sessions: DataFrame, places: int = 10) -> DataFrame:
 def training_load(sessions: DataFrame) -> DataFrame:
     """Each workout day's energy, with the long and the short decaying average of it after that day.
 
-    The averages are carried through the account's list of workout days, which the calendar bounds.
-    Rest days in between are applied at once, as a power of the daily decay.
+    A decaying average is a running sum of loads, each scaled up by the decay since a fixed day, and
+    scaled back down at the end. That needs no row for a rest day. The fixed day moves on with every epoch.
     """
-    days = workout_days(sessions.where("active_energy_kcal > 0"))
-    history = days.groupBy("account_id").agg(
-        *named(days="sort_array(collect_list(struct(activity_date, workout_kcal AS load_kcal)))")
-    )
-    before = "try_element_at(curve, -1)"
-    elapsed = f"datediff(today.activity_date, {before}.activity_date)"
-    averages = ", ".join(
-        f"coalesce({before}.{name} * pow({span - 1} / {span}, {elapsed}), 0) + today.load_kcal / {span} AS {name}"
-        for name, span in _FADING_DAYS.items()
+    days = with_columns(
+        workout_days(sessions.where("active_energy_kcal > 0")).withColumnRenamed("workout_kcal", "load_kcal"),
+        epoch=f"floor(unix_date(activity_date) / {_EPOCH_DAYS})",
+        age=f"pmod(unix_date(activity_date), {_EPOCH_DAYS})",
     )
-    point = f"struct(today.activity_date AS activity_date, today.load_kcal AS load_kcal, {averages})"
-    point_type = "struct<activity_date: date, load_kcal: double, fitness: double, fatigue: double>"
-    no_points = f"cast(array() AS array<{point_type}>)"
-    curve = f"aggregate(days, {no_points}, (curve, today) -> concat(curve, array({point})))"
-    return history.selectExpr("account_id", f"inline({curve})")
+    this_epoch = "OVER (PARTITION BY account_id, epoch ORDER BY activity_date)"
+    last_epoch = "OVER (PARTITION BY account_id ORDER BY epoch RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+
+    def average(span: int) -> str:
+        decay = f"{span - 1} / {span}"
+        scaled_up = f"sum(load_kcal / {span} * pow({decay}, -age))"
+        carried = f"coalesce({scaled_up} {last_epoch}, 0) * pow({decay}, {_EPOCH_DAYS})"
+        return f"({carried} + {scaled_up} {this_epoch}) * pow({decay}, age)"
+
+    averages = {name: average(span) for name, span in _FADING_DAYS.items()}
+    return days.select(*ACCOUNT_DAY, "load_kcal", *named(**averages))

@@ -1,9 +1,12 @@
 """Each account's usual low heart rate, by sigma clipping.
 
 A pass removes the values that lie more than three standard deviations from the mean of those left,
-and passes repeat until one removes nothing. They run on counts of distinct values. Whole beats give an
-account a few hundred of those, however many readings it has, so all its passes fit in one expression.
-An account with more distinct values than that can hold is clipped by one Spark job per pass instead.
+and passes repeat until one removes nothing. What survives is always a range, so an account's state is
+just its ``low`` and ``high`` value with the number ``kept``, their ``mean`` and their summed ``squares``.
+
+Passes run on counts of distinct values. Whole beats give an account a few hundred of those, however
+many readings it has, so all its passes fit in one expression. An account with more distinct values than
+one task should hold is clipped by one Spark job per pass instead.
 """
 
 from pyspark.sql import DataFrame
@@ -16,12 +19,19 @@ _DEVIATIONS = 3
 _ACCOUNT = ("account_id",)
 
 
-def _is_outlier(value: str, count: str, mean: str, squares: str) -> str:
+def _is_outlier(value: str) -> str:
     """The test without a root or a division, so that a value exactly on the limit stays."""
-    return f"({value} - {mean}) * ({value} - {mean}) * ({count} - 1) > {_DEVIATIONS**2} * {squares}"
+    return f"pow({value} - state.mean, 2) * (state.kept - 1) > {_DEVIATIONS**2} * state.squares"
+
+
+def _survives(value: str) -> str:
+    return f"{value} >= state.low AND {value} <= state.high AND NOT ({_is_outlier(value)})"
+
+
+_IS_UNSETTLED = f"({_is_outlier('state.low')} OR {_is_outlier('state.high')})"
 
 
-def clipped_baseline(readings: DataFrame, max_values_in_task: int = 50_000) -> DataFrame:
+def clipped_baseline(readings: DataFrame, max_values_in_task: int = 200_000) -> DataFrame:
     """One row per account: the mean and spread of the minimum heart rates that survive clipping."""
     rates = readings.where("heart_rate_min_bpm IS NOT NULL").groupBy("account_id", *named(bpm="heart_rate_min_bpm"))
     counts = materialize(rates.agg(*named(copies="count(*)")), "heart-rate-counts")
@@ -29,57 +39,54 @@ def clipped_baseline(readings: DataFrame, max_values_in_task: int = 50_000) -> D
     if wide.isEmpty():
         clipped = _clip_in_task(counts)
     else:
-        narrow = _clip_in_task(look_up(counts, wide, _ACCOUNT, "anti"))
-        clipped = narrow.unionByName(_clip_across_tasks(materialize(look_up(counts, wide, _ACCOUNT, "semi"), "wide")))
+        narrow_counts, wide_counts = (look_up(counts, wide, _ACCOUNT, how) for how in ("anti", "semi"))
+        clipped = _clip_in_task(narrow_counts).unionByName(_clip_across_tasks(materialize(wide_counts, "wide-counts")))
     return clipped.selectExpr(
         "account_id",
         "readings",
-        "kept",
-        "passes AS rounds",
-        "mean AS baseline_bpm",
-        "sqrt(try_divide(squares, kept - 1)) AS spread_bpm",
+        "state.kept",
+        "state.passes AS rounds",
+        "state.mean AS baseline_bpm",
+        "sqrt(try_divide(state.squares, state.kept - 1)) AS spread_bpm",
     )
 
 
-def _state(values: str, passes: str) -> str:
-    """The array ``values`` with its count, mean and squared deviations, each computed once."""
-    totals = "(sums, v) -> struct(sums.n + v.copies AS n, sums.total + v.bpm * v.copies AS total)"
+def _state_of_array(rates: str, passes: str) -> str:
+    """The state of a sorted array of (bpm, copies)."""
+    add = "(sums, rate) -> struct(sums.n + rate.copies AS n, sums.total + rate.bpm * rate.copies AS total)"
     mean = "sums.total / sums.n"
-    squares = f"aggregate({values}, 0D, (sum, v) -> sum + v.copies * (v.bpm - {mean}) * (v.bpm - {mean}))"
-    state = f"struct({values} AS rates, sums.n AS kept, {mean} AS mean, {squares} AS squares, {passes} AS passes)"
-    return f"aggregate({values}, struct(0L AS n, 0D AS total), {totals}, sums -> {state})"
+    squares = f"aggregate({rates}, 0D, (sum, rate) -> sum + rate.copies * pow(rate.bpm - {mean}, 2))"
+    state = f"""struct({rates}[0].bpm AS low, element_at({rates}, -1).bpm AS high,
+                       sums.n AS kept, {mean} AS mean, {squares} AS squares, {passes} AS passes)"""
+    return f"aggregate({rates}, struct(0L AS n, 0D AS total), {add}, sums -> {state})"
 
 
 def _clip_in_task(counts: DataFrame) -> DataFrame:
     accounts = counts.groupBy("account_id").agg(
-        *named(readings="sum(copies)", histogram="sort_array(collect_list(struct(bpm, copies)))")
+        *named(readings="sum(copies)", rates="sort_array(collect_list(struct(bpm, copies)))")
     )
-    outlier = _is_outlier("v.bpm", "state.kept", "state.mean", "state.squares")
-    survivors = f"filter(state.rates, v -> NOT ({outlier}))"
-    after_pass = f"transform(array({survivors}), survivors -> {_state('survivors', 'pass')})[0]"
-    # A pass runs only if the one before removed something, and each removes at least one distinct value.
-    step = f"if(state.passes = pass - 1 AND exists(state.rates, v -> {outlier}), {after_pass}, state)"
-    settled = f"aggregate(sequence(1, size(histogram)), {_state('histogram', '0')}, (state, pass) -> {step})"
-    return accounts.selectExpr("account_id", "readings", f"inline(array({settled}))").drop("rates")
+    survivors = f"filter(rates, rate -> {_survives('rate.bpm')})"
+    after_pass = f"transform(array({survivors}), survivors -> {_state_of_array('survivors', 'pass')})[0]"
+    # Every pass but the last removes a distinct value, which bounds their number.
+    step = f"(state, pass) -> if({_IS_UNSETTLED}, {after_pass}, state)"
+    settled = f"aggregate(sequence(1, size(rates)), {_state_of_array('rates', '0')}, {step})"
+    return accounts.select("account_id", "readings", *named(state=settled))
 
 
-def _moments(counts: DataFrame) -> DataFrame:
-    means = counts.groupBy("account_id").agg(*named(kept="sum(copies)", mean="sum(bpm * copies) / sum(copies)"))
-    centred = look_up(counts, means, _ACCOUNT).groupBy("account_id", "kept", "mean")
-    return centred.agg(*named(squares="sum(copies * (bpm - mean) * (bpm - mean))", low="min(bpm)", high="max(bpm)"))
+def _state_of_rows(counts: DataFrame, passes: int) -> DataFrame:
+    """The state of each account's rows of (bpm, copies)."""
+    means = counts.groupBy("account_id").agg(*named(mean="sum(bpm * copies) / sum(copies)"))
+    state = f"""struct(min(bpm) AS low, max(bpm) AS high, sum(copies) AS kept,
+                       mean, sum(copies * pow(bpm - mean, 2)) AS squares, {passes} AS passes)"""
+    return look_up(counts, means, _ACCOUNT).groupBy("account_id", "mean").agg(*named(state=state)).drop("mean")
 
 
 def _clip_across_tasks(counts: DataFrame) -> DataFrame:
-    """What survives is always a range of values, so only each account's ``low`` and ``high`` are carried on."""
-
-    def outlier(value: str) -> str:
-        return _is_outlier(value, "kept", "mean", "squares")
-
-    is_unsettled = f"{outlier('low')} OR {outlier('high')}"
-    state = materialize(with_columns(_moments(counts), readings="kept", passes="0"), "clipping")
-    while not (unsettled := state.where(is_unsettled)).isEmpty():
-        survivors = look_up(counts, unsettled, _ACCOUNT).where(f"bpm BETWEEN low AND high AND NOT ({outlier('bpm')})")
-        progress = unsettled.selectExpr("account_id", "readings", "passes + 1 AS passes")
-        advanced = _moments(survivors.select(counts.columns)).join(progress, "account_id")
-        state = materialize(advanced.unionByName(state.where(f"NOT ({is_unsettled})")), "clipping")
-    return state.drop("low", "high")
+    passes = 0
+    accounts = materialize(with_columns(_state_of_rows(counts, passes), readings="state.kept"), "clipping")
+    while not (unsettled := accounts.where(_IS_UNSETTLED)).isEmpty():
+        passes += 1
+        survivors = look_up(counts, unsettled, _ACCOUNT).where(_survives("bpm")).select(counts.columns)
+        advanced = _state_of_rows(survivors, passes).join(unsettled.drop("state"), "account_id")
+        accounts = materialize(advanced.unionByName(accounts.where(f"NOT {_IS_UNSETTLED}")), "clipping")
+    return accounts

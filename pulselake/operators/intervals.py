@@ -14,6 +14,11 @@ from pulselake.operators.running import accumulate, in_stretches
 # Nested cells of the clock, in microseconds: an instant, a minute, an hour, a day, and all of time.
 _CELL_WIDTHS = (1, 60 * MICROS_PER_SECOND, 3600 * MICROS_PER_SECOND, 86_400 * MICROS_PER_SECOND, 2**60)
 
+# A mask has one bit per half hour of a day. Days this far apart share a mask, which lets a few more
+# points through to the exact test, but keeps a span of decades from needing a mask for each of its days.
+_MASK_BITS = 48
+_MASK_DAYS = 512
+
 
 class Rollup(NamedTuple):
     """``function(value)``, for a function that can merge its own results: sum, min or max."""
@@ -23,18 +28,19 @@ class Rollup(NamedTuple):
 
 
 def _points_near(points: DataFrame, spans: DataFrame, since: str, until: str) -> DataFrame:
-    """The points in a half hour that one of their account's spans touches; most points are in none.
+    """Drop points that lie in no half hour touched by one of their account's spans, which is most of them.
 
     The spans are folded into one bit mask per account and day, so each point meets at most one row.
     """
-    day_slots = 48
-    first, last, own = (time_slot(time, 86_400 // day_slots) for time in (since, until, "date"))
+    first, last, own = (time_slot(time, 86_400 // _MASK_BITS) for time in (since, until, "date"))
+    first_day, last_day = f"first div {_MASK_BITS}", f"last div {_MASK_BITS}"
     days = spans.select("account_id", *named(first=first, last=last)).selectExpr(
-        "*", f"explode(sequence(first div {day_slots}, last div {day_slots})) AS _day"
+        "*", f"explode(sequence({first_day}, least({last_day}, {first_day} + {_MASK_DAYS}))) AS day"
     )
-    low, high = f"greatest(first - _day * {day_slots}, 0)", f"least(last - _day * {day_slots}, {day_slots - 1})"
-    masks = days.groupBy("account_id", "_day").agg(*named(_mask=f"bit_or((2L << int({high})) - (1L << int({low})))"))
-    placed = with_columns(points, _day=f"{own} div {day_slots}", _bit=f"int({own} % {day_slots})")
+    low, high = f"greatest(first - day * {_MASK_BITS}, 0)", f"least(last - day * {_MASK_BITS}, {_MASK_BITS - 1})"
+    bits = f"(2L << int({high})) - (1L << int({low}))"
+    masks = days.groupBy("account_id", *named(_day=f"day % {_MASK_DAYS}")).agg(*named(_mask=f"bit_or({bits})"))
+    placed = with_columns(points, _day=f"{own} div {_MASK_BITS} % {_MASK_DAYS}", _bit=f"int({own} % {_MASK_BITS})")
     near = look_up(placed, masks, ["account_id", "_day"]).where("bit_get(_mask, _bit) = 1")
     return near.drop("_day", "_bit", "_mask")
 

@@ -14,37 +14,43 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 _UNICODE_ESCAPE = literal(r"\u")
 _BLANK = r"[ \t\r\n]*+"
 
+# A string field also takes the text of a number or an object. That is never a time, but could pass
+# for a name, so free texts are parsed as variants, which keep their JSON type.
+_PARSED_AS = {
+    Kind.TIME: "string",
+    Kind.NUMBER: "double",
+    Kind.WHOLE_NUMBER: "double",
+    Kind.TEXT: "variant",
+    Kind.DURATION: "variant",
+}
+
 
 def _with_payload(records: DataFrame, fields: list[Field]) -> DataFrame:
     """Add ``payload``, a struct of ``kind`` and the fields; null unless ``value`` is one JSON object.
 
     Spark's parser stops after the first object and overlooks what follows. The value is therefore
     parsed inside an array whose second and last element must turn out to be a seal made from it.
-    Texts are declared as variants, since a string field would take a number or an object as well.
     """
-    declared = ", ".join(f"{field.name}: {'double' if field.is_measure else 'variant'}" for field in fields)
-    schema = f"array<struct<_seal: int, kind: variant, {declared}>>"
+    declared = ", ".join(f"{field.name}: {_PARSED_AS[field.kind]}" for field in fields)
+    schema = f"array<struct<_seal: int, kind: string, {declared}>>"
     sealed = """concat('[', value, ',{"_seal":', string(hash(value)), '}]')"""
     parsed = with_columns(records, parsed=f"from_json({sealed}, '{schema}', {_STRICT_JSON})")
     is_one_object = "size(parsed) = 2 AND get(parsed, 1)._seal = hash(value)"
     return computed_once(parsed, payload=f"if({is_one_object}, get(parsed, 0), NULL)").drop("parsed")
 
 
-def _text(name: str) -> str:
-    return f"if(schema_of_variant(payload.{name}) = 'STRING', string(payload.{name}), NULL)"
-
-
 def _value(field: Field) -> str:
     """The field's value in its declared type; null if it is absent or of another JSON type."""
+    parsed = f"payload.{field.name}"
     match field.kind:
         case Kind.TIME:
-            return parse_event_time(_text(field.name))
+            return parse_event_time(parsed)
         case Kind.NUMBER:
-            return finite(f"payload.{field.name}")
+            return finite(parsed)
         case Kind.WHOLE_NUMBER:
-            return whole(f"payload.{field.name}")
+            return whole(parsed)
         case Kind.TEXT | Kind.DURATION:
-            return _text(field.name)
+            return f"if(schema_of_variant({parsed}) = 'STRING', string({parsed}), NULL)"
 
 
 def parse_messages(records: DataFrame, dataset: Dataset) -> DataFrame:
@@ -52,7 +58,7 @@ def parse_messages(records: DataFrame, dataset: Dataset) -> DataFrame:
     kind = literal(dataset.message_kind)
     # A value can spell the kind only as it is or with an escape; the others needn't be parsed.
     candidates = records.where(f"contains(value, {kind}) OR contains(value, {_UNICODE_ESCAPE})")
-    parsed = _with_payload(candidates, list(dataset.fields)).where(f"{_text('kind')} = {kind}")
+    parsed = _with_payload(candidates, list(dataset.fields)).where(f"payload.kind = {kind}")
     timed = computed_once(parsed, **{dataset.time.name: _value(dataset.time)})
     others = {field.name: _value(field) for field in dataset.fields if field != dataset.time}
     return with_columns(timed.where(f"{dataset.time.name} IS NOT NULL"), **others).drop("payload")
@@ -66,7 +72,7 @@ def identified_messages(records: DataFrame, dataset: Dataset) -> DataFrame:
 
 def check_records(records: DataFrame) -> DataFrame:
     """Add ``reason``: null for a message of either kind, else the first thing that is wrong with the record."""
-    parsed = with_columns(_with_payload(records, [dataset.time for dataset in DATASETS]), kind=_text("kind"))
+    parsed = with_columns(_with_payload(records, [dataset.time for dataset in DATASETS]), kind="payload.kind")
     times = " ".join(f"WHEN '{dataset.message_kind}' THEN {_value(dataset.time)}" for dataset in DATASETS)
     kinds = literals(dataset.message_kind for dataset in DATASETS)
     checked = with_columns(

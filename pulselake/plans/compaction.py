@@ -1,14 +1,17 @@
 """Merging the small files that appends leave behind."""
 
+import math
 from functools import partial
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.datasets import DAY_COLUMNS, EXPORT_KEY, HEALTH
 from pulselake.functions.sql import named, with_columns
 from pulselake.plans.lake import Lake
-from pulselake.sources.partitioned import PartitionedTable
+from pulselake.sources.partitioned import Partition, PartitionedTable
 from pulselake.sources.workspace import materialize
 
 DEFAULT_FILE_BYTES = 256 * 2**20
@@ -34,15 +37,16 @@ def compact(table: PartitionedTable, target_bytes: int = DEFAULT_FILE_BYTES) ->
         raise ValueError("the target file size must be positive")
     table.recover()
     before = materialize(file_inventory(table), "inventory")
-    fragmented = with_columns(before, needed=f"ceil(bytes / {target_bytes})").where("files > needed")
-    found = fragmented.collect()
-    row_counts = {tuple(row[name] for name in table.partition_by): row.rows for row in found}
-    if row_counts:
+    row_counts, file_counts = {}, {}
+    for *partition, files, size, rows in before.collect():
+        if files > (needed := math.ceil(size / target_bytes)):
+            row_counts[tuple(partition)], file_counts[tuple(partition)] = rows, needed
+    if fragmented := set(file_counts):
         table.rewrite(
-            table.read(row_counts.keys()),
-            row_counts.keys(),
+            table.read(fragmented),
+            fragmented,
             before=partial(table.check_row_counts, expected=row_counts),
-            layout=partial(_one_task_per_file, table, fragmented, sum(row.needed for row in found)),
+            layout=partial(_one_task_per_file, table, file_counts),
         )
     return before
 
@@ -63,16 +67,17 @@ def compact_health_zone(lake: Lake, target_bytes: int = DEFAULT_FILE_BYTES) -> D
     return after.join(before, list(DAY_COLUMNS)).select(*DAY_COLUMNS, *contents, "files_before", "files_after")
 
 
-def _one_task_per_file(table: PartitionedTable, fragmented: DataFrame, tasks: int, rows: DataFrame) -> DataFrame:
-    """Give each partition a range of ``needed`` tasks of its own, and spread its rows evenly over them.
+def _one_task_per_file(table: PartitionedTable, file_counts: dict[Partition, int], rows: DataFrame) -> DataFrame:
+    """Give each partition a range of tasks of its own, one per file, and spread its rows evenly over them.
 
     A row's task follows from its place in the staged files, so a retried task sends it the same way.
     """
-    key = ", ".join(table.partition_by)
-    ranges = fragmented.select(
-        *named(_key=f"struct({key})", _tasks="needed", _first=f"sum(needed) OVER (ORDER BY {key}) - needed")
-    )
+    key = f"struct({', '.join(table.partition_by)})"
+    counts = list(file_counts.values())
+    values = {name: pa.array(column, pa.int32()) for name, column in zip(table.partition_by, zip(*file_counts))}
+    listed = table.spark.createDataFrame(pa.table(values | {"_tasks": counts, "_end": list(accumulate(counts))}))
+    # One row per partition, so the calendar bounds what is broadcast.
+    ranges = F.broadcast(listed.selectExpr(f"{key} AS _key", "_tasks", "_end"))
     run = f"hash(_metadata.file_name, _metadata.row_index div {_ROWS_PER_RUN})"
-    # The ranges have one row per partition, so the calendar bounds their size.
-    placed = with_columns(rows, _key=f"struct({key})", _run=run).join(F.broadcast(ranges), "_key")
-    return placed.repartitionById(tasks, F.expr("int(_first + pmod(_run, _tasks))")).select(rows.columns)
+    placed = with_columns(rows, _key=key, _run=run).join(ranges, "_key")
+    return placed.repartitionById(sum(counts), F.expr("int(_end - 1 - pmod(_run, _tasks))")).select(rows.columns)

@@ -121,19 +121,26 @@ def _replace_exports(
 ) -> set[Partition]:
     """Swap the stored rows of ``exports`` for ``arriving``, and return the days that this changes.
 
-    ``on_change`` gets those days' new rows before they are published. If it is stopped, the old rows are
-    still there to lead a rerun to the same days, even to one that the export no longer touches.
+    Only a day that loses rows is rewritten; one that just gains some is appended to. ``on_change`` gets
+    the new rows of both kinds. For the first it runs before they are published: if it is stopped, the old
+    rows are still there to lead a rerun to that day, even if the export no longer touches it.
     """
     dates = [f"DATE '{row.export_date}'" for row in exports.select("export_date").distinct().collect()]
     if not dates:
         return set()
     # An export's rows may lie on any day; Parquet statistics skip the files without one of these dates.
     candidates = cleaned.read().where(f"export_date IN ({', '.join(dates)})")
+    losing = cleaned.partitions_of(candidates.join(exports, list(EXPORT_KEY), "semi"))
     with materialized(arriving) as added:
-        days = cleaned.partitions_of(added.unionByName(candidates.join(exports, list(EXPORT_KEY), "semi")))
-        kept = cleaned.read(days).join(exports, list(EXPORT_KEY), "anti")
-        cleaned.rewrite(added.unionByName(kept), days, before=lambda merged: on_change(merged, days))
-    return days
+        only_gaining = cleaned.partitions_of(added) - losing
+        if losing:
+            kept = cleaned.read(losing).join(exports, list(EXPORT_KEY), "anti")
+            merged = added.where(cleaned.is_in(losing)).unionByName(kept)
+            cleaned.rewrite(merged, losing, before=lambda staged: on_change(staged, losing))
+        if only_gaining:
+            cleaned.append(added.where(cleaned.is_in(only_gaining)))
+            on_change(cleaned.read(only_gaining), only_gaining)
+    return losing | only_gaining
 
 
 def recover_exports(lake: Lake, dataset: Dataset, files: DataFrame, time_format: str) -> PartitionedTable:

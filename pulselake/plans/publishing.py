@@ -35,7 +35,7 @@ def curate_days(
     """
     if cleaned is None:
         source = lake.cleaned(dataset)
-        cleaned = source.read(_stored_days(source, first, last))
+        cleaned = source.read(_stored_days(source, first, last) if first or last else None)
     rows, target = curate(select_days(cleaned, dataset, first, last), dataset), lake.curated(dataset)
     if mode == "replace":
         target.replace(rows, _stored_days(target, first, last))

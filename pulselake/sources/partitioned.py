@@ -58,11 +58,11 @@ class PartitionedTable:
         self.partition_by = tuple(partition_by)
         self.schema = ", ".join([columns, *(f"{name} int" for name in partition_by)])
 
-    def partitions(self) -> set[Partition]:
-        """The partitions that have a folder."""
+    def partitions(self, **fixed: int) -> set[Partition]:
+        """The partitions that have a folder, or only those with the ``fixed`` values."""
         depth = len(self.partition_by)
         found = set()
-        for folder in self._storage.glob(self._folder(("*",) * depth)):
+        for folder in self._storage.glob(self._folder([fixed.get(name, "*") for name in self.partition_by])):
             values = (level.partition("=")[2] for level in folder.split("/")[-depth:])
             found.add(tuple(None if value == _NULL_FOLDER else int(value) for value in values))
         return found
@@ -89,14 +89,15 @@ class PartitionedTable:
                 raise RowCountMismatch(f"{self._folder(partition)} would hold {counts}")
 
     def read(self, partitions: Set[Partition] | None = None) -> DataFrame:
-        """All rows, or those of ``partitions``; then the files of the others aren't even listed."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else stored & partitions
-        reader = self.spark.read.schema(self.schema)
-        if not wanted:
-            return reader.parquet()
-        folders = [self.path] if wanted == stored else map(self._folder, wanted)
-        return reader.option("basePath", self.path).parquet(*folders)
+        """All rows, or those of ``partitions``; then the files of the others aren't even listed.
+
+        A partition's leading values stand for all partitions under them.
+        """
+        wanted = [self.path] if partitions is None else map(self._folder, partitions)
+        folders = [folder for folder in wanted if self._storage.exists(folder)]
+        if not folders:
+            return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{self.schema}>>)) LIMIT 0")
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files; stored files stay as they are."""
@@ -119,7 +120,7 @@ class PartitionedTable:
         return touched
 
     def replace(self, rows: DataFrame, partitions: Set[Partition] = frozenset(), layout: Layout | None = None) -> None:
-        """Overwrite each partition that ``rows`` reach. Those of ``partitions`` that they don't end up empty.
+        """Overwrite each partition that ``rows`` reach, and empty any of ``partitions`` that they miss.
 
         This is for rows that can be computed again after a failure. Rows taken from the table itself
         go through ``rewrite``.
@@ -176,7 +177,7 @@ class PartitionedTable:
         # Every write names its files anew, so a partition that keeps an old file has received no row.
         old_files = {
             partition: next(self._storage.glob(f"{self._folder(partition)}/[^_.]*"), None)
-            for partition in self.partitions() & partitions
+            for partition in partitions
         }
         self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, layout)
         for partition, old_file in old_files.items():

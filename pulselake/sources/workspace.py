@@ -1,5 +1,7 @@
 """Working space on the storage that all executors share, named by ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,7 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pulselake-"))
+    temporary = tempfile.mkdtemp(prefix="pulselake-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

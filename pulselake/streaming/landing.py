@@ -75,10 +75,8 @@ def monitor_volume(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_
     def update(batch: DataFrame, batch_id: int) -> None:
         tally = batch.groupBy(*batch.columns).agg(*named(deliveries="count(*)", batch=str(batch_id)))
         tallies.replace(add_date_parts(tally, "window_start"))
-        stored = tallies.partitions()
-        days = {partition[:3] for partition in stored if partition[3] == batch_id}
-        touched = tallies.read({partition for partition in stored if partition[:3] in days})
-        ingest_volume(lake).replace(add_date_parts(_volume_by_window(touched), "window_start"))
+        days = {partition[:-1] for partition in tallies.partitions(batch=batch_id)}
+        ingest_volume(lake).replace(add_date_parts(_volume_by_window(tallies.read(days)), "window_start"))
 
     sized = records.select(
         F.window("arrived_at", _VOLUME_WINDOW).start.alias("window_start"),

@@ -5,7 +5,6 @@ result for the days that the batch can have changed.
 """
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pulselake.operators.cleaning import add_date_parts
 from pulselake.operators.intervals import Rollup, aggregate_within
 from pulselake.operators.messages import parse_messages
 from pulselake.plans.lake import Lake
-from pulselake.sources.partitioned import Partition, PartitionedTable, day_partition
+from pulselake.sources.partitioned import Partition, PartitionedTable
 from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_once, for_each_batch
 
 _WINDOW, _SLIDE = "15 minutes", "5 minutes"
@@ -38,25 +37,6 @@ def _stored_readings(lake: Lake, job: str) -> PartitionedTable:
     return lake.table(f"state/{job}/readings", f"record_id bigint, account_id bigint, date timestamp_ntz, {measures}")
 
 
-def _follow_readings(
-    lake: Lake,
-    job: str,
-    records: DataFrame,
-    interval: Interval,
-    rebuild: Callable[[PartitionedTable, set[Partition]], None],
-) -> StreamingQuery:
-    stored, checkpoint = _stored_readings(lake, job), lake.checkpoint(job)
-    return append_once(
-        _readings(records), stored, ["record_id"], checkpoint, interval, lambda days: rebuild(stored, days)
-    )
-
-
-def _with_neighbours(days: set[Partition], step: int) -> set[Partition]:
-    """``days`` and those ``step`` days away, as far as the calendar goes."""
-    ordinals = (dt.date(*day).toordinal() + step for day in days)
-    return days | {day_partition(dt.date.fromordinal(n)) for n in ordinals if 1 <= n <= dt.date.max.toordinal()}
-
-
 def heart_rate_windows(lake: Lake) -> PartitionedTable:
     """Each account's figures for 15-minute windows that start every 5 minutes."""
     figures = "messages bigint, peak_bpm double, mean_mid_bpm double, active_kcal double"
@@ -64,23 +44,28 @@ def heart_rate_windows(lake: Lake) -> PartitionedTable:
 
 
 def slide_heart_rate(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Keep ``heart_rate_windows`` current."""
+    """Keep ``heart_rate_windows`` current.
 
-    def rebuild(stored: PartitionedTable, touched: set[Partition]) -> None:
-        # A day's last windows reach into the next day.
-        days, target = _with_neighbours(touched, -1), heart_rate_windows(lake)
-        readings = stored.read(_with_neighbours(days, 1))
-        windows = readings.groupBy("account_id", F.window("date", _WINDOW, _SLIDE).start.alias("window_start")).agg(
-            *named(
-                messages="count(*)",
-                peak_bpm="max(heart_rate_max_bpm)",
-                mean_mid_bpm=f"avg({heart_rate_midpoint()})",
-                active_kcal=kj_to_kcal("sum(active_energy_kj)"),
-            )
+    A day's last windows reach into the next day, so that day's first readings are stored with both.
+    """
+    job = "heart_rate_windows"
+    stored = _stored_readings(lake, job)
+
+    def rebuild(days: set[Partition]) -> None:
+        window_start = F.window("date", _WINDOW, _SLIDE).start.alias("window_start")
+        figures = named(
+            messages="count(*)",
+            peak_bpm="max(heart_rate_max_bpm)",
+            mean_mid_bpm=f"avg({heart_rate_midpoint()})",
+            active_kcal=kj_to_kcal("sum(active_energy_kj)"),
         )
-        target.replace(add_date_parts(windows, "window_start").where(target.is_in(days)))
+        windows = stored.read(days).groupBy("account_id", window_start, *DAY_COLUMNS).agg(*figures)
+        heart_rate_windows(lake).replace(windows.where("day(window_start) = day"))
 
-    return _follow_readings(lake, "heart_rate_windows", records, interval, rebuild)
+    window_days = f"array_distinct(array(date(date), date(date - INTERVAL {_WINDOW} + INTERVAL {_SLIDE})))"
+    readings = with_columns(_readings(records), window_day=f"explode({window_days})")
+    by_window_day = add_date_parts(readings, "window_day").drop("window_day")
+    return append_once(by_window_day, stored, ["record_id", "day"], lake.checkpoint(job), interval, then=rebuild)
 
 
 def _daily_wear(lake: Lake) -> PartitionedTable:
@@ -107,8 +92,10 @@ def track_wear(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTE
     Messages within one slot as long as the gap always share a session. Slots are therefore reduced by
     plain aggregation, and only they are sorted, never an account's messages.
     """
+    job = "wear"
+    stored = _stored_readings(lake, job)
 
-    def rebuild(stored: PartitionedTable, days: set[Partition]) -> None:
+    def rebuild(days: set[Partition]) -> None:
         keys = ["account_id", *DAY_COLUMNS]
         slots = stored.read(days).groupBy(*keys, *named(slot=time_slot("date", _SESSION_GAP_SECONDS)))
         spans = slots.agg(
@@ -118,7 +105,7 @@ def track_wear(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTE
         )
         _daily_wear(lake).replace(_join_spans(spans, keys))
 
-    return _follow_readings(lake, "wear", records, interval, rebuild)
+    return append_once(_readings(records), stored, ["record_id"], lake.checkpoint(job), interval, then=rebuild)
 
 
 def wear_sessions(lake: Lake) -> DataFrame:

@@ -24,7 +24,7 @@ EXTRA_HEADERS = ["X (a)", "X [a]", "a_b", "", "Note, long", 'Say "hi"', "Água\N
 EXTRA_HEADERS += ["Date", "Start"]
 
 
-def _time(random: Random, days: int = 45) -> dt.datetime:
+def _time(random: Random, days: int = 80) -> dt.datetime:
     if random.random() < 0.01:
         return dt.datetime(2001, 1, 1)
     day = dt.datetime(2025, 3, 10) - dt.timedelta(days=random.randrange(days))
@@ -116,7 +116,9 @@ def _payload(random: Random) -> str | None:
     dataset = random.choice([HEALTH, HEALTH, HEALTH, WORKOUTS])
     message = {"kind": dataset.message_kind, dataset.time.name: _time_text(random, _time(random, 4))}
     message |= _measures(random, dataset)
-    if dataset is WORKOUTS:
+    if dataset is HEALTH:
+        message["heart_rate_max_bpm"] = random.choice([None, 60, 72.5, 255, 256])
+    else:
         message |= {"workout_type": random.choice(TYPES), "duration": random.choice(DURATIONS)}
     if random.random() < 0.4:
         message[random.choice([*message, "note"])] = random.choice(["72", "", "NaN", True, [1], {"a": [2]}, 2.5, None])
@@ -158,5 +160,5 @@ def _events(random: Random, files: list[dict]) -> list[dict]:
 def build(seed: int = 0) -> dict[InputTable, list[dict]]:
     random = Random(seed)
     files = _files(random)
-    readings, sessions = _cleaned_rows(random, HEALTH, 1200), _cleaned_rows(random, WORKOUTS, 500)
+    readings, sessions = _cleaned_rows(random, HEALTH, 1800), _cleaned_rows(random, WORKOUTS, 1000)
     return dict(zip(INPUT_TABLES, [files, readings, sessions, _records(random), _events(random, files)]))

@@ -8,5 +8,7 @@ from tests.comparing import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("job", jobs_with_sql())
-def test_job_equals_its_statement(spark, data_dir, job):
-    assert_same_rows(all_jobs()[job](spark, data_dir), run_sql(expected_sql(job), data_dir))
+def test_job_equals_its_statement(spark, data_dir, empty_dir, job):
+    expected = run_sql(expected_sql(job), data_dir)
+    assert expected.num_rows or data_dir == empty_dir, "these tables give the job nothing to find"
+    assert_same_rows(all_jobs()[job](spark, data_dir), expected)

@@ -50,6 +50,22 @@ def test_a_correction_replaces_its_own_rows_on_every_day(history):
     assert unaffected < data_files(history.cleaned(HEALTH).path)
 
 
+def test_a_new_export_leaves_all_stored_files_in_place(history):
+    files = data_files(history.cleaned(HEALTH).path)
+    assert merge(history, upload(1, "2025-01-28,1000", account_id=3)) == {(2025, 1, 28)}
+    assert files < data_files(history.cleaned(HEALTH).path)
+    assert values(history.curated(HEALTH).read({(2025, 1, 28)}), "calorias_consumidas") == [(0.24,), (239,)]
+
+
+def test_a_new_export_is_stored_once_if_the_merge_stops_after_appending_it(history):
+    new_export = upload(1, "2025-01-28,1000", account_id=3)
+    with stopping_at(history.cleaned(HEALTH).path, after_write=True):
+        merge(history, new_export)
+    merge(history, new_export)
+    assert stored(history).count((28, 1000)) == 1
+    assert values(history.curated(HEALTH).read({(2025, 1, 28)}), "calorias_consumidas") == [(0.24,), (239,)]
+
+
 def test_merging_again_writes_nothing(history):
     merge(history, CORRECTION)
     files = data_files(history.cleaned(HEALTH).path)

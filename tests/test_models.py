@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pulselake.analytics.achievements import training_load
 from pulselake.models.baseline import clipped_baseline
 from pulselake.models.clustering import activity_profiles, cluster_profiles
 from pulselake.models.energy import estimate_energy, fit_energy
@@ -213,6 +214,20 @@ def test_forecasts_learn_weekends_and_never_see_later_days(spark):
     assert forecast(reading(day(24), active_energy_kj=1e9)) == forecast()
 
 
+def test_training_load_follows_its_daily_recurrence_over_decades(spark):
+    random = Random(2)
+    loads = {number: random.uniform(1, 2000) for number in random.sample(range(-22_000, 1000), 3000)}
+    expected, fitness, fatigue = [], 0.0, 0.0
+    for number in range(min(loads), max(loads) + 1):
+        load = loads.get(number, 0)
+        fitness, fatigue = (fitness * 41 + load) / 42, (fatigue * 6 + load) / 7
+        if load:
+            expected.append((fitness, fatigue))
+    rows = [session(day(number), active_energy_kcal=load) for number, load in loads.items()]
+    curve = values(training_load(frame(spark, WORKOUT_SESSIONS, rows)), "activity_date", "fitness", "fatigue")
+    np.testing.assert_allclose([point[1:] for point in curve], expected, rtol=1e-12)
+
+
 def test_planted_days_are_the_unusual_ones(spark):
     random = Random(3)
 
