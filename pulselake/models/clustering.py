@@ -5,6 +5,8 @@ hour. No step can raise the sum of squared distances, so the result is at least
 grouping, and it needs no random seed. A step is one aggregation that returns one row per cluster.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Row
 
 from pulselake.functions.sql import doubles, named, with_columns
@@ -12,8 +14,12 @@ from pulselake.sources.workspace import materialize
 
 _HOURS = 24
 _CLUSTERS = 4
+_MAX_STEPS = 100
 _PEAK_QUARTER = f"int((array_position(profile, array_max(profile)) - 1) div {_HOURS // _CLUSTERS})"
 
+# A cluster with less than this share of the accounts is given up on trial.
+_SMALL_SHARE = 0.05
+
 # Shares that differ by less than this are the same share, summed in another order.
 _SAME_SHARE = 1e-9
 
@@ -42,54 +48,84 @@ def _nearest(centres: Centres) -> str:
     return f"array_min(array({options})).cluster"
 
 
-def _summarize(profiles: DataFrame, assignment: str, previous: str) -> list[Row]:
-    """For each cluster and hour, the shares' mean and scatter; also its accounts, and those that have moved in."""
-    assigned = with_columns(profiles, cluster=assignment, previous=previous)
-    shares = assigned.selectExpr("cluster", "previous", "posexplode(profile) AS (hour, share)")
-    statistics = named(
-        mean="avg(share)",
-        highest="max(share)",
-        scatter="var_pop(share) * count(*)",
-        accounts="count(*)",
-        moved="count_if(cluster <> previous)",
-    )
-    return sorted(shares.groupBy("cluster", "hour").agg(*statistics).collect())
-
-
-def _means(summary: list[Row]) -> Centres:
-    centres: Centres = {}
-    for row in summary:
-        centres.setdefault(row.cluster, []).append(row.mean)
-    return centres
+@dataclass(frozen=True)
+class _Grouping:
+    """An expression that assigns clusters, and the statistics of the shares for each cluster and hour."""
 
+    assignment: str
+    cells: list[Row]
 
-def _extra_centre(summary: list[Row]) -> Centres:
-    """While a cluster is unused: a centre that halves another one across the hour in which it scatters most."""
-    centres, widest = _means(summary), max(summary, key=lambda row: row.scatter)
-    if len(centres) == _CLUSTERS or widest.highest - widest.mean < _SAME_SHARE:
-        return {}
-    twin = list(centres[widest.cluster])
-    twin[widest.hour] += (widest.highest - widest.mean) / 100
-    return {min(set(range(_CLUSTERS)) - centres.keys()): twin}
+    @classmethod
+    def of(cls, profiles: DataFrame, assignment: str, previous: str = "-1") -> "_Grouping":
+        assigned = with_columns(profiles, cluster=assignment, previous=previous)
+        shares = assigned.selectExpr("cluster", "previous", "posexplode(profile) AS (hour, share)")
+        statistics = named(
+            mean="avg(share)",
+            highest="max(share)",
+            scatter="var_pop(share) * count(*)",
+            accounts="count(*)",
+            moved="count_if(cluster <> previous)",
+        )
+        return cls(assignment, sorted(shares.groupBy("cluster", "hour").agg(*statistics).collect()))
+
+    @property
+    def sizes(self) -> dict[int, int]:
+        return {cell.cluster: cell.accounts for cell in self.cells}
+
+    @property
+    def means(self) -> Centres:
+        return {name: [cell.mean for cell in self.cells if cell.cluster == name] for name in self.sizes}
+
+    @property
+    def scatter(self) -> float:
+        """The sum of all squared distances."""
+        return sum(cell.scatter for cell in self.cells)
+
+    @property
+    def moved_share(self) -> float:
+        """The share of accounts that the previous assignment had in another cluster."""
+        return sum(cell.moved for cell in self.cells) / sum(cell.accounts for cell in self.cells)
+
+    def extra_centre(self) -> Centres:
+        """While a cluster is unused: a centre that halves another one across the hour in which it scatters most."""
+        unused = set(range(_CLUSTERS)) - self.sizes.keys()
+        widest = max(self.cells, key=lambda cell: cell.scatter)
+        if not unused or widest.highest - widest.mean < _SAME_SHARE:
+            return {}
+        twin = self.means[widest.cluster]
+        twin[widest.hour] += (widest.highest - widest.mean) / 100
+        return {min(unused): twin}
+
+
+def _settle(profiles: DataFrame, grouping: _Grouping, tolerance: float) -> _Grouping:
+    """Move accounts to the nearest mean until all clusters are used and hardly any account would move."""
+    for _ in range(_MAX_STEPS):
+        extra = grouping.extra_centre()
+        improved = _Grouping.of(profiles, _nearest(grouping.means | extra), grouping.assignment)
+        if not extra and improved.moved_share <= tolerance:
+            break
+        grouping = improved
+    return grouping
 
 
-def cluster_profiles(profiles: DataFrame, tolerance: float = 0.01, max_steps: int = 100) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Each account's ``cluster`` and squared distance to that cluster's mean.
 
     The search ends once at most the share ``tolerance`` of accounts lie nearer to another cluster's mean.
     """
     profiles = materialize(profiles, "profiles")
-    assignment = _PEAK_QUARTER
-    summary = _summarize(profiles, assignment, assignment)
-    if not summary:
+    quarters = _Grouping.of(profiles, _PEAK_QUARTER)
+    if not quarters.cells:
         return with_columns(profiles, cluster="0", squared_distance="0D").drop("profile")
-    for _ in range(max_steps):
-        extra = _extra_centre(summary)
-        candidate = _nearest(_means(summary) | extra)
-        improved = _summarize(profiles, candidate, assignment)
-        if not extra and sum(row.moved for row in improved) <= tolerance * sum(row.accounts for row in improved):
-            break
-        assignment, summary = candidate, improved
-    distances = " ".join(f"WHEN {name} THEN {_distance(centre)}" for name, centre in _means(summary).items())
-    assigned = with_columns(profiles, cluster=assignment)
+    best = _settle(profiles, quarters, tolerance)
+
+    # A few odd accounts can hold on to a cluster that two real kinds would use better.
+    least_size = _SMALL_SHARE * sum(best.sizes.values())
+    large = {name: centre for name, centre in best.means.items() if best.sizes[name] >= least_size}
+    if len(large) < len(best.sizes):
+        without_small = _settle(profiles, _Grouping.of(profiles, _nearest(large)), tolerance)
+        best = min(best, without_small, key=lambda grouping: grouping.scatter)
+
+    distances = " ".join(f"WHEN {name} THEN {_distance(centre)}" for name, centre in best.means.items())
+    assigned = with_columns(profiles, cluster=best.assignment)
     return with_columns(assigned, squared_distance=f"CASE cluster {distances} END").drop("profile")

@@ -47,7 +47,7 @@ def _judged(lake: Lake, dataset: Dataset, files: DataFrame) -> Iterator[_Verdict
     """Check the exports that the log doesn't know yet, and log them once the block has succeeded."""
     log, candidates = lake.upload_log(dataset), named_like(files, dataset)
     verdicts = judge_files(candidates).where("status <> 'ignored'")
-    logged = log.read()
+    logged = log.read(set())
     if log.partitions():
         logged = log.read(log.partitions_of(add_date_parts(identify_exports(candidates), "export_date")))
         verdicts = verdicts.join(logged, "version_id", "anti")

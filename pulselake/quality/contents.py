@@ -43,11 +43,13 @@ def bad_cells(files: DataFrame) -> DataFrame:
     return union_all(map(of_dataset, DATASETS)).where(f"problem IS NOT NULL AND NOT {is_missing('cell')}")
 
 
-def _cells_under(opened: DataFrame, headers: str, **per_line: str) -> DataFrame:
-    """One row per data line and distinct one of ``headers``: that ``column`` and its ``cell``."""
-    located = f"transform({headers}, name -> struct(name, int(array_position(header, name)) - 1))"
-    lines = with_columns(data_lines(with_columns(opened, located=located)), **per_line)
-    return with_columns(lines.selectExpr("*", "inline(located) AS (column, position)"), cell="get(cells, position)")
+def _all_cells(opened: DataFrame, **per_line: str) -> DataFrame:
+    """One row per data line and ``column``, with its ``cell``. Of columns with equal headers, the first counts."""
+    numbered = "transform(header, (name, position) -> struct(name AS name, position AS position))"
+    firsts = f"filter({numbered}, each -> array_position(header, each.name) = each.position + 1)"
+    columns = f"if(size(array_distinct(header)) = size(header), {numbered}, {firsts})"
+    lines = with_columns(data_lines(with_columns(opened, columns=columns)), **per_line)
+    return with_columns(lines.selectExpr("*", "inline(columns) AS (column, position)"), cell="get(cells, position)")
 
 
 def column_types(files: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def column_types(files: DataFrame) -> DataFrame:
                          WHEN {parse_number("cell")} IS NULL THEN {text}
                          WHEN {is_digits} THEN {integer}
                          ELSE {fractional} END"""
-    cells = _cells_under(well_formed(inspect_files(files)), "array_distinct(header)")
+    cells = _all_cells(well_formed(inspect_files(files)))
     in_version = (
         cells.groupBy("version_id", "dataset", "column")
         .agg(*named(widest=f"max({cell_type})", has_gap=f"any({is_missing('cell')})"))
@@ -76,9 +78,8 @@ def extra_metrics(files: DataFrame, dataset: Dataset) -> DataFrame:
     """The numbers in the columns that cleaning drops, one per row, from each export's latest good version."""
     versions = current_exports(files, dataset)
     time_cell = f"get(cells, int(array_position(header, {literal(dataset.time.header)})) - 1)"
-    extra_headers = f"array_except(header, array({literals(dataset.headers)}))"
-    cells = _cells_under(versions, extra_headers, **{dataset.time.name: parse_event_time(time_cell)})
-    amounts = cells.selectExpr(
+    cells = _all_cells(versions, **{dataset.time.name: parse_event_time(time_cell)})
+    amounts = cells.where(f"column NOT IN ({literals(dataset.headers)})").selectExpr(
         *EXPORT_KEY, "line_no", "column AS metric", dataset.time.name, f"{parse_number('cell')} AS amount"
     )
     return amounts.where("amount IS NOT NULL")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.datasets import DATASETS
 from pulselake.functions.sql import named
+from pulselake.session import default_settings
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -27,7 +28,10 @@ def read_export_folder(
 ) -> DataFrame:
     """The folder's CSV files, or only its exports of ``export_date``."""
     reader = spark.read.format("binaryFile").options(**_listing_options(export_date))
-    return _as_versions(reader.load(root), account_id)
+    # An account's folder is listed in a moment, so each one isn't worth the task that Spark would give it.
+    listing_tasks = str(max(64, spark.sparkContext.defaultParallelism))
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return _as_versions(reader.load(root), account_id)
 
 
 def stream_export_folder(spark: SparkSession, root: str, account_id: int | None = None) -> DataFrame:

@@ -103,6 +103,17 @@ def test_each_distinct_profile_gets_a_cluster_even_with_one_peak_hour(spark, kin
     assert result.cluster.nunique() == kinds and result.squared_distance.max() < 1e-20
 
 
+def test_one_night_owl_doesnt_keep_two_real_kinds_together(spark):
+    peak_hours = [2] + [7, 13, 16, 20] * 10
+    rows = [
+        reading(f"2025-01-30 {hour:02}", account, active_energy_kj=20 if hour == peak else 1)
+        for account, peak in enumerate(peak_hours)
+        for hour in range(24)
+    ]
+    result = cluster_profiles(activity_profiles(frame(spark, HEALTH_READINGS, rows)))
+    assert values(result.groupBy("cluster").count(), "count") == [(10,), (10,), (10,), (11,)]
+
+
 def test_energy_fits_equal_least_squares(spark, data_dir):
     usable = r"""
         SELECT workout_type, start < '2025-01-18' AS trains, active_energy_kcal AS kcal, 1 AS one,
