@@ -10,6 +10,7 @@ from pulselake.functions.measures import heart_rate_midpoint, kj_to_kcal, round_
 from pulselake.functions.sql import named, with_columns
 from pulselake.operators.lookup import look_up
 from pulselake.operators.running import cumulative_counts
+from pulselake.sources.workspace import materialize
 
 # Sums are rounded so that the order of addition can't break a tie. Names are in alphabetical order.
 _CORRELATED = {
@@ -60,7 +61,9 @@ def measure_correlations(readings: DataFrame) -> DataFrame:
         .agg(*named(**_CORRELATED))
         .dropna()
     )
-    values = days.selectExpr(*ACCOUNT_DAY, f"posexplode(array({', '.join(_CORRELATED)})) AS (measure, value)")
+    # The sums become join keys, so they are stored: added up again, they might differ in the last place.
+    each_figure = f"posexplode(array({', '.join(_CORRELATED)})) AS (measure, value)"
+    values = materialize(days, "daily-figures").selectExpr(*ACCOUNT_DAY, each_figure)
     # Mean ranks, centred so that a figure that never varies has a spread of exactly zero.
     ranks = cumulative_counts(values, ["measure"], "value").selectExpr(
         "measure", "value", "below + (copies - total) / 2 AS rank"

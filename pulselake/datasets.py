@@ -53,7 +53,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Dataset:
-    """One kind of daily export. In ``file_template``, ``{y}``, ``{m}`` and ``{d}`` are the export date."""
+    """One kind of daily export.
+
+    In ``file_template``, ``{y}``, ``{m}`` and ``{d}`` are the export date. ``message_kind`` is what a
+    stream message calls itself that carries one row of the dataset.
+    """
 
     name: str
     message_kind: str
@@ -92,6 +96,7 @@ class Dataset:
         return self.curated_folder.lower()
 
     def file_name(self, export_date: dt.date) -> str:
+        """The name under which an account uploads its export of that date."""
         year, month, day = export_date.isoformat().split("-")
         return self.file_template.format(y=year, m=month, d=day)
 

@@ -14,6 +14,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     partitions. It splits only where both sides come straight from a shuffle, though, and a table that
     was just grouped by ``keys`` would be joined in place. One redundant key makes Spark shuffle it anew.
     """
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [key for key in keys if row_types[key] != table_types[key]]:
+        raise TypeError(f"the keys {unlike} must have the same type on both sides")
     redundant_key = f"hash({', '.join(keys)})"
     left, right = (with_columns(side, _key=redundant_key) for side in (rows, table))
     return left.join(right, [*keys, "_key"], how).drop("_key")

@@ -20,10 +20,16 @@ DEFAULT_FILE_BYTES = 256 * 2**20
 _ROWS_PER_RUN = 256
 
 
+def _rows_with_files(table: PartitionedTable) -> DataFrame:
+    """All rows, each with the name of its ``file`` and that file's ``bytes``."""
+    if not table.partitions():
+        return with_columns(table.read(), file="''", bytes="0L")
+    return with_columns(table.read(), file="_metadata.file_name", bytes="_metadata.file_size")
+
+
 def file_inventory(table: PartitionedTable) -> DataFrame:
     """The ``files``, ``bytes`` and ``rows`` of each partition. No column is read."""
-    each_file = named(file="_metadata.file_name", bytes="_metadata.file_size")
-    files = table.read().groupBy(*table.partition_by, *each_file).agg(*named(rows="count(*)"))
+    files = _rows_with_files(table).groupBy(*table.partition_by, "file", "bytes").agg(*named(rows="count(*)"))
     return files.groupBy(*table.partition_by).agg(*named(files="count(*)", bytes="sum(bytes)", rows="sum(rows)"))
 
 
@@ -55,7 +61,7 @@ def compact_health_zone(lake: Lake, target_bytes: int = DEFAULT_FILE_BYTES) -> D
     """Compact the cleaned health zone, and report what each day then holds and its files before and after."""
     table = lake.cleaned(HEALTH)
     before = compact(table, target_bytes).selectExpr(*DAY_COLUMNS, "files AS files_before")
-    exports = table.read().groupBy(*DAY_COLUMNS, *EXPORT_KEY, *named(file="_metadata.file_name"))
+    exports = _rows_with_files(table).groupBy(*DAY_COLUMNS, *EXPORT_KEY, "file")
     totals = exports.agg(*named(rows="count(*)", kj="sum(active_energy_kj)"))
     contents = {
         "row_count": "sum(rows)",

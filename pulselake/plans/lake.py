@@ -35,9 +35,11 @@ class Lake:
         return f"{self.root}/raw"
 
     def cleaned(self, dataset: Dataset) -> PartitionedTable:
+        """One typed row per loaded data line, by the day of its own time."""
         return self.table(f"cleaned/{dataset.cleaned_folder}", dataset.schema)
 
     def curated(self, dataset: Dataset) -> PartitionedTable:
+        """The published rows, by day. They can always be rebuilt from the cleaned ones."""
         return self.table(f"curated/{dataset.curated_folder}", CURATED_SCHEMAS[dataset])
 
     def upload_log(self, dataset: Dataset) -> PartitionedTable:
@@ -49,9 +51,11 @@ class Lake:
         return PartitionedTable(self.spark, f"{self.root}/{folder}", columns, partition_by)
 
     def report(self, name: str) -> str:
+        """The folder of an unpartitioned result table."""
         return f"{self.root}/reports/{name}"
 
     def checkpoint(self, stream: str) -> str:
+        """The folder from which a streaming job resumes."""
         return f"{self.root}/checkpoints/{stream}"
 
     def for_each_dataset(self, job: Callable[[Dataset], Result]) -> list[Result]:

@@ -5,6 +5,7 @@ with their reasons, lets a rerun skip finished work, and keeps a version that is
 replacing a newer one.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from pulselake.plans.lake import Lake
 from pulselake.sources.partitioned import Partition, PartitionedTable
 from pulselake.sources.workspace import materialized
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Verdicts:
@@ -53,7 +56,11 @@ def _judged(lake: Lake, dataset: Dataset, files: DataFrame) -> Iterator[_Verdict
         verdicts = verdicts.join(logged, "version_id", "anti")
     with materialized(add_date_parts(verdicts, "export_date").drop("day")) as new:
         yield _Verdicts(new, logged)
-        log.append(new)
+        counts = dict(new.groupBy("status").count().collect())
+        if counts:
+            log.append(new)
+    if rejected := {status: count for status, count in counts.items() if status != "ok"}:
+        logger.warning("rejected %s versions: %s; each is listed in %s", dataset.name, rejected, log.path)
 
 
 def _cleaned_rows(files: DataFrame, dataset: Dataset, versions: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on the machine that runs this code."""
     return spark.sparkContext.master.startswith("local")
 
 

@@ -10,6 +10,7 @@ import secrets
 from collections.abc import Callable, Mapping, Sequence, Set
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulselake.datasets import DAY_COLUMNS
 from pulselake.functions.sql import literals
@@ -43,6 +44,7 @@ def as_read(rows: DataFrame) -> DataFrame:
 
 
 def day_partition(day: dt.date) -> Partition:
+    """The partition of ``day`` in a table that is partitioned by day."""
     return (day.year, day.month, day.day)
 
 
@@ -109,14 +111,18 @@ class PartitionedTable:
         """Append the distinct rows whose ``key`` isn't stored, and return the partitions of all ``rows``.
 
         Rows with equal keys must be copies. They then share a partition, so only the partitions of
-        ``rows`` are searched, and repeating the call adds nothing.
+        ``rows`` are searched, and repeating the call adds nothing. If the first key column grows with
+        time, as record ids do, Parquet statistics skip most of the older files as well.
         """
         if not self.partitions():
             self.append(rows.distinct())
             return self.partitions()
         with materialized(rows.distinct(), self.spark) as offered:
             touched = self.partitions_of(offered)
-            self.append(offered.join(self.read(touched), list(key), "anti").select(rows.columns))
+            lowest, highest = (offered.select(bound(key[0])).scalar() for bound in (F.min, F.max))
+            in_range = self.read(touched).where(F.col(key[0]).between(lowest, highest))
+            seen = in_range.join(offered, list(key), "semi")
+            self.append(offered.join(seen, list(key), "anti").select(rows.columns))
         return touched
 
     def replace(self, rows: DataFrame, partitions: Set[Partition] = frozenset(), layout: Layout | None = None) -> None:

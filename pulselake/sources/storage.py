@@ -18,6 +18,7 @@ class Storage:
         return self._files.exists(self._path(path))
 
     def glob(self, pattern: str) -> Iterator[str]:
+        """The paths that fit a Hadoop glob pattern."""
         for status in self._files.globStatus(self._path(pattern)) or ():
             yield status.getPath().toString()
 

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what its DuckDB statement does, on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pulselake.queries.expected_sql import expected_sql, jobs_with_sql
@@ -7,8 +9,13 @@ from pulselake.queries.index import all_jobs
 from tests.comparing import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("job", jobs_with_sql())
-def test_job_equals_its_statement(spark, data_dir, empty_dir, job):
-    expected = run_sql(expected_sql(job), data_dir)
-    assert expected.num_rows or data_dir == empty_dir, "these tables give the job nothing to find"
-    assert_same_rows(all_jobs()[job](spark, data_dir), expected)
+@pytest.mark.parametrize("name", jobs_with_sql())
+def test_job_equals_its_statement(spark, sample_dir, odd_dir, empty_dir, name):
+    job, statement = all_jobs()[name], expected_sql(name)
+    # Runs this small leave most cores idle, so the three go side by side.
+    with ThreadPoolExecutor() as pool:
+        sample, odd, empty = pool.map(lambda folder: job(spark, folder).toArrow(), (sample_dir, odd_dir, empty_dir))
+    assert sample.num_rows and odd.num_rows, "the tables give the job nothing to find"
+    assert_same_rows(sample, run_sql(statement, sample_dir))
+    assert_same_rows(odd, run_sql(statement, odd_dir))
+    assert_same_rows(empty, run_sql(statement, empty_dir))

@@ -39,6 +39,11 @@ def test_a_lookup_splits_the_hot_key_where_a_plain_join_does_not(skewed):
     assert largest_share(look_up(skewed, newest, ["key"]).where("id <= newest"), task) < 0.15
 
 
+def test_a_lookup_refuses_keys_that_would_hash_differently(skewed):
+    with pytest.raises(TypeError, match="key"):
+        look_up(skewed, skewed.selectExpr("id AS key"), ["key"])
+
+
 def test_a_running_sum_over_the_hot_key_is_exact_in_small_stretches(skewed):
     cut = in_stretches(skewed, keys=["key"], order=["id"])
     assert largest_share(cut, "stretch") < 0.15

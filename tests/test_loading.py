@@ -79,12 +79,13 @@ def test_a_header_only_version_just_removes_rows(history):
     assert stored(history) == [(29, 5), (30, 4)]
 
 
-def test_older_and_broken_versions_change_nothing(history):
+def test_older_and_broken_versions_change_nothing(history, caplog):
     merge(history, CORRECTION)
     assert merge(history, upload(4, "2025-01-30,7"), upload(6, "junk"), upload(7, content="Date")) == set()
     assert_corrected(history)
     reasons = values(rejected_versions(history, HEALTH), "version_id", "status", "left(missing_headers, 18)")
     assert reasons == [(6, "bad_time", None), (7, "missing_columns", "Active Energy (kJ)")]
+    assert "'bad_time': 1" in caplog.text
 
 
 @pytest.mark.parametrize(

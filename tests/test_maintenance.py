@@ -32,6 +32,10 @@ def test_only_fragmented_days_are_rewritten(fragmented):
     assert ["day=29" in file for file in files & data_files(fragmented.path)] == [True]
 
 
+def test_a_zone_that_was_never_written_needs_no_compaction(lake):
+    assert compact(lake.cleaned(WORKOUTS)).isEmpty()
+
+
 def test_a_stopped_compaction_loses_and_doubles_nothing(fragmented):
     rows = fragmented.read().toArrow()
     with stopping_at(fragmented.path, losing="year=2025/month=1/day=30"):
