@@ -69,7 +69,9 @@ def measure_correlations(readings: DataFrame) -> DataFrame:
         "measure", "value", "below + (copies - total) / 2 AS rank"
     )
     rank_columns = {name: f"max(if(measure = {number}, rank, NULL))" for number, name in enumerate(_CORRELATED)}
-    ranked = look_up(values, ranks, ["measure", "value"]).groupBy(*ACCOUNT_DAY).agg(*named(**rank_columns))
+    # Every value has a rank. The join is outer only so that Spark, which takes exploded rows for fewer
+    # than they are, can't choose them for a broadcast.
+    ranked = look_up(values, ranks, ["measure", "value"], "left").groupBy(*ACCOUNT_DAY).agg(*named(**rank_columns))
     pairs = ", ".join(
         f"struct('{a}' AS measure_a, '{b}' AS measure_b, count(*) AS account_days, "
         f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a}) * sum({b} * {b}))) AS rank_correlation)"

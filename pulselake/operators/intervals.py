@@ -78,7 +78,8 @@ def aggregate_within(intervals: DataFrame, points: DataFrame, rollups: Mapping[s
            AND cell * width >= since AND (cell + 1) * width <= until
            AND NOT (parent * wider >= since AND (parent + 1) * wider <= until)"""
     )
-    return probes.join(cells, is_largest_fit, "left").groupBy(*intervals.columns).agg(*merged)
+    # Spark takes the exploded cells for fewer than they are; the hint keeps it from broadcasting them.
+    return probes.join(cells.hint("merge"), is_largest_fit, "left").groupBy(*intervals.columns).agg(*merged)
 
 
 def first_within(probes: DataFrame, points: DataFrame, *, since: str, seconds: int, value: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The JSON messages of the ingestion stream: one health reading or one workout each."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
 from pulselake.datasets import DATASETS, Dataset, Field, Kind
@@ -10,7 +12,7 @@ from pulselake.functions.times import parse_event_time
 # A device that retries sends the same text under a new record id, so the text identifies a message.
 MESSAGE_KEY = ("account_id", "digest")
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 _UNICODE_ESCAPE = literal(r"\u")
 _BLANK = r"[ \t\r\n]*+"
 
@@ -25,18 +27,29 @@ _PARSED_AS = {
 }
 
 
-def _with_payload(records: DataFrame, fields: list[Field]) -> DataFrame:
-    """Add ``payload``, a struct of ``kind`` and the fields; null unless ``value`` is one JSON object.
+def _parse_sealed(*fields: str) -> str:
+    """``value`` parsed as the first of two ``items``, the second being a seal made from it.
 
-    Spark's parser stops after the first object and overlooks what follows. The value is therefore
-    parsed inside an array whose second and last element must turn out to be a seal made from it.
+    Spark's parser stops after the first object and overlooks what follows. With anything after the
+    object, though, the seal no longer comes out as the second and last item.
     """
-    declared = ", ".join(f"{field.name}: {_PARSED_AS[field.kind]}" for field in fields)
-    schema = f"array<struct<_seal: int, kind: string, {declared}>>"
-    sealed = """concat('[', value, ',{"_seal":', string(hash(value)), '}]')"""
-    parsed = with_columns(records, parsed=f"from_json({sealed}, '{schema}', {_STRICT_JSON})")
-    is_one_object = "size(parsed) = 2 AND get(parsed, 1)._seal = hash(value)"
-    return computed_once(parsed, payload=f"if({is_one_object}, get(parsed, 0), NULL)").drop("parsed")
+    sealed = """concat('{"items":[', value, ',{"_seal":', string(hash(value)), '}]}')"""
+    schema = f"items array<struct<{', '.join(['_seal: int', *fields])}>>, flawed string"
+    return f"from_json({sealed}, '{schema}', map({literals(chain(*_JSON_OPTIONS.items()))}))"
+
+
+def _is_sealed(items: str) -> str:
+    return f"slice({items}._seal, 2, 2) = array(hash(value))"
+
+
+def _with_payload(records: DataFrame, fields: list[Field]) -> DataFrame:
+    """Add ``payload``, a struct of ``kind`` and the fields; null unless ``value`` is one JSON object."""
+    declared = (f"{field.name}: {_PARSED_AS[field.kind]}" for field in fields)
+    parsed = with_columns(records, parsed=_parse_sealed("kind: string", *declared))
+    # Spark reads on after a flaw within a field, be it a wrong type or broken syntax. The few records
+    # with one are parsed again without fields, which only broken syntax can fail.
+    is_valid = f"{_is_sealed('parsed.items')} AND (parsed.flawed IS NULL OR {_is_sealed(f'{_parse_sealed()}.items')})"
+    return computed_once(parsed, payload=f"if({is_valid}, get(parsed.items, 0), NULL)").drop("parsed")
 
 
 def _value(field: Field) -> str:

@@ -1,6 +1,8 @@
 """Scalar rules on chosen values. The malformed texts are made up for these tests."""
 
+import csv
 import datetime as dt
+import io
 import math
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
@@ -52,6 +54,17 @@ def test_cells_are_unquoted_and_never_trimmed(check):
     )
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_cells_come_back_as_a_csv_writer_wrote_them(check, quoting):
+    random, cases = Random(1), {}
+    for _ in range(3000):
+        cells = ["".join(random.choices('",, aé\\🏃', k=random.randrange(4))) for _ in range(random.randrange(1, 5))]
+        line = io.StringIO()
+        csv.writer(line, quoting=quoting, lineterminator="").writerow(cells)
+        cases[line.getvalue()] = cells
+    check(split_cells("x"), cases)
+
+
 def test_a_very_long_quoted_cell_is_read_whole(check):
     check(f"transform({split_cells('x')}, cell -> length(cell))", {'"' + 'a,""' * 200_000 + '",b': [600_000, 1]})
 

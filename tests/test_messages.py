@@ -1,5 +1,8 @@
 """Which records are messages, and what their fields are. All payloads, broken ones included, are made up."""
 
+import json
+from random import Random
+
 from pulselake.datasets import HEALTH, WORKOUTS
 from pulselake.operators.messages import check_records, parse_messages
 from pulselake.sources.tables import STREAM_RECORDS
@@ -65,6 +68,29 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
     assert values(parse_messages(records, HEALTH), "record_id") == messages
 
 
+def test_damaged_messages_are_objects_exactly_when_a_strict_parser_says_so(spark):
+    random = Random(1)
+    intact = extended('"heart_rate_max_bpm":-7.5e1,"app":{"tags":["a\\n",null,true]},"start":"x"')
+
+    def damaged() -> str:
+        text = intact
+        for _ in range(random.randrange(1, 4)):
+            place = random.randrange(len(text) + 1)
+            inserted, deleted = random.choice(["", *'{}[]",:\\ \t\n0.e-/']), random.choice([0, 1, 1, 9])
+            text = text[:place] + inserted + text[place + deleted :]
+        return text
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    records = frame(spark, STREAM_RECORDS, [record(number, damaged()) for number in range(50_000)])
+    verdicts = values(check_records(records), "value", "reason")
+    assert [value for value, reason in verdicts if is_object(value) == (reason == "not_object")] == []
+
+
 def test_a_field_of_the_wrong_type_is_null_and_spoils_no_other(spark):
     wrong_numbers = ['"72"', '""', '"NaN"', "true", "[1]", '{"a":[1]}', "null", "1e999"]
     payloads = [extended(f'"heart_rate_max_bpm":{wrong},"heart_rate_min_bpm":5e1') for wrong in wrong_numbers]

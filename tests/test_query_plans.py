@@ -39,8 +39,10 @@ def test_cleaning_cuts_each_file_once_and_never_shuffles(spark, odd_dir, plan):
 
 def test_a_message_is_parsed_once_however_it_is_filtered(spark, odd_dir, plan):
     records = STREAM_RECORDS.read(spark, odd_dir)
-    assert plan(parse_messages(records, HEALTH).where("heart_rate_max_bpm > 0")).count("from_json(") == 1
-    assert plan(check_records(records).where("reason IS NULL")).count("from_json(") == 1
+    fast_beats = parse_messages(records, HEALTH).where("heart_rate_max_bpm > 0")
+    for parsing in map(plan, (fast_beats, check_records(records).where("reason IS NULL"))):
+        rechecks_of_flawed_records = parsing.count(".flawed) OR (slice(from_json(")
+        assert (parsing.count("from_json("), rechecks_of_flawed_records) == (2, 1)
 
 
 def test_curation_shuffles_only_partial_workout_summaries(spark, odd_dir, plan):
