@@ -1,5 +1,7 @@
 """Workouts by type: totals for each period, the spread of their lengths, and which are done together."""
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
@@ -75,7 +77,7 @@ def frequent_combinations(sessions: DataFrame, min_percent: int = 1, min_baskets
     """
     weekly = typed_sessions(sessions).select("account_id", "workout_type", *named(week=week_start("start")))
     total = weekly.select("account_id", "week").distinct().count()
-    needed = max(min_baskets, -(-total * min_percent // 100))
+    needed = max(min_baskets, math.ceil(total * min_percent / 100))
     items = weekly.distinct()
     common = items.groupBy("workout_type").count().where(f"count >= {needed}")
     marked = look_up(items, common, ["workout_type"], "left").groupBy("account_id", "week")

@@ -85,7 +85,7 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _migrate(args: argparse.Namespace) -> None:
-    """Copy an existing cleaned zone with mixed column types into the lake."""
+    """Copy an existing cleaned zone with mixed column types into a new lake; its days replace the lake's."""
     migrate_zone(_lake(args), _DATASETS_BY_NAME[args.dataset], args.legacy, args.account)
 
 

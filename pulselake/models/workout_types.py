@@ -28,6 +28,9 @@ _FEATURES = (
 # Every variance is smoothed with one imagined observation of this squared deviation.
 _PRIOR_VARIANCE = 0.1
 
+# Under a type that never had a feature, all its values are equally, and rather, unlikely.
+_UNSEEN_LOG_DENSITY = -3
+
 
 def _with_features(sessions: DataFrame) -> DataFrame:
     timed = with_columns(sessions, seconds=duration_seconds("duration"))
@@ -47,7 +50,7 @@ class _Likelihood:
     def of(cls, feature: Row, sessions: int) -> "_Likelihood":
         present = (feature.n + 0.5) / (sessions + 1)
         if feature.n == 0:
-            return cls(math.log(1 - present), math.log(present) - 3, 0.0, 0.0)
+            return cls(math.log(1 - present), math.log(present) + _UNSEEN_LOG_DENSITY, 0.0, 0.0)
         variance = (feature.n * feature.variance + _PRIOR_VARIANCE) / (feature.n + 1)
         return cls(math.log(1 - present), math.log(present / math.sqrt(variance)), 0.5 / variance, feature.mean)
 

@@ -35,24 +35,24 @@ def _name_prefix(dataset: Dataset) -> str:
     return dataset.file_template.partition("{")[0]
 
 
-def by_dataset(expression: Callable[[Dataset], str]) -> str:
+def _by_dataset(expression: Callable[[Dataset], str]) -> str:
     """The expression that belongs to the row's ``dataset``; null for other files."""
     branches = " ".join(f"WHEN {literal(dataset.name)} THEN {expression(dataset)}" for dataset in DATASETS)
     return f"CASE dataset {branches} END"
 
 
 # The headers that the row's dataset requires, in code-point order.
-REQUIRED_HEADERS = by_dataset(lambda dataset: f"array({literals(sorted(dataset.headers))})")
+REQUIRED_HEADERS = _by_dataset(lambda dataset: f"array({literals(sorted(dataset.headers))})")
 
 
-def identify_exports(rows: DataFrame, file_name: str = "file_name") -> DataFrame:
-    """Add the ``dataset`` and ``export_date`` that a file name tells; 'other' and null if it is no export's."""
+def identify_exports(rows: DataFrame) -> DataFrame:
+    """Add the ``dataset`` and ``export_date`` that ``file_name`` tells; 'other' and null if it is no export's."""
     dates, names = [], []
     for dataset in DATASETS:
         pattern = _name_pattern(dataset)
-        iso_date = f"regexp_replace({file_name}, {literal(pattern)}, '$1-$2-$3')"
-        dates.append(f"WHEN {matches(file_name, pattern)} THEN {iso_date}")
-        names.append(f"WHEN startswith({file_name}, {literal(_name_prefix(dataset))}) THEN '{dataset.name}'")
+        iso_date = f"regexp_replace(file_name, {literal(pattern)}, '$1-$2-$3')"
+        dates.append(f"WHEN {matches('file_name', pattern)} THEN {iso_date}")
+        names.append(f"WHEN startswith(file_name, {literal(_name_prefix(dataset))}) THEN '{dataset.name}'")
     dated = computed_once(rows, export_date=f"try_cast(CASE {' '.join(dates)} END AS date)")
     return with_columns(dated, dataset=f"CASE WHEN export_date IS NULL THEN 'other' {' '.join(names)} END")
 
@@ -81,7 +81,7 @@ def inspect_files(files: DataFrame, time_format: str | None = None) -> DataFrame
     'missing_columns', 'bad_time' and 'ok'. The findings are the ``absent`` required headers, the
     ``first_bad_line`` (0 if none) and whether the file ``has_times`` that can be read.
     """
-    time_position = f"int(array_position(header, {by_dataset(lambda dataset: literal(dataset.time.header))})) - 1"
+    time_position = f"int(array_position(header, {_by_dataset(lambda dataset: literal(dataset.time.header))})) - 1"
     time_cells = f"transform(lines, line -> get({split_cells('line')}, {time_position}))"
     is_readable = f"if({is_missing('cell')}, NULL, {parse_event_time('cell', time_format)} IS NOT NULL)"
     checked = with_columns(open_files(files), readable=f"transform({time_cells}, cell -> {is_readable})")

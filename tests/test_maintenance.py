@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pulselake.cli import main
 from pulselake.datasets import HEALTH, WORKOUTS
 from pulselake.plans.compaction import compact, file_inventory
 from pulselake.plans.loading import import_history
@@ -66,8 +67,8 @@ def test_files_of_mixed_types_end_in_the_declared_schema(lake, tmp_path):
     write_legacy_file(legacy, "a.parquet", step_count=pa.array([10]), max_heart_rate_bpm=pa.array([150]))
     write_legacy_file(legacy, "b.parquet", max_heart_rate_bpm=pa.array([150.5]), step_count=pa.array([20.0]))
     write_legacy_file(legacy, "c.parquet", step_count=pa.nulls(1), unused=pa.array(["x"]))
-    for _ in range(2):
-        migrate_zone(lake, WORKOUTS, str(legacy), account_id=9)
+    migrate_zone(lake, WORKOUTS, str(legacy), account_id=9)
+    main(["migrate", "--root", lake.root, "--dataset", "workouts", "--legacy", str(legacy), "--account", "9"])
     migrated = lake.spark.read.parquet(lake.cleaned(WORKOUTS).path)
     assert migrated.dtypes == lake.cleaned(WORKOUTS).read().dtypes
     assert values(migrated, "step_count", "max_heart_rate_bpm", "account_id", "export_date", "hour(start)") == [
