@@ -1,35 +1,37 @@
 """Working space on the storage that all executors share, named by ``spark.checkpoint.dir``."""
 
-import atexit
-import shutil
-import tempfile
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.session import is_single_machine
+from pulselake.session import default_settings, is_single_machine
 from pulselake.sources.storage import Storage
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Nothing reads a step's shuffle files again once its table is written.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on one machine may fall back on a temporary one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not is_single_machine(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    temporary = tempfile.mkdtemp(prefix="pulselake-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, where it names none, a folder in its warehouse.
+
+    On one machine, the environment variable ``PULSELAKE_WORK_DIR`` comes before the warehouse.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and is_single_machine(spark):
+        folder = os.environ.get("PULSELAKE_WORK_DIR")
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/pulselake-work").rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder. Within a ``temporary_results`` block, it goes when the block ends."""
+    return f"{_temporary_folder.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -54,3 +56,23 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
     with Storage(spark, parent).working_folder(parent) as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` for the steps of a longer job. Its tables go when the block ends."""
+    parent = shared_folder(spark)
+    with Storage(spark, parent).working_folder(parent) as folder, default_settings(spark, _FREE_SHUFFLE_FILES):
+        yield lambda rows: write_table(rows, f"{folder}/{uuid4().hex}")
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that operators called within it have stored for their results."""
+    parent = shared_folder(spark)
+    with Storage(spark, parent).working_folder(parent) as folder:
+        opened = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(opened)
