@@ -16,7 +16,7 @@ from pulselake.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likel
 from pulselake.llm.repeated_passages import remove_repeated_passages
 from pulselake.llm.secret_scan import PATTERNS, RANDOM, scan_secrets
 from pulselake.llm.simhash import near_duplicate_groups
-from pulselake.llm.toxicity import fit_toxicity, score_toxicity
+from pulselake.llm.toxicity import attach_labels, fit_toxicity, score_toxicity
 from pulselake.sources.workspace import materialize
 
 SHARDS = 24
@@ -114,5 +114,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(f"NOT ({TOXICITY_HELD_OUT})").select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, fit_toxicity(attach_labels(docs, labels)))
     return scored.select("doc_id", *named(held_out=TOXICITY_HELD_OUT), "score", "predicted", "n_clauses")

@@ -87,6 +87,19 @@ class ToxicityModel:
     curve: tuple[float, ...] = _DEFAULT_CURVE
 
 
+def attach_labels(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "toxic", sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
+    """Input for ``fit_toxicity`` when labels lie in their own table: about ``sample_rows`` documents of each.
+
+    The sample is drawn from the keys, which bounds what is broadcast, and no text is shuffled.
+    """
+    known = labels.selectExpr(f"{quoted(key)} AS id", f"CAST({quoted(label)} AS INT) AS label").where("label IN (0, 1)")
+    counted = known.join(known.groupBy("label").count().hint("broadcast"), "label")
+    chosen = counted.where(f"pmod(xxhash64(id), count) < {sample_rows}").select("id", "label").distinct()
+    return docs.drop(label).join(chosen.toDF(key, label).hint("broadcast"), key)
+
+
 def fit_toxicity(
     labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = SAMPLE_ROWS
 ) -> ToxicityModel:
