@@ -11,8 +11,7 @@ from pulselake.operators.running import accumulate, in_stretches
 # The number of days over which each decaying average of the load fades.
 _FADING_DAYS = {"fitness": 42, "fatigue": 7}
 
-# Over this many days the faster decay stays within a double's range (1e-201), and the slower one falls
-# far below its precision (1e-31), so loads from before the last epoch leave no trace.
+# Over this many days the faster decay stays within a double's range (1e-201).
 _EPOCH_DAYS = 3000
 
 
@@ -77,13 +76,20 @@ def training_load(sessions: DataFrame) -> DataFrame:
         age=f"pmod(unix_date(activity_date), {_EPOCH_DAYS})",
     )
     this_epoch = "OVER (PARTITION BY account_id, epoch ORDER BY activity_date)"
-    last_epoch = "OVER (PARTITION BY account_id ORDER BY epoch RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    scaled_up = {
+        f"sum_{span}": f"sum(load_kcal / {span} * pow({span - 1} / {span}, -age)) {this_epoch}"
+        for span in _FADING_DAYS.values()
+    }
+    days = with_columns(days, **scaled_up, ends_epoch=f"lead(age) {this_epoch} IS NULL")
+    # One entry for each earlier epoch of the account; the calendar has about 1,200.
+    earlier_epochs = "OVER (PARTITION BY account_id ORDER BY epoch RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    totals = f"if(ends_epoch, struct(epoch, {', '.join(scaled_up)}), NULL)"
+    days = with_columns(days, earlier=f"collect_list({totals}) {earlier_epochs}")
 
     def average(span: int) -> str:
         decay = f"{span - 1} / {span}"
-        scaled_up = f"sum(load_kcal / {span} * pow({decay}, -age))"
-        carried = f"coalesce({scaled_up} {last_epoch}, 0) * pow({decay}, {_EPOCH_DAYS})"
-        return f"({carried} + {scaled_up} {this_epoch}) * pow({decay}, age)"
+        faded = f"past.sum_{span} * pow({decay}, {_EPOCH_DAYS} * (epoch - past.epoch))"
+        return f"aggregate(earlier, sum_{span}, (total, past) -> total + {faded}) * pow({decay}, age)"
 
     averages = {name: average(span) for name, span in _FADING_DAYS.items()}
     return days.select(*ACCOUNT_DAY, "load_kcal", *named(**averages))

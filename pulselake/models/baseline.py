@@ -4,16 +4,15 @@ A pass removes the values that lie more than three standard deviations from the
 and passes repeat until one removes nothing. What survives is always a range, so an account's state is
 just its ``low`` and ``high`` value with the number ``kept``, their ``mean`` and their summed ``squares``.
 
-Passes run on counts of distinct values. Whole beats give an account a few hundred of those, however
-many readings it has, so all its passes fit in one expression. An account with more distinct values than
-one task should hold is clipped by one Spark job per pass instead.
+Passes run on counts of distinct values, one Spark job for each pass over the accounts that are still
+unsettled. No task ever gathers an account's values.
 """
 
 from pyspark.sql import DataFrame
 
 from pulselake.functions.sql import named, with_columns
 from pulselake.operators.lookup import look_up
-from pulselake.sources.workspace import materialize
+from pulselake.sources.workspace import Store, materialize, scratch_tables
 
 _DEVIATIONS = 3
 _ACCOUNT = ("account_id",)
@@ -31,16 +30,11 @@ def _survives(value: str) -> str:
 _IS_UNSETTLED = f"({_is_outlier('state.low')} OR {_is_outlier('state.high')})"
 
 
-def clipped_baseline(readings: DataFrame, max_values_in_task: int = 200_000) -> DataFrame:
+def clipped_baseline(readings: DataFrame) -> DataFrame:
     """One row per account: the mean and spread of the minimum heart rates that survive clipping."""
     rates = readings.where("heart_rate_min_bpm IS NOT NULL").groupBy("account_id", *named(bpm="heart_rate_min_bpm"))
-    counts = materialize(rates.agg(*named(copies="count(*)")), "heart-rate-counts")
-    wide = counts.groupBy("account_id").count().where(f"count > {max_values_in_task}")
-    if wide.isEmpty():
-        clipped = _clip_in_task(counts)
-    else:
-        narrow_counts, wide_counts = (look_up(counts, wide, _ACCOUNT, how) for how in ("anti", "semi"))
-        clipped = _clip_in_task(narrow_counts).unionByName(_clip_across_tasks(materialize(wide_counts, "wide-counts")))
+    with scratch_tables(readings.sparkSession) as store:
+        clipped = materialize(_clip(store(rates.agg(*named(copies="count(*)"))), store), "baselines")
     return clipped.selectExpr(
         "account_id",
         "readings",
@@ -51,28 +45,6 @@ def clipped_baseline(readings: DataFrame, max_values_in_task: int = 200_000) ->
     )
 
 
-def _state_of_array(rates: str, passes: str) -> str:
-    """The state of a sorted array of (bpm, copies)."""
-    add = "(sums, rate) -> struct(sums.n + rate.copies AS n, sums.total + rate.bpm * rate.copies AS total)"
-    mean = "sums.total / sums.n"
-    squares = f"aggregate({rates}, 0D, (sum, rate) -> sum + rate.copies * pow(rate.bpm - {mean}, 2))"
-    state = f"""struct({rates}[0].bpm AS low, element_at({rates}, -1).bpm AS high,
-                       sums.n AS kept, {mean} AS mean, {squares} AS squares, {passes} AS passes)"""
-    return f"aggregate({rates}, struct(0L AS n, 0D AS total), {add}, sums -> {state})"
-
-
-def _clip_in_task(counts: DataFrame) -> DataFrame:
-    accounts = counts.groupBy("account_id").agg(
-        *named(readings="sum(copies)", rates="sort_array(collect_list(struct(bpm, copies)))")
-    )
-    survivors = f"filter(rates, rate -> {_survives('rate.bpm')})"
-    after_pass = f"transform(array({survivors}), survivors -> {_state_of_array('survivors', 'pass')})[0]"
-    # Every pass but the last removes a distinct value, which bounds their number.
-    step = f"(state, pass) -> if({_IS_UNSETTLED}, {after_pass}, state)"
-    settled = f"aggregate(sequence(1, size(rates)), {_state_of_array('rates', '0')}, {step})"
-    return accounts.select("account_id", "readings", *named(state=settled))
-
-
 def _state_of_rows(counts: DataFrame, passes: int) -> DataFrame:
     """The state of each account's rows of (bpm, copies)."""
     means = counts.groupBy("account_id").agg(*named(mean="sum(bpm * copies) / sum(copies)"))
@@ -81,12 +53,12 @@ def _state_of_rows(counts: DataFrame, passes: int) -> DataFrame:
     return look_up(counts, means, _ACCOUNT).groupBy("account_id", "mean").agg(*named(state=state)).drop("mean")
 
 
-def _clip_across_tasks(counts: DataFrame) -> DataFrame:
+def _clip(counts: DataFrame, store: Store) -> DataFrame:
     passes = 0
-    accounts = materialize(with_columns(_state_of_rows(counts, passes), readings="state.kept"), "clipping")
+    accounts = store(with_columns(_state_of_rows(counts, passes), readings="state.kept"))
     while not (unsettled := accounts.where(_IS_UNSETTLED)).isEmpty():
         passes += 1
         survivors = look_up(counts, unsettled, _ACCOUNT).where(_survives("bpm")).select(counts.columns)
         advanced = _state_of_rows(survivors, passes).join(unsettled.drop("state"), "account_id")
-        accounts = materialize(advanced.unionByName(accounts.where(f"NOT {_IS_UNSETTLED}")), "clipping")
+        accounts = store(advanced.unionByName(accounts.where(f"NOT {_IS_UNSETTLED}")))
     return accounts

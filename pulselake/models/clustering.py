@@ -14,7 +14,6 @@ from pulselake.sources.workspace import materialize
 
 _HOURS = 24
 _CLUSTERS = 4
-_MAX_STEPS = 100
 _PEAK_QUARTER = f"int((array_position(profile, array_max(profile)) - 1) div {_HOURS // _CLUSTERS})"
 
 # A cluster with less than this share of the accounts is given up on trial.
@@ -99,13 +98,15 @@ class _Grouping:
 
 def _settle(profiles: DataFrame, grouping: _Grouping, tolerance: float) -> _Grouping:
     """Move accounts to the nearest mean until all clusters are used and hardly any account would move."""
-    for _ in range(_MAX_STEPS):
+    while True:
         extra = grouping.extra_centre()
         improved = _Grouping.of(profiles, _nearest(grouping.means | extra), grouping.assignment)
         if not extra and improved.moved_share <= tolerance:
-            break
+            return grouping
+        # Moving accounts lowers the scatter, and there are only so many groupings. That ends the loop.
+        if improved.scatter >= grouping.scatter:
+            raise RuntimeError(f"the clusters don't settle: {improved.moved_share:.1%} of the accounts keep moving")
         grouping = improved
-    return grouping
 
 
 def cluster_profiles(profiles: DataFrame, tolerance: float = 0.01) -> DataFrame:

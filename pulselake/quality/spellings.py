@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.sql import named
 from pulselake.operators.lookup import look_up
+from pulselake.sources.workspace import materialize
 
 
 def type_spellings(sessions: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def type_spellings(sessions: DataFrame) -> DataFrame:
         return names.str.normalize("NFC").str.lower().str.replace(r"[ \t\r\n]+", " ", regex=True).str.strip(" ")
 
     counts = sessions.where("workout_type IS NOT NULL").groupBy("workout_type").agg(*named(sessions="count(*)"))
-    types = counts.withColumn("canonical", canonical("workout_type"))
+    types = materialize(counts.withColumn("canonical", canonical("workout_type")), "spellings")
     groups = types.groupBy("canonical").agg(
         *named(
             preferred="min(struct(-sessions, workout_type)).workout_type",

@@ -61,12 +61,11 @@ def test_baselines_equal_exact_clipping(spark, data_dir):
     assert_clipped(models.robust_heart_rate_baseline(spark, data_dir), by_account)
 
 
-@pytest.mark.parametrize("max_values_in_task", [1000, 2])
-def test_both_ways_of_clipping_handle_many_passes_and_exact_limits(spark, max_values_in_task):
+def test_clipping_handles_many_passes_and_exact_limits(spark):
     rates = {1: [60], 2: [0.1] * 7, 3: [60] * 17 + [59, 61], 4: [59, 60, 61] * 10 + [0, 10**3, 10**4, 10**5]}
     rows = [reading(None, account, heart_rate_min_bpm=rate) for account in rates for rate in rates[account]]
     readings = frame(spark, HEALTH_READINGS, [*rows, reading(None, 5)])
-    assert_clipped(clipped_baseline(readings, max_values_in_task), rates)
+    assert_clipped(clipped_baseline(readings), rates)
 
 
 def test_clusters_are_settled_and_tighter_than_peak_quarters(spark, data_dir):
