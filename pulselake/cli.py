@@ -1,28 +1,35 @@
 """The command line: ``python -m pulselake COMMAND``, or the same through ``spark-submit``."""
 
 import argparse
+import csv
 import datetime as dt
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pulselake.datasets import DATASETS
 from pulselake.functions.sql import union_all
 from pulselake.plans.compaction import DEFAULT_FILE_BYTES, compact
+from pulselake.plans.erasure import erase
 from pulselake.plans.lake import Lake
 from pulselake.plans.loading import rejected_versions
 from pulselake.plans.migration import migrate_zone
-from pulselake.plans.publishing import curate_days, register_curated
+from pulselake.plans.publishing import curate_days, query_lake, register_curated
 from pulselake.plans.workflow import run_exports, summarize_days, summarize_run
 from pulselake.queries.index import all_jobs
 from pulselake.session import build_session
-from pulselake.sources.export_folder import read_export_folder, stream_export_folder
-from pulselake.sources.tables import EXPORT_FILES, STREAM_RECORDS
-from pulselake.streaming.arrivals import process_new_exports
-from pulselake.streaming.landing import land_records, route_records
+from pulselake.sources.export_folder import read_export_folder
+from pulselake.sources.tables import ERASURE_REQUESTS, EXPORT_FILES, OBJECT_EVENTS, STREAM_RECORDS
+from pulselake.streaming.arrivals import process_announced_exports, process_new_exports, watch_export_folder
+from pulselake.streaming.curation import live_workout_summary
+from pulselake.streaming.heart_rate import latest_heart_rates
+from pulselake.streaming.landing import ingest_volume, land_records, route_records
 from pulselake.streaming.runner import DEFAULT_INTERVAL, DRAIN, await_all
+from pulselake.streaming.windows import revised_tables
 
 _SHOWN_ROWS = 50
 _DATASETS_BY_NAME = {dataset.name: dataset for dataset in DATASETS}
@@ -36,6 +43,16 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    """The whole result, in a new Parquet folder or as CSV on standard output."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        writer = csv.writer(sys.stdout, lineterminator="\n")
+        writer.writerow(rows.columns)
+        writer.writerows(rows.toLocalIterator())
+
+
 def _run(args: argparse.Namespace) -> None:
     """Clean, curate and register the exports of one date, or of all dates."""
     lake = _lake(args)
@@ -43,7 +60,7 @@ def _run(args: argparse.Namespace) -> None:
         files = EXPORT_FILES.read(lake.spark, args.tables)
     else:
         files = read_export_folder(lake.spark, lake.raw, args.account, args.date)
-    run_exports(lake, files, args.database, args.date)
+    run_exports(lake, files, args.database, args.date, mode=args.mode)
     summary = summarize_run(lake, args.database, args.date) if args.date else summarize_days(lake, args.database)
     _show(summary.orderBy(summary.columns[:2]))
 
@@ -51,11 +68,26 @@ def _run(args: argparse.Namespace) -> None:
 def _watch(args: argparse.Namespace) -> None:
     """Clean, curate and register exports as they arrive."""
     lake = _lake(args)
-    if args.tables:
-        files = EXPORT_FILES.stream(lake.spark, args.tables)
+    if not args.tables:
+        watch_export_folder(lake, args.database, args.account, args.interval)
+    elif args.announced:
+        events = OBJECT_EVENTS.stream(lake.spark, args.tables)
+        uploads = partial(EXPORT_FILES.read, lake.spark, args.tables)
+        process_announced_exports(lake, events, uploads, args.database, args.interval).awaitTermination()
     else:
-        files = stream_export_folder(lake.spark, lake.raw, args.account)
-    await_all([process_new_exports(lake, dataset, files, args.database, args.interval) for dataset in DATASETS])
+        files = EXPORT_FILES.stream(lake.spark, args.tables)
+        await_all([process_new_exports(lake, dataset, files, args.database, args.interval) for dataset in DATASETS])
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Answer a SQL query over the published tables healthdata and workouts."""
+    _deliver(query_lake(_lake(args), args.database, args.statement), args.output)
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Remove the accounts in erasure_requests from the raw archive and both zones."""
+    lake = _lake(args)
+    _deliver(erase(lake, ERASURE_REQUESTS.read(lake.spark, args.tables), args.database).where("touched"), args.output)
 
 
 def _land(args: argparse.Namespace) -> None:
@@ -66,9 +98,10 @@ def _land(args: argparse.Namespace) -> None:
 
 
 def _rejected(args: argparse.Namespace) -> None:
-    """Show the latest uploads that loads have turned down, and why."""
+    """List all uploads that loads have turned down, the latest first, and why."""
     lake = _lake(args)
-    _show(union_all(rejected_versions(lake, dataset) for dataset in DATASETS).orderBy("arrived_at", ascending=False))
+    rejected = union_all(rejected_versions(lake, dataset) for dataset in DATASETS)
+    _deliver(rejected.orderBy("arrived_at", ascending=False), args.output)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -84,6 +117,13 @@ def _compact(args: argparse.Namespace) -> None:
     lake.for_each_dataset(lambda dataset: compact(lake.cleaned(dataset), args.target_bytes))
 
 
+def _fold(args: argparse.Namespace) -> None:
+    """Drop the outdated revisions of the live tables. Their streams must be stopped."""
+    lake = _lake(args)
+    for table in (*revised_tables(lake), ingest_volume(lake), latest_heart_rates(lake), live_workout_summary(lake)):
+        table.fold()
+
+
 def _migrate(args: argparse.Namespace) -> None:
     """Copy an existing cleaned zone with mixed column types into a new lake; its days replace the lake's."""
     migrate_zone(_lake(args), _DATASETS_BY_NAME[args.dataset], args.legacy, args.account)
@@ -113,24 +153,33 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser
 
-    lake, catalog, account, uploads, pace = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake, catalog, account, uploads, pace, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     lake.add_argument("--root", required=True, help="the lake's folder")
     catalog.add_argument("--database", required=True, help="the catalog database of the curated tables")
     account.add_argument("--account", type=int, help="the account of files that name none, in one person's lake")
     uploads.add_argument("--tables", help="read uploads from this folder's export_files table, not from ROOT/raw")
     pace.add_argument("--interval", type=int, default=DEFAULT_INTERVAL, help="seconds between micro-batches")
     pace.add_argument("--drain", dest="interval", action="store_const", const=DRAIN, help="stop when caught up")
+    output.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
 
     run = command("run", _run, lake, catalog, uploads, account)
     run.add_argument("--date", type=dt.date.fromisoformat, help="the run date, YYYY-MM-DD; by default all dates")
+    run.add_argument("--mode", choices=("replace", "append"), default="replace", help="append adds rows on every run")
+
+    watch = command("watch", _watch, lake, catalog, uploads, account, pace)
+    watch.add_argument("--announced", action="store_true", help="with --tables, load what object_events announces")
+
+    command("sql", _sql, lake, catalog, output).add_argument("statement", help="the query")
 
-    command("watch", _watch, lake, catalog, uploads, account, pace)
+    erasure = command("erase", _erase, lake, catalog, output)
+    erasure.add_argument("--tables", required=True, help="the folder that holds the erasure_requests table")
 
     land = command("land", _land, lake, pace)
     land.add_argument("--tables", required=True, help="the folder that holds the stream_records table")
     land.add_argument("--route-errors", action="store_true", help="put records that aren't messages under errors/")
 
-    command("rejected", _rejected, lake)
+    command("rejected", _rejected, lake, output)
+    command("fold", _fold, lake)
 
     backfill = command("backfill", _backfill, lake, catalog)
     backfill.add_argument("--first", type=dt.date.fromisoformat, help="the first day; by default the earliest")

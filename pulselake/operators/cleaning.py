@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pulselake.datasets import EXPORT_KEY, Dataset, Field, Kind
 from pulselake.functions.cells import parse_number, parse_text, split_cells, whole
 from pulselake.functions.headers import column_name
-from pulselake.functions.sql import literal, named, quoted, with_columns
+from pulselake.functions.sql import computed_once, named, quoted, with_columns
 from pulselake.functions.times import date_parts, parse_event_time
+from pulselake.operators.exports import header_positions
 
 
 def data_lines(opened: DataFrame) -> DataFrame:
@@ -26,8 +27,7 @@ def required_cells(opened: DataFrame, dataset: Dataset, keep: Sequence[str] = EX
 
     Cells are found through the header of their own file, so column order may differ between files.
     """
-    positions = ", ".join(f"int(array_position(header, {literal(header)})) - 1" for header in dataset.headers)
-    lines = data_lines(with_columns(opened, positions=f"array({positions})"))
+    lines = data_lines(computed_once(opened, positions=header_positions(dataset)))
     cells = {header: f"get(cells, positions[{index}])" for index, header in enumerate(dataset.headers)}
     return lines.select(*keep, *named(**cells))
 
@@ -79,3 +79,9 @@ def clean_exports(
 ) -> DataFrame:
     """One cleaned row per data line of the opened exports of ``dataset``."""
     return clean_rows(required_cells(opened, dataset, keep), dataset, keep, time_format)
+
+
+def clean_cells(versions: DataFrame, dataset: Dataset) -> DataFrame:
+    """One cleaned row per data line of the versions that ``judge_and_cut`` gives."""
+    lines = versions.selectExpr(*EXPORT_KEY, "inline(cells)").toDF(*EXPORT_KEY, *dataset.headers)
+    return clean_rows(lines, dataset, EXPORT_KEY)

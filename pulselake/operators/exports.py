@@ -77,14 +77,18 @@ def open_files(files: DataFrame) -> DataFrame:
 def inspect_files(files: DataFrame, time_format: str | None = None) -> DataFrame:
     """Open each file and add its ``status``, with the findings behind it.
 
-    The status is the first that applies of 'ignored' (no export), 'empty' (no header),
+    The status is the first that applies of 'ignored' (no export), 'no_account', 'empty' (no header),
     'missing_columns', 'bad_time' and 'ok'. The findings are the ``absent`` required headers, the
     ``first_bad_line`` (0 if none) and whether the file ``has_times`` that can be read.
     """
     time_position = f"int(array_position(header, {_by_dataset(lambda dataset: literal(dataset.time.header))})) - 1"
     time_cells = f"transform(lines, line -> get({split_cells('line')}, {time_position}))"
+    return _with_status(open_files(files), time_cells, time_format)
+
+
+def _with_status(opened: DataFrame, time_cells: str, time_format: str | None = None) -> DataFrame:
     is_readable = f"if({is_missing('cell')}, NULL, {parse_event_time('cell', time_format)} IS NOT NULL)"
-    checked = with_columns(open_files(files), readable=f"transform({time_cells}, cell -> {is_readable})")
+    checked = with_columns(opened, readable=f"transform({time_cells}, cell -> {is_readable})")
     findings = computed_once(
         checked,
         absent=f"array_except({REQUIRED_HEADERS}, header)",
@@ -94,6 +98,7 @@ def inspect_files(files: DataFrame, time_format: str | None = None) -> DataFrame
     return with_columns(
         findings.drop("readable"),
         status="""CASE WHEN dataset = 'other' THEN 'ignored'
+                       WHEN account_id IS NULL THEN 'no_account'
                        WHEN header IS NULL THEN 'empty'
                        WHEN size(absent) > 0 THEN 'missing_columns'
                        WHEN first_bad_line > 0 THEN 'bad_time'
@@ -103,12 +108,38 @@ def inspect_files(files: DataFrame, time_format: str | None = None) -> DataFrame
 
 def judge_files(files: DataFrame) -> DataFrame:
     """One narrow row per file, with its status and the reason for it (``VERDICT_SCHEMA``)."""
-    return inspect_files(files).select(
+    return _verdicts(inspect_files(files))
+
+
+def header_positions(dataset: Dataset) -> str:
+    """Where each required header stands in the file's ``header``, from 0; -1 if it is absent."""
+    positions = (f"int(array_position(header, {literal(header)})) - 1" for header in dataset.headers)
+    return f"array({', '.join(positions)})"
+
+
+def judge_and_cut(files: DataFrame, dataset: Dataset) -> DataFrame:
+    """The verdict on each export of ``dataset`` and, if it is well-formed, the required ``cells`` of its lines.
+
+    The header is searched once for each file, and each line is split once for both purposes.
+    """
+    picked = ", ".join(f"get(line, positions[{at}]) AS {field.name}" for at, field in enumerate(dataset.fields))
+    opened = open_files(named_like(files, dataset)).where("dataset <> 'other'")
+    cut = computed_once(
+        computed_once(opened, positions=header_positions(dataset)),
+        cells=f"transform(lines, text -> transform(array({split_cells('text')}), line -> struct({picked}))[0])",
+    )
+    judged = _with_status(cut, f"cells.{dataset.time.name}")
+    return _verdicts(judged, cells="if(status = 'ok', cells, NULL)")
+
+
+def _verdicts(inspected: DataFrame, **more: str) -> DataFrame:
+    return inspected.select(
         *("version_id", "account_id", "file_name", "arrived_at", "dataset", "export_date", "status"),
         *named(
             missing_headers="if(status = 'missing_columns', array_join(absent, '|'), NULL)",
             data_lines="bigint(array_size(lines))",
             first_bad_line="if(status = 'bad_time', first_bad_line, NULL)",
+            **more,
         ),
     )
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 from pulselake.datasets import DATASETS, DAY_COLUMNS, Dataset
 from pulselake.operators.curation import CURATED_SCHEMAS
 from pulselake.operators.exports import VERDICT_SCHEMA
+from pulselake.sources.export_index import ExportIndex
 from pulselake.sources.partitioned import PartitionedTable
+from pulselake.sources.revised import RevisedTable
 from pulselake.sources.workspace import new_folder
 
 Result = TypeVar("Result")
@@ -25,7 +27,7 @@ class Lake:
     root: str
 
     @classmethod
-    def empty(cls, spark: SparkSession) -> "Lake":
+    def empty(cls, spark: SparkSession) -> Self:
         """A new lake in the cluster's shared working folder."""
         return cls(spark, new_folder(spark, "lake"))
 
@@ -38,6 +40,10 @@ class Lake:
         """One typed row per loaded data line, by the day of its own time."""
         return self.table(f"cleaned/{dataset.cleaned_folder}", dataset.schema)
 
+    def export_index(self, dataset: Dataset) -> ExportIndex:
+        """Finds an export's rows in the cleaned zone. Whatever adds rows to that zone must tell it first."""
+        return ExportIndex(self.cleaned(dataset), f"{self.root}/index/{dataset.name}")
+
     def curated(self, dataset: Dataset) -> PartitionedTable:
         """The published rows, by day. They can always be rebuilt from the cleaned ones."""
         return self.table(f"curated/{dataset.curated_folder}", CURATED_SCHEMAS[dataset])
@@ -50,6 +56,12 @@ class Lake:
         """Any other partitioned dataset of the lake."""
         return PartitionedTable(self.spark, f"{self.root}/{folder}", columns, partition_by)
 
+    def revised(
+        self, folder: str, columns: str, key: Sequence[str], partition_by: Sequence[str] = DAY_COLUMNS
+    ) -> RevisedTable:
+        """A dataset whose rows a stream revises."""
+        return RevisedTable(self.table(folder, f"{columns}, revision bigint", partition_by), key)
+
     def report(self, name: str) -> str:
         """The folder of an unpartitioned result table."""
         return f"{self.root}/reports/{name}"

@@ -5,6 +5,7 @@ with their reasons, lets a rerun skip finished work, and keeps a version that is
 replacing a newer one.
 """
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,15 +15,14 @@ from pyspark.sql import DataFrame
 
 from pulselake.datasets import DAY_COLUMNS, EXPORT_KEY, Dataset
 from pulselake.functions.sql import named, with_columns
-from pulselake.operators.cleaning import add_date_parts, clean_exports
+from pulselake.operators.cleaning import add_date_parts, clean_cells, clean_exports
 from pulselake.operators.curation import curate
 from pulselake.operators.exports import (
     identify_exports,
     inspect_files,
-    judge_files,
+    judge_and_cut,
     latest_versions,
     named_like,
-    open_files,
     well_formed,
 )
 from pulselake.plans.lake import Lake
@@ -38,33 +38,44 @@ class _Verdicts:
 
     new: DataFrame
     logged: DataFrame
+    cut: DataFrame
 
     def winners(self) -> DataFrame:
         """The new versions that are the latest well-formed one of their export."""
         known = with_columns(self.new, is_new="true").unionByName(self.logged, allowMissingColumns=True)
         return latest_versions(well_formed(known)).where("is_new")
 
+    def cleaned_rows(self, versions: DataFrame, dataset: Dataset) -> DataFrame:
+        """The rows of some new ``versions``, from the cells that were ``cut`` when they were judged."""
+        return clean_cells(self.cut.join(versions, "version_id", "semi"), dataset)
+
 
 @contextmanager
-def _judged(lake: Lake, dataset: Dataset, files: DataFrame) -> Iterator[_Verdicts]:
-    """Check the exports that the log doesn't know yet, and log them once the block has succeeded."""
+def _judged(lake: Lake, dataset: Dataset, files: DataFrame, again: bool = False) -> Iterator[_Verdicts]:
+    """Check the exports that the log doesn't know yet, or all ``again``, and log them once the block has succeeded."""
     log, candidates = lake.upload_log(dataset), named_like(files, dataset)
-    verdicts = judge_files(candidates).where("status <> 'ignored'")
     logged = log.read(set())
     if log.partitions():
         logged = log.read(log.partitions_of(add_date_parts(identify_exports(candidates), "export_date")))
-        verdicts = verdicts.join(logged, "version_id", "anti")
-    with materialized(add_date_parts(verdicts, "export_date").drop("day")) as new:
-        yield _Verdicts(new, logged)
+    due = candidates if again else candidates.join(logged, "version_id", "anti")
+    with materialized(add_date_parts(judge_and_cut(due, dataset), "export_date").drop("day")) as cut:
+        new = cut.drop("cells")
+        yield _Verdicts(new, logged, cut)
         counts = dict(new.groupBy("status").count().collect())
         if counts:
-            log.append(new)
+            log.append(new.join(logged, "version_id", "anti") if again else new)
     if rejected := {status: count for status, count in counts.items() if status != "ok"}:
         logger.warning("rejected %s versions: %s; each is listed in %s", dataset.name, rejected, log.path)
 
 
-def _cleaned_rows(files: DataFrame, dataset: Dataset, versions: DataFrame) -> DataFrame:
-    return clean_exports(open_files(named_like(files, dataset).join(versions, "version_id", "semi")), dataset)
+def export_dates(exports: DataFrame) -> list[dt.date]:
+    """The distinct export dates of some versions or rows."""
+    return [row.export_date for row in exports.select("export_date").distinct().collect()]
+
+
+def _append_cleaned(lake: Lake, dataset: Dataset, rows: DataFrame) -> None:
+    lake.export_index(dataset).note(rows)
+    lake.cleaned(dataset).append(rows)
 
 
 def rejected_versions(lake: Lake, dataset: Dataset) -> DataFrame:
@@ -74,7 +85,7 @@ def rejected_versions(lake: Lake, dataset: Dataset) -> DataFrame:
 
 def import_history(lake: Lake, dataset: Dataset, cleaned: DataFrame) -> None:
     """Append rows that were cleaned elsewhere, each to the day of its own time."""
-    lake.cleaned(dataset).append(add_date_parts(cleaned.selectExpr(*dataset.columns), dataset.time.name))
+    _append_cleaned(lake, dataset, add_date_parts(cleaned.selectExpr(*dataset.columns), dataset.time.name))
 
 
 def append_exports(lake: Lake, dataset: Dataset, files: DataFrame) -> DataFrame:
@@ -89,13 +100,19 @@ def append_exports(lake: Lake, dataset: Dataset, files: DataFrame) -> DataFrame:
     # A read lists its files at once, and appending changes none of them.
     before = with_columns(cleaned.read(), is_before="true")
     with _judged(lake, dataset, files) as verdicts:
-        cleaned.append(_cleaned_rows(files, dataset, well_formed(verdicts.new)))
+        _append_cleaned(lake, dataset, clean_cells(verdicts.cut, dataset))
     states = before.unionByName(with_columns(cleaned.read(), is_before="false"))
     old, new = "count_if(is_before)", "count_if(NOT is_before)"
     days = states.groupBy(*named(dataset=f"'{dataset.name}'"), *DAY_COLUMNS)
     return days.agg(*named(rows_before=old, rows_appended=f"{new} - {old}", rows_after=new))
 
 
+def append_latest_exports(lake: Lake, dataset: Dataset, files: DataFrame) -> None:
+    """Append each export's latest well-formed version, whether or not an earlier call has stored it."""
+    with _judged(lake, dataset, files, again=True) as verdicts:
+        _append_cleaned(lake, dataset, verdicts.cleaned_rows(latest_versions(well_formed(verdicts.new)), dataset))
+
+
 def merge_exports(lake: Lake, dataset: Dataset, files: DataFrame, *, recurate: bool = False) -> set[Partition]:
     """Put each export's latest well-formed version in place of the rows stored for that export.
 
@@ -111,17 +128,19 @@ def merge_exports(lake: Lake, dataset: Dataset, files: DataFrame, *, recurate: b
     cleaned.recover()
     with _judged(lake, dataset, files) as verdicts:
         winners = verdicts.winners()
-        arriving = _cleaned_rows(files, dataset, winners)
-        if cleaned.partitions():
-            return _replace_exports(cleaned, winners, arriving, on_change)
+        arriving = verdicts.cleaned_rows(winners, dataset)
+        if cleaned.exists():
+            return _replace_exports(lake, dataset, winners, arriving, on_change)
         cleaned.replace(arriving)
         days = cleaned.partitions()
-        on_change(cleaned.read(), days)
+        if recurate:
+            on_change(cleaned.read(), days)
         return days
 
 
 def _replace_exports(
-    cleaned: PartitionedTable,
+    lake: Lake,
+    dataset: Dataset,
     exports: DataFrame,
     arriving: DataFrame,
     on_change: Callable[[DataFrame, set[Partition]], None],
@@ -132,17 +151,17 @@ def _replace_exports(
     the new rows of both kinds. For the first it runs before they are published: if it is stopped, the old
     rows are still there to lead a rerun to that day, even if the export no longer touches it.
     """
-    dates = [f"DATE '{row.export_date}'" for row in exports.select("export_date").distinct().collect()]
-    if not dates:
+    cleaned, index = lake.cleaned(dataset), lake.export_index(dataset)
+    if not (dates := export_dates(exports)):
         return set()
-    # An export's rows may lie on any day; Parquet statistics skip the files without one of these dates.
-    candidates = cleaned.read().where(f"export_date IN ({', '.join(dates)})")
-    losing = cleaned.partitions_of(candidates.join(exports, list(EXPORT_KEY), "semi"))
+    index.build()
+    losing = cleaned.partitions_of(index.rows_of(dates).join(exports, list(EXPORT_KEY), "semi"))
     with materialized(arriving) as added:
+        index.note(added)
         only_gaining = cleaned.partitions_of(added) - losing
         if losing:
             kept = cleaned.read(losing).join(exports, list(EXPORT_KEY), "anti")
-            merged = added.where(cleaned.is_in(losing)).unionByName(kept)
+            merged = added.where(cleaned.is_in(losing)).unionByName(kept, allowMissingColumns=True)
             cleaned.rewrite(merged, losing, before=lambda staged: on_change(staged, losing))
         if only_gaining:
             cleaned.append(added.where(cleaned.is_in(only_gaining)))

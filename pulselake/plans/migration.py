@@ -1,50 +1,82 @@
 """Bringing a zone whose files each inferred their own column types under one declared schema."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from pulselake.datasets import Dataset
-from pulselake.functions.sql import with_columns
+from pulselake.functions.sql import named, union_all, with_columns
 from pulselake.operators.cleaning import add_date_parts
 from pulselake.plans.lake import Lake
+from pulselake.session import default_settings
 from pulselake.sources.partitioned import PartitionedTable
 
+# Spark has no type for times in nanoseconds, but can read them as numbers.
+_READ_NANOSECONDS = {"spark.sql.legacy.parquet.nanosAsLong": "true"}
+_LITERAL_PATH = str.maketrans({sign: f"\\{sign}" for sign in "\\*?[]{}"})
 
-def read_mixed_parquet(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Read the Parquet files under ``root`` as ``schema``, whatever types each of them stores.
 
-    Spark's reader needs one physical type per column, and can't merge an integer file with a double
-    one. Here each task decodes its own files by their own footers, so nothing is sorted by type
-    beforehand. A column that a file lacks is null; a value that the declared type can't hold fails
-    the job and names its file. Files may be up to 2 GB each.
-    """
-    declared = to_arrow_schema(StructType.fromDDL(schema))
+def _files_by_schema(spark: SparkSession, uris: Sequence[str], columns: Sequence[str]) -> dict[str, list[str]]:
+    """Group Parquet files by the types in which they store ``columns``. Tasks read only the footers."""
+
+    def stored_schema(uri: str) -> str:
+        file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+        footer, types = pq.read_metadata(path, filesystem=file_system).schema, {}
+        for field in footer.to_arrow_schema():
+            if field.name in columns and not pa.types.is_null(field.type):
+                in_nanoseconds = pa.types.is_timestamp(field.type) and field.type.unit == "ns"
+                types[field.name] = "bigint" if in_nanoseconds else from_arrow_type(field.type, True).simpleString()
+        types |= {leaf.name: "timestamp" for leaf in footer if leaf.name in types and leaf.physical_type == "INT96"}
+        return f"struct<{', '.join(f'{name}: {types[name]}' for name in columns if name in types)}>"
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("stored", pa.array(map(stored_schema, batch["uri"].to_pylist()), pa.string()))
+
+    files, groups = spark.createDataFrame(pa.table({"uri": uris})), defaultdict(list)
+    for uri, stored in files.mapInArrow(read_footers, "uri string, stored string").collect():
+        groups[stored].append(unquote(uri).translate(_LITERAL_PATH))
+    return groups
 
-    def conform(batch: pa.RecordBatch) -> pa.RecordBatch:
-        stored = dict(zip(batch.column_names, batch.columns))
-        columns = [stored.get(field.name, pa.nulls(len(batch))).cast(field.type) for field in declared]
-        return pa.RecordBatch.from_arrays(columns, schema=declared)
 
-    def decode(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in files:
-            for path, content in zip(group["path"], group["content"]):
-                try:
-                    file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-                    yield from map(conform, file.iter_batches(use_threads=False))
-                except pa.ArrowException as error:
-                    raise ValueError(f"{path} doesn't fit the declared schema: {error}") from error
+def _conformed(field: StructField, stored: str | None) -> str:
+    """The column in its declared type. A value that this would change fails the job and names its file."""
+    name, declared = field.name, field.dataType.simpleString()
+    if stored is None:
+        return f"CAST(NULL AS {declared})"
+    if stored == declared:
+        return name
+    if declared == "timestamp_ntz" and stored in ("bigint", "timestamp"):
+        micros = f"{name} DIV 1000" if stored == "bigint" else f"unix_micros({name})"
+        exact = f"{name} % 1000 = 0" if stored == "bigint" else "true"
+        value = f"TIMESTAMP_NTZ '1970-01-01' + ({micros}) * INTERVAL '0.000001' SECOND"
+    else:
+        value = f"try_cast({name} AS {declared})"
+        exact = f"{value} IS NOT NULL" if stored == "string" else f"try_cast({value} AS {stored}) <=> {name}"
+    failure = f"raise_error(concat(_metadata.file_path, ' has a value of {name} that is no {declared}'))"
+    return f"if({name} IS NULL OR {exact}, {value}, {failure})"
 
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return files.load(root).select("path", "content").mapInArrow(decode, schema)
+
+def _read_mixed(spark: SparkSession, uris: Sequence[str], schema: str) -> DataFrame:
+    """Read Parquet files as ``schema``, with one scan for each set of stored types. An absent column is null."""
+    declared, parts = StructType.fromDDL(schema), []
+    for stored, paths in _files_by_schema(spark, uris, declared.names).items():
+        rows = spark.read.schema(StructType.fromDDL(stored)).parquet(*paths)
+        types = dict(rows.dtypes)
+        conformed = {field.name: _conformed(field, types.get(field.name)) for field in declared}
+        parts.append(rows.select(*named(**conformed)))
+    return union_all(parts)
 
 
 def migrate_zone(lake: Lake, dataset: Dataset, legacy_root: str, account_id: int | None = None) -> None:
-    """Copy a day-partitioned zone of mixed types into the lake's cleaned zone, and check each day's count.
+    """Copy a day-partitioned zone of mixed types into the lake's cleaned zone, if each day's count comes out right.
 
     The legacy zone stays as it is. Its days replace those of the cleaned zone, so a rerun adds nothing.
     One person's zone names no exports: with ``account_id``, its rows become that account's export of their day.
@@ -53,14 +85,21 @@ def migrate_zone(lake: Lake, dataset: Dataset, legacy_root: str, account_id: int
     if legacy.path == target.path:
         raise ValueError("a zone can't be migrated onto itself")
     # Counting reads no column, so Spark's own reader can do it whatever the types are.
-    expected = legacy.row_counts(legacy.read())
-    if expected:
-        rows = read_mixed_parquet(lake.spark, legacy.path, dataset.schema)
+    listed = legacy.read()
+    if not (expected := legacy.row_counts(listed)):
+        return
+    with default_settings(lake.spark, _READ_NANOSECONDS):
+        rows = _read_mixed(lake.spark, listed.inputFiles(), dataset.schema)
         if account_id is not None:
             rows = with_columns(
                 rows,
                 account_id=f"coalesce(account_id, {account_id})",
                 export_date=f"coalesce(export_date, date({dataset.time.name}))",
             )
-        target.replace(add_date_parts(rows, dataset.time.name))
-        target.check_row_counts(target.read(expected.keys()), expected)
+
+        def check(staged: DataFrame) -> None:
+            target.check_row_counts(staged, expected)
+            lake.export_index(dataset).note(staged)
+
+        target.recover()
+        target.rewrite(add_date_parts(rows, dataset.time.name), set(expected), before=check)

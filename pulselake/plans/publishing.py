@@ -1,11 +1,13 @@
 """Writing the curated zone and publishing it in the catalog."""
 
 import datetime as dt
+from collections.abc import Set
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from pulselake.datasets import DATASETS, Dataset
+from pulselake.functions.sql import quoted
 from pulselake.operators.curation import curate, select_days
 from pulselake.plans.lake import Lake
 from pulselake.sources.catalog import register_table
@@ -15,6 +17,8 @@ WriteMode = Literal["replace", "append"]
 
 
 def _stored_days(table: PartitionedTable, first: dt.date | None, last: dt.date | None) -> set[Partition]:
+    if first and first == last:
+        return table.partitions(year=first.year, month=first.month, day=first.day)
     earliest, latest = day_partition(first or dt.date.min), day_partition(last or dt.date.max)
     return {day for day in table.partitions() if None not in day and earliest <= day <= latest}
 
@@ -35,6 +39,7 @@ def curate_days(
     """
     if cleaned is None:
         source = lake.cleaned(dataset)
+        source.recover()
         cleaned = source.read(_stored_days(source, first, last) if first or last else None)
     rows, target = curate(select_days(cleaned, dataset, first, last), dataset), lake.curated(dataset)
     if mode == "replace":
@@ -45,6 +50,18 @@ def curate_days(
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
 
 
-def register_curated(lake: Lake, database: str, datasets: tuple[Dataset, ...] = DATASETS) -> dict[Dataset, str]:
-    """Create or refresh the curated tables in ``database``, and return their full names."""
-    return {dataset: register_table(lake.curated(dataset), database, dataset.table) for dataset in datasets}
+def register_curated(
+    lake: Lake, database: str, datasets: tuple[Dataset, ...] = DATASETS, days: Set[Partition] | None = None
+) -> dict[Dataset, str]:
+    """Create the curated tables in ``database``, or refresh them or only their ``days``; return their full names."""
+    return {dataset: register_table(lake.curated(dataset), database, dataset.table, days) for dataset in datasets}
+
+
+def query_lake(lake: Lake, database: str, statement: str) -> DataFrame:
+    """Answer a SQL query over ``healthdata`` and ``workouts`` in a new session, from the stored folders alone."""
+    reader = Lake(lake.spark.newSession(), lake.root)
+    if absent := [table.path for table in map(reader.curated, DATASETS) if not table.exists()]:
+        raise FileNotFoundError(f"nothing has been published at {absent}")
+    register_curated(reader, database)
+    reader.spark.sql(f"USE {quoted(database)}")
+    return reader.spark.sql(statement)

@@ -6,18 +6,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pulselake.datasets import DATASETS, HEALTH, WORKOUTS, Dataset
-from pulselake.functions.sql import literals, named, quoted, union_all
+from pulselake.datasets import DATASETS, DAY_COLUMNS, HEALTH, WORKOUTS, Dataset
+from pulselake.functions.sql import literals, named, quoted, union_all, with_columns
 from pulselake.operators.curation import select_days
 from pulselake.plans.lake import Lake
-from pulselake.plans.loading import merge_exports
-from pulselake.plans.publishing import curate_days, register_curated
+from pulselake.plans.loading import append_latest_exports, import_history, merge_exports
+from pulselake.plans.publishing import WriteMode, curate_days, register_curated
+from pulselake.sources.partitioned import day_partition
+from pulselake.sources.tables import HISTORY
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("clean_health", "clean_workouts", "curate_health", "curate_workouts", "register")
 
-_ACTIVE_KCAL = {HEALTH: "calorias_ativas_kcal", WORKOUTS: "energia_ativa_kcal"}
+ACTIVE_KCAL = {HEALTH: "calorias_ativas_kcal", WORKOUTS: "energia_ativa_kcal"}
 _LINES_BEHIND_ROW = {HEALTH: "1L", WORKOUTS: "quantidade_no_dia"}
 
 
@@ -30,19 +32,27 @@ class StageFailed(RuntimeError):
 
 
 def run_exports(
-    lake: Lake, files: DataFrame, database: str, run_date: dt.date | None = None, *, last_stage: str = STAGES[-1]
+    lake: Lake,
+    files: DataFrame,
+    database: str,
+    run_date: dt.date | None = None,
+    *,
+    mode: WriteMode = "replace",
+    last_stage: str = STAGES[-1],
 ) -> None:
     """Run the ``STAGES`` up to ``last_stage`` in order, for the exports of ``run_date`` or of all dates.
 
     With a run date only that day is curated, although its exports may hold rows of others. All progress
-    is on storage, so a run that has failed or stopped anywhere is finished by starting it again.
+    is on storage, so a run that has failed or stopped anywhere is finished by starting it again. In the
+    mode 'append', though, every run adds its rows to both zones once more.
     """
+    load = {"replace": merge_exports, "append": append_latest_exports}[mode]
     if run_date:
         files = files.where(f"file_name IN ({literals(dataset.file_name(run_date) for dataset in DATASETS)})")
-    steps = {"register": partial(register_curated, lake, database)}
+    steps = {"register": partial(register_curated, lake, database, days=run_date and {day_partition(run_date)})}
     for dataset in DATASETS:
-        steps[f"clean_{dataset.name}"] = partial(merge_exports, lake, dataset, files)
-        steps[f"curate_{dataset.name}"] = partial(curate_days, lake, dataset, run_date, run_date)
+        steps[f"clean_{dataset.name}"] = partial(load, lake, dataset, files)
+        steps[f"curate_{dataset.name}"] = partial(curate_days, lake, dataset, run_date, run_date, mode=mode)
     for stage in STAGES[: STAGES.index(last_stage) + 1]:
         logger.info("starting stage %s", stage)
         try:
@@ -51,7 +61,19 @@ def run_exports(
             raise StageFailed(stage) from error
 
 
-def _published(lake: Lake, database: str, dataset: Dataset) -> DataFrame:
+def start_from_history(lake: Lake, data_dir: str, curated: bool = True) -> None:
+    """Fill a new lake's cleaned zone from the history tables in ``data_dir``, and its curated zone from that."""
+
+    def fill(dataset: Dataset) -> None:
+        import_history(lake, dataset, HISTORY[dataset].read(lake.spark, data_dir))
+        if curated:
+            curate_days(lake, dataset)
+
+    lake.for_each_dataset(fill)
+
+
+def published(lake: Lake, database: str, dataset: Dataset) -> DataFrame:
+    """A curated dataset, as readers find it in the catalog."""
     return lake.spark.table(f"{quoted(database)}.{dataset.table}")
 
 
@@ -61,13 +83,13 @@ def summarize_run(lake: Lake, database: str, run_date: dt.date) -> DataFrame:
     def summarize(dataset: Dataset) -> DataFrame:
         of_run = f"export_date = DATE '{run_date}'"
         verdicts = lake.upload_log(dataset).read({(run_date.year, run_date.month)}).where(of_run)
-        cleaned = lake.cleaned(dataset).read().where(of_run)
-        curated = select_days(_published(lake, database, dataset), dataset, run_date, run_date)
+        cleaned = lake.export_index(dataset).rows_of([run_date])
+        curated = select_days(published(lake, database, dataset), dataset, run_date, run_date)
         facts = union_all(
             [
                 verdicts.select("account_id", "status"),
                 cleaned.select(*named(is_cleaned="true")),
-                curated.select(*named(is_curated="true", kcal=_ACTIVE_KCAL[dataset], km="distancia_km")),
+                curated.select(*named(is_curated="true", kcal=ACTIVE_KCAL[dataset], km="distancia_km")),
             ]
         )
         return facts.select(
@@ -92,8 +114,17 @@ def summarize_days(lake: Lake, database: str) -> DataFrame:
         key = {"dataset": f"'{dataset.name}'", "activity_date": "make_date(year, month, day)"}
         cleaned = lake.cleaned(dataset).read().where("day IS NOT NULL")
         facts.append(cleaned.select(*named(**key, is_cleaned="true")))
-        facts.append(_published(lake, database, dataset).select(*named(**key, lines=_LINES_BEHIND_ROW[dataset])))
+        facts.append(published(lake, database, dataset).select(*named(**key, lines=_LINES_BEHIND_ROW[dataset])))
     counts = named(
         cleaned_rows="count(is_cleaned)", curated_rows="count(lines)", covered_rows="coalesce(sum(lines), 0)"
     )
     return union_all(facts).groupBy("dataset", "activity_date").agg(*counts)
+
+
+def daily_totals(dataset: Dataset, cleaned: DataFrame, curated: DataFrame, **more: str) -> DataFrame:
+    """For each day: the rows of both zones, ``more`` aggregates of the cleaned ones, and the published sums."""
+    sums = curated.select(*DAY_COLUMNS, *named(is_curated="true", kcal=ACTIVE_KCAL[dataset], km="distancia_km"))
+    facts = union_all([with_columns(cleaned.where("day IS NOT NULL"), is_cleaned="true"), sums])
+    totals = {"curated_rows": "count(is_curated)", "active_kcal": "sum(kcal)", "distance_km": "sum(km)"}
+    days = facts.groupBy(*named(dataset=f"'{dataset.name}'", activity_date="make_date(year, month, day)"))
+    return days.agg(*named(cleaned_rows="count(is_cleaned)", **more, **totals))

@@ -8,11 +8,27 @@ from pulselake.datasets import DAY_COLUMNS, HEALTH, WORKOUTS, Dataset
 from pulselake.functions.sql import named, union_all
 from pulselake.operators.curation import CURATED_SCHEMAS, curate_workouts, project_workouts, round_numeric
 from pulselake.plans.lake import Lake
-from pulselake.plans.publishing import curate_days, register_curated
+from pulselake.plans.publishing import curate_days, query_lake, register_curated
 from pulselake.queries import DEFAULT_RUN_DATE
 from pulselake.sources.catalog import new_database_name
 from pulselake.sources.tables import HISTORY, WORKOUT_SESSIONS
 
+_PUBLISHED_DAYS = """
+SELECT make_date(year, month, day) AS activity_date, nvl(readings, 0) AS readings, nvl(accounts, 0) AS accounts,
+       consumed_kcal, spent_kcal, active_kcal, nvl(sessions, 0) AS sessions, workout_minutes, workout_kcal, main_type
+FROM (
+    SELECT year, month, day, count(*) AS readings, count(DISTINCT account_id) AS accounts,
+           sum(calorias_consumidas) AS consumed_kcal, sum(calorias_gastas) AS spent_kcal,
+           sum(calorias_ativas_kcal) AS active_kcal
+    FROM healthdata GROUP BY ALL
+) FULL JOIN (
+    SELECT year, month, day, sum(quantidade_no_dia) AS sessions, sum(duracao_min) AS workout_minutes,
+           sum(energia_ativa_kcal) AS workout_kcal,
+           min(struct(-quantidade_no_dia, tipo_de_exercicio)).tipo_de_exercicio AS main_type
+    FROM workouts GROUP BY ALL
+) USING (year, month, day)
+"""
+
 
 def _curate(
     spark: SparkSession, data_dir: str, dataset: Dataset, first: dt.date | None, last: dt.date | None
@@ -64,6 +80,13 @@ def register_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(partitions(*entry) for entry in register_curated(lake, new_database_name()).items())
 
 
+def query_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both datasets, then sum up each day by SQL in a new session that knows only the folders."""
+    lake = Lake.empty(spark)
+    lake.for_each_dataset(lambda dataset: curate_days(lake, dataset, cleaned=HISTORY[dataset].read(spark, data_dir)))
+    return query_lake(lake, new_database_name(), _PUBLISHED_DAYS)
+
+
 def workout_session_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session under the published column names, with its duration in seconds and minutes."""
     return round_numeric(project_workouts(WORKOUT_SESSIONS.read(spark, data_dir)))

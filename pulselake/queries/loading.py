@@ -4,15 +4,36 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.datasets import DAY_COLUMNS, HEALTH, WORKOUTS, Dataset
+from pulselake.datasets import DATASETS, DAY_COLUMNS, HEALTH, WORKOUTS, Dataset
+from pulselake.functions.measures import kj_to_kcal
 from pulselake.functions.sql import named, union_all, with_columns
+from pulselake.functions.times import midnight
+from pulselake.plans.erasure import archive_raw_tables, erase
 from pulselake.plans.lake import Lake
+from pulselake.plans.live_days import LiveLake, load_messages
 from pulselake.plans.loading import append_exports, import_history, merge_exports, recover_exports
 from pulselake.plans.publishing import curate_days
-from pulselake.plans.workflow import run_exports, summarize_days, summarize_run
+from pulselake.plans.versions import VersionedLake
+from pulselake.plans.workflow import (
+    ACTIVE_KCAL,
+    daily_totals,
+    published,
+    run_exports,
+    start_from_history,
+    summarize_days,
+    summarize_run,
+)
 from pulselake.queries import DEFAULT_RUN_DATE
 from pulselake.sources.catalog import new_database_name
-from pulselake.sources.tables import EXPORT_FILES, HEALTH_READINGS, HISTORY, WORKOUT_SESSIONS
+from pulselake.sources.tables import (
+    ERASURE_REQUESTS,
+    EXPORT_FILES,
+    HEALTH_READINGS,
+    HISTORY,
+    STREAM_RECORDS,
+    WORKOUT_SESSIONS,
+)
+from pulselake.sources.workspace import materialize
 
 
 def _clean(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -87,3 +108,62 @@ def recover_day_first_exports(
         return rows.select("version_id", "line_no", "account_id", *described, *DAY_COLUMNS)
 
     return union_all(lake.for_each_dataset(recover))
+
+
+def run_workflow_appending(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Run one date twice in plain append mode, and count what both zones hold after each run."""
+    lake, database, states = Lake.empty(spark), new_database_name(), []
+    start_from_history(lake, data_dir, curated=False)
+
+    def state(run_no: int, dataset: Dataset) -> DataFrame:
+        cleaned = lake.cleaned(dataset).read().select(
+            *named(on_day=f"make_date(year, month, day) <=> DATE '{run_date}'")
+        )
+        curated = published(lake, database, dataset).select(*named(is_curated="true", kcal=ACTIVE_KCAL[dataset]))
+        counts = named(cleaned_rows="count(on_day)", day_rows="count_if(on_day)", curated_rows="count(is_curated)")
+        run = named(run_no=str(run_no), dataset=f"'{dataset.name}'")
+        return union_all([cleaned, curated]).select(*run, *counts, *named(active_kcal="sum(kcal)"))
+
+    for run_no in (1, 2):
+        run_exports(lake, EXPORT_FILES.read(spark, data_dir), database, run_date, mode="append")
+        states.append(materialize(union_all(state(run_no, dataset) for dataset in DATASETS), "run-state"))
+    return union_all(states)
+
+
+def fill_days_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the days that no export covers with live messages, which later exports displace; sum up each day."""
+    lake = LiveLake.empty(spark)
+    start_from_history(lake, data_dir)
+
+    def fill(dataset: Dataset) -> DataFrame:
+        load_messages(lake, dataset, STREAM_RECORDS.read(spark, data_dir))
+        merge_exports(lake, dataset, EXPORT_FILES.read(spark, data_dir), recurate=True)
+        kcal = kj_to_kcal("active_energy_kj") if dataset is HEALTH else "active_energy_kcal"
+        key = named(dataset=f"'{dataset.name}'", account_id="account_id", activity_date="make_date(year, month, day)")
+        totals = named(exported_rows="count_if(digest IS NULL)", live_rows="count(digest)", active_kcal=f"sum({kcal})")
+        return lake.cleaned(dataset).read().where("day IS NOT NULL").groupBy(*key).agg(*totals)
+
+    return union_all(lake.for_each_dataset(fill))
+
+
+def erase_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the accounts that asked for it from the raw, cleaned and curated zones, and account for each day."""
+    lake = Lake.empty(spark)
+    archive_raw_tables(lake, data_dir)
+    start_from_history(lake, data_dir)
+    return erase(lake, ERASURE_REQUESTS.read(spark, data_dir), new_database_name())
+
+
+def restore_lake_version(spark: SparkSession, data_dir: str, undo_from: dt.date = dt.date(2025, 2, 1)) -> DataFrame:
+    """Load the uploads before and from ``undo_from`` as two versions, undo the second, and sum up every version."""
+    lake, files = VersionedLake(Lake.empty(spark)), EXPORT_FILES.read(spark, data_dir)
+    lake.start({dataset: table.read(spark, data_dir) for dataset, table in HISTORY.items()})
+    sound = lake.load(files.where(f"arrived_at < {midnight(undo_from)}"))
+    lake.load(files.where(f"arrived_at >= {midnight(undo_from)}"))
+    lake.restore(sound)
+
+    def totals(version: int, dataset: Dataset) -> DataFrame:
+        days = daily_totals(dataset, lake.read("cleaned", dataset, version), lake.read("curated", dataset, version))
+        return days.selectExpr(f"{version} AS lake_version", "*")
+
+    return union_all(totals(version, dataset) for version in lake.versions() for dataset in DATASETS)

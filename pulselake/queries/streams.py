@@ -1,9 +1,16 @@
 """Streaming jobs, each run until it has drained the table that it reads as a stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.datasets import DAY_COLUMNS, HEALTH, WORKOUTS, Dataset
+from pulselake.datasets import DATASETS, DAY_COLUMNS, EXPORT_KEY, HEALTH, WORKOUTS, Dataset
+from pulselake.functions.sql import union_all
+from pulselake.operators.exports import well_formed
+from pulselake.operators.lookup import look_up
 from pulselake.plans.lake import Lake
+from pulselake.plans.publishing import register_curated
+from pulselake.plans.workflow import daily_totals, published, start_from_history
 from pulselake.sources.catalog import new_database_name
 from pulselake.sources.tables import EXPORT_FILES, HEALTH_READINGS, OBJECT_EVENTS, STREAM_RECORDS
 from pulselake.streaming import arrivals, curation, heart_rate, landing, windows
@@ -14,7 +21,7 @@ def land_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the ingestion stream's records unchanged in the raw zone, exactly once across restarts."""
     lake = Lake.empty(spark)
     landing.land_records(lake, STREAM_RECORDS.stream(spark, data_dir), DRAIN).awaitTermination()
-    return landing.landed_records(lake).read().drop(*DAY_COLUMNS)
+    return landing.landed_records(lake).read().drop(*DAY_COLUMNS, "batch")
 
 
 def route_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +61,23 @@ def curate_workouts_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return _curate_on_arrival(spark, data_dir, WORKOUTS)
 
 
+def load_announced_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge exactly the uploads that storage notifications announce into the history, and sum up each day."""
+    lake, database = Lake.empty(spark), new_database_name()
+    start_from_history(lake, data_dir)
+    register_curated(lake, database)
+    events, uploads = OBJECT_EVENTS.stream(spark, data_dir), partial(EXPORT_FILES.read, spark, data_dir)
+    arrivals.process_announced_exports(lake, events, uploads, database, DRAIN).awaitTermination()
+
+    def totals(dataset: Dataset) -> DataFrame:
+        exports = well_formed(lake.upload_log(dataset).read()).select(*EXPORT_KEY).distinct()
+        rows = look_up(lake.cleaned(dataset).read(), exports.selectExpr("*", "struct(*) AS export"), EXPORT_KEY, "left")
+        loaded = {"loaded_rows": "count(export)", "loaded_exports": "count(DISTINCT export)"}
+        return daily_totals(dataset, rows, published(lake, database, dataset), **loaded)
+
+    return union_all(map(totals, DATASETS))
+
+
 def stream_curate_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn health messages straight into curated rows, dropping retries and redeliveries."""
     lake = Lake.empty(spark)

@@ -1,7 +1,9 @@
 """Spark sessions. The library works with any session that it is given, and leaves its settings as they were."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
 }
 
+# How many open blocks rely on each default of each session.
+_holders: Counter[tuple[str, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -26,12 +32,23 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``defaults`` that the session leaves open, for the length of the block."""
-    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, defaults[key])
+    """Apply those of ``defaults`` that the session leaves open, for the length of the block.
+
+    Threads may overlap: a default stays until the last block that asked for it has ended.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _holders_lock:
+        held = [key for key in defaults if _holders[session, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _holders[session, key]:
+                spark.conf.set(key, defaults[key])
+            _holders[session, key] += 1
     try:
         yield
     finally:
-        for key in left_open:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[session, key] -= 1
+                if not _holders[session, key]:
+                    del _holders[session, key]
+                    spark.conf.unset(key)

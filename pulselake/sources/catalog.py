@@ -1,9 +1,10 @@
 """Publishing partitioned datasets as external catalog tables, so that SQL finds them by name."""
 
+from collections.abc import Set
 from uuid import uuid4
 
 from pulselake.functions.sql import literal, quoted
-from pulselake.sources.partitioned import PartitionedTable
+from pulselake.sources.partitioned import Partition, PartitionedTable
 
 
 def new_database_name() -> str:
@@ -11,31 +12,41 @@ def new_database_name() -> str:
     return f"pulselake_{uuid4().hex}"
 
 
-def register_table(table: PartitionedTable, database: str, name: str) -> str:
+def register_table(table: PartitionedTable, database: str, name: str, changed: Set[Partition] | None = None) -> str:
     """Make ``table`` and all its present partitions visible as ``database.name``; return that name.
 
     The first call discovers the schema from the files, or takes the declared one if there are none.
-    Later calls only add the partitions written since. A new database gets a folder of its own beside
-    the table's, so that dropping it never touches the data.
+    Later calls only add the partitions written since; if ``changed`` names them, no other is listed.
+    A new database gets a folder of its own beside the table's, so that dropping it never touches the data.
     """
     spark, full_name = table.spark, f"{quoted(database)}.{quoted(name)}"
     parent = table.path.rpartition("/")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(f'{parent}/_{database}')}")
-    has_files = bool(table.partitions())
     if spark.catalog.tableExists(full_name):
         _require_location(table, full_name)
-    elif has_files:
+        if changed is not None:
+            _add_partitions(table, full_name, changed)
+            return full_name
+    elif table.partitions():
         spark.sql(f"CREATE TABLE {full_name} USING parquet LOCATION {literal(table.path)}")
     else:
         spark.sql(
             f"CREATE TABLE {full_name} ({table.schema}) USING parquet "
             f"PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {literal(table.path)}"
         )
-    if has_files:
+    if table.exists():
         spark.catalog.recoverPartitions(full_name)
     return full_name
 
 
+def _add_partitions(table: PartitionedTable, full_name: str, partitions: Set[Partition]) -> None:
+    described = (dict(zip(table.partition_by, partition)) for partition in partitions if None not in partition)
+    stored = [", ".join(f"{name} = {own[name]}" for name in own) for own in described if table.partitions(**own)]
+    if stored:
+        table.spark.sql(f"ALTER TABLE {full_name} ADD IF NOT EXISTS {' '.join(f'PARTITION ({own})' for own in stored)}")
+    table.spark.catalog.refreshTable(full_name)
+
+
 def _require_location(table: PartitionedTable, full_name: str) -> None:
     details = table.spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}")
     location = details.where("col_name = 'Location'").first().data_type

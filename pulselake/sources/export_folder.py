@@ -1,60 +1,58 @@
 """A folder of uploaded files, read in the shape of the ``export_files`` table.
 
-Files lie at ``ROOT/ACCOUNT/FILE_NAME``. In one person's lake they lie directly under ``ROOT``, and
-the caller names the account. Each file is read whole by the task that parses it, so every file is
-matched against its own header; Spark's CSV reader would apply one column order to all of them.
-Spark lists no file of zero bytes, so such a file doesn't appear.
+The folder directly under ``ROOT`` names a file's account, however deep the file lies in it. In one
+person's lake the caller names the account of all other files; otherwise their account is null, and a load
+rejects them. Each file is read whole by the task that parses it, so every file is matched against its own
+header; Spark's CSV reader would apply one column order to all of them.
 """
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.datasets import DATASETS
-from pulselake.functions.sql import named
+from pulselake.functions.sql import literals, named, with_columns
 from pulselake.session import default_settings
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _listing_options(export_date: dt.date | None = None) -> dict[str, str]:
-    """Options under which only CSV files, or only the exports of one date, are opened."""
-    names = [dataset.file_name(export_date) for dataset in DATASETS] if export_date else ["*.csv"]
-    return {"recursiveFileLookup": "true", "pathGlobFilter": "{" + ",".join(names) + "}"}
+from pulselake.sources.storage import Storage
 
 
 def read_export_folder(
-    spark: SparkSession, root: str, account_id: int | None = None, export_date: dt.date | None = None
+    spark: SparkSession,
+    root: str,
+    account_id: int | None = None,
+    export_date: dt.date | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
-    """The folder's CSV files, or only its exports of ``export_date``."""
-    reader = spark.read.format("binaryFile").options(**_listing_options(export_date))
+    """The folder's CSV files, or only its exports of ``export_date``.
+
+    A file whose time or length has changed is a new version. Those with a ``version_id`` in ``known`` are
+    left out without being opened. A file of zero bytes has neither content nor a time of arrival.
+    """
+    names = [dataset.file_name(export_date) for dataset in DATASETS] if export_date else ["*.csv"]
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(names)}}}")
     # An account's folder is listed in a moment, so each one isn't worth the task that Spark would give it.
     listing_tasks = str(max(64, spark.sparkContext.defaultParallelism))
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        return _as_versions(reader.load(root), account_id)
-
-
-def stream_export_folder(spark: SparkSession, root: str, account_id: int | None = None) -> DataFrame:
-    """The folder's CSV files as they arrive.
-
-    Spark reads each path once, so a correction must come under a new one, such as
-    ``ROOT/corrected/ACCOUNT/FILE_NAME``, or be loaded by a batch run.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_listing_options())
-    return _as_versions(reader.load(root), account_id)
-
-
-def _as_versions(files: DataFrame, account_id: int | None) -> DataFrame:
-    """A changed file is a new version. A file that belongs to no account isn't an upload."""
-    folder_account = "try_cast(try_element_at(split(path, '/'), -2) AS bigint)"
-    since_1970 = "unix_micros(modificationTime) * INTERVAL '0.000001' SECOND"
-    versions = files.select(
-        *named(
-            version_id="xxhash64(path, modificationTime, length)",
-            account_id=folder_account if account_id is None else f"coalesce({folder_account}, {account_id})",
-            file_name="substring_index(path, '/', -1)",
-            arrived_at=f"TIMESTAMP_NTZ '1970-01-01' + {since_1970}",
-            content="make_valid_utf8(string(content))",
-        )
+        listed = reader.load(root)
+
+    depth = sum(map(bool, Storage(spark, root).qualified(root).split("/")))
+    place = f"slice(array_remove(split(uri, '/'), ''), {depth + 1}, length(uri))"
+    files = with_columns(with_columns(listed, uri="_metadata.file_path"), place=place)
+    # Spark lists a file of zero bytes, but gives it no row.
+    all_files = spark.createDataFrame(pa.table({"uri": pa.array(listed.inputFiles(), pa.string())}))
+    empty = with_columns(all_files, place=place).join(files.select("place"), "place", "anti")
+    files = with_columns(files, version_id="xxhash64(path, modificationTime, length)")
+    empty = with_columns(empty, version_id="xxhash64(uri)")
+    if known is not None:
+        new = [file.uri for file in files.join(known, "version_id", "anti").select("uri").collect()]
+        files, empty = files.where(f"uri IN ({literals(['', *new])})"), empty.join(known, "version_id", "anti")
+
+    fallback = "NULL" if account_id is None else account_id
+    described = named(
+        account_id=f"coalesce(try_cast(place[0] AS bigint), {fallback})",
+        file_name="element_at(place, -1)",
+        arrived_at="TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL '0.000001' SECOND",
+        content="make_valid_utf8(string(content))",
     )
-    return versions.where("account_id IS NOT NULL")
+    return files.unionByName(empty, allowMissingColumns=True).select("version_id", *described)

@@ -7,7 +7,7 @@ the executors.
 import datetime as dt
 import json
 import secrets
-from collections.abc import Callable, Mapping, Sequence, Set
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence, Set
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,15 @@ def day_partition(day: dt.date) -> Partition:
     return (day.year, day.month, day.day)
 
 
+def within_range(rows: DataFrame, wanted: DataFrame, column: str, low: str = "", high: str = "") -> DataFrame:
+    """The rows whose ``column`` lies between the least ``low`` and the greatest ``high`` of ``wanted``.
+
+    Both default to the same column. The bounds reach the Parquet scan, which skips what lies outside.
+    """
+    bounds = (wanted.selectExpr(bound).scalar() for bound in (f"min({low or column})", f"max({high or column})"))
+    return rows.where(F.col(column).between(*bounds))
+
+
 class PartitionedTable:
     """A dataset at ``path``. ``columns`` declares what its files hold; partition columns are integers."""
 
@@ -60,6 +69,10 @@ class PartitionedTable:
         self.partition_by = tuple(partition_by)
         self.schema = ", ".join([columns, *(f"{name} int" for name in partition_by)])
 
+    def exists(self) -> bool:
+        """Whether the dataset has ever been written."""
+        return self._storage.exists(self.path)
+
     def partitions(self, **fixed: int) -> set[Partition]:
         """The partitions that have a folder, or only those with the ``fixed`` values."""
         depth = len(self.partition_by)
@@ -93,36 +106,39 @@ class PartitionedTable:
     def read(self, partitions: Set[Partition] | None = None) -> DataFrame:
         """All rows, or those of ``partitions``; then the files of the others aren't even listed.
 
-        A partition's leading values stand for all partitions under them.
+        A partition's leading values stand for all partitions under them. While a stopped rewrite is
+        pending, its partitions are read from the staged rows, so no reader finds one half swapped.
         """
-        wanted = [self.path] if partitions is None else map(self._folder, partitions)
-        folders = [folder for folder in wanted if self._storage.exists(folder)]
-        if not folders:
-            return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{self.schema}>>)) LIMIT 0")
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-
-    def append(self, rows: DataFrame) -> None:
+        if partitions is not None and not partitions:
+            return self._read_folders([])
+        rows = self._read_folders([self.path] if partitions is None else map(self._folder, partitions))
+        for _, staged, swapped in self._pending_rewrites():
+            asked = {own for own in swapped if any(own[: len(start)] == start for start in partitions or [()])}
+            rows = rows.where(f"NOT ({self.is_in(swapped)})").unionByName(staged.where(self.is_in(asked)))
+        return rows
+
+    def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add ``rows`` in new files; stored files stay as they are."""
         self.recover()
         # Under the default number, this job would also commit the task output that a killed one left.
-        self._write(rows, "append", {"mapreduce.job.application.attempt.id": secrets.randbits(30)})
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": secrets.randbits(30)}, layout)
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
+    def append_unseen(
+        self, rows: DataFrame, key: Sequence[str], then: Callable[[DataFrame, set[Partition]], None] | None = None
+    ) -> set[Partition]:
         """Append the distinct rows whose ``key`` isn't stored, and return the partitions of all ``rows``.
 
         Rows with equal keys must be copies. They then share a partition, so only the partitions of
-        ``rows`` are searched, and repeating the call adds nothing. If the first key column grows with
-        time, as record ids do, Parquet statistics skip most of the older files as well.
+        ``rows`` are searched, and repeating the call adds nothing. Put first a key column that grows with
+        time, such as a record id or the event time: Parquet statistics then skip most older files as well.
+        ``then`` gets the distinct offered rows and their partitions once they are stored.
         """
-        if not self.partitions():
-            self.append(rows.distinct())
-            return self.partitions()
         with materialized(rows.distinct(), self.spark) as offered:
             touched = self.partitions_of(offered)
-            lowest, highest = (offered.select(bound(key[0])).scalar() for bound in (F.min, F.max))
-            in_range = self.read(touched).where(F.col(key[0]).between(lowest, highest))
-            seen = in_range.join(offered, list(key), "semi")
+            seen = within_range(self.read(touched), offered, key[0]).join(offered, list(key), "semi")
             self.append(offered.join(seen, list(key), "anti").select(rows.columns))
+            if then:
+                then(offered, touched)
         return touched
 
     def replace(self, rows: DataFrame, partitions: Set[Partition] = frozenset(), layout: Layout | None = None) -> None:
@@ -170,14 +186,27 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Complete a rewrite that was stopped. Call this before reading rows in order to write them back."""
+        for folder, staged, partitions in self._pending_rewrites():
+            self._overwrite(staged, partitions)
+            self._storage.write_text(f"{folder}/recovered")
+
+    def staged_leftovers(self) -> DataFrame:
+        """The rows that stopped rewrites have left under ``_rewrites``. A later run never removes them."""
+        folders = list(self._storage.glob(f"{self.path}/_rewrites/*/rows"))
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._read_folders([])
+
+    def _pending_rewrites(self) -> Iterator[tuple[str, DataFrame, set[Partition]]]:
         for marker in self._storage.glob(f"{self.path}/_rewrites/*/pending"):
             folder = marker.removesuffix("/pending")
-            if self._storage.exists(f"{folder}/recovered"):
-                continue
-            partitions = json.loads(self.spark.read.text(f"{folder}/partitions.json").first().value)
-            staged = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
-            self._overwrite(staged, set(map(tuple, partitions)))
-            self._storage.write_text(f"{folder}/recovered")
+            if not self._storage.exists(f"{folder}/recovered"):
+                partitions = set(map(tuple, json.loads(self._storage.read_text(f"{folder}/partitions.json"))))
+                yield folder, self.spark.read.schema(self.schema).parquet(f"{folder}/rows"), partitions
+
+    def _read_folders(self, wanted: Iterable[str]) -> DataFrame:
+        folders = [folder for folder in wanted if self._storage.exists(folder)]
+        if not folders:
+            return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{self.schema}>>)) LIMIT 0")
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def _overwrite(self, rows: DataFrame, partitions: Set[Partition], layout: Layout | None = None) -> None:
         # Every write names its files anew, so a partition that keeps an old file has received no row.

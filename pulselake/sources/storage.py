@@ -34,6 +34,14 @@ class Storage:
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     @contextmanager
     def marker(self, path: str) -> Iterator[None]:
         """Create a new marker file for the length of the block. It stays if the block fails."""

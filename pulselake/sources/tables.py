@@ -6,53 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.datasets import HEALTH, WORKOUTS
 
+# By default a stream silently skips a file that is a week older than the newest, such as a restored one.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class InputTable:
-    """``spread_by`` marks a table of raw text, and names a column whose values are about equally common."""
-
     name: str
     schema: str
-    spread_by: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self._spread(self._scan(spark, data_dir), data_dir)
+        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = 32 * 2**30) -> DataFrame:
         """Follow the table's files. A backlog is worked off, and committed, ``batch_bytes`` at a time."""
+        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
         # The file source takes a folder or a pattern; the braces make a pattern that a lone file fits too.
-        pattern = f"{data_dir}/{{{self.name}.parquet}}"
-        rows = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-        return self._spread(rows, data_dir)
-
-    def _scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
-
-    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        """Parsing text costs far more than moving it, so a table too small to occupy the cores is dealt out."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self.spread_by and self._scan(rows.sparkSession, data_dir).rdd.getNumPartitions() <= cores // 2:
-            return rows.repartition(cores, self.spread_by)
-        return rows
+        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
 
 EXPORT_FILES = InputTable(
     "export_files",
     "version_id bigint, account_id bigint, file_name string, arrived_at timestamp_ntz, content string",
-    spread_by="version_id",
 )
 HEALTH_READINGS = InputTable("health_readings", HEALTH.schema)
 WORKOUT_SESSIONS = InputTable("workout_sessions", WORKOUTS.schema)
 STREAM_RECORDS = InputTable(
     "stream_records",
     "record_id bigint, account_id bigint, arrived_at timestamp_ntz, value string",
-    spread_by="record_id",
 )
 OBJECT_EVENTS = InputTable(
     "object_events",
     "event_id string, event_time timestamp_ntz, source string, detail_type string, version_id bigint, "
     "detail struct<bucket: struct<name: string>, object: struct<key: string, size: bigint>>",
 )
+ERASURE_REQUESTS = InputTable("erasure_requests", "account_id bigint, requested_at timestamp_ntz")
 
 # The table that holds each dataset's cleaned history.
 HISTORY = {HEALTH: HEALTH_READINGS, WORKOUTS: WORKOUT_SESSIONS}

@@ -19,13 +19,14 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, where it names none, a folder in its warehouse.
+    """The session's checkpoint folder, which a cluster must name.
 
-    On one machine, the environment variable ``PULSELAKE_WORK_DIR`` comes before the warehouse.
+    A session on one machine falls back on ``$PULSELAKE_WORK_DIR``, and then on a folder in its warehouse.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder and is_single_machine(spark):
-        folder = os.environ.get("PULSELAKE_WORK_DIR")
+    if not folder and not is_single_machine(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    folder = folder or os.environ.get("PULSELAKE_WORK_DIR")
     return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/pulselake-work").rstrip("/")
 
 

@@ -4,6 +4,8 @@ All of them resume from their checkpoint without losing or doubling a row, and n
 for being late. That rules out watermarks, so what a job must remember is kept in one of two places:
 
 * in Spark's state store, when it is one entry per account or workout;
-* in Parquet partitioned by day, when it is one entry per reading or event. A micro-batch then reads and
-  rebuilds only the days that it touches, and no state grows with the history.
+* in Parquet partitioned by day, when it is one entry per reading or event. A micro-batch then reads
+  only the stretch of time that it touches.
+
+Results are never rewritten: a batch appends a revision of just the rows that it changes.
 """

@@ -1,36 +1,71 @@
 """Reacting to uploads: turning storage notifications into triggers, and loading exports as they arrive."""
 
+import time
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.datasets import Dataset
-from pulselake.functions.sql import with_columns
+from pulselake.datasets import DATASETS, Dataset
+from pulselake.functions.sql import union_all, with_columns
 from pulselake.operators.cleaning import add_date_parts
 from pulselake.operators.events import RAW_BUCKET, upload_events
 from pulselake.operators.exports import identify_exports, named_like
 from pulselake.plans.lake import Lake
 from pulselake.plans.loading import merge_exports
 from pulselake.plans.publishing import register_curated
-from pulselake.sources.partitioned import PartitionedTable
-from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_once, for_each_batch
+from pulselake.sources.export_folder import read_export_folder
+from pulselake.sources.partitioned import Partition, PartitionedTable, within_range
+from pulselake.streaming.runner import DEFAULT_INTERVAL, DRAIN, Interval, append_once, for_each_batch
+
+_TRIGGER_COLUMNS = (
+    "event_id string, event_time timestamp_ntz, version_id bigint, object_key string, dataset string, export_date date"
+)
+# Copies of an event share their time, which narrows the search for them.
+_EVENT_KEY = ("event_time", "event_id")
 
 
 def load_triggers(lake: Lake) -> PartitionedTable:
     """One row per notification that calls for a load, by day of the event."""
-    event = "event_id string, event_time timestamp_ntz, version_id bigint, object_key string"
-    return lake.table("live/triggers", f"{event}, dataset string, export_date date")
+    return lake.table("live/triggers", _TRIGGER_COLUMNS)
+
+
+def idle_triggers(lake: Lake) -> PartitionedTable:
+    """The triggers that loaded nothing, because their version is unknown or isn't an export."""
+    return lake.table("live/idle_triggers", _TRIGGER_COLUMNS)
+
+
+def _triggers(events: DataFrame, bucket: str) -> DataFrame:
+    created = upload_events(events, bucket).selectExpr(
+        "event_id", "event_time", "version_id", "detail.object.key AS object_key"
+    )
+    files = with_columns(created, file_name="substring_index(object_key, '/', -1)")
+    return add_date_parts(identify_exports(files).drop("file_name"), "event_time")
 
 
 def fire_triggers(
     lake: Lake, events: DataFrame, interval: Interval = DEFAULT_INTERVAL, bucket: str = RAW_BUCKET
 ) -> StreamingQuery:
     """Append a trigger for each object created in ``bucket``, once however often its event is delivered."""
-    created = upload_events(events, bucket).selectExpr(
-        "event_id", "event_time", "version_id", "detail.object.key AS object_key"
+    return append_once(
+        _triggers(events, bucket), load_triggers(lake), _EVENT_KEY, lake.checkpoint("triggers"), interval
     )
-    files = with_columns(created, file_name="substring_index(object_key, '/', -1)")
-    triggers = add_date_parts(identify_exports(files).drop("file_name"), "event_time")
-    return append_once(triggers, load_triggers(lake), ["event_id"], lake.checkpoint("triggers"), interval)
+
+
+def _loader(lake: Lake, database: str) -> Callable[[DataFrame, Dataset], None]:
+    """A function that merges, curates and publishes files, one call after another.
+
+    Its first call refreshes a whole table, to make up for any stop before. Later ones register only their days.
+    """
+    refreshed = set()
+
+    def load(files: DataFrame, dataset: Dataset) -> None:
+        days = merge_exports(lake, dataset, files, recurate=True)
+        register_curated(lake, database, (dataset,), days if dataset in refreshed else None)
+        refreshed.add(dataset)
+
+    return load
 
 
 def process_new_exports(
@@ -41,9 +76,45 @@ def process_new_exports(
     Each batch is one merge, which rebuilds every day that its exports touch now or touched before.
     The datasets have separate queries, so neither waits for the other's file.
     """
+    load, checkpoint = _loader(lake, database), lake.checkpoint(f"{dataset.name}_exports")
+    return for_each_batch(named_like(files, dataset), lambda batch, _: load(batch, dataset), checkpoint, interval)
+
+
+def process_announced_exports(
+    lake: Lake,
+    events: DataFrame,
+    uploads: Callable[[], DataFrame],
+    database: str,
+    interval: Interval = DEFAULT_INTERVAL,
+    bucket: str = RAW_BUCKET,
+) -> StreamingQuery:
+    """Load exactly the versions that ``events`` announce; run it instead of ``fire_triggers``.
+
+    ``uploads`` gives the files as they stand at each batch. Triggers that name no export go to ``idle_triggers``.
+    """
+    load = _loader(lake, database)
+
+    def on_triggers(_batch_id: int, triggers: DataFrame, _days: set[Partition]) -> None:
+        files = within_range(uploads(), triggers, "version_id").join(triggers, "version_id", "semi")
+        lake.for_each_dataset(partial(load, files))
+        exports = identify_exports(files).where("dataset <> 'other'")
+        idle_triggers(lake).append_unseen(triggers.join(exports, "version_id", "anti"), _EVENT_KEY)
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        merge_exports(lake, dataset, batch, recurate=True)
-        register_curated(lake, database, (dataset,))
+    checkpoint = lake.checkpoint("announced_exports")
+    return append_once(_triggers(events, bucket), load_triggers(lake), _EVENT_KEY, checkpoint, interval, on_triggers)
 
-    return for_each_batch(named_like(files, dataset), load, lake.checkpoint(f"{dataset.name}_exports"), interval)
+
+def watch_export_folder(
+    lake: Lake, database: str, account_id: int | None = None, interval: Interval = DEFAULT_INTERVAL
+) -> None:
+    """Every ``interval``, load the raw folder's files whose path, time and length the upload log doesn't know.
+
+    Spark's file stream reads each path once, and would miss an export that is corrected in place.
+    """
+    load = _loader(lake, database)
+    while True:
+        known = union_all(lake.upload_log(dataset).read().select("version_id") for dataset in DATASETS)
+        lake.for_each_dataset(partial(load, read_export_folder(lake.spark, lake.raw, account_id, known=known)))
+        if interval is DRAIN:
+            return
+        time.sleep(interval)

@@ -8,6 +8,7 @@ from pulselake.operators.curation import CURATED_SCHEMAS, SUMMARY_KEY, curate_he
 from pulselake.operators.messages import MESSAGE_KEY, identified_messages
 from pulselake.plans.lake import Lake
 from pulselake.sources.partitioned import PartitionedTable
+from pulselake.sources.revised import RevisedTable
 from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_once, upsert_stream
 
 
@@ -19,12 +20,14 @@ def live_health(lake: Lake) -> PartitionedTable:
 def curate_health_messages(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Append one curated row per distinct health message. The table itself remembers what has been seen."""
     curated = curate_health(identified_messages(records, HEALTH), keep=MESSAGE_KEY)
-    return append_once(curated, live_health(lake), MESSAGE_KEY, lake.checkpoint("health_messages"), interval)
+    return append_once(curated, live_health(lake), ["data", *MESSAGE_KEY], lake.checkpoint("health_messages"), interval)
 
 
-def live_workout_summary(lake: Lake) -> PartitionedTable:
+def live_workout_summary(lake: Lake) -> RevisedTable:
     """Each account's curated summary for each day and workout type."""
-    return lake.table("live/Workouts", f"account_id bigint, {CURATED_SCHEMAS[WORKOUTS]}")
+    return lake.revised(
+        "live/Workouts", f"account_id bigint, {CURATED_SCHEMAS[WORKOUTS]}", ["account_id", *SUMMARY_KEY]
+    )
 
 
 def summarize_workout_messages(
@@ -32,5 +35,5 @@ def summarize_workout_messages(
 ) -> StreamingQuery:
     """Add each distinct workout message to the summary of its own day, however late it comes."""
     sessions = identified_messages(records, WORKOUTS).dropDuplicates(list(MESSAGE_KEY))
-    summary, key = curate_workouts(sessions, per=["account_id"]), ["account_id", *SUMMARY_KEY]
-    return upsert_stream(summary, live_workout_summary(lake), key, lake.checkpoint("workout_messages"), interval)
+    summary = curate_workouts(sessions, per=["account_id"])
+    return upsert_stream(summary, live_workout_summary(lake), lake.checkpoint("workout_messages"), interval)

@@ -12,18 +12,19 @@ from pulselake.operators.messages import parse_messages
 from pulselake.operators.running import cumulative_counts
 from pulselake.plans.lake import Lake
 from pulselake.sources.partitioned import PartitionedTable
+from pulselake.sources.revised import RevisedTable
 from pulselake.sources.workspace import materialize
 from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_once, upsert_stream
 
-# The table of latest heart rates is split by account, so that a quiet batch rewrites only part of it.
+# The table of latest heart rates is split by account, so that it can be folded a part at a time.
 _SHARDS = 8
 
 
-def latest_heart_rates(lake: Lake) -> PartitionedTable:
+def latest_heart_rates(lake: Lake) -> RevisedTable:
     """One row per account, from its most recent message that has both heart rates."""
     rates = "heart_rate_max_bpm double, heart_rate_min_bpm double, mid_bpm double"
     columns = f"account_id bigint, record_id bigint, date timestamp_ntz, {rates}"
-    return lake.table("live/latest_heart_rate", columns, ["shard"])
+    return lake.revised("live/latest_heart_rate", columns, ["account_id"], ["shard"])
 
 
 def track_latest_heart_rate(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -36,7 +37,7 @@ def track_latest_heart_rate(lake: Lake, records: DataFrame, interval: Interval =
         shard=f"pmod(hash(account_id), {_SHARDS})",
     )
     checkpoint = lake.checkpoint("latest_heart_rate")
-    return upsert_stream(latest, latest_heart_rates(lake), ["account_id"], checkpoint, interval)
+    return upsert_stream(latest, latest_heart_rates(lake), checkpoint, interval)
 
 
 def alert_thresholds(history: DataFrame, percent: int = 99, min_readings: int = 20) -> DataFrame:

@@ -10,9 +10,11 @@ from pulselake.functions.times import date_parts
 from pulselake.operators.cleaning import add_date_parts
 from pulselake.operators.messages import check_records
 from pulselake.plans.lake import Lake
-from pulselake.sources.partitioned import PartitionedTable, as_read
+from pulselake.sources.partitioned import PartitionedTable, as_read, within_range
+from pulselake.sources.revised import RevisedTable
+from pulselake.sources.storage import Storage
 from pulselake.sources.tables import STREAM_RECORDS
-from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_stream, for_each_batch
+from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, for_each_batch
 
 _VOLUME_WINDOW = "120 seconds"
 
@@ -21,20 +23,44 @@ _VOLUME_WINDOW = "120 seconds"
 _BY_DAY_AND_BATCH = (*DAY_COLUMNS, "batch")
 
 
+def _routes(lake: Lake) -> dict[str, PartitionedTable]:
+    columns = {"data": STREAM_RECORDS.schema, "errors": f"{STREAM_RECORDS.schema}, reason string"}
+    return {route: lake.table(f"raw/{route}", schema, _BY_DAY_AND_BATCH) for route, schema in columns.items()}
+
+
 def landed_records(lake: Lake) -> PartitionedTable:
-    """The records under ``data/``, by day of arrival."""
-    return lake.table("raw/data", STREAM_RECORDS.schema)
+    """The records under ``data/``, by day of arrival and batch."""
+    return _routes(lake)["data"]
+
+
+def _land(lake: Lake, records: DataFrame, interval: Interval, check: bool) -> StreamingQuery:
+    """Both ways of landing share their layout and checkpoint, so either goes on where the other stopped."""
+    data, errors = _routes(lake).values()
+    if Storage(lake.spark, data.path).exists(f"{data.path}/_spark_metadata"):
+        raise ValueError(f"{data.path} belongs to a file sink, whose log would hide all further records")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = with_columns(batch, **date_parts("arrived_at"), batch=str(batch_id))
+        # A replayed batch may have been routed otherwise the first time.
+        old_data, old_errors = (table.partitions(batch=batch_id) for table in (data, errors))
+        if not check:
+            data.replace(rows, old_data, as_read)
+            if old_errors:
+                errors.replace(errors.read(set()), old_errors, as_read)
+            return
+        checked = check_records(rows).persist()
+        try:
+            data.replace(checked.where("reason IS NULL").drop("reason"), old_data, as_read)
+            errors.replace(checked.where("reason IS NOT NULL"), old_errors, as_read)
+        finally:
+            checked.unpersist()
+
+    return for_each_batch(records, land, lake.checkpoint("land"), interval)
 
 
 def land_records(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Write every record unchanged under ``data/``. Nothing is parsed, dropped or shuffled."""
-    rows = add_date_parts(records, "arrived_at")
-    return append_stream(rows, landed_records(lake), lake.checkpoint("land"), interval)
-
-
-def _routes(lake: Lake) -> dict[str, PartitionedTable]:
-    columns = {"data": STREAM_RECORDS.schema, "errors": f"{STREAM_RECORDS.schema}, reason string"}
-    return {route: lake.table(f"raw/{route}", schema, _BY_DAY_AND_BATCH) for route, schema in columns.items()}
+    return _land(lake, records, interval, check=False)
 
 
 def route_records(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -42,17 +68,7 @@ def route_records(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_I
 
     Each record is parsed once, and written by the task that read it.
     """
-    routes = _routes(lake)
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        checked = with_columns(check_records(batch), **date_parts("arrived_at"), batch=str(batch_id)).persist()
-        try:
-            routes["data"].replace(checked.where("reason IS NULL").drop("reason"), layout=as_read)
-            routes["errors"].replace(checked.where("reason IS NOT NULL"), layout=as_read)
-        finally:
-            checked.unpersist()
-
-    return for_each_batch(records, route, lake.checkpoint("route"), interval)
+    return _land(lake, records, interval, check=True)
 
 
 def routed_records(lake: Lake) -> DataFrame:
@@ -61,10 +77,10 @@ def routed_records(lake: Lake) -> DataFrame:
     return records.select("record_id", "account_id", "value", "route", "reason")
 
 
-def ingest_volume(lake: Lake) -> PartitionedTable:
+def ingest_volume(lake: Lake) -> RevisedTable:
     """Deliveries, distinct records, senders and bytes for each 120 seconds of arrival time."""
     counts = "deliveries bigint, records bigint, accounts bigint, total_bytes bigint, max_bytes bigint"
-    return lake.table("live/ingest_volume", f"window_start timestamp_ntz, {counts}")
+    return lake.revised("live/ingest_volume", f"window_start timestamp_ntz, {counts}", ["window_start"])
 
 
 def monitor_volume(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -75,8 +91,11 @@ def monitor_volume(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_
     def update(batch: DataFrame, batch_id: int) -> None:
         tally = batch.groupBy(*batch.columns).agg(*named(deliveries="count(*)", batch=str(batch_id)))
         tallies.replace(add_date_parts(tally, "window_start"))
-        days = {partition[:-1] for partition in tallies.partitions(batch=batch_id)}
-        ingest_volume(lake).replace(add_date_parts(_volume_by_window(tallies.read(days)), "window_start"))
+        own = tallies.partitions(batch=batch_id)
+        touched = tallies.read(own).select("window_start").distinct()
+        nearby = within_range(tallies.read({partition[:-1] for partition in own}), touched, "window_start")
+        volume = _volume_by_window(nearby.join(touched, "window_start", "semi"))
+        ingest_volume(lake).revise(add_date_parts(volume, "window_start"), batch_id)
 
     sized = records.select(
         F.window("arrived_at", _VOLUME_WINDOW).start.alias("window_start"),

@@ -1,32 +1,27 @@
 """Starting streaming queries: when they fire, where they keep state and how they write."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pulselake.session import default_settings, is_single_machine
-from pulselake.sources.partitioned import Partition, PartitionedTable
+from pulselake.session import default_settings
+from pulselake.sources.partitioned import Partition, PartitionedTable, as_read
+from pulselake.sources.revised import RevisedTable
 
 # Seconds between micro-batches, or DRAIN to process what has arrived and then stop.
 Interval = int | None
 DRAIN: Interval = None
 DEFAULT_INTERVAL: Interval = 120
 
+# State that is never evicted belongs on disk.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State that is never evicted belongs on disk, and one machine needs no more stores than it has cores."""
-    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
-    if is_single_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: Interval) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is DRAIN else {"processingTime": f"{interval} seconds"}
-    with default_settings(spark, _state_settings(spark)):
+    with default_settings(spark, {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -41,17 +36,9 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def append_stream(rows: DataFrame, table: PartitionedTable, checkpoint: str, interval: Interval) -> StreamingQuery:
-    """Append through Spark's file sink, whose commit log shows readers each batch exactly once."""
-    writer = rows.writeStream.format("parquet").partitionBy(*table.partition_by).option("path", table.path)
-    return _start(rows.sparkSession, writer, checkpoint, interval)
-
-
-def upsert_stream(
-    rows: DataFrame, table: PartitionedTable, key: Sequence[str], checkpoint: str, interval: Interval
-) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate by upserting the rows that each batch changes."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch, key))
+def upsert_stream(rows: DataFrame, table: RevisedTable, checkpoint: str, interval: Interval) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregate by writing just the rows that each batch changes."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(partial(table.revise, layout=as_read))
     return _start(rows.sparkSession, writer, checkpoint, interval)
 
 
@@ -68,13 +55,11 @@ def append_once(
     key: Sequence[str],
     checkpoint: str,
     interval: Interval,
-    then: Callable[[set[Partition]], None] | None = None,
+    then: Callable[[int, DataFrame, set[Partition]], None] | None = None,
 ) -> StreamingQuery:
-    """Append each ``key`` once, however far apart its copies arrive; ``then`` gets each batch's days."""
+    """Append each ``key`` once, however far apart its copies arrive; ``then`` gets a batch's number, rows and days."""
 
-    def append(batch: DataFrame, _batch_id: int) -> None:
-        days = table.append_unseen(batch, key)
-        if then:
-            then(days)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append_unseen(batch, key, then and partial(then, batch_id))
 
     return for_each_batch(rows, append, checkpoint, interval)

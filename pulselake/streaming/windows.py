@@ -1,7 +1,7 @@
 """Live health messages over stretches of event time: sliding windows, wear sessions and workouts.
 
-Each job stores every record once under ``state/``, in the day of its own time, and then rebuilds its
-result for the days that the batch can have changed.
+Each job stores every record once under ``state/``, in the day of its own time, and then revises just
+the rows of its result that the batch can have changed.
 """
 
 import datetime as dt
@@ -16,9 +16,12 @@ from pulselake.functions.sql import named, with_columns
 from pulselake.functions.times import duration_seconds, midnight, plus_seconds, time_slot
 from pulselake.operators.cleaning import add_date_parts
 from pulselake.operators.intervals import Rollup, aggregate_within
+from pulselake.operators.lookup import look_up
 from pulselake.operators.messages import parse_messages
 from pulselake.plans.lake import Lake
-from pulselake.sources.partitioned import Partition, PartitionedTable
+from pulselake.sources.partitioned import Partition, PartitionedTable, within_range
+from pulselake.sources.revised import RevisedTable
+from pulselake.sources.workspace import materialized
 from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_once, for_each_batch
 
 _WINDOW, _SLIDE = "15 minutes", "5 minutes"
@@ -38,10 +41,17 @@ def _stored_readings(lake: Lake, job: str) -> PartitionedTable:
     return lake.table(f"state/{job}/readings", f"record_id bigint, account_id bigint, date timestamp_ntz, {measures}")
 
 
-def heart_rate_windows(lake: Lake) -> PartitionedTable:
+def _around(stored: DataFrame, batch: DataFrame, margin: str) -> DataFrame:
+    """The stored readings in the batch's range of accounts and within ``margin`` of its range of times."""
+    near = within_range(stored, batch, "date", f"date - INTERVAL {margin}", f"date + INTERVAL {margin}")
+    return within_range(near, batch, "account_id")
+
+
+def heart_rate_windows(lake: Lake) -> RevisedTable:
     """Each account's figures for 15-minute windows that start every 5 minutes."""
     figures = "messages bigint, peak_bpm double, mean_mid_bpm double, active_kcal double"
-    return lake.table("live/heart_rate_windows", f"account_id bigint, window_start timestamp_ntz, {figures}")
+    columns = f"account_id bigint, window_start timestamp_ntz, {figures}"
+    return lake.revised("live/heart_rate_windows", columns, ["account_id", "window_start"])
 
 
 def slide_heart_rate(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -50,9 +60,9 @@ def slide_heart_rate(lake: Lake, records: DataFrame, interval: Interval = DEFAUL
     A day's last windows reach into the next day, so that day's first readings are stored with both.
     """
     job = "heart_rate_windows"
-    stored = _stored_readings(lake, job)
+    stored, result = _stored_readings(lake, job), heart_rate_windows(lake)
 
-    def rebuild(days: set[Partition]) -> None:
+    def rebuild(batch_id: int, batch: DataFrame, days: set[Partition]) -> None:
         window_start = F.window("date", _WINDOW, _SLIDE).start.alias("window_start")
         figures = named(
             messages="count(*)",
@@ -60,8 +70,9 @@ def slide_heart_rate(lake: Lake, records: DataFrame, interval: Interval = DEFAUL
             mean_mid_bpm=f"avg({heart_rate_midpoint()})",
             active_kcal=kj_to_kcal("sum(active_energy_kj)"),
         )
-        windows = stored.read(days).groupBy("account_id", window_start, *DAY_COLUMNS).agg(*figures)
-        heart_rate_windows(lake).replace(windows.where("day(window_start) = day"))
+        windows = _around(stored.read(days), batch, _WINDOW).groupBy("account_id", window_start, *DAY_COLUMNS)
+        changed = windows.agg(*figures).join(batch.select("account_id", window_start).distinct(), result.key, "semi")
+        result.revise(changed.where("day(window_start) = day"), batch_id)
 
     window_days = f"array_distinct(array(date(date), date(date - INTERVAL {_WINDOW} + INTERVAL {_SLIDE})))"
     readings = with_columns(_readings(records), window_day=f"explode({window_days})")
@@ -69,10 +80,10 @@ def slide_heart_rate(lake: Lake, records: DataFrame, interval: Interval = DEFAUL
     return append_once(by_window_day, stored, ["record_id", "day"], lake.checkpoint(job), interval, then=rebuild)
 
 
-def _daily_wear(lake: Lake) -> PartitionedTable:
-    """Wear sessions cut at midnight."""
-    span = "first_time timestamp_ntz, last_time timestamp_ntz"
-    return lake.table("live/daily_wear", f"account_id bigint, {span}, messages bigint, active_kj double")
+def _worn_slots(lake: Lake) -> RevisedTable:
+    """Wear sessions cut into slots as long as the session gap."""
+    span = "first_time timestamp_ntz, last_time timestamp_ntz, messages bigint, active_kj double"
+    return lake.revised("live/worn_slots", f"account_id bigint, slot bigint, {span}", ["account_id", "slot"])
 
 
 def _join_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
@@ -96,29 +107,30 @@ def track_wear(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTE
     job = "wear"
     stored = _stored_readings(lake, job)
 
-    def rebuild(days: set[Partition]) -> None:
-        keys = ["account_id", *DAY_COLUMNS]
-        slots = stored.read(days).groupBy(*keys, *named(slot=time_slot("date", _SESSION_GAP_SECONDS)))
-        spans = slots.agg(
+    def rebuild(batch_id: int, batch: DataFrame, days: set[Partition]) -> None:
+        slot = named(slot=f"bigint({time_slot('date', _SESSION_GAP_SECONDS)})")
+        nearby = _around(stored.read(days), batch, f"{_SESSION_GAP_SECONDS} seconds")
+        spans = nearby.groupBy("account_id", *slot, *DAY_COLUMNS).agg(
             *named(
                 first_time="min(date)", last_time="max(date)", messages="count(*)", active_kj="sum(active_energy_kj)"
             )
         )
-        _daily_wear(lake).replace(_join_spans(spans, keys))
+        changed = spans.join(batch.select("account_id", *slot).distinct(), ["account_id", "slot"], "semi")
+        _worn_slots(lake).revise(changed, batch_id)
 
     return append_once(_readings(records), stored, ["record_id"], lake.checkpoint(job), interval, then=rebuild)
 
 
 def wear_sessions(lake: Lake) -> DataFrame:
     """Each account's periods of wear, which a silence of more than 15 minutes ends."""
-    sessions = _join_spans(_daily_wear(lake).read(), ["account_id"])
+    sessions = _join_spans(_join_spans(_worn_slots(lake).read(), ["account_id", *DAY_COLUMNS]), ["account_id"])
     return with_columns(sessions, active_kcal=kj_to_kcal("active_kj")).drop("active_kj")
 
 
-def workout_heart_rates(lake: Lake) -> PartitionedTable:
+def workout_heart_rates(lake: Lake) -> RevisedTable:
     """One row per workout message of known length, with the heart rates sent while it lasted."""
     figures = "readings bigint, peak_bpm double, mean_bpm double"
-    return lake.table("live/workout_heart_rate", f"{_WORKOUT_COLUMNS}, {figures}")
+    return lake.revised("live/workout_heart_rate", f"{_WORKOUT_COLUMNS}, {figures}", ["record_id"])
 
 
 def join_workout_heart_rate(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -127,12 +139,20 @@ def join_workout_heart_rate(lake: Lake, records: DataFrame, interval: Interval =
     readings = _stored_readings(lake, job)
     workouts = lake.table(f"state/{job}/workouts", f"{_WORKOUT_COLUMNS}, end_time timestamp_ntz")
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        touched = readings.append_unseen(_readings(batch).where("heart_rate_max_bpm IS NOT NULL"), ["record_id"])
-        touched |= workouts.append_unseen(_timed_workouts(batch), ["record_id"])
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new_readings, new_workouts = _readings(batch).where("heart_rate_max_bpm IS NOT NULL"), _timed_workouts(batch)
+        touched = readings.append_unseen(new_readings, ["record_id"])
+        touched |= workouts.append_unseen(new_workouts, ["record_id"])
         reach = _workout_days_reaching(workouts, touched)
         covered = {day for day in readings.partitions() if any(first <= day <= last for first, last in reach.items())}
-        workout_heart_rates(lake).replace(_with_heart_rates(workouts.read(reach.keys()), readings.read(covered)))
+        times = new_readings.select("account_id", "date").union(new_workouts.select("account_id", "start"))
+        spans = times.groupBy("account_id").agg(*named(earliest="min(date)", latest="max(date)"))
+        met = look_up(
+            workouts.read(reach.keys()), spans, ["account_id"]
+        ).where("start <= latest AND end_time >= earliest")
+        with materialized(met.drop("earliest", "latest")) as changed:
+            during = within_range(readings.read(covered), changed, "date", "start", "end_time")
+            workout_heart_rates(lake).revise(_with_heart_rates(changed, during), batch_id)
 
     return for_each_batch(records, update, lake.checkpoint(job), interval)
 
@@ -162,3 +182,8 @@ def _with_heart_rates(workouts: DataFrame, readings: DataFrame) -> DataFrame:
     joined = aggregate_within(workouts, readings, rollups)
     rated = with_columns(joined, readings="coalesce(readings, 0)", mean_bpm="total_bpm / readings")
     return rated.drop("end_time", "total_bpm")
+
+
+def revised_tables(lake: Lake) -> list[RevisedTable]:
+    """The results that the jobs of this module keep."""
+    return [heart_rate_windows(lake), _worn_slots(lake), workout_heart_rates(lake)]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-TABLES = ("export_files", "health_readings", "workout_sessions", "stream_records", "object_events")
+TABLES = ("export_files", "health_readings", "workout_sessions", "stream_records", "object_events", "erasure_requests")
 TOLERANCE = 1e-9
 
 

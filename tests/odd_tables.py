@@ -161,4 +161,6 @@ def build(seed: int = 0) -> dict[InputTable, list[dict]]:
     random = Random(seed)
     files = _files(random)
     readings, sessions = _cleaned_rows(random, HEALTH, 1800), _cleaned_rows(random, WORKOUTS, 1000)
-    return dict(zip(INPUT_TABLES, [files, readings, sessions, _records(random), _events(random, files)]))
+    leaving = [files[0]["account_id"]] * 2 + [readings[0]["account_id"], -5]
+    requests = [{"account_id": account, "requested_at": files[0]["arrived_at"]} for account in leaving]
+    return dict(zip(INPUT_TABLES, [files, readings, sessions, _records(random), _events(random, files), requests]))

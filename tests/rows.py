@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import os
+import time
 from pathlib import Path
 from uuid import uuid4
 
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from pulselake.datasets import HEALTH, Dataset
 from pulselake.sources.tables import (
+    ERASURE_REQUESTS,
     EXPORT_FILES,
     HEALTH_READINGS,
     OBJECT_EVENTS,
@@ -21,7 +24,7 @@ from pulselake.sources.tables import (
     InputTable,
 )
 
-INPUT_TABLES = (EXPORT_FILES, HEALTH_READINGS, WORKOUT_SESSIONS, STREAM_RECORDS, OBJECT_EVENTS)
+INPUT_TABLES = (EXPORT_FILES, HEALTH_READINGS, WORKOUT_SESSIONS, STREAM_RECORDS, OBJECT_EVENTS, ERASURE_REQUESTS)
 DAY = dt.date(2025, 1, 30)
 
 
@@ -72,11 +75,12 @@ def table(spark: SparkSession, names: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(columns, from_arrow_schema(columns.schema, prefer_timestamp_ntz=True))
 
 
-def write_part(data_dir: Path, table: InputTable, rows: list[dict]) -> None:
-    """Add one more file to the table's folder, as a producer would."""
+def write_part(data_dir: Path, table: InputTable, rows: list[dict], days_old: int = 0) -> None:
+    """Add one more file to the table's folder, as a producer would, or a restore that keeps file times."""
     folder = data_dir / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), folder / f"{uuid4().hex}.parquet")
+    pq.write_table(_arrow(table, rows), file := folder / f"{uuid4().hex}.parquet")
+    os.utime(file, (time.time(), time.time() - days_old * 86_400))
 
 
 def values(rows: DataFrame, *expressions: str) -> list[tuple]:

@@ -88,8 +88,9 @@ def test_a_folder_reads_like_the_table(spark, tmp_path):
     files = read_export_folder(spark, str(tmp_path))
     assert files.dtypes == frame(spark, EXPORT_FILES, []).dtypes
     assert values(files, "account_id", "file_name", "content") == [
+        (None, name, f"é\r\n{name}"),
         (7, name, f"é\r\n7/{name}"),
         (8, earlier, f"é\r\n8/{earlier}"),
     ]
-    assert values(read_export_folder(spark, str(tmp_path), export_date=DAY), "account_id") == [(7,)]
+    assert values(read_export_folder(spark, str(tmp_path), export_date=DAY), "account_id") == [(None,), (7,)]
     assert values(read_export_folder(spark, str(tmp_path), account_id=5), "account_id") == [(5,), (7,), (8,)]

@@ -11,6 +11,8 @@ from pulselake.datasets import HEALTH, WORKOUTS
 from pulselake.plans.compaction import compact, file_inventory
 from pulselake.plans.loading import import_history
 from pulselake.plans.migration import migrate_zone
+from pulselake.plans.publishing import curate_days
+from pulselake.sources.partitioned import RowCountMismatch
 from pulselake.sources.tables import HEALTH_READINGS
 from tests.comparing import assert_same_rows
 from tests.rows import DAY, at, data_files, frame, reading, values
@@ -45,6 +47,14 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(fragmented):
     assert_same_rows(fragmented.read(), rows)
 
 
+@pytest.mark.parametrize("day", [None, DAY])
+def test_curating_after_a_stopped_compaction_erases_no_day(lake, fragmented, day):
+    with stopping_at(fragmented.path, losing="year=2025/month=1/day=30"):
+        compact(fragmented)
+    curate_days(lake, HEALTH, day, day)
+    assert lake.curated(HEALTH).read().where("day = 30").count() == 3
+
+
 def test_a_big_day_is_split_evenly_by_the_target_size(spark, lake):
     table = lake.table("big", "id bigint", ["part"])
     spark.range(0, 120_000, numPartitions=12).selectExpr("xxhash64(id) AS id", "1 AS part").write.parquet(
@@ -66,7 +76,7 @@ def test_files_of_mixed_types_end_in_the_declared_schema(lake, tmp_path):
     legacy = tmp_path / "legacy"
     write_legacy_file(legacy, "a.parquet", step_count=pa.array([10]), max_heart_rate_bpm=pa.array([150]))
     write_legacy_file(legacy, "b.parquet", max_heart_rate_bpm=pa.array([150.5]), step_count=pa.array([20.0]))
-    write_legacy_file(legacy, "c.parquet", step_count=pa.nulls(1), unused=pa.array(["x"]))
+    write_legacy_file(legacy, "no suffix [1]", step_count=pa.nulls(1), unused=pa.array(["x"]))
     migrate_zone(lake, WORKOUTS, str(legacy), account_id=9)
     main(["migrate", "--root", lake.root, "--dataset", "workouts", "--legacy", str(legacy), "--account", "9"])
     migrated = lake.spark.read.parquet(lake.cleaned(WORKOUTS).path)
@@ -83,3 +93,12 @@ def test_a_value_that_would_change_fails_the_migration(lake, tmp_path):
     with pytest.raises(Exception, match="half_a_step.parquet"):
         migrate_zone(lake, WORKOUTS, str(tmp_path / "legacy"))
     assert not lake.cleaned(WORKOUTS).partitions()
+
+
+def test_a_failed_count_leaves_the_lake_unchanged(lake, fragmented, tmp_path):
+    write_legacy_file(tmp_path / "legacy", "misfiled.parquet", date=pa.array([at("2025-01-29")]))
+    files = data_files(fragmented.path)
+    with pytest.raises(RowCountMismatch):
+        migrate_zone(lake, HEALTH, str(tmp_path / "legacy"))
+    fragmented.recover()
+    assert data_files(fragmented.path) == files

@@ -73,7 +73,8 @@ def test_a_rewrite_that_stops_inside_the_overwrite_is_completed_once(table, rows
     table.append(rows("(1, 'a', 1), (2, 'b', 1)"))
     with stopping_at(table.path, losing="part=1"):
         table.upsert(rows("(2, 'B', 1)"), ["id"])
-    assert table.read().isEmpty()
+    assert values(table.read(), "name") == values(table.read({(1,)}), "name") == [("B",), ("a",)]
+    assert table.read({(2,)}).isEmpty()
 
     table.append(rows("(3, 'c', 1)"))
     table.recover()

@@ -3,14 +3,14 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from pulselake.datasets import HEALTH
 from pulselake.operators.cleaning import clean_exports
 from pulselake.operators.curation import curate_health, curate_workouts, select_days
 from pulselake.operators.exports import inspect_files, latest_versions, named_like, well_formed
 from pulselake.operators.messages import check_records, parse_messages
-from pulselake.plans.loading import import_history
+from pulselake.plans.loading import import_history, merge_exports
 from pulselake.queries.index import all_jobs
 from pulselake.sources.tables import EXPORT_FILES, HEALTH_READINGS, STREAM_RECORDS, WORKOUT_SESSIONS
 from tests.rows import DAY, frame, reading
@@ -37,6 +37,19 @@ def test_cleaning_cuts_each_file_once_and_never_shuffles(spark, odd_dir, plan):
     assert "StringStartsWith(file_name,HealthAutoExport-)" in cleaning
 
 
+def test_a_merge_cuts_each_file_once_and_never_shuffles_its_content(spark, lake, odd_dir, plan, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    merge_exports(lake, HEALTH, EXPORT_FILES.read(spark, odd_dir))
+    [parsing] = [written for written in plans if "content#" in written]
+    assert shuffles(parsing) == 0 and parsing.count("array_remove(split(") == 1
+
+
 def test_a_message_is_parsed_once_however_it_is_filtered(spark, odd_dir, plan):
     records = STREAM_RECORDS.read(spark, odd_dir)
     fast_beats = parse_messages(records, HEALTH).where("heart_rate_max_bpm > 0")

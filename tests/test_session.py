@@ -1,5 +1,6 @@
 """The library's own defaults never override a session's settings, and never outlast a job."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,16 @@ def test_defaults_fill_only_open_settings_and_go_even_after_a_failure(spark):
     assert (spark.conf.get(CHOSEN), spark.conf.get(LEFT_OPEN, None)) == ("8", None)
 
 
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(default_settings(spark, {LEFT_OPEN: "5"}))
+    first.close()
+    assert spark.conf.get(LEFT_OPEN) == "5"
+    second.close()
+    assert spark.conf.get(LEFT_OPEN, None) is None
+
+
 def test_a_stream_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark, lake, odd_dir):
     settings = spark.conf.getAll
     track_latest_heart_rate(lake, STREAM_RECORDS.stream(spark, odd_dir), DRAIN).awaitTermination()

@@ -82,7 +82,7 @@ def test_batches_restarts_and_replays_dont_matter(spark, lake, odd_dir, tmp_path
 
     write_part(tmp_path, source, rows[: len(rows) // 2])
     drain()
-    write_part(tmp_path, source, rows[len(rows) // 2 : -3])
+    write_part(tmp_path, source, rows[len(rows) // 2 : -3], days_old=30)
     drain()
     forget_last_commit(lake)
     write_part(tmp_path, source, rows[-3:])
@@ -142,6 +142,26 @@ def test_a_stop_between_storing_and_rebuilding_is_made_up_for(lake, send):
     assert values(windows.heart_rate_windows(lake).read(), "messages") == [(2,)] * 3
 
 
+@pytest.mark.parametrize("stored", [60, 600])
+def test_one_message_writes_three_windows_however_large_its_day(lake, send, stored):
+    send(windows.slide_heart_rate, *(beat(f"2025-01-30 {n // 30:02}:{n % 30 * 2:02}") for n in range(stored)))
+    send(windows.slide_heart_rate, beat("2025-01-30 01:01", 99))
+    table = windows.heart_rate_windows(lake)
+    assert values(table.log.read().where("revision = 1"), "peak_bpm") == [(99,)] * 3
+    current = table.read().toArrow()
+    table.fold()
+    assert_same_rows(table.log.read().drop("revision"), current)
+
+
+def test_turning_on_routing_hides_no_record(lake, send):
+    send(landing.land_records, beat("2025-01-30"), {"kind": "other"})
+    send(landing.land_records, {"kind": "other"})
+    forget_last_commit(lake)
+    send(landing.route_records, beat("2025-01-31"))
+    routes = values(landing.routed_records(lake), "record_id", "route")
+    assert routes == [(0, "data"), (1, "data"), (2, "errors"), (3, "data")]
+
+
 def test_the_catalog_follows_each_load(spark, lake, database, tmp_path):
     for version, day in enumerate((29, 30)):
         write_part(tmp_path, EXPORT_FILES, [upload(version, f"2025-01-{day}")])

@@ -1,12 +1,14 @@
 """The workflow from uploads to catalog tables, and the command line over it. All files are made up."""
 
 import datetime as dt
+import os
 from pathlib import Path
 
 import pytest
 
 from pulselake.cli import main
 from pulselake.datasets import HEALTH, WORKOUTS
+from pulselake.plans.loading import rejected_versions
 from pulselake.plans.workflow import StageFailed, run_exports, summarize_days, summarize_run
 from pulselake.queries.index import all_jobs
 from pulselake.sources.tables import EXPORT_FILES
@@ -81,6 +83,37 @@ def test_commands_take_a_folder_of_files_to_the_catalog(lake, database, capsys):
     assert values(summarize_days(lake, database)) == ALL_DAYS
 
 
+def test_watching_sees_corrections_and_judges_every_file(lake, database):
+    def put(folder, content):
+        Path(lake.raw, folder).mkdir(parents=True, exist_ok=True)
+        Path(lake.raw, folder, HEALTH.file_name(DAY)).write_text(content)
+
+    for folder in ("7/2025/01", "8/2025/01", "some one", ""):
+        put(folder, upload(1, "2025-01-30,100")["content"])
+    put("9", "")
+    main(watch := ["watch", "--root", lake.root, "--database", database, "--drain"])
+    put("7/2025/01", upload(1, "2025-01-30,999")["content"])
+    put("6", upload(1, "2025-01-30,6")["content"])
+    os.utime(Path(lake.raw, "6", HEALTH.file_name(DAY)), (0, 86_400))
+    main(watch)
+    assert values(lake.cleaned(HEALTH).read(), "account_id", "dietary_energy_kj") == [(6, 6), (7, 999), (8, 100)]
+    assert values(
+        rejected_versions(lake, HEALTH), "account_id", "status"
+    ) == [(None, "no_account")] * 2 + [(9, "empty")]
+
+
+@pytest.mark.usefixtures("raw_folder")
+def test_appended_runs_can_be_queried_from_the_folders_alone(lake, database, capsys):
+    query = ["sql", "--root", lake.root, "--database", f"{database}_reader"]
+    with pytest.raises(FileNotFoundError):
+        main([*query, "SELECT 1"])
+    for _ in range(2):
+        main(["run", "--root", lake.root, "--database", database, "--date", str(DAY), "--mode", "append"])
+    capsys.readouterr()
+    main([*query, "SELECT (SELECT count(*) FROM healthdata) AS readings, count(*) AS summaries FROM workouts"])
+    assert capsys.readouterr().out == "readings,summaries\n3,4\n"
+
+
 def test_the_land_command_drains_the_stream(lake, odd_dir):
     main(["land", "--root", lake.root, "--tables", odd_dir, "--route-errors", "--drain"])
     assert values(routed_records(lake).select("route").distinct()) == [("data",), ("errors",)]
