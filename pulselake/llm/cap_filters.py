@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 
-_SKETCH_BITS = 64
+_SKETCH_BITS = 128
 _LEAST_WIDTH = 48
 _MOST_WORDS = 2048
 _CAPS_PER_CODE = 2
@@ -81,8 +81,8 @@ class CapFilters:
         return rows[order], caps[order]
 
     def sketches(self, units: np.ndarray) -> np.ndarray:
-        """On which side of 64 random planes each row lies, as the bits of a long."""
-        return np.packbits(units @ self._planes > 0).view(np.int64)
+        """On which side of 128 random planes each row lies, as the bits of two longs."""
+        return np.packbits(units @ self._planes > 0, axis=1).view(np.int64)
 
 
 def sketch_distance(cosine: float, miss: float) -> int:

@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: list each vector's spherical caps, join on the caps, verify by cosine.
 
 Caps shrink as the table grows, so that one holds about ``CAP_ROWS`` unrelated vectors at any size. The join
-first moves only ids and 64-bit sketches; a vector itself travels only to caps where a sketch comes close.
+first moves only ids and 128-bit sketches; a vector itself travels only to caps where a sketch comes close.
 
 Groups of copies may be huge. Equal vectors are one node from the start. In a crowded cap, the vectors within
 half the angle of one pivot are a *clique*: all their pairs link, and are counted without being compared. The
@@ -31,7 +31,7 @@ CAP_ROWS = 32
 BLOCK_ROWS = 256
 
 _TILE = ["cap", "low", "high"]
-_DECODED = "node long, scaled array<double>, norm double, sketch long, caps array<long>"
+_DECODED = "node long, scaled array<double>, norm double, sketch struct<a: long, b: long>, caps array<long>"
 _MEMBERS = "cap long, low long, high long, block long, node long, clique long"
 _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
 _DECODE_ROWS = 1024
@@ -102,7 +102,8 @@ def _decoded(nodes: DataFrame, min_cosine: float, miss: float, seed: int) -> Dat
                     owners, caps = own.caps(scaled / norms[:, None])
                     caps = lists_by_row(owners, caps * len(filters) + number, len(part))
                     lists = pa.FixedSizeListArray.from_arrays(scaled.ravel(), length)
-                    yield part["node"], lists, norms, own.sketches(scaled), caps
+                    sketches = pa.StructArray.from_arrays(list(own.sketches(scaled).T), ["a", "b"])
+                    yield part["node"], lists, norms, sketches, caps
 
     return map_batches(nodes.select("node", "vector"), decode, _DECODED)
 
@@ -148,10 +149,10 @@ def _tiled(decoded: DataFrame, cliques: DataFrame, crowded: DataFrame, block_row
 
 def _screen(max_bits: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
     """The members of tiles whose sketch is close to that of one they must be compared with."""
-    low, high, blocks, cliques, sketches = numbers(batch, "low", "high", "block", "clique", "sketch")
-    wanted = np.zeros(len(batch), bool)
+    low, high, blocks, cliques = numbers(batch, "low", "high", "block", "clique")
+    halves, wanted = [half.to_numpy().view(np.uint64) for half in batch["sketch"].flatten()], np.zeros(len(batch), bool)
     for left, right in pairs_within(bounds):
-        close = np.bitwise_count((sketches[left] ^ sketches[right]).view(np.uint64)) <= max_bits
+        close = sum(np.bitwise_count(half[left] ^ half[right]) for half in halves) <= max_bits
         left, right = left[close], right[close]
         due = (cliques[left] != cliques[right]) & ((blocks[left] != blocks[right]) | (low[left] == high[left]))
         wanted[left[due]] = wanted[right[due]] = True
