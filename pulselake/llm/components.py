@@ -4,14 +4,14 @@ The large-star and small-star steps of Kiveris et al., "Connected Components in
 alternate until every component is a star. The small-star step also merges whatever else meets in its batch.
 """
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pulselake.functions.sql import named, with_columns
-from pulselake.llm.batches import Columns, map_groups, numbers
+from pulselake.llm.batches import Columns, map_batches, map_groups, numbers
 from pulselake.operators.lookup import look_up
 from pulselake.sources.workspace import Store
 
@@ -36,11 +36,12 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 def component_roots(links: DataFrame, store: Store) -> DataFrame:
     """For each node of ``links(node, parent)`` that reaches a lesser one, the least of them as ``parent``.
 
-    Direction, repeats and loops don't matter. A hub's links meet it only in a join that Spark can split.
+    Direction, repeats and loops don't matter. Links are contracted before they are shuffled, so a hub has one
+    parent for each batch at most, and meets its children only in a join that Spark can split.
     """
-    links = links.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
+    links = map_batches(links.select("node", "parent"), partial(map, _contract), LINKS)
     while True:
-        links = store(map_groups(links, ["node"], _contract, LINKS))
+        links = store(map_groups(links, ["node"], lambda batch, _: [_contract(batch)], LINKS))
         if _only_stars(links):
             return links
         above = links.groupBy("node").agg(*named(grandparent="min(parent)")).withColumnRenamed("node", "parent")
@@ -54,8 +55,8 @@ def least_in_component(nodes: DataFrame, links: DataFrame, value: str, store: St
     return look_up(rooted.drop(value), least, ["parent"]).drop("parent")
 
 
-def _contract(batch: pa.RecordBatch, _bounds: np.ndarray) -> Iterator[Columns]:
-    yield spanning_stars(*numbers(batch, "node", "parent"))
+def _contract(batch: pa.RecordBatch) -> Columns:
+    return spanning_stars(*numbers(batch, "node", "parent"))
 
 
 def _only_stars(links: DataFrame) -> bool:
