@@ -13,9 +13,20 @@ from pulselake.functions.times import parse_event_time
 MESSAGE_KEY = ("account_id", "digest")
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+_NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 _UNICODE_ESCAPE = literal(r"\u")
 _BLANK = r"[ \t\r\n]*+"
 
+# A name before an array or object, a name far longer than any field's, or else any other string, as group 1.
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_UNUSED_NAME_OR_STRING = "|".join(
+    [
+        rf'"{_CHARACTER}*+"(?={_BLANK}:{_BLANK}[\[{{])',
+        rf'"{_CHARACTER}{{1000,}}+"(?={_BLANK}:)',
+        r'"((?s:[^"\\]|\\.)*+)"?',
+    ]
+)
+
 # A string field also takes the text of a number or an object. That is never a time, but could pass
 # for a name, so free texts are parsed as variants, which keep their JSON type.
 _PARSED_AS = {
@@ -27,15 +38,20 @@ _PARSED_AS = {
 }
 
 
-def _parse_sealed(*fields: str) -> str:
+def _parse_sealed(*fields: str, unlimited: bool = False) -> str:
     """``value`` parsed as the first of two ``items``, the second being a seal made from it.
 
     Spark's parser stops after the first object and overlooks what follows. With anything after the
     object, though, the seal no longer comes out as the second and last item.
+
+    ``unlimited`` lifts the parser's limits on depth and length. Names that can't be a field's are emptied
+    first: no option lifts the limit on them, and a deep value under a field's name would be read by recursion.
     """
-    sealed = """concat('{"items":[', value, ',{"_seal":', string(hash(value)), '}]}')"""
+    text = f"""regexp_replace(value, {literal(_UNUSED_NAME_OR_STRING)}, '"$1"')""" if unlimited else "value"
+    options = _JSON_OPTIONS | _NO_LIMITS if unlimited else _JSON_OPTIONS
+    sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":', string(hash(value)), '}}]}}')"""
     schema = f"items array<struct<{', '.join(['_seal: int', *fields])}>>, flawed string"
-    return f"from_json({sealed}, '{schema}', map({literals(chain(*_JSON_OPTIONS.items()))}))"
+    return f"from_json({sealed}, '{schema}', map({literals(chain(*options.items()))}))"
 
 
 def _is_sealed(items: str) -> str:
@@ -44,12 +60,14 @@ def _is_sealed(items: str) -> str:
 
 def _with_payload(records: DataFrame, fields: list[Field]) -> DataFrame:
     """Add ``payload``, a struct of ``kind`` and the fields; null unless ``value`` is one JSON object."""
-    declared = (f"{field.name}: {_PARSED_AS[field.kind]}" for field in fields)
-    parsed = with_columns(records, parsed=_parse_sealed("kind: string", *declared))
-    # Spark reads on after a flaw within a field, be it a wrong type or broken syntax. The few records
-    # with one are parsed again without fields, which only broken syntax can fail.
-    is_valid = f"{_is_sealed('parsed.items')} AND (parsed.flawed IS NULL OR {_is_sealed(f'{_parse_sealed()}.items')})"
-    return computed_once(parsed, payload=f"if({is_valid}, get(parsed.items, 0), NULL)").drop("parsed")
+    declared = ["kind: string", *(f"{field.name}: {_PARSED_AS[field.kind]}" for field in fields)]
+    parsed = with_columns(records, parsed=_parse_sealed(*declared))
+    # A flaw may be a wrong type, a limit of the parser or broken syntax. The few records with one are
+    # parsed again without fields or limits, which only broken syntax can fail, and then for their fields.
+    syntax, content = (f"{_parse_sealed(*wanted, unlimited=True)}.items" for wanted in ([], declared))
+    payload = f"""CASE WHEN {_is_sealed("parsed.items")} AND parsed.flawed IS NULL THEN get(parsed.items, 0)
+                       WHEN {_is_sealed(syntax)} THEN get({content}, 0) END"""
+    return computed_once(parsed, payload=payload).drop("parsed")
 
 
 def _value(field: Field) -> str:

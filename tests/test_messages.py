@@ -98,6 +98,26 @@ def test_a_field_of_the_wrong_type_is_null_and_spoils_no_other(spark):
     assert values(messages, "heart_rate_max_bpm", "heart_rate_min_bpm") == [(None, 50)] * len(payloads)
 
 
+def test_no_depth_or_length_makes_a_valid_message_fail(spark):
+    deep, long_name = "[" * 100_000 + "]" * 100_000, "n" * 60_000
+    workout = '{{{},"kind":"workout","start":"2025-01-30","duration":"a\\":[b","distance_km":5}}'.format
+    valid = [
+        f'"app":{deep}',
+        f'"workout_type":{deep}',
+        '"app":' + '{"a":' * 1_100 + "1" + "}" * 1_100,
+        f'"step_count":{"9" * 1_200}',
+        f'"workout_type":0.{"9" * 1_200}',
+        f'"{long_name}" : 1',
+        f'"app":{{"{long_name}":"x"}}',
+    ]
+    broken = [f'"app":{deep[:-1]}', f'"app":[{deep},]', f'"app":0{"9" * 1_200}', f'"{long_name}\\q":1', '"a\tb":[]']
+    records = frame(spark, STREAM_RECORDS, [record(*case) for case in enumerate(map(workout, valid + broken))])
+    reasons = [None] * len(valid) + ["not_object"] * len(broken)
+    assert values(check_records(records), "record_id", "reason") == list(enumerate(reasons))
+    fields = values(parse_messages(records, WORKOUTS), "workout_type", "step_count", "duration", "distance_km")
+    assert fields == [(None, None, 'a":[b', 5)] * len(valid)
+
+
 def test_workout_texts_must_be_strings_and_steps_whole(spark):
     base = {"kind": "workout", "start": "2025-01-30T07:00 +0900"}
     records = [

@@ -54,8 +54,9 @@ def test_a_message_is_parsed_once_however_it_is_filtered(spark, odd_dir, plan):
     records = STREAM_RECORDS.read(spark, odd_dir)
     fast_beats = parse_messages(records, HEALTH).where("heart_rate_max_bpm > 0")
     for parsing in map(plan, (fast_beats, check_records(records).where("reason IS NULL"))):
-        rechecks_of_flawed_records = parsing.count(".flawed) OR (slice(from_json(")
-        assert (parsing.count("from_json("), rechecks_of_flawed_records) == (2, 1)
+        [for_flawed_records] = re.findall(r"isnull\(parsed#\d+\.flawed\)\) THEN .*? WHEN (.*) END", parsing)
+        assert (parsing.count("from_json("), for_flawed_records.count("from_json(")) == (3, 2)
+        assert "EvalPython" not in parsing
 
 
 def test_curation_shuffles_only_partial_workout_summaries(spark, odd_dir, plan):
