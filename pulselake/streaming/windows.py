@@ -5,6 +5,7 @@ the rows of its result that the batch can have changed.
 """
 
 import datetime as dt
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pulselake.datasets import DAY_COLUMNS, HEALTH, WORKOUTS
 from pulselake.functions.measures import heart_rate_midpoint, kj_to_kcal
 from pulselake.functions.sql import named, with_columns
-from pulselake.functions.times import duration_seconds, midnight, plus_seconds, time_slot
+from pulselake.functions.times import duration_seconds, plus_seconds, time_slot
 from pulselake.operators.cleaning import add_date_parts
 from pulselake.operators.intervals import Rollup, aggregate_within
 from pulselake.operators.lookup import look_up
 from pulselake.operators.messages import parse_messages
 from pulselake.plans.lake import Lake
-from pulselake.sources.partitioned import Partition, PartitionedTable, within_range
+from pulselake.sources.partitioned import Partition, PartitionedTable, day_partition, within_range
 from pulselake.sources.revised import RevisedTable
 from pulselake.sources.workspace import materialized
 from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_once, for_each_batch
@@ -30,6 +31,9 @@ _SESSION_GAP_SECONDS = 15 * 60
 _READING_MEASURES = ("heart_rate_max_bpm", "heart_rate_min_bpm", "active_energy_kj")
 _WORKOUT_COLUMNS = "record_id bigint, account_id bigint, workout_type string, start timestamp_ntz"
 
+# A workout is stored in the day of its start, or in this partition if it lasts beyond the next day.
+_MANY_DAYS: Partition = (None, None, None)
+
 
 def _readings(records: DataFrame) -> DataFrame:
     messages = parse_messages(records, HEALTH).select("record_id", "account_id", "date", *_READING_MEASURES)
@@ -141,17 +145,13 @@ def join_workout_heart_rate(lake: Lake, records: DataFrame, interval: Interval =
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new_readings, new_workouts = _readings(batch).where("heart_rate_max_bpm IS NOT NULL"), _timed_workouts(batch)
-        touched = readings.append_unseen(new_readings, ["record_id"])
-        touched |= workouts.append_unseen(new_workouts, ["record_id"])
-        reach = _workout_days_reaching(workouts, touched)
-        covered = {day for day in readings.partitions() if any(first <= day <= last for first, last in reach.items())}
+        reaching = _partitions_reaching(readings.append_unseen(new_readings, ["record_id"]))
+        reaching |= workouts.append_unseen(new_workouts, ["record_id"])
         times = new_readings.select("account_id", "date").union(new_workouts.select("account_id", "start"))
         spans = times.groupBy("account_id").agg(*named(earliest="min(date)", latest="max(date)"))
-        met = look_up(
-            workouts.read(reach.keys()), spans, ["account_id"]
-        ).where("start <= latest AND end_time >= earliest")
-        with materialized(met.drop("earliest", "latest")) as changed:
-            during = within_range(readings.read(covered), changed, "date", "start", "end_time")
+        met = look_up(workouts.read(reaching), spans, ["account_id"]).where("start <= latest AND end_time >= earliest")
+        with materialized(add_date_parts(met.drop("earliest", "latest"), "start")) as changed:
+            during = within_range(readings.read(_days_during(readings, changed)), changed, "date", "start", "end_time")
             workout_heart_rates(lake).revise(_with_heart_rates(changed, during), batch_id)
 
     return for_each_batch(records, update, lake.checkpoint(job), interval)
@@ -160,17 +160,26 @@ def join_workout_heart_rate(lake: Lake, records: DataFrame, interval: Interval =
 def _timed_workouts(records: DataFrame) -> DataFrame:
     end = named(end_time=plus_seconds("start", duration_seconds("duration")))
     workouts = parse_messages(records, WORKOUTS).select("record_id", "account_id", "workout_type", "start", *end)
-    return add_date_parts(workouts.where("end_time IS NOT NULL"), "start")
-
-
-def _workout_days_reaching(workouts: PartitionedTable, days: set[Partition]) -> dict[Partition, Partition]:
-    """The days whose workouts last into one of ``days``, each with the day on which the last of them ends."""
-    if not days:
-        return {}
-    recent = workouts.read().where(f"end_time >= {midnight(dt.date(*min(days)))}")
-    ends = recent.groupBy(*DAY_COLUMNS).agg(F.expr("max(struct(year(end_time), month(end_time), day(end_time)))"))
-    spans = ((tuple(row[:3]), tuple(row[3])) for row in ends.collect())
-    return {first: last for first, last in spans if any(first <= day <= last for day in days)}
+    stored_day = "if(datediff(end_time, start) > 1, NULL, start)"
+    timed = with_columns(workouts.where("end_time IS NOT NULL"), stored_day=stored_day)
+    return add_date_parts(timed, "stored_day").drop("stored_day")
+
+
+def _partitions_reaching(days: set[Partition]) -> set[Partition]:
+    """The partitions that can hold a workout which lasts into one of ``days``."""
+    eves = {day_partition(dt.date(*day) - dt.timedelta(days=1)) for day in days if dt.date(*day) > dt.date.min}
+    return days | eves | {_MANY_DAYS}
+
+
+def _days_during(readings: PartitionedTable, workouts: DataFrame) -> set[Partition]:
+    """The stored days that ``workouts`` overlap. Only the folder that holds both ends of a span is listed."""
+    ends = workouts.groupBy(*DAY_COLUMNS).agg(F.expr("max(struct(year(end_time), month(end_time), day(end_time)))"))
+    days = set()
+    for *first, last in ends.collect():
+        shared = takewhile(lambda level: level[1] == level[2], zip(DAY_COLUMNS, first, last))
+        listed = readings.partitions(**{name: value for name, value, _ in shared})
+        days |= {day for day in listed if tuple(first) <= day <= tuple(last)}
+    return days
 
 
 def _with_heart_rates(workouts: DataFrame, readings: DataFrame) -> DataFrame:

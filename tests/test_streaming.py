@@ -134,6 +134,20 @@ def test_a_reading_updates_a_workout_that_started_days_before(lake, send):
     assert values(windows.workout_heart_rates(lake).read(), "readings", "peak_bpm", "mean_bpm") == [(2, 120, 110)]
 
 
+def test_a_reading_after_midnight_finds_its_workout_without_opening_other_days(lake, send):
+    job = windows.join_workout_heart_rate
+    starts = ("2024-06-01 08:00", "2024-12-31 23:30")
+    send(job, *({"kind": "workout", "start": start, "duration": "1:00:00"} for start in starts), beat(starts[0], 90))
+    # The old day's files get made-up junk, so that opening one would fail the batch.
+    old_files = list(Path(lake.root, "state").glob("**/month=6/day=1/*.parquet"))
+    for file in old_files:
+        file.write_text("junk")
+    send(job, beat("2025-01-01 00:10", 130))
+    assert len(old_files) == 2
+    rates = values(windows.workout_heart_rates(lake).read(), "start", "readings", "peak_bpm")
+    assert rates == [(at(starts[0]), 1, 90), (at(starts[1]), 1, 130)]
+
+
 def test_a_stop_between_storing_and_rebuilding_is_made_up_for(lake, send):
     send(windows.slide_heart_rate, beat("2025-01-30 12:00"))
     with stopping_at(windows.heart_rate_windows(lake).path, losing="year=2025/month=1/day=30"):
