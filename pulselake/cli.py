@@ -118,7 +118,7 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _fold(args: argparse.Namespace) -> None:
-    """Drop the outdated revisions of the live tables. Their streams must be stopped."""
+    """Fold the older revisions of the live tables away. Their streams must be stopped."""
     lake = _lake(args)
     for table in (*revised_tables(lake), ingest_volume(lake), latest_heart_rates(lake), live_workout_summary(lake)):
         table.fold()

@@ -49,10 +49,11 @@ _SUMMARY_COLUMNS = {
     "quantidade_no_dia": "count(*)",
 }
 _TOTALS = ("duracao_min", "energia_ativa_kcal", "quantidade_de_passos", "distancia_km")
-_MEANS = ("intensidade_kcal_hr_kg", "batimento_maximo_bpm", "batimento_medio_bpm")
 _INTEGERS = ("quantidade_de_passos", "quantidade_no_dia")
 
 SUMMARY_KEY = ("tipo_de_exercicio", *DAY_COLUMNS)
+SUMMARY_FIGURES = tuple(_SUMMARY_COLUMNS)
+SUMMARY_MEANS = ("intensidade_kcal_hr_kg", "batimento_maximo_bpm", "batimento_medio_bpm")
 
 # What the files of each curated dataset hold.
 CURATED_SCHEMAS = {
@@ -118,7 +119,7 @@ def workout_totals(cleaned: DataFrame) -> DataFrame:
 
 def workout_means(cleaned: DataFrame) -> DataFrame:
     """Unrounded plain means for each day and type. The maximum heart rate is averaged too."""
-    return _aggregate_workouts(cleaned, _MEANS)
+    return _aggregate_workouts(cleaned, SUMMARY_MEANS)
 
 
 def workout_counts(cleaned: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def curate_workouts(cleaned: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     Totals, means and count come from one aggregation. Each task reduces its own rows first, so a
     dominant type or day costs the shuffle no more than any other.
     """
-    return round_numeric(_aggregate_workouts(cleaned, list(_SUMMARY_COLUMNS), per))
+    return round_numeric(_aggregate_workouts(cleaned, SUMMARY_FIGURES, per))
 
 
 def curate(cleaned: DataFrame, dataset: Dataset) -> DataFrame:

@@ -1,19 +1,19 @@
 """The folders of a lake."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.datasets import DATASETS, DAY_COLUMNS, Dataset
 from pulselake.operators.curation import CURATED_SCHEMAS
 from pulselake.operators.exports import VERDICT_SCHEMA
 from pulselake.sources.export_index import ExportIndex
 from pulselake.sources.partitioned import PartitionedTable
-from pulselake.sources.revised import RevisedTable
+from pulselake.sources.revised import RevisedTable, SummedTable, Total
 from pulselake.sources.workspace import new_folder
 
 Result = TypeVar("Result")
@@ -62,6 +62,18 @@ class Lake:
         """A dataset whose rows a stream revises."""
         return RevisedTable(self.table(folder, f"{columns}, revision bigint", partition_by), key)
 
+    def summed(
+        self,
+        folder: str,
+        key_types: Mapping[str, str],
+        totals: Mapping[str, Total],
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> SummedTable:
+        """An aggregate by day, to which a stream adds."""
+        types = {**key_types, **{name: total.type for name, total in totals.items()}, "revision": "bigint"}
+        log = self.table(folder, ", ".join(map(" ".join, types.items())))
+        return SummedTable(log, list(key_types), totals, finish)
+
     def report(self, name: str) -> str:
         """The folder of an unpartitioned result table."""
         return f"{self.root}/reports/{name}"

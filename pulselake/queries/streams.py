@@ -42,7 +42,7 @@ def match_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn storage notifications into load triggers: each new object in the raw zone fires once."""
     lake = Lake.empty(spark)
     arrivals.fire_triggers(lake, OBJECT_EVENTS.stream(spark, data_dir), DRAIN).awaitTermination()
-    return arrivals.load_triggers(lake).read().drop(*DAY_COLUMNS)
+    return arrivals.load_triggers(lake).read().drop(*DAY_COLUMNS, "minute")
 
 
 def _curate_on_arrival(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -82,7 +82,7 @@ def stream_curate_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn health messages straight into curated rows, dropping retries and redeliveries."""
     lake = Lake.empty(spark)
     curation.curate_health_messages(lake, STREAM_RECORDS.stream(spark, data_dir), DRAIN).awaitTermination()
-    return curation.live_health(lake).read().drop("digest")
+    return curation.live_health(lake).read().drop("digest", "minute")
 
 
 def stream_workout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def stream_sliding_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each account's heart rate and active energy in sliding 15-minute windows of event time."""
     lake = Lake.empty(spark)
     windows.slide_heart_rate(lake, STREAM_RECORDS.stream(spark, data_dir), DRAIN).awaitTermination()
-    return windows.heart_rate_windows(lake).read().drop(*DAY_COLUMNS)
+    return windows.heart_rate_windows(lake).read().drop(*DAY_COLUMNS, "midpoints")
 
 
 def stream_wear_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

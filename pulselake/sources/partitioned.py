@@ -51,10 +51,11 @@ def day_partition(day: dt.date) -> Partition:
 def within_range(rows: DataFrame, wanted: DataFrame, column: str, low: str = "", high: str = "") -> DataFrame:
     """The rows whose ``column`` lies between the least ``low`` and the greatest ``high`` of ``wanted``.
 
-    Both default to the same column. The bounds reach the Parquet scan, which skips what lies outside.
+    Both default to the same column. The Parquet scan skips row groups only by literal bounds, so they are
+    computed at once. It skips by integers and dates, but never by a ``timestamp_ntz``.
     """
-    bounds = (wanted.selectExpr(bound).scalar() for bound in (f"min({low or column})", f"max({high or column})"))
-    return rows.where(F.col(column).between(*bounds))
+    bounds = wanted.selectExpr(f"string(min({low or column}))", f"string(max({high or column}))").first()
+    return rows.where(F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)))
 
 
 class PartitionedTable:
@@ -64,7 +65,7 @@ class PartitionedTable:
         self, spark: SparkSession, path: str, columns: str, partition_by: Sequence[str] = DAY_COLUMNS
     ) -> None:
         self.spark = spark
-        self._storage = Storage(spark, path)
+        self._storage, self._columns = Storage(spark, path), columns
         self.path = self._storage.qualified(path)
         self.partition_by = tuple(partition_by)
         self.schema = ", ".join([columns, *(f"{name} int" for name in partition_by)])
@@ -129,8 +130,8 @@ class PartitionedTable:
         """Append the distinct rows whose ``key`` isn't stored, and return the partitions of all ``rows``.
 
         Rows with equal keys must be copies. They then share a partition, so only the partitions of
-        ``rows`` are searched, and repeating the call adds nothing. Put first a key column that grows with
-        time, such as a record id or the event time: Parquet statistics then skip most older files as well.
+        ``rows`` are searched, and repeating the call adds nothing. Put first an integer key that grows with
+        time, such as a record id or a time slot: Parquet statistics then skip most older files as well.
         ``then`` gets the distinct offered rows and their partitions once they are stored.
         """
         with materialized(rows.distinct(), self.spark) as offered:
@@ -150,6 +151,18 @@ class PartitionedTable:
         self.recover()
         self._overwrite(rows, partitions, layout)
 
+    def take_over(self, staging: str, partitions: Set[Partition] = frozenset()) -> None:
+        """Like ``replace``, for rows that the caller has just written to ``staging`` in this table's layout.
+
+        A partition that the table lacks is moved in, so its rows aren't written again.
+        """
+        staged = PartitionedTable(self.spark, staging, self._columns, self.partition_by)
+        arriving = staged.partitions()
+        if stored := {one for one in arriving | partitions if self._storage.exists(self._folder(one))}:
+            self.replace(staged.read(stored), stored, as_read)
+        for partition in arriving - stored:
+            self._storage.move(staged._folder(partition), self._folder(partition))
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with their ``key``, which must fix the partition."""
         self.recover()

@@ -1,10 +1,11 @@
 """Tables that a stream keeps current by appending only the rows that change."""
 
-from collections.abc import Sequence, Set
+from collections.abc import Callable, Mapping, Sequence, Set
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pulselake.functions.sql import with_columns
+from pulselake.functions.sql import named, with_columns
 from pulselake.sources.partitioned import Layout, Partition, PartitionedTable
 
 
@@ -13,6 +14,8 @@ class RevisedTable:
 
     def __init__(self, log: PartitionedTable, key: Sequence[str]) -> None:
         self.log, self.key, self.path = log, key, log.path
+        # With the partition columns among the keys, a reader's filter on them still prunes folders.
+        self._keys = list(dict.fromkeys([*key, *log.partition_by]))
 
     def revise(self, rows: DataFrame, revision: int, layout: Layout | None = None) -> None:
         """Put ``rows`` in place of those with their keys. Repeating a revision changes no result."""
@@ -20,16 +23,61 @@ class RevisedTable:
 
     def read(self, partitions: Set[Partition] | None = None) -> DataFrame:
         """The current row of each key."""
-        return self._latest(partitions).drop("revision")
+        return self._folded(partitions).drop("revision")
 
     def fold(self, partitions: Set[Partition] | None = None) -> None:
-        """Drop the outdated revisions of some partitions, by default all. Stop the table's stream first."""
+        """Fold the older revisions of some partitions away, by default all. Stop the table's stream first."""
         self.log.recover()
         if partitions := self.log.partitions() if partitions is None else partitions:
-            self.log.rewrite(self._latest(partitions), partitions)
+            self.log.rewrite(self._folded(partitions), partitions)
 
-    def _latest(self, partitions: Set[Partition] | None) -> DataFrame:
-        # With the partition columns among the keys, a reader's filter on them still prunes folders.
-        keys = ", ".join(dict.fromkeys([*self.key, *self.log.partition_by]))
-        age = f"row_number() OVER (PARTITION BY {keys} ORDER BY revision DESC)"
+    def _folded(self, partitions: Set[Partition] | None) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY revision DESC)"
         return with_columns(self.log.read(partitions), _age=age).where("_age = 1").drop("_age")
+
+
+class Total(NamedTuple):
+    """A column's ``share`` is an aggregate of input rows, and ``merged`` one of its shares, which stand as ``{}``."""
+
+    share: str
+    type: str = "double"
+    merged: str = "sum({})"
+
+
+class SummedTable(RevisedTable):
+    """An aggregate whose revisions each hold one batch's share, so that a batch needs no earlier rows.
+
+    Readers merge the shares, and ``finish`` derives whatever can't be merged, such as rounded figures.
+    """
+
+    def __init__(
+        self,
+        log: PartitionedTable,
+        key: Sequence[str],
+        totals: Mapping[str, Total],
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        super().__init__(log, key)
+        self._totals, self._finish = totals, finish
+
+    def revise(self, rows: DataFrame, revision: int, layout: Layout | None = None) -> None:
+        """Count more input ``rows`` towards their keys. If they may have been counted before, use ``restate``."""
+        self.log.append(self._shares(rows, revision), layout)
+
+    def restate(self, rows: DataFrame, revision: int) -> None:
+        """Count some partitions anew, from all their input ``rows``."""
+        self.log.replace(self._shares(rows, revision))
+
+    def read(self, partitions: Set[Partition] | None = None) -> DataFrame:
+        """The figures of each key over all revisions."""
+        totals = super().read(partitions)
+        return self._finish(totals) if self._finish else totals
+
+    def _shares(self, rows: DataFrame, revision: int) -> DataFrame:
+        shares = {name: f"CAST({total.share} AS {total.type})" for name, total in self._totals.items()}
+        return rows.groupBy(*self._keys).agg(*named(**shares, revision=f"{revision}L"))
+
+    def _folded(self, partitions: Set[Partition] | None) -> DataFrame:
+        shares = self.log.read(partitions)
+        merged = {name: total.merged.format(name) for name, total in self._totals.items()}
+        return shares.groupBy(*self._keys).agg(*named(**merged, revision="max(revision)")).select(shares.columns)

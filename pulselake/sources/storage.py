@@ -42,6 +42,12 @@ class Storage:
         finally:
             stream.close()
 
+    def move(self, source: str, target: str) -> None:
+        """Give a folder a new path, at which nothing may exist yet."""
+        self._files.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"{source} can't be moved to {target}")
+
     @contextmanager
     def marker(self, path: str) -> Iterator[None]:
         """Create a new marker file for the length of the block. It stays if the block fails."""

@@ -3,9 +3,9 @@
 All of them resume from their checkpoint without losing or doubling a row, and none drops a record
 for being late. That rules out watermarks, so what a job must remember is kept in one of two places:
 
-* in Spark's state store, when it is one entry per account or workout;
-* in Parquet partitioned by day, when it is one entry per reading or event. A micro-batch then reads
-  only the stretch of time that it touches.
+* in Spark's state store, when it is one entry per account;
+* in Parquet partitioned by day, when it is one entry per reading, workout or event. A micro-batch then
+  looks only at the days, and the range of ids or times, that it touches.
 
-Results are never rewritten: a batch appends a revision of just the rows that it changes.
+Results are never rewritten: a batch appends its share of an aggregate, or a revision of the rows that it changes.
 """

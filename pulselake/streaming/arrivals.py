@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.datasets import DATASETS, Dataset
 from pulselake.functions.sql import union_all, with_columns
+from pulselake.functions.times import time_slot
 from pulselake.operators.cleaning import add_date_parts
 from pulselake.operators.events import RAW_BUCKET, upload_events
 from pulselake.operators.exports import identify_exports, named_like
@@ -20,10 +21,11 @@ from pulselake.sources.partitioned import Partition, PartitionedTable, within_ra
 from pulselake.streaming.runner import DEFAULT_INTERVAL, DRAIN, Interval, append_once, for_each_batch
 
 _TRIGGER_COLUMNS = (
-    "event_id string, event_time timestamp_ntz, version_id bigint, object_key string, dataset string, export_date date"
+    "event_id string, event_time timestamp_ntz, version_id bigint, object_key string, dataset string, "
+    "export_date date, minute bigint"
 )
-# Copies of an event share their time, which narrows the search for them.
-_EVENT_KEY = ("event_time", "event_id")
+# Copies of an event share their minute, which narrows the search for them.
+_EVENT_KEY = ("minute", "event_id")
 
 
 def load_triggers(lake: Lake) -> PartitionedTable:
@@ -40,7 +42,7 @@ def _triggers(events: DataFrame, bucket: str) -> DataFrame:
     created = upload_events(events, bucket).selectExpr(
         "event_id", "event_time", "version_id", "detail.object.key AS object_key"
     )
-    files = with_columns(created, file_name="substring_index(object_key, '/', -1)")
+    files = with_columns(created, file_name="substring_index(object_key, '/', -1)", minute=time_slot("event_time", 60))
     return add_date_parts(identify_exports(files).drop("file_name"), "event_time")
 
 

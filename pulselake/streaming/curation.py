@@ -3,37 +3,73 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.datasets import HEALTH, WORKOUTS
-from pulselake.operators.curation import CURATED_SCHEMAS, SUMMARY_KEY, curate_health, curate_workouts
+from pulselake.datasets import DAY_COLUMNS, HEALTH, WORKOUTS
+from pulselake.functions.sql import with_columns
+from pulselake.functions.times import seconds_to_minutes, time_slot
+from pulselake.operators.cleaning import add_date_parts
+from pulselake.operators.curation import (
+    CURATED_SCHEMAS,
+    SUMMARY_FIGURES,
+    SUMMARY_MEANS,
+    curate_health,
+    project_workouts,
+    round_numeric,
+)
 from pulselake.operators.messages import MESSAGE_KEY, identified_messages
 from pulselake.plans.lake import Lake
 from pulselake.sources.partitioned import PartitionedTable
-from pulselake.sources.revised import RevisedTable
-from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_once, upsert_stream
+from pulselake.sources.revised import SummedTable, Total
+from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, add_up_once, append_once
+
+# The measures of a session that the summary sums, and their types.
+_SUMMED = {
+    "duracao_s": "bigint",
+    "energia_ativa_kcal": "double",
+    "quantidade_de_passos": "bigint",
+    "distancia_km": "double",
+} | dict.fromkeys(SUMMARY_MEANS, "double")
+
+_KEY = ("minute", *MESSAGE_KEY)
+
+
+def _with_minute(rows: DataFrame) -> DataFrame:
+    return with_columns(rows, minute=time_slot("data", 60))
 
 
 def live_health(lake: Lake) -> PartitionedTable:
-    """Curated health rows, each with the ``digest`` of its message."""
-    return lake.table("live/HealthData", f"{CURATED_SCHEMAS[HEALTH]}, digest binary")
+    """Curated health rows, each with its message's ``digest`` and the ``minute`` that narrows a search for it."""
+    return lake.table("live/HealthData", f"{CURATED_SCHEMAS[HEALTH]}, digest binary, minute bigint")
 
 
 def curate_health_messages(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Append one curated row per distinct health message. The table itself remembers what has been seen."""
     curated = curate_health(identified_messages(records, HEALTH), keep=MESSAGE_KEY)
-    return append_once(curated, live_health(lake), ["data", *MESSAGE_KEY], lake.checkpoint("health_messages"), interval)
+    return append_once(_with_minute(curated), live_health(lake), _KEY, lake.checkpoint("health_messages"), interval)
 
 
-def live_workout_summary(lake: Lake) -> RevisedTable:
+def live_workout_summary(lake: Lake) -> SummedTable:
     """Each account's curated summary for each day and workout type."""
-    return lake.revised(
-        "live/Workouts", f"account_id bigint, {CURATED_SCHEMAS[WORKOUTS]}", ["account_id", *SUMMARY_KEY]
-    )
+    sums = {name: Total(f"sum({name})", sql_type) for name, sql_type in _SUMMED.items()}
+    counts = {f"{name}_count": Total(f"count({name})", "bigint") for name in SUMMARY_MEANS}
+    totals = sums | counts | {"quantidade_no_dia": Total("count(*)", "bigint")}
+    key = {"account_id": "bigint", "tipo_de_exercicio": "string"}
+
+    def finish(days: DataFrame) -> DataFrame:
+        means = {name: f"try_divide({name}, {name}_count)" for name in SUMMARY_MEANS}
+        figures = with_columns(days, duracao_min=seconds_to_minutes("duracao_s"), **means)
+        return round_numeric(figures.select(*key, *SUMMARY_FIGURES, *DAY_COLUMNS))
+
+    return lake.summed("live/Workouts", key, totals, finish)
 
 
 def summarize_workout_messages(
     lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Add each distinct workout message to the summary of its own day, however late it comes."""
-    sessions = identified_messages(records, WORKOUTS).dropDuplicates(list(MESSAGE_KEY))
-    summary = curate_workouts(sessions, per=["account_id"])
-    return upsert_stream(summary, live_workout_summary(lake), lake.checkpoint("workout_messages"), interval)
+    job, measures = "workout_messages", ", ".join(map(" ".join, _SUMMED.items()))
+    session = "account_id bigint, digest binary, minute bigint, tipo_de_exercicio string"
+    seen = lake.table(f"state/{job}/sessions", f"{session}, {measures}, batch bigint")
+    typed = identified_messages(records, WORKOUTS).where("workout_type IS NOT NULL")
+    sessions = add_date_parts(_with_minute(project_workouts(typed, MESSAGE_KEY)), "data")
+    needed = sessions.drop("data", "duracao", "duracao_min")
+    return add_up_once(needed, seen, _KEY, live_workout_summary(lake), lake.checkpoint(job), interval)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.datasets import DAY_COLUMNS
 from pulselake.functions.sql import named, union_all, with_columns
-from pulselake.functions.times import date_parts
+from pulselake.functions.times import date_parts, time_slot
 from pulselake.operators.cleaning import add_date_parts
 from pulselake.operators.messages import check_records
 from pulselake.plans.lake import Lake
@@ -16,7 +16,7 @@ from pulselake.sources.storage import Storage
 from pulselake.sources.tables import STREAM_RECORDS
 from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, for_each_batch
 
-_VOLUME_WINDOW = "120 seconds"
+_VOLUME_SECONDS = 120
 
 # Where redeliveries are kept, a replayed batch can't be told from new input by its rows. Each batch
 # then writes partitions of its own, which a replay overwrites.
@@ -35,25 +35,25 @@ def landed_records(lake: Lake) -> PartitionedTable:
 
 def _land(lake: Lake, records: DataFrame, interval: Interval, check: bool) -> StreamingQuery:
     """Both ways of landing share their layout and checkpoint, so either goes on where the other stopped."""
-    data, errors = _routes(lake).values()
-    if Storage(lake.spark, data.path).exists(f"{data.path}/_spark_metadata"):
+    routes, storage = _routes(lake), Storage(lake.spark, lake.root)
+    data, errors = routes.values()
+    if storage.exists(f"{data.path}/_spark_metadata"):
         raise ValueError(f"{data.path} belongs to a file sink, whose log would hide all further records")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = with_columns(batch, **date_parts("arrived_at"), batch=str(batch_id))
         # A replayed batch may have been routed otherwise the first time.
-        old_data, old_errors = (table.partitions(batch=batch_id) for table in (data, errors))
+        old = {route: table.partitions(batch=batch_id) for route, table in routes.items()}
         if not check:
-            data.replace(rows, old_data, as_read)
-            if old_errors:
-                errors.replace(errors.read(set()), old_errors, as_read)
+            data.replace(rows, old["data"], as_read)
+            if old["errors"]:
+                errors.replace(errors.read(set()), old["errors"], as_read)
             return
-        checked = check_records(rows).persist()
-        try:
-            data.replace(checked.where("reason IS NULL").drop("reason"), old_data, as_read)
-            errors.replace(checked.where("reason IS NOT NULL"), old_errors, as_read)
-        finally:
-            checked.unpersist()
+        routed = with_columns(check_records(rows), route="if(reason IS NULL, 'data', 'errors')")
+        with storage.working_folder(f"{lake.root}/_routing") as folder:
+            routed.write.partitionBy("route", *_BY_DAY_AND_BATCH).parquet(f"{folder}/rows")
+            for route, table in routes.items():
+                table.take_over(f"{folder}/rows/route={route}", old[route])
 
     return for_each_batch(records, land, lake.checkpoint("land"), interval)
 
@@ -66,7 +66,7 @@ def land_records(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_IN
 def route_records(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Land messages under ``data/`` and all other records under ``errors/``; run it instead of ``land_records``.
 
-    Each record is parsed once, and written by the task that read it.
+    Each record is parsed once and written once, by the task that read it. Nothing is cached or shuffled.
     """
     return _land(lake, records, interval, check=True)
 
@@ -86,22 +86,22 @@ def ingest_volume(lake: Lake) -> RevisedTable:
 def monitor_volume(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Keep ``ingest_volume`` exact, however late a record is read, from a stored tally of each record."""
     columns = "window_start timestamp_ntz, account_id bigint, record_id bigint, bytes bigint, deliveries bigint"
-    tallies = lake.table("state/ingest_volume/tallies", columns, _BY_DAY_AND_BATCH)
+    tallies = lake.table("state/ingest_volume/tallies", f"slot bigint, {columns}", _BY_DAY_AND_BATCH)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         tally = batch.groupBy(*batch.columns).agg(*named(deliveries="count(*)", batch=str(batch_id)))
         tallies.replace(add_date_parts(tally, "window_start"))
         own = tallies.partitions(batch=batch_id)
-        touched = tallies.read(own).select("window_start").distinct()
-        nearby = within_range(tallies.read({partition[:-1] for partition in own}), touched, "window_start")
-        volume = _volume_by_window(nearby.join(touched, "window_start", "semi"))
+        touched = tallies.read(own).select("slot").distinct()
+        nearby = within_range(tallies.read({partition[:-1] for partition in own}), touched, "slot")
+        volume = _volume_by_window(nearby.join(touched, "slot", "semi"))
         ingest_volume(lake).revise(add_date_parts(volume, "window_start"), batch_id)
 
     sized = records.select(
-        F.window("arrived_at", _VOLUME_WINDOW).start.alias("window_start"),
+        F.window("arrived_at", f"{_VOLUME_SECONDS} seconds").start.alias("window_start"),
         "account_id",
         "record_id",
-        *named(bytes="bigint(coalesce(octet_length(value), 0))"),
+        *named(slot=time_slot("arrived_at", _VOLUME_SECONDS), bytes="bigint(coalesce(octet_length(value), 0))"),
     )
     return for_each_batch(sized, update, lake.checkpoint("ingest_volume"), interval)
 

@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pulselake.functions.sql import with_columns
 from pulselake.session import default_settings
 from pulselake.sources.partitioned import Partition, PartitionedTable, as_read
-from pulselake.sources.revised import RevisedTable
+from pulselake.sources.revised import RevisedTable, SummedTable
+from pulselake.sources.storage import Storage
 
 # Seconds between micro-batches, or DRAIN to process what has arrived and then stop.
 Interval = int | None
@@ -63,3 +65,32 @@ def append_once(
         table.append_unseen(batch, key, then and partial(then, batch_id))
 
     return for_each_batch(rows, append, checkpoint, interval)
+
+
+def add_up_once(
+    rows: DataFrame,
+    seen: PartitionedTable,
+    key: Sequence[str],
+    table: SummedTable,
+    checkpoint: str,
+    interval: Interval,
+    keyed: Callable[[DataFrame], DataFrame] = as_read,
+) -> StreamingQuery:
+    """Count each ``key`` once towards ``table``; ``keyed`` adds the table's keys and keeps a row's partition.
+
+    ``seen`` stores each row with the number of the ``batch`` that brought it first, and a batch counts only its
+    own. One that is tried again may have counted any part of them, so it counts its partitions anew.
+    """
+    storage = Storage(seen.spark, seen.path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        begun = f"{seen.path}/_begun/{batch_id}"
+        if not (tried_before := storage.exists(begun)):
+            storage.write_text(begun)
+        stored = seen.read(seen.append_unseen(with_columns(batch, batch=f"{batch_id}L"), key))
+        if tried_before:
+            table.restate(keyed(stored), batch_id)
+        else:
+            table.revise(keyed(stored.where(f"batch = {batch_id}")), batch_id)
+
+    return for_each_batch(rows, add, checkpoint, interval)

@@ -1,7 +1,7 @@
 """Live health messages over stretches of event time: sliding windows, wear sessions and workouts.
 
-Each job stores every record once under ``state/``, in the day of its own time, and then revises just
-the rows of its result that the batch can have changed.
+Each job stores every record once under ``state/``, in the day of its own time. Windows and sessions then
+grow by the batch's new records alone, and workouts are revised only where the batch can have changed them.
 """
 
 import datetime as dt
@@ -21,9 +21,9 @@ from pulselake.operators.lookup import look_up
 from pulselake.operators.messages import parse_messages
 from pulselake.plans.lake import Lake
 from pulselake.sources.partitioned import Partition, PartitionedTable, day_partition, within_range
-from pulselake.sources.revised import RevisedTable
+from pulselake.sources.revised import RevisedTable, SummedTable, Total
 from pulselake.sources.workspace import materialized
-from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, append_once, for_each_batch
+from pulselake.streaming.runner import DEFAULT_INTERVAL, Interval, add_up_once, for_each_batch
 
 _WINDOW, _SLIDE = "15 minutes", "5 minutes"
 _SESSION_GAP_SECONDS = 15 * 60
@@ -40,22 +40,22 @@ def _readings(records: DataFrame) -> DataFrame:
     return add_date_parts(messages, "date")
 
 
-def _stored_readings(lake: Lake, job: str) -> PartitionedTable:
-    measures = ", ".join(f"{name} double" for name in _READING_MEASURES)
-    return lake.table(f"state/{job}/readings", f"record_id bigint, account_id bigint, date timestamp_ntz, {measures}")
+def _stored_readings(lake: Lake, job: str, *more_columns: str) -> PartitionedTable:
+    columns = ", ".join([*(f"{name} double" for name in _READING_MEASURES), *more_columns])
+    return lake.table(f"state/{job}/readings", f"record_id bigint, account_id bigint, date timestamp_ntz, {columns}")
 
 
-def _around(stored: DataFrame, batch: DataFrame, margin: str) -> DataFrame:
-    """The stored readings in the batch's range of accounts and within ``margin`` of its range of times."""
-    near = within_range(stored, batch, "date", f"date - INTERVAL {margin}", f"date + INTERVAL {margin}")
-    return within_range(near, batch, "account_id")
-
-
-def heart_rate_windows(lake: Lake) -> RevisedTable:
-    """Each account's figures for 15-minute windows that start every 5 minutes."""
-    figures = "messages bigint, peak_bpm double, mean_mid_bpm double, active_kcal double"
-    columns = f"account_id bigint, window_start timestamp_ntz, {figures}"
-    return lake.revised("live/heart_rate_windows", columns, ["account_id", "window_start"])
+def heart_rate_windows(lake: Lake) -> SummedTable:
+    """Each account's figures for 15-minute windows that start every 5 minutes. ``midpoints`` weighs the mean."""
+    midpoint = heart_rate_midpoint()
+    totals = {
+        "messages": Total("count(*)", "bigint"),
+        "peak_bpm": Total("max(heart_rate_max_bpm)", merged="max({})"),
+        "mean_mid_bpm": Total(f"avg({midpoint})", merged="try_divide(sum({} * midpoints), sum(midpoints))"),
+        "active_kcal": Total(kj_to_kcal("sum(active_energy_kj)")),
+        "midpoints": Total(f"count({midpoint})", "bigint"),
+    }
+    return lake.summed("live/heart_rate_windows", {"account_id": "bigint", "window_start": "timestamp_ntz"}, totals)
 
 
 def slide_heart_rate(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -64,30 +64,27 @@ def slide_heart_rate(lake: Lake, records: DataFrame, interval: Interval = DEFAUL
     A day's last windows reach into the next day, so that day's first readings are stored with both.
     """
     job = "heart_rate_windows"
-    stored, result = _stored_readings(lake, job), heart_rate_windows(lake)
-
-    def rebuild(batch_id: int, batch: DataFrame, days: set[Partition]) -> None:
-        window_start = F.window("date", _WINDOW, _SLIDE).start.alias("window_start")
-        figures = named(
-            messages="count(*)",
-            peak_bpm="max(heart_rate_max_bpm)",
-            mean_mid_bpm=f"avg({heart_rate_midpoint()})",
-            active_kcal=kj_to_kcal("sum(active_energy_kj)"),
-        )
-        windows = _around(stored.read(days), batch, _WINDOW).groupBy("account_id", window_start, *DAY_COLUMNS)
-        changed = windows.agg(*figures).join(batch.select("account_id", window_start).distinct(), result.key, "semi")
-        result.revise(changed.where("day(window_start) = day"), batch_id)
+    seen, result = _stored_readings(lake, job, "batch bigint"), heart_rate_windows(lake)
+
+    def in_windows(readings: DataFrame) -> DataFrame:
+        windowed = readings.withColumn("window_start", F.window("date", _WINDOW, _SLIDE).start)
+        return windowed.where("day(window_start) = day")
 
     window_days = f"array_distinct(array(date(date), date(date - INTERVAL {_WINDOW} + INTERVAL {_SLIDE})))"
     readings = with_columns(_readings(records), window_day=f"explode({window_days})")
     by_window_day = add_date_parts(readings, "window_day").drop("window_day")
-    return append_once(by_window_day, stored, ["record_id", "day"], lake.checkpoint(job), interval, then=rebuild)
+    return add_up_once(by_window_day, seen, ["record_id", "day"], result, lake.checkpoint(job), interval, in_windows)
 
 
-def _worn_slots(lake: Lake) -> RevisedTable:
+def _worn_slots(lake: Lake) -> SummedTable:
     """Wear sessions cut into slots as long as the session gap."""
-    span = "first_time timestamp_ntz, last_time timestamp_ntz, messages bigint, active_kj double"
-    return lake.revised("live/worn_slots", f"account_id bigint, slot bigint, {span}", ["account_id", "slot"])
+    totals = {
+        "first_time": Total("min(date)", "timestamp_ntz", "min({})"),
+        "last_time": Total("max(date)", "timestamp_ntz", "max({})"),
+        "messages": Total("count(*)", "bigint"),
+        "active_kj": Total("sum(active_energy_kj)"),
+    }
+    return lake.summed("live/worn_slots", {"account_id": "bigint", "slot": "bigint"}, totals)
 
 
 def _join_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
@@ -109,20 +106,9 @@ def track_wear(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTE
     plain aggregation, and only they are sorted, never an account's messages.
     """
     job = "wear"
-    stored = _stored_readings(lake, job)
-
-    def rebuild(batch_id: int, batch: DataFrame, days: set[Partition]) -> None:
-        slot = named(slot=f"bigint({time_slot('date', _SESSION_GAP_SECONDS)})")
-        nearby = _around(stored.read(days), batch, f"{_SESSION_GAP_SECONDS} seconds")
-        spans = nearby.groupBy("account_id", *slot, *DAY_COLUMNS).agg(
-            *named(
-                first_time="min(date)", last_time="max(date)", messages="count(*)", active_kj="sum(active_energy_kj)"
-            )
-        )
-        changed = spans.join(batch.select("account_id", *slot).distinct(), ["account_id", "slot"], "semi")
-        _worn_slots(lake).revise(changed, batch_id)
-
-    return append_once(_readings(records), stored, ["record_id"], lake.checkpoint(job), interval, then=rebuild)
+    seen = _stored_readings(lake, job, "slot bigint", "batch bigint")
+    readings = with_columns(_readings(records), slot=time_slot("date", _SESSION_GAP_SECONDS))
+    return add_up_once(readings, seen, ["record_id"], _worn_slots(lake), lake.checkpoint(job), interval)
 
 
 def wear_sessions(lake: Lake) -> DataFrame:
@@ -140,18 +126,20 @@ def workout_heart_rates(lake: Lake) -> RevisedTable:
 def join_workout_heart_rate(lake: Lake, records: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Keep ``workout_heart_rates`` current, whether a workout arrives before or after its readings."""
     job = "workout_heart_rate"
-    readings = _stored_readings(lake, job)
+    readings = _stored_readings(lake, job, "minute bigint")
     workouts = lake.table(f"state/{job}/workouts", f"{_WORKOUT_COLUMNS}, end_time timestamp_ntz")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new_readings, new_workouts = _readings(batch).where("heart_rate_max_bpm IS NOT NULL"), _timed_workouts(batch)
+        new_readings = with_columns(new_readings, minute=time_slot("date", 60))
         reaching = _partitions_reaching(readings.append_unseen(new_readings, ["record_id"]))
         reaching |= workouts.append_unseen(new_workouts, ["record_id"])
         times = new_readings.select("account_id", "date").union(new_workouts.select("account_id", "start"))
         spans = times.groupBy("account_id").agg(*named(earliest="min(date)", latest="max(date)"))
         met = look_up(workouts.read(reaching), spans, ["account_id"]).where("start <= latest AND end_time >= earliest")
         with materialized(add_date_parts(met.drop("earliest", "latest"), "start")) as changed:
-            during = within_range(readings.read(_days_during(readings, changed)), changed, "date", "start", "end_time")
+            minutes = (time_slot(end, 60) for end in ("start", "end_time"))
+            during = within_range(readings.read(_days_during(readings, changed)), changed, "minute", *minutes)
             workout_heart_rates(lake).revise(_with_heart_rates(changed, during), batch_id)
 
     return for_each_batch(records, update, lake.checkpoint(job), interval)

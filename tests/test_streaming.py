@@ -7,17 +7,19 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pulselake.datasets import HEALTH, WORKOUTS
 from pulselake.queries.expected_sql import expected_sql
 from pulselake.sources.catalog import new_database_name
+from pulselake.sources.storage import Storage
 from pulselake.sources.tables import EXPORT_FILES, HEALTH_READINGS, OBJECT_EVENTS, STREAM_RECORDS, InputTable
 from pulselake.streaming import arrivals, curation, heart_rate, landing, windows
 from pulselake.streaming.runner import DRAIN, await_all
 from tests import odd_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import at, record, upload, values, write_part
-from tests.stops import stopping_at
+from tests.stops import Stopped, stopping_at
 
 
 @dataclass(frozen=True)
@@ -167,6 +169,53 @@ def test_one_message_writes_three_windows_however_large_its_day(lake, send, stor
     assert_same_rows(table.log.read().drop("revision"), current)
 
 
+def test_folded_shares_keep_their_weight_through_a_replay(lake, send):
+    for bpm in (60, 70, 110):
+        send(windows.slide_heart_rate, beat("2025-01-30 12:00", bpm))
+    table = windows.heart_rate_windows(lake)
+    table.fold()
+    assert values(table.log.read(), "messages", "mean_mid_bpm") == [(3, 80)] * 3
+    forget_last_commit(lake)
+    send(windows.slide_heart_rate, beat("2025-01-30 12:00", 40))
+    assert values(table.read(), "messages", "peak_bpm", "mean_mid_bpm") == [(4, 110, 70)] * 3
+
+
+def test_a_batch_that_spans_its_day_reads_no_stored_row(lake, send):
+    send(windows.slide_heart_rate, *(beat(f"2025-01-30 {hour:02}:30") for hour in range(24)))
+    [stored] = Path(lake.root, "state").glob("**/*.parquet")
+    # The rows are overwritten for the test and only the footer stays, so that reading one would fail the batch.
+    content = stored.read_bytes()
+    footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+    stored.write_bytes(content[:4] + footer.rjust(len(content) - 4, b"\xff"))
+    stored.with_name(f".{stored.name}.crc").unlink()
+    send(windows.slide_heart_rate, beat("2025-01-30 00:31", 100), beat("2025-01-30 23:31", 100))
+    changed = windows.heart_rate_windows(lake).read().where("messages = 2")
+    assert values(changed, "peak_bpm", "mean_mid_bpm") == [(100, 80)] * 6
+
+
+def test_routing_writes_a_batch_once(lake, send, monkeypatch):
+    write, paths = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path))
+    send(landing.route_records, beat("2025-01-30"), {"kind": "other"})
+    assert len(paths) == 1 and not any(Path(lake.root, "_routing").iterdir())
+    assert values(landing.routed_records(lake), "record_id", "route") == [(0, "data"), (1, "errors")]
+
+
+def test_a_stop_between_the_two_routes_loses_and_doubles_nothing(lake, send):
+    move = Storage.move
+
+    def move_or_stop(storage: Storage, source: str, target: str) -> None:
+        if "/raw/errors/" in target:
+            raise Stopped("stopped on purpose")
+        move(storage, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Storage, "move", move_or_stop)
+        send(landing.route_records, beat("2025-01-30"), {"kind": "other"})
+    send(landing.route_records)
+    assert values(landing.routed_records(lake), "record_id", "route") == [(0, "data"), (1, "errors")]
+
+
 def test_turning_on_routing_hides_no_record(lake, send):
     send(landing.land_records, beat("2025-01-30"), {"kind": "other"})
     send(landing.land_records, {"kind": "other"})
