@@ -4,9 +4,9 @@ Two fingerprints within k bits, cut into k // 2 + 1 segments, differ by at most
 segment is indexed once for each of its bits, with that bit as a wildcard, so such a pair shares a signature.
 Fingerprints are joined on equal signatures, and their whole distance is verified.
 
-Copies are reduced to one fingerprint first. A signature that very many fingerprints still share is split by
-applying the same cut to the bits that it leaves open, which loses no link. A bucket passes on only as many of
-its links as connect it.
+Copies are reduced to one fingerprint first. If very many fingerprints still share a segment, its signatures are
+split by applying the same cut to the bits that they leave open, which loses no link. A bucket passes on only as
+many of its links as connect it.
 """
 
 import re
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from pulselake.functions.sql import named, quoted, union_all, with_columns
 from pulselake.llm.arrays import pairs_within
-from pulselake.llm.batches import CHUNK_BYTES, Columns, map_batches, map_groups, numbers, per_text
+from pulselake.llm.batches import CHUNK_BYTES, Columns, map_groups, numbers, per_text
 from pulselake.llm.columns import unused_name, with_fields
 from pulselake.llm.components import LINKS, least_in_component, spanning_stars
 from pulselake.operators.lookup import look_up
@@ -36,7 +36,6 @@ _SPACE = re.compile(rb"\s|\Z")
 # ``pinned`` masks the bits that a signature fixes, and ``signature`` holds them. A link that is found
 # through it must differ in the bit ``wildcard``; that is 0 in the one variant that also serves equal segments.
 _BUCKET = ["pinned", "signature", "wildcard"]
-_VARIANTS = "pinned long, signature long, wildcard long, node long"
 
 
 def add_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -97,16 +96,21 @@ def drop_near_duplicates(
 
 
 def fingerprint_links(nodes: DataFrame, max_distance: int, bucket_rows: int, store: Store) -> DataFrame:
-    """Links that connect the same distinct fingerprints, given as ``node``, as all pairs within ``max_distance`` do."""
+    """Links that connect the same distinct fingerprints, given as ``node``, as all pairs within ``max_distance`` do.
+
+    A signature stands for just two values of its segment, so counting those values finds the crowded buckets
+    without moving any variant. A bucket holds at most ``bucket_rows`` fingerprints with each of the two.
+    """
     if not 0 <= max_distance <= 15:
         raise ValueError("max_distance must be from 0 to 15")
     segments = max_distance // 2 + 1
     verify, links = partial(_verify, max_distance), []
     pending = nodes.selectExpr("0L AS pinned", "node")
     while True:
-        variants = map_batches(pending, partial(_variants, segments), _VARIANTS)
-        sizes = variants.groupBy(*_BUCKET).count()
-        crowded = store(sizes.where(f"count > {bucket_rows} AND bit_count(~pinned) > {2 * segments}").drop("count"))
+        cut = _cut(pending, segments)
+        common = cut.groupBy("pinned", "segment", *named(node="node & pinned")).count().where(f"count > {bucket_rows}")
+        crowded = store(_variants(common).where(f"bit_count(~pinned) > {2 * segments}").select(*_BUCKET))
+        variants = _variants(cut)
         if crowded.isEmpty():
             return union_all([*links, map_groups(variants, _BUCKET, verify, LINKS)])
         links.append(store(map_groups(variants.join(crowded, _BUCKET, "left_anti"), _BUCKET, verify, LINKS)))
@@ -136,23 +140,21 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
         yield iter([b" ".join(words)])
 
 
-def _variant_masks(pinned: int, segments: int) -> np.ndarray:
-    """``pinned`` and ``wildcard`` of each variant that arises from cutting the open bits into segments."""
-    open_bits, masks = [1 << bit for bit in range(64) if not pinned >> bit & 1], []
-    for index in range(segments):
-        segment = open_bits[len(open_bits) * index // segments : len(open_bits) * (index + 1) // segments]
-        masks += [(pinned % 2**64 + sum(segment) - bit, 0 if bit == segment[0] else bit) for bit in segment]
-    return np.array(masks, np.uint64).view(np.int64).T
+def _cut(nodes: DataFrame, segments: int) -> DataFrame:
+    """A row for each ``segment``, the mask of an equal share of the open bits, which are now ``pinned`` too."""
+    open_above = "bit_count(shiftrightunsigned(~pinned, at)) - 1"
+    belongs = f"bit_get(pinned, at) = 0 AND ({open_above}) * {segments} DIV bit_count(~pinned) = part"
+    segment = f"aggregate(sequence(0, 63), 0L, (mask, at) -> IF({belongs}, mask | shiftleft(1L, at), mask))"
+    cut = with_columns(nodes, segment=f"explode(transform(sequence(0, {segments - 1}), part -> {segment}))")
+    return with_columns(cut, pinned="pinned | segment")
 
 
-def _variants(segments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        parents, fingerprints = numbers(batch, "pinned", "node")
-        for parent in np.unique(parents).tolist():
-            masks, members = _variant_masks(parent, segments), fingerprints[parents == parent]
-            pinned, wildcards = np.tile(masks, len(members))
-            nodes = np.repeat(members, masks.shape[1])
-            yield pinned, nodes & pinned, wildcards, nodes
+def _variants(cut: DataFrame) -> DataFrame:
+    """Each node in the bucket of every one-wildcard variant of its segment."""
+    bits = with_columns(cut, at="explode(sequence(0, 63))").where("bit_get(segment, at) = 1")
+    bit, lowest = "shiftleft(1L, at)", "shiftleft(shiftrightunsigned(segment, at), at) = segment"
+    bucket = named(pinned=f"pinned ^ {bit}", signature=f"node & (pinned ^ {bit})", wildcard=f"IF({lowest}, 0L, {bit})")
+    return bits.select(*bucket, "node")
 
 
 def _verify(max_distance: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:

@@ -61,6 +61,16 @@ def test_links_connect_what_all_pairs_would(spark, distance, bucket_rows):
     assert found == groups_by_brute_force(prints, distance)
 
 
+def test_a_crowded_segment_keeps_its_links_to_rare_ones(spark):
+    rng = random.Random(7)
+    crowd = [rng.getrandbits(31) << 32 for _ in range(40)]
+    # Each of these differs from one of the crowd by a bit in either half, so only a wildcard can link the two.
+    prints = [*crowd, *(own ^ 1 << bit ^ 1 << 32 + bit for bit, own in enumerate(crowd[:31]))]
+    with scratch_tables(spark) as store:
+        links = fingerprint_links(spark.createDataFrame(pa.table({"node": prints})), 2, 10, store).collect()
+    assert {frozenset(link) for link in links} == set(map(frozenset, zip(crowd, prints[40:])))
+
+
 def test_groups_of_copies_and_near_copies(spark):
     rng = random.Random(6)
     originals = [prose(rng, 600) for _ in range(8)]
