@@ -1,30 +1,34 @@
 """Scoring documents by masked pseudo-likelihood, under a network that is trained on the whole corpus.
 
 Every token is masked in turn and predicted from both sides; a document's score is the sum of those
-log-probabilities. Tokens are words, ASCII punctuation marks and line ends. The most frequent have a symbol of
-their own. Any other is predicted by its first byte and then spelled by a byte-pair model, so no token is
-unknown and junk pays for every byte.
+log-probabilities. Tokens are words, ASCII punctuation marks and line ends. Each that occurs often enough to learn
+from has a symbol of its own, however many there are. For a rarer one the network predicts a class, its first
+byte, within which the token is scored by its count in the corpus. A share of each class is left to a byte-pair
+model of spelling, so no token is unknown and unseen junk pays for every byte.
 
 Spark counts all tokens, then trains in stages. In each, every task improves a copy of the weights on its
-share of that stage's documents, and a shuffle averages the copies. Every document is trained on once.
+share of that stage's documents, and a shuffle averages each row of weights over the tasks that changed it.
+Every document is trained on once.
 """
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from pulselake.functions.sql import named, with_columns
 from pulselake.llm.arrays import HashIndex, expand, tally
-from pulselake.llm.batches import Columns, chunks, map_batches, numbers, per_text
-from pulselake.llm.columns import utf8, with_fields
+from pulselake.llm.batches import Columns, chunks, lists_by_row, map_batches, per_text
+from pulselake.llm.columns import spread_fields, unused_name, utf8, with_fields
 from pulselake.llm.window_network import RmsProp, WindowNetwork
 from pulselake.llm.words import Words
+from pulselake.sources.workspace import materialize, scratch_tables
 
 # Each stage's share of the documents, in sixteenths, and its learning rate. The first stages are short, so
 # that the tasks agree on what the hidden units mean before they train apart for long.
@@ -34,23 +38,33 @@ _MARKS = (string.punctuation + "\n").encode()
 # Symbols below this are first bytes. No token starts with the zero byte, which stands for the edge of the text.
 _BYTES = 256
 _STEP_TOKENS = 3000
-_SLICE_VALUES = 1024
+_SLICE_ROWS = 512
+_SLICES = "layer string, slice int, rows binary, values binary"
+_PAIRS = "pairs"
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """``pair_counts[a, b]`` tells how often byte b follows byte a in spelled tokens; b = 0 ends the token."""
+    """``pair_counts[a, b]`` tells how often byte b follows byte a in rare tokens; b = 0 ends the token.
+
+    ``rare_counts(token, n)`` lists every token of the corpus that isn't in the vocabulary, and stays in Spark.
+    ``class_tokens`` and ``class_types`` are its sums of n and its numbers of rows, by first byte.
+    """
 
     network: WindowNetwork
     vocabulary: HashIndex
     weights: np.ndarray
     pair_counts: np.ndarray
+    class_tokens: np.ndarray
+    class_types: np.ndarray
+    rare_counts: DataFrame | None
 
     def symbols(self, tokens: Words) -> np.ndarray:
-        symbols = (tokens.heads & 0xFF).view(np.int64)
-        known, ranks = self.vocabulary.find(tokens.hashes)
+        keys, places = np.unique(_keys(tokens), return_inverse=True)
+        symbols = (keys & 0xFF).view(np.int64)
+        known, ranks = self.vocabulary.find(keys)
         symbols[known] = _BYTES + ranks
-        return symbols
+        return symbols[places]
 
     def examples(self, tokens: Words, symbols: np.ndarray, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Contexts and targets of the tokens in ``order``, a step's worth at a time. No context leaves its text."""
@@ -63,6 +77,10 @@ class MaskedModel:
             masked = places[order[first : first + _STEP_TOKENS]]
             yield np.ascontiguousarray(padded.take(sides[:, None] + masked).T), padded[masked]
 
+    def broadcast(self) -> Broadcast:
+        """The model for use in tasks, which can't hold a table."""
+        return self.rare_counts.sparkSession.sparkContext.broadcast(replace(self, rare_counts=None))
+
 
 def fit_masked_model(
     docs: DataFrame,
@@ -70,25 +88,22 @@ def fit_masked_model(
     network: WindowNetwork | None = None,
     schedule: Sequence[tuple[int, float]] = SCHEDULE,
     seed: int = 0,
+    min_count: int = 5,
 ) -> MaskedModel:
     """Train on every token of ``docs``, repeated rows included. Without tokens, all symbols are equally likely.
 
-    Only the vocabulary and one copy of the weights reach the caller. The weights depend somewhat on how
-    the rows are split into tasks, as with any data-parallel training.
+    The network grows to hold every token that occurs ``min_count`` times or more. Only that vocabulary and one
+    copy of the weights reach the caller. The weights depend somewhat on how the rows are split into tasks, as
+    with any data-parallel training.
     """
-    network = network or WindowNetwork()
-    if network.symbols < _BYTES:
-        raise ValueError(f"the network needs at least {_BYTES} symbols")
     texts = docs.selectExpr(f"{utf8(text)} AS text")
-    model, done = _counted_model(texts, network, seed), 0
+    model, done = _counted_model(texts, network or WindowNetwork(), seed, min_count), 0
     lot = f"pmod(xxhash64(text), {sum(share for share, _ in schedule)})"
     for share, rate in schedule:
-        stage = texts.where(f"{lot} BETWEEN {done} AND {done + share - 1}")
-        totals = _summed(map_batches(stage, partial(_train, model, rate, seed), "slice int, values array<double>"))
-        if len(totals):
-            tokens, pairs, weights, _ = np.split(totals, np.cumsum([1, _BYTES**2, len(model.weights)]))
-            pair_counts = model.pair_counts + pairs.reshape(_BYTES, _BYTES)
-            model = replace(model, weights=(weights / tokens).astype(np.float32), pair_counts=pair_counts)
+        stage, shared = texts.where(f"{lot} BETWEEN {done} AND {done + share - 1}"), model.broadcast()
+        with scratch_tables(docs.sparkSession) as store:
+            _update(model, store(_summed(map_batches(stage, partial(_train, shared, rate, seed), _SLICES))))
+        shared.destroy()
         done += share
     return model
 
@@ -99,28 +114,52 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel, text: str = "te
     Garbled text has a high perplexity, and repetitive boilerplate a very low one; prose lies in between.
     A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity.
     """
-    smoothed = model.pair_counts + 0.5
-    spelling = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).ravel()
-
-    def score(texts: list[bytes]) -> Columns:
-        tokens = Words(texts, _MARKS)
-        symbols, owners = model.symbols(tokens), tokens.owners()
-        steps = model.examples(tokens, symbols, np.arange(len(tokens)))
-        predicted = np.concatenate([[], *(model.network.log_probabilities(model.weights, *step) for step in steps)])
-        spelled, pairs = _byte_pairs(tokens, symbols)
-        sums = np.bincount(owners, predicted, len(texts)) + np.bincount(owners[spelled], spelling[pairs], len(texts))
-        return tokens.counts, sums
-
-    scored = with_fields(docs, per_text(score, text, "n_tokens long, log_likelihood double"))
+    key, fields = unused_name(docs, "digest"), unused_name(docs, "scores")
+    keyed = with_columns(docs, **{key: f"unhex(sha2({utf8(text)}, 256))"})
+    schema = "n_tokens long, predicted double, token array<long>, spelled array<double>"
+    predictions = with_fields(keyed, per_text(partial(_predict, model.broadcast()), text, schema))
+    with scratch_tables(docs.sparkSession) as store:
+        parts = store(predictions.select(key, "n_tokens", "predicted", "token", "spelled"))
+        rare = parts.selectExpr(key, "inline(arrays_zip(token, spelled))").join(model.rare_counts, "token", "left")
+        # Unlike a sum, a mean is the same however many rows hold the text.
+        means = rare.groupBy(key).agg(*named(mean="avg(IF(n IS NULL, spelled, ln(n + exp(spelled))))"))
+        once = named(n_tokens="max(n_tokens)", predicted="max(predicted)", n_rare="max(size(token))")
+        score = f"struct(n_tokens, predicted + coalesce(n_rare * mean, 0) AS log_likelihood) AS {fields}"
+        scores = materialize(parts.groupBy(key).agg(*once).join(means, key, "left").selectExpr(key, score), "scores")
+    scored = spread_fields(keyed.join(scores, key, "left").drop(key), fields)
     return with_columns(scored, pseudo_perplexity="exp(-try_divide(log_likelihood, n_tokens))")
 
 
+def _predict(shared: Broadcast, texts: list[bytes]) -> Columns:
+    """Each text's score but for the counts of its rare tokens, then those tokens and the logs of their pseudo-counts.
+
+    Within its class a token has the Witten-Bell probability ``(n + spare * spelling) / (class_tokens + spare)``.
+    """
+    model, tokens = shared.value, Words(texts, _MARKS)
+    symbols, owners = model.symbols(tokens), tokens.owners()
+    steps = model.examples(tokens, symbols, np.arange(len(tokens)))
+    predicted = np.concatenate([[], *(model.network.log_probabilities(model.weights, *step) for step in steps)])
+    rare, spare = np.flatnonzero(symbols < _BYTES), model.class_types + 1
+    predicted[rare] -= np.log(model.class_tokens + spare)[symbols[rare]]
+    (spelled, pairs), smoothed = _byte_pairs(tokens, symbols), model.pair_counts + 0.5
+    letters = np.log(smoothed.ravel()[pairs] / smoothed.sum(axis=1)[pairs // _BYTES])
+    pseudo_counts = np.log(spare)[symbols[rare]] + np.bincount(spelled, letters, len(tokens))[rare]
+    by_text = partial(lists_by_row, owners[rare], n_rows=len(texts))
+    sums = np.bincount(owners, predicted, len(texts))
+    return tokens.counts, sums, by_text(_keys(tokens)[rare].view(np.int64)), by_text(pseudo_counts)
+
+
 def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     return (Words(batch["text"][chunk].to_pylist(), _MARKS) for batch in batches for chunk in chunks(batch["text"]))
 
 
+def _keys(tokens: Words) -> np.ndarray:
+    """Each token's hash, with its first byte as the lowest, so that counts can be grouped by class."""
+    return (tokens.hashes << 8) | (tokens.heads & 0xFF)
+
+
 def _byte_pairs(tokens: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the spelled tokens: its token, and the pair that it forms with what follows."""
+    """For each byte of the rare tokens: its token, and the pair that it forms with what follows."""
     spelled = np.flatnonzero(symbols < _BYTES)
     owners, ranks = expand((tokens.ends - tokens.starts)[spelled])
     owners, data = spelled[owners], np.frombuffer(tokens.data, np.uint8)
@@ -128,48 +167,96 @@ def _byte_pairs(tokens: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owners, data[places].astype(np.int64) * _BYTES + data[places + 1] * (places + 1 < tokens.ends[owners])
 
 
-def _counted_model(texts: DataFrame, network: WindowNetwork, seed: int) -> MaskedModel:
-    """The untrained model: the most frequent tokens of the corpus, predicted by their counts."""
+def _counted_model(texts: DataFrame, network: WindowNetwork, seed: int, min_count: int) -> MaskedModel:
+    """The untrained model: all tokens of the corpus, predicted by their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return tally(tokens.hashes for tokens in _tokenized(batches))
+        return tally(map(_keys, _tokenized(batches)))
 
     counted = map_batches(texts, count, "token long, n long").groupBy("token").agg(*named(n="sum(n)"))
-    frequent = counted.orderBy(["n", "token"], ascending=False).limit(network.symbols - _BYTES).collect()
-    hashes, counts = np.array(frequent, np.int64).reshape(-1, 2).T
-    prior = np.ones(network.symbols)
-    prior[_BYTES : _BYTES + len(counts)] += counts
-    prior[:_BYTES] += counts.sum() / _BYTES
+    counted = materialize(counted, "token-counts")
+    keys, counts = (column.to_numpy() for column in counted.where(f"n >= {min_count}").toArrow().columns)
+    rare, classes = counted.where(f"n < {min_count}"), np.zeros((2, _BYTES))
+    by_class = rare.groupBy(*named(head="token & 255")).agg(*named(tokens="sum(n)", types="count(*)"))
+    for head, *sizes in by_class.collect():
+        classes[:, head] = sizes
+    order, prior = np.lexsort((keys, -counts)), np.ones(max(network.slots, _BYTES + len(counts)))
+    prior[: _BYTES + len(counts)] += np.r_[classes[0], counts[order]]
+    network, vocabulary = network.covering(prior), HashIndex(keys[order].view(np.uint64))
     weights = network.initial_weights(prior, np.random.default_rng(seed))
-    return MaskedModel(network, HashIndex(hashes.astype(np.uint64)), weights, np.zeros((_BYTES, _BYTES)))
+    return MaskedModel(network, vocabulary, weights, np.zeros((_BYTES, _BYTES)), *classes, rare)
 
 
-def _train(model: MaskedModel, rate: float, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """One task's token count, pair counts and weights times tokens, as slices of one vector."""
-    random, optimizer = np.random.default_rng(seed), RmsProp(model.weights, rate)
-    seen, pair_counts = 0, np.zeros(_BYTES**2)
+def _matrices(network: WindowNetwork, weights: np.ndarray) -> dict[str, np.ndarray]:
+    """Each layer by name, as a view of rows."""
+    return {name: layer.reshape(-1, layer.shape[-1]) for name, layer in network.layers(weights)._asdict().items()}
+
+
+def _train(shared: Broadcast, rate: float, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """One task's pair counts, and for each row of weights that it changed: the change times its tokens, and those."""
+    model, random = shared.value, np.random.default_rng(seed)
+    network, weights = model.network, model.weights.copy()
+    optimizer, seen, pair_counts = RmsProp(network.layers(weights), rate), 0, np.zeros(_BYTES**2)
     for tokens in _tokenized(batches):
         symbols = model.symbols(tokens)
         for contexts, targets in model.examples(tokens, symbols, random.permutation(len(tokens))):
-            optimizer.step(model.network.gradient(optimizer.weights, contexts, targets))
+            optimizer.step(network.sparse_gradient(weights, contexts, targets))
         pair_counts += np.bincount(_byte_pairs(tokens, symbols)[1], minlength=_BYTES**2)
         seen += len(tokens)
     if seen:
-        vector = np.concatenate([[seen], pair_counts, optimizer.weights.astype(np.float64) * seen])
-        slices = pa.FixedSizeListArray.from_arrays(np.pad(vector, (0, -len(vector) % _SLICE_VALUES)), _SLICE_VALUES)
-        yield np.arange(len(slices)), slices
+        yield from _sliced(_PAIRS, np.arange(_BYTES), pair_counts.reshape(_BYTES, _BYTES))
+        weights -= model.weights
+        weights *= seen
+        for layer, changes in _matrices(network, weights).items():
+            rows = np.flatnonzero(changes.any(axis=1))
+            yield from _sliced(layer, rows, np.pad(changes.take(rows, axis=0), ((0, 0), (0, 1)), constant_values=seen))
+
+
+def _precision(layer: str) -> type:
+    return np.float64 if layer == _PAIRS else np.float32
+
 
+def _sliced(layer: str, rows: np.ndarray, values: np.ndarray) -> Iterator[Columns]:
+    """The ascending ``rows`` of a layer and their values, packed by slice."""
+    numbers, firsts = np.unique(rows // _SLICE_ROWS, return_index=True)
+    if len(numbers):
+        spans = list(pairwise([*firsts.tolist(), len(rows)]))
+        arrays = (rows % _SLICE_ROWS).astype(np.uint16), values.astype(_precision(layer), copy=False)
+        packed = ([array[first:stop].tobytes() for first, stop in spans] for array in arrays)
+        yield [layer] * len(numbers), numbers, *packed
 
-def _summed(slices: DataFrame) -> np.ndarray:
-    """Add up the tasks' vectors. Each slice is summed where it is sent, as its copies stream past."""
+
+def _unpacked(layer: str, rows: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
+    places = np.frombuffer(rows, np.uint16).astype(np.int64)
+    return places, np.frombuffer(values, _precision(layer)).reshape(len(places), -1)
+
+
+def _summed(slices: DataFrame) -> DataFrame:
+    """Add up the tasks' slices. Each is summed where it is sent, as its copies stream past."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = defaultdict(float)
+        totals = {}
         for batch in batches:
-            rows = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
-            for number, values in zip(*numbers(batch, "slice"), rows, strict=True):
-                totals[int(number)] += values
-        yield list(totals), list(totals.values())
-
-    totals = map_batches(slices.repartition("slice"), add, "slice int, values array<double>")
-    return np.array([values for _, values in sorted(totals.collect())]).ravel()
+            for fields in zip(*batch.columns, strict=True):
+                layer, number, *packed = (field.as_py() for field in fields)
+                places, values = _unpacked(layer, *packed)
+                if (layer, number) not in totals:
+                    totals[layer, number] = np.zeros((_SLICE_ROWS, values.shape[1]))
+                totals[layer, number][places] += values
+        for (layer, number), values in totals.items():
+            places = np.flatnonzero(values.any(axis=1))
+            yield from _sliced(layer, number * _SLICE_ROWS + places, values[places])
+
+    return map_batches(slices.repartition("layer", "slice"), add, _SLICES)
+
+
+def _update(model: MaskedModel, totals: DataFrame) -> None:
+    """Add a stage's pair counts and mean changes to the model, in place."""
+    matrices = _matrices(model.network, model.weights)
+    for layer, number, *packed in totals.toLocalIterator(prefetchPartitions=True):
+        places, values = _unpacked(layer, *packed)
+        rows = number * _SLICE_ROWS + places
+        if layer == _PAIRS:
+            model.pair_counts[rows] += values
+        else:
+            matrices[layer][rows] += values[:, :-1] / values[:, -1:]

@@ -2,39 +2,69 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
+from pulselake.llm.arrays import expand
+
 
 class Layers(NamedTuple):
-    """Views into one flat vector of weights or of gradients. The last row of each matrix is its bias."""
+    """Weights or gradients. ``embedding`` has a row for each symbol, and ``fork`` one for each fork, bias last.
+
+    In the other matrices the last row is the bias.
+    """
 
     embedding: np.ndarray
     hidden: np.ndarray
     group: np.ndarray
     member: np.ndarray
+    fork: np.ndarray
+
+
+class SparseGradient(NamedTuple):
+    """Of the embedding and the forks, ``slopes`` holds only the rows ``symbols`` and ``forks``; the rest is zero."""
+
+    slopes: Layers
+    symbols: np.ndarray
+    forks: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeds ``reach`` symbols on either side, passes them through a tanh layer, and ends in a two-level softmax.
+    """Embeds ``reach`` symbols on either side, passes them through a tanh layer, and ends in a hierarchical softmax.
 
-    Symbol s is member ``s % groups`` of group ``s // groups``, so a prediction costs two small softmaxes.
-    The default sizes are small, because every token of the corpus is trained on.
+    Two small softmaxes choose a slot: slot s is member ``s % groups`` of group ``s // groups``. It holds the
+    symbols from ``bounds[s]`` up to ``bounds[s + 1]``, or without bounds just symbol s. A binary tree of logistic
+    forks chooses among them, so the cost of a prediction grows only with the logarithm of the vocabulary.
     """
 
     reach: int = 2
     embedding: int = 8
     hidden: int = 15
     groups: int = 32
+    bounds: tuple[int, ...] = ()
 
     @property
-    def symbols(self) -> int:
+    def slots(self) -> int:
         return self.groups**2
 
+    @property
+    def symbols(self) -> int:
+        return self.bounds[-1] if self.bounds else self.slots
+
+    def covering(self, counts: np.ndarray) -> Self:
+        """The network for symbols with these counts, one for each slot at least. Slots get about equal shares."""
+        totals, bounds = np.r_[0, np.cumsum(counts)], [0]
+        for left in range(self.slots, 1, -1):
+            first = bounds[-1]
+            even = np.searchsorted(totals, totals[first] + (totals[-1] - totals[first]) / left, "right") - 1
+            bounds.append(min(max(int(even), first + 1), len(counts) - left + 1))
+        return replace(self, bounds=(*bounds, len(counts)))
+
     def layers(self, flat: np.ndarray) -> Layers:
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self._shapes()])[:-1])
         return Layers(*(part.reshape(shape) for part, shape in zip(parts, self._shapes(), strict=True)))
@@ -42,73 +72,157 @@ class WindowNetwork:
     def initial_weights(self, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Weights that predict each symbol by its count, whatever the context."""
         flat = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
-        layers, shares = self.layers(flat), (counts / counts.sum()).reshape(self.groups, self.groups)
-        layers.embedding[:] = random.normal(0, 0.3, layers.embedding.shape)
+        layers, shares = self.layers(flat), np.bincount(self._slot_of, counts / counts.sum()).reshape(self.groups, -1)
+        layers.embedding[:] = 0.3 * random.standard_normal(layers.embedding.shape, np.float32)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
         layers.group[-1], layers.member[:, -1] = np.log(shares.sum(axis=1)), np.log(shares)
+        for slot, (first, stop) in enumerate(pairwise(self.bounds)):
+            layers.fork[first - slot : stop - slot - 1, -1] = _fork_odds(counts[first:stop])
         return flat
 
     def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, given its row of ``contexts``."""
-        order, result = self._group_order(targets), np.empty(len(targets))
-        *_, of_groups, of_members = self._forward(self.layers(weights), contexts[order], targets[order])
-        (groups, members), cases = np.divmod(targets[order], self.groups), np.arange(len(targets))
-        result[order] = np.log(of_groups[groups, cases].astype(np.float64) * of_members[members, cases] + 1e-60)
+        order, result, layers = self._group_order(targets), np.empty(len(targets)), self.layers(weights)
+        slots, cases = self._slot_of[targets[order]], np.arange(len(targets))
+        _, states, of_groups, of_members = self._forward(layers, contexts.take(order, axis=0), slots)
+        groups, members = np.divmod(slots, self.groups)
+        of_slots = np.log(of_groups[groups, cases].astype(np.float64) * of_members[members, cases] + 1e-60)
+        owners, forks, turns = self._paths(targets[order])
+        odds = _row_products(layers.fork.take(forks, axis=0), states.take(owners, axis=0))
+        losses = np.maximum(odds * (1 - 2 * turns), 0) + np.log1p(np.exp(-np.abs(odds)))
+        result[order] = of_slots - np.bincount(owners, losses, len(targets))
         return result
 
     def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities."""
-        order, flat = self._group_order(targets), np.zeros_like(weights)
-        contexts, targets, layers, slopes = contexts[order], targets[order], self.layers(weights), self.layers(flat)
-        inputs, states, group_errors, member_errors = self._forward(layers, contexts, targets)
-        group_errors[targets // self.groups, np.arange(len(targets))] -= 1
-        member_errors[targets % self.groups, np.arange(len(targets))] -= 1
-        slopes.group[:] = (group_errors @ states).T
+        (slopes, symbols, forks), flat = self.sparse_gradient(weights, contexts, targets), np.zeros_like(weights)
+        full = self.layers(flat)
+        full.embedding[symbols], full.hidden[:], full.group[:], full.member[:], full.fork[forks] = slopes
+        return flat
+
+    def sparse_gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> SparseGradient:
+        """Like ``gradient``, without the rows that these examples don't use."""
+        order, layers = self._group_order(targets), self.layers(weights)
+        contexts, targets = contexts.take(order, axis=0), targets[order]
+        slots, member_slopes = self._slot_of[targets], np.zeros_like(layers.member)
+        inputs, states, group_errors, member_errors = self._forward(layers, contexts, slots)
+        group_errors[slots // self.groups, np.arange(len(targets))] -= 1
+        member_errors[slots % self.groups, np.arange(len(targets))] -= 1
         errors = group_errors.T @ layers.group.T
-        for group, cases in self._by_group(targets):
-            slopes.member[group] = (member_errors[:, cases] @ states[cases]).T
+        for group, cases in self._by_group(slots):
+            member_slopes[group] = (member_errors[:, cases] @ states[cases]).T
             errors[cases] += member_errors[:, cases].T @ layers.member[group].T
+        owners, forks, turns = self._paths(targets)
+        fork_weights, fork_states = layers.fork.take(forks, axis=0), states.take(owners, axis=0)
+        fork_errors = (0.5 + 0.5 * np.tanh(0.5 * _row_products(fork_weights, fork_states)) - turns)[:, None]
+        fork_weights *= fork_errors
+        fork_states *= fork_errors
+        _add_rows(errors, owners, fork_weights)
         errors = (errors * (1 - states * states))[:, :-1]
-        slopes.hidden[:-1], slopes.hidden[-1] = inputs.T @ errors, errors.sum(axis=0)
-        cells = np.arange(layers.embedding.size).reshape(self.symbols, -1).take(contexts, axis=0).ravel()
-        np.add.at(slopes.embedding.ravel(), cells, (errors @ layers.hidden[:-1].T).ravel())
-        return flat
+        forks, fork_slopes = _sums_by_row(forks, fork_states)
+        input_errors = (errors @ layers.hidden[:-1].T).reshape(-1, self.embedding)
+        symbols, embedding_slopes = _sums_by_row(contexts.ravel(), input_errors)
+        hidden_slopes = np.vstack([inputs.T @ errors, errors.sum(axis=0)])
+        slopes = Layers(embedding_slopes, hidden_slopes, (group_errors @ states).T, member_slopes, fork_slopes)
+        return SparseGradient(slopes, symbols, forks)
+
+    @cached_property
+    def _bounds(self) -> np.ndarray:
+        return np.array(self.bounds or range(self.slots + 1))
+
+    @cached_property
+    def _slot_of(self) -> np.ndarray:
+        return np.repeat(np.arange(self.slots, dtype=np.int32), np.diff(self._bounds))
 
     def _shapes(self) -> tuple[tuple[int, ...], ...]:
         inputs, output = 2 * self.reach * self.embedding, (self.hidden + 1, self.groups)
-        return (self.symbols, self.embedding), (inputs + 1, self.hidden), output, (self.groups, *output)
+        forks = (self.symbols - self.slots, self.hidden + 1)
+        return (self.symbols, self.embedding), (inputs + 1, self.hidden), output, (self.groups, *output), forks
 
-    def _forward(self, layers: Layers, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For targets in order of their groups: inputs and states by row, and both levels' probabilities by column."""
+    def _forward(self, layers: Layers, contexts: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For slots in order of their groups: inputs and states by row, and both levels' probabilities by column."""
         inputs = layers.embedding.take(contexts, axis=0).reshape(len(contexts), -1)
         states = np.ones((len(contexts), self.hidden + 1), inputs.dtype)
         states[:, :-1] = np.tanh(inputs @ layers.hidden[:-1] + layers.hidden[-1])
         members = np.empty((self.groups, len(contexts)), inputs.dtype)
-        for group, cases in self._by_group(targets):
+        for group, cases in self._by_group(slots):
             np.matmul(layers.member[group].T, states[cases].T, out=members[:, cases])
         return inputs, states, _softmax(layers.group.T @ states.T), _softmax(members)
 
+    def _paths(self, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each fork between a target and its slot: the target's position, the fork, and the turn, 0 or 1.
+
+        In a slot of n symbols, node i forks into 2i and 2i + 1, and the nodes from n on are the symbols.
+        """
+        slots = self._slot_of[targets]
+        firsts = self._bounds[slots]
+        leaves = self._bounds[slots + 1] + targets - 2 * firsts
+        owners, heights = expand(np.frexp(leaves)[1] - 1)
+        nodes = leaves[owners] >> heights
+        return owners, (firsts - slots - 1)[owners] + (nodes >> 1), (nodes & 1).astype(np.float32)
+
     def _group_order(self, targets: np.ndarray) -> np.ndarray:
-        return np.argsort((targets // self.groups).astype(np.uint16), kind="stable")
+        return np.argsort((self._slot_of[targets] // self.groups).astype(np.uint16), kind="stable")
 
-    def _by_group(self, targets: np.ndarray) -> Iterator[tuple[int, slice]]:
-        bounds = np.searchsorted(targets, np.arange(self.groups + 1) * self.groups).tolist()
+    def _by_group(self, slots: np.ndarray) -> Iterator[tuple[int, slice]]:
+        bounds = np.searchsorted(slots, np.arange(self.groups + 1) * self.groups).tolist()
         return ((group, slice(first, stop)) for group, (first, stop) in enumerate(pairwise(bounds)) if first < stop)
 
 
 class RmsProp:
-    """Gradient steps that are scaled, weight by weight, by the recent size of the gradient."""
+    """Gradient steps on ``layers``, in place, that are scaled by the recent size of the gradient.
+
+    Embeddings and forks have one scale for each row, which is brought up to date when the row is next used.
+    """
 
-    def __init__(self, weights: np.ndarray, rate: float, decay: float = 0.99) -> None:
-        self.weights, self._rate, self._decay = weights.copy(), rate, decay
-        self._squares, self._steps = np.zeros_like(weights), 0
+    def __init__(self, layers: Layers, rate: float, decay: float = 0.99) -> None:
+        self._layers, self._rate, self._decay, self._steps = layers, rate, decay, 0
+        self._squares = {name: np.zeros_like(getattr(layers, name)) for name in ("hidden", "group", "member")}
+        self._row_squares = {name: np.zeros(len(getattr(layers, name)), np.float32) for name in ("embedding", "fork")}
+        self._last_steps = {name: np.zeros(len(squares), np.int32) for name, squares in self._row_squares.items()}
 
-    def step(self, gradient: np.ndarray) -> None:
+    def step(self, gradient: SparseGradient) -> None:
         self._steps += 1
-        self._squares *= self._decay
-        self._squares += gradient * gradient + 1e-2
         memory = (1 - self._decay**self._steps) / (1 - self._decay)
-        self.weights -= self._rate * math.sqrt(memory) * gradient / np.sqrt(self._squares)
+        for name, squares in self._squares.items():
+            weights, slopes = getattr(self._layers, name), getattr(gradient.slopes, name)
+            squares *= self._decay
+            squares += slopes * slopes
+            weights -= self._rate * slopes / np.sqrt(squares / memory + 1e-2)
+        for name, rows in (("embedding", gradient.symbols), ("fork", gradient.forks)):
+            weights, slopes = getattr(self._layers, name), getattr(gradient.slopes, name)
+            idle = (self._steps - self._last_steps[name][rows]).astype(np.float32)
+            squares = self._row_squares[name][rows] * np.exp(idle * math.log(self._decay))
+            squares += _row_products(slopes, slopes) / weights.shape[1]
+            self._row_squares[name][rows], self._last_steps[name][rows] = squares, self._steps
+            rates = self._rate / np.sqrt(squares / memory + 1e-2)
+            weights[rows] = weights.take(rows, axis=0) - rates[:, None] * slopes
+
+
+def _fork_odds(counts: np.ndarray) -> np.ndarray:
+    """The log-odds of turn 1 at each fork of a slot whose symbols have these counts."""
+    size, totals = len(counts), np.r_[np.zeros(len(counts)), counts]
+    for level in reversed(range((size - 1).bit_length())):
+        nodes = np.arange(2**level, min(2 ** (level + 1), size))
+        totals[nodes] = totals[2 * nodes] + totals[2 * nodes + 1]
+    return np.log(totals[3::2] / totals[2::2])
+
+
+def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
+def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    cells = np.arange(totals.size).reshape(totals.shape).take(rows, axis=0)
+    np.add.at(totals.ravel(), cells.ravel(), values.ravel())
+
+
+def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the sum of each one's ``values``."""
+    distinct, places = np.unique(rows, return_inverse=True)
+    totals = np.zeros((len(distinct), values.shape[1]), values.dtype)
+    _add_rows(totals, places, values)
+    return distinct, totals
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

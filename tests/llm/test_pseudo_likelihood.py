@@ -67,6 +67,42 @@ def test_every_document_is_trained_on_once(spark):
     assert model.pair_counts[ord("q"), ord("z")] == 301
 
 
+def test_thousands_of_words_with_one_first_byte_are_told_apart(spark):
+    rng = random.Random(17)
+    topics = [[f"w{n}" for n in range(first, 3000, 2)] for first in range(2)]
+    texts = [" ".join(rng.choices(topics[n % 2], k=500)) for n in range(1600)]
+    model = fit_masked_model(documents(spark, texts).coalesce(2))
+    pairs = []
+    for one, other in zip(*topics, strict=True):
+        frame = " ".join(" ".join([*rng.sample(words, 2), "{}", *rng.sample(words, 2)]) for words in topics)
+        pairs += [frame.format(one, other), frame.format(other, one)]
+    scores = np.array([row.log_likelihood for row in by_id(score_pseudo_likelihood(documents(spark, pairs), model))])
+    assert np.mean(scores[::2] > scores[1::2] + 0.01) > 0.95
+
+
+def test_rare_words_are_scored_by_their_counts(spark):
+    model = fit_masked_model(documents(spark, ["abaca"] * 4 + ["acaba"]), schedule=[(1, 0.02)])
+    rows = by_id(score_pseudo_likelihood(documents(spark, ["abaca", "acaba", "acaba"]), model))
+    assert rows[0].log_likelihood - rows[1].log_likelihood == pytest.approx(np.log(4), abs=1e-4)
+    assert rows[1].log_likelihood == rows[2].log_likelihood
+
+
+def test_a_network_with_more_symbols_than_slots_is_exact():
+    rng = np.random.default_rng(18)
+    counts, everywhere = rng.integers(1, 50, size=60), (np.tile([4, 57], (60, 1)), np.arange(60))
+    network = TINY.covering(counts)
+    weights = network.initial_weights(counts, rng)
+    assert np.exp(network.log_probabilities(weights, *everywhere)) == pytest.approx(counts / counts.sum(), rel=1e-4)
+    weights, examples = rng.normal(size=len(weights)), (rng.integers(60, size=(40, 2)), rng.integers(60, size=40))
+    assert np.exp(network.log_probabilities(weights, *everywhere)).sum() == pytest.approx(1)
+
+    def loss(nudge):
+        return -network.log_probabilities(weights + nudge, *examples).sum()
+
+    slopes = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in np.eye(len(weights)) * 1e-6]
+    assert network.gradient(weights, *examples) == pytest.approx(slopes, abs=1e-5)
+
+
 def test_odd_tables(spark):
     docs = with_clutter(documents(spark, [None, " ", "word", "word"], [None, 1, 2, 2]), "n_tokens", "slice")
     untrained = fit_masked_model(docs.limit(0))
