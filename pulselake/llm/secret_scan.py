@@ -4,10 +4,12 @@ Fixed patterns find the known shapes. Any other long token is a candidate: its e
 characters, and three tests measure how far it is from random text in that encoding. Its p-value is the chance
 that ordinary text *of that length* would come as close, so a short token must look more random than a long
 one. The Benjamini-Hochberg rule then limits the share of false discoveries within each document.
+A token that fits no single encoding, such as the path of a URL, is tested by its longest stretches in each.
 
 All of it happens inside the document's own row: there is no shuffle, and no row depends on another.
 """
 
+import re
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -27,7 +29,8 @@ PATTERNS = {
 RANDOM = "random"
 
 # Below 20 characters the tests can't tell a key from a word.
-_CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+_LONG_ENOUGH = "{20,}"
+_CANDIDATE = f"[A-Za-z0-9+/_-]{_LONG_ENOUGH}"
 
 
 @dataclass(frozen=True)
@@ -119,8 +122,8 @@ def discoveries(tested: str, false_discovery_rate: float) -> str:
 
 def _secret_spans(text: str, false_discovery_rate: float) -> str:
     kinds = {kind: f"filter({_matches(pattern)}, found -> {rule})" for kind, (pattern, rule) in PATTERNS.items()}
-    tested = f"transform({_matches(_CANDIDATE)}, found -> struct({_p_value('found.value')} AS p, {_place('found')}))"
-    kinds[RANDOM] = discoveries(f"filter({tested}, one -> one.p IS NOT NULL)", false_discovery_rate)
+    tested = f"transform({_candidates()}, found -> struct({_p_value('found.value')} AS p, {_place('found')}))"
+    kinds[RANDOM] = merged_spans(discoveries(f"filter({tested}, one -> one.p IS NOT NULL)", false_discovery_rate))
     keyed = ", ".join(
         f"transform({spans}, span -> struct(span.start AS start, {rank} AS rank, span.end AS end, '{kind}' AS kind))"
         for rank, (kind, spans) in enumerate(kinds.items())
@@ -133,12 +136,25 @@ def _place(span: str) -> str:
     return f"{span}.start AS start, {span}.end AS end"
 
 
-def _matches(pattern: str) -> str:
-    """``(start, end, value)`` of each match in ``content``, placed by the lengths of all that precedes it."""
-    gaps = f"slice(split(content, {literal(pattern)}), 1, size(hits))"
+def _candidates() -> str:
+    """Each long token of ``content`` that fits an encoding, and the distinct stretches of the others that do."""
+    patterns = [f"[{re.escape(encoding.alphabet)}]{_LONG_ENOUGH}" for encoding in ENCODINGS]
+    stretches = ", ".join(_matches(pattern, "outer_token.value") for pattern in patterns)
+    placed = "struct(outer_token.start + part.start AS start, outer_token.start + part.end AS end, part.value AS value)"
+    distinct = let(
+        "filter(parts, (part, at) -> at = 0 OR part != get(parts, at - 1))",
+        parts=f"sort_array(transform(concat({stretches}), part -> {placed}))",
+    )
+    fits = matches("outer_token.value", "|".join(encoding.pattern for encoding in ENCODINGS))
+    return f"flatten(transform({_matches(_CANDIDATE)}, outer_token -> IF({fits}, array(outer_token), {distinct})))"
+
+
+def _matches(pattern: str, text: str = "content") -> str:
+    """``(start, end, value)`` of each match in ``text``, placed by the lengths of all that precedes it."""
+    gaps = f"slice(split({text}, {literal(pattern)}), 1, size(hits))"
     ends = running_sums(f"zip_with({gaps}, hits, (gap, hit) -> length(gap) + length(hit))")
     placed = f"zip_with(hits, {ends}, (hit, stop) -> struct(stop - length(hit) AS start, stop AS end, hit AS value))"
-    return let(f"IF(size(hits) = 0, array(), {placed})", hits=f"regexp_extract_all(content, {literal(pattern)}, 0)")
+    return let(f"IF(size(hits) = 0, array(), {placed})", hits=f"regexp_extract_all({text}, {literal(pattern)}, 0)")
 
 
 def _p_value(token: str) -> str:

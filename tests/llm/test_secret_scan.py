@@ -102,6 +102,28 @@ def test_random_tokens_are_found_and_ordinary_ones_are_not(spark):
     assert [row.text for row in rows[len(keys) :] if row.secrets] == []
 
 
+def test_keys_inside_urls_are_found_and_redacted(spark):
+    rng = random.Random(3)
+    # Made-up addresses and keys.
+    places = [
+        ("é host.example/reset-password/", BASE62, 40),
+        ("host.example/v1/keys/ghp_", BASE62, 36),
+        ("host.example/signed-links/", BASE62 + "-_", 64),
+        ("host.example/blob_", BASE62 + "+/", 64),
+        ("host.example/by-id/sessionidentifier", "0123456789ABCDEF", 40),
+    ]
+    cases = [(prefix, "".join(rng.choices(alphabet, k=length))) for prefix, alphabet, length in places * 40]
+    ordinary = ["host.example/blog/how-to-bake-bread-in-30-minutes", "src/main_app/AbstractSingletonProxyFactoryBean"]
+    docs = documents(spark, [f"{prefix}{key}?x" for prefix, key in cases] + ordinary)
+    scanned, redacted, covered = by_id(scan_secrets(docs)), by_id(redact_secrets(docs)), []
+    for (prefix, key), row, masked in zip(cases, scanned, redacted, strict=False):
+        spans = [span for span in row.secrets if span.kind == "random"]
+        whole = len(spans) == 1 and spans[0].start <= len(prefix) and spans[0].end == len(prefix + key)
+        covered.append(whole and masked.text.endswith("[REDACTED]?x"))
+    assert np.mean(covered) > 0.95
+    assert [row.text for row in scanned[len(cases) :] if row.secrets] == []
+
+
 def test_odd_tables_need_neither_python_nor_a_shuffle(spark):
     docs = with_clutter(documents(spark, ["token=abcdef"] * 2, [None, None]), "secrets", "content", "hits", "original")
     scanned = scan_secrets(docs).collect()
