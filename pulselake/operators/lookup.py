@@ -1,10 +1,14 @@
-"""Joining rows to an aggregate when one key may hold a large share of them."""
+"""Joining many rows to a table, when one key may hold a large share of them or only few have a match."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pulselake.functions.sql import with_columns
+from pulselake.functions.sql import named, with_columns
+
+# The most rows that ``sift`` broadcasts, each with 64 bits.
+_FILTER_WORDS = 2**19
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,3 +24,27 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     redundant_key = f"hash({', '.join(keys)})"
     left, right = (with_columns(side, _key=redundant_key) for side in (rows, table))
     return left.join(right, [*keys, "_key"], how).drop("_key")
+
+
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that certainly have no match in ``table``, and the others, which alone need a join.
+
+    No row is shuffled: they are held against a Bloom filter of the table's ``keys``. Its size is bounded,
+    so many millions of keys only leave more rows to the join.
+    """
+
+    def hashed(side: DataFrame) -> DataFrame:
+        bits = "shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63))"
+        keyed = with_columns(side, _hash=f"xxhash64({', '.join(keys)})")
+        return with_columns(keyed, _word=f"pmod(shiftright(_hash, 12), {_FILTER_WORDS})", _bits=bits)
+
+    types = dict(rows.dtypes)
+    wanted = table.select(*named(**{key: f"try_cast({key} AS {types[key]})" for key in keys}))
+    words = hashed(wanted).groupBy("_word").agg(*named(_set="bit_or(_bits)"))
+    probed, may_match = hashed(rows).join(F.broadcast(words), "_word", "left"), "(nvl(_set, 0) & _bits) = _bits"
+    return probed.where(f"NOT ({may_match})").select(rows.columns), probed.where(may_match).select(rows.columns)
+
+
+def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows.join(table, keys, "semi")``, in a form that shuffles little more than the rows that match."""
+    return sift(rows, table, keys)[1].join(table, list(keys), "semi")

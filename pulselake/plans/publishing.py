@@ -6,12 +6,12 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from pulselake.datasets import DATASETS, Dataset
+from pulselake.datasets import DATASETS, HEALTH, Dataset
 from pulselake.functions.sql import quoted
 from pulselake.operators.curation import curate, select_days
 from pulselake.plans.lake import Lake
 from pulselake.sources.catalog import register_table
-from pulselake.sources.partitioned import Partition, PartitionedTable, day_partition
+from pulselake.sources.partitioned import Layout, Partition, PartitionedTable, as_read, day_partition
 
 WriteMode = Literal["replace", "append"]
 
@@ -23,6 +23,11 @@ def _stored_days(table: PartitionedTable, first: dt.date | None, last: dt.date |
     return {day for day in table.partitions() if None not in day and earliest <= day <= latest}
 
 
+def curated_layout(dataset: Dataset) -> Layout | None:
+    """The layout for what is curated from stored days. Health rows are curated in place, so they still lie by day."""
+    return as_read if dataset is HEALTH else None
+
+
 def curate_days(
     lake: Lake,
     dataset: Dataset,

@@ -17,8 +17,10 @@ from pulselake.functions.sql import with_columns
 from pulselake.operators.cleaning import add_date_parts, clean_cells
 from pulselake.operators.curation import CURATED_SCHEMAS, curate
 from pulselake.operators.exports import judge_and_cut, latest_versions, well_formed
+from pulselake.operators.lookup import matching
 from pulselake.plans.lake import Lake
-from pulselake.sources.partitioned import Partition, PartitionedTable, within_range
+from pulselake.plans.publishing import curated_layout
+from pulselake.sources.partitioned import Layout, Partition, PartitionedTable, as_read, within_range
 from pulselake.sources.storage import Storage
 from pulselake.sources.workspace import materialized
 
@@ -60,11 +62,11 @@ class VersionedLake:
             with materialized(judge_and_cut(files, dataset)) as judged:
                 exports = latest_versions(well_formed(judged.drop("cells")))
                 added = clean_cells(judged.join(exports, "version_id", "semi"), dataset)
-                lost = within_range(stored, exports, "export_date").join(exports, list(EXPORT_KEY), "semi")
+                lost = matching(within_range(stored, exports, "export_date"), exports, EXPORT_KEY)
                 by_day = self._lake.cleaned(dataset)
                 days = by_day.partitions_of(added.unionByName(lost))
-                kept = stored.where(by_day.is_in(days)).join(exports, list(EXPORT_KEY), "anti")
-                return _with_other_days(self._write(dataset, added.unionByName(kept)), current, days)
+                merged = by_day.edited(stored.where(by_day.is_in(days)), exports, EXPORT_KEY, added)
+                return _with_other_days(self._write(dataset, merged, as_read), current, days)
 
         return self._commit(*self._lake.for_each_dataset(merge))
 
@@ -76,12 +78,12 @@ class VersionedLake:
         columns = dataset.schema if zone == "cleaned" else CURATED_SCHEMAS[dataset]
         return self._lake.table(f"versioned/{zone}/{dataset.name}", columns, (*DAY_COLUMNS, "load"))
 
-    def _write(self, dataset: Dataset, rows: DataFrame) -> Manifest:
+    def _write(self, dataset: Dataset, rows: DataFrame, layout: Layout | None = None) -> Manifest:
         """Store whole days in both zones, under a number that no stopped load has used either."""
         load, cleaned, curated = secrets.randbits(31), self._table("cleaned", dataset), self._table("curated", dataset)
-        cleaned.append(with_columns(rows, load=str(load)))
+        cleaned.append(with_columns(rows, load=str(load)), layout)
         days = cleaned.partitions(load=load)
-        curated.append(with_columns(curate(cleaned.read(days), dataset), load=str(load)))
+        curated.append(with_columns(curate(cleaned.read(days), dataset), load=str(load)), curated_layout(dataset))
         return {f"cleaned/{dataset.name}": list(days), f"curated/{dataset.name}": list(curated.partitions(load=load))}
 
     def _markers(self) -> dict[int, str]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pulselake.datasets import DAY_COLUMNS
 from pulselake.functions.sql import literals
+from pulselake.operators.lookup import sift
 from pulselake.session import default_settings
 from pulselake.sources.storage import Storage
 from pulselake.sources.workspace import materialized, write_table
@@ -30,8 +31,12 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # This is the most for which Spark records exact shuffle sizes.
 _WRITE_SLOTS = 2000
 
-# Opening a file costs more than a few rows do, so many small days shouldn't all fall to one task.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_WRITE_SETTINGS = {
+    # Opening a file costs more than a few rows do, so many small days shouldn't all fall to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A task streams its rows into one open file per day. It sorts them only if it meets more days than this.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 class RowCountMismatch(RuntimeError):
@@ -118,6 +123,23 @@ class PartitionedTable:
             rows = rows.where(f"NOT ({self.is_in(swapped)})").unionByName(staged.where(self.is_in(asked)))
         return rows
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The default layout: a small partition gets one file, and a big one is split over many tasks."""
+        return rows.hint("rebalance", _WRITE_SLOTS, *self.partition_by)
+
+    def edited(
+        self, stored: DataFrame, dropped: DataFrame, key: Sequence[str], added: DataFrame | None = None
+    ) -> DataFrame:
+        """The ``stored`` rows whose ``key`` isn't in ``dropped``, and the ``added`` ones, to be written ``as_read``.
+
+        Stored rows already lie by partition, so only those that may have to go are shuffled.
+        """
+        staying, doubtful = sift(stored, dropped, key)
+        moving = doubtful.join(dropped, list(key), "anti")
+        if added is not None:
+            moving = moving.unionByName(added, allowMissingColumns=True)
+        return staying.unionByName(self.gathered(moving))
+
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add ``rows`` in new files; stored files stay as they are."""
         self.recover()
@@ -234,8 +256,7 @@ class PartitionedTable:
                 no_rows.write.mode("overwrite").parquet(self._folder(partition))
 
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, object], layout: Layout | None = None) -> None:
-        """By default a small partition gets one file, and adaptive execution splits a big one over many tasks."""
-        laid_out = layout(rows) if layout else rows.hint("rebalance", _WRITE_SLOTS, *self.partition_by)
+        laid_out = (layout or self.gathered)(rows)
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
             laid_out.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
 
