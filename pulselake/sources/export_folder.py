@@ -4,17 +4,34 @@ The folder directly under ``ROOT`` names a file's account, however deep the file
 person's lake the caller names the account of all other files; otherwise their account is null, and a load
 rejects them. Each file is read whole by the task that parses it, so every file is matched against its own
 header; Spark's CSV reader would apply one column order to all of them.
+
+Where pyarrow can open the folder, tasks list it into a table. Elsewhere Spark's reader lists it, and
+holds every file's name in the memory of the application.
 """
 
 import datetime as dt
+import re
+from collections.abc import Callable, Iterator, Sequence
+from fnmatch import fnmatchcase
+from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulselake.datasets import DATASETS
-from pulselake.functions.sql import literals, named, with_columns
+from pulselake.functions.sql import literal, literals, named, with_columns
 from pulselake.session import default_settings
 from pulselake.sources.storage import Storage
+from pulselake.sources.workspace import materialize
+
+# The names that Spark's readers pass over, and the characters that they escape in a file's URI.
+_HIDDEN = re.compile(r"_[^=]*|\..*|.*\._COPYING_")
+_ESCAPED = re.compile(r'[\s"#%<>?\[\\\]^`{|}]')
+
+_LISTING_BATCH = 10_000
 
 
 def read_export_folder(
@@ -30,6 +47,102 @@ def read_export_folder(
     left out without being opened. A file of zero bytes has neither content nor a time of arrival.
     """
     names = [dataset.file_name(export_date) for dataset in DATASETS] if export_date else ["*.csv"]
+    if opened := _open_folder(Storage(spark, root).qualified(root)):
+        files = _read_by_tasks(spark, root, names, known, *opened)
+    else:
+        files = _read_by_spark(spark, root, names, known)
+
+    fallback = "NULL" if account_id is None else account_id
+    described = named(
+        account_id=f"coalesce(try_cast(place[0] AS bigint), {fallback})",
+        file_name="element_at(place, -1)",
+        arrived_at="TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL '0.000001' SECOND",
+        content="make_valid_utf8(string(content))",
+    )
+    return files.select("version_id", *described)
+
+
+def _open_folder(uri: str) -> tuple[FileSystem, str] | None:
+    """The file system and path under which pyarrow finds the folder, if it does."""
+    try:
+        file_system, folder = FileSystem.from_uri(quote(uri, safe=":/@"))
+        return (file_system, folder) if file_system.get_file_info(folder).type == FileType.Directory else None
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _list_files(
+    spark: SparkSession, root: str, names: Sequence[str], file_system: FileSystem, folder: str, tasks: int
+) -> DataFrame:
+    """The ``relative`` path, ``uri``, ``millis`` and ``length`` of each file. The accounts are dealt out to tasks."""
+
+    def children(parent: dict) -> Iterator[dict]:
+        for entry in file_system.get_file_info(FileSelector(folder + parent["relative"])):
+            name = entry.base_name
+            is_wanted = entry.is_file and any(fnmatchcase(name, pattern) for pattern in names)
+            if (is_wanted or entry.type == FileType.Directory) and not _HIDDEN.fullmatch(name):
+                yield {
+                    "relative": f"{parent['relative']}/{name}",
+                    "uri": f"{parent['uri']}/{escaped(name)}",
+                    "millis": entry.mtime_ns // 10**6 if is_wanted else None,
+                    "length": entry.size if is_wanted else None,
+                }
+
+    def files_under(entry: dict) -> Iterator[dict]:
+        if entry["length"] is None:
+            for child in children(entry):
+                yield from files_under(child)
+        else:
+            yield entry
+
+    def escaped(path: str) -> str:
+        return _ESCAPED.sub(lambda sign: quote(sign[0]), path)
+
+    root_uri = escaped(re.sub(r"^(\w+):/(?!/)", r"\1:///", root))
+    top = named(relative="''", uri=literal(root_uri), millis="bigint(NULL)", length="bigint(NULL)")
+    accounts = _expand(spark.range(0, 1, numPartitions=1).select(*top), children)
+    return _expand(accounts.repartition(tasks, "relative"), files_under)
+
+
+def _expand(entries: DataFrame, function: Callable[[dict], Iterator[dict]]) -> DataFrame:
+    """Put in place of each entry those that ``function`` finds for it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (other for entry in batch.to_pylist() for other in function(entry))
+            while some := list(islice(found, _LISTING_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, batch.schema)
+
+    return entries.mapInArrow(run, entries.schema)
+
+
+def _read_by_tasks(
+    spark: SparkSession, root: str, names: Sequence[str], known: DataFrame | None, file_system: FileSystem, folder: str
+) -> DataFrame:
+    """The same versions, under the same ids, as ``_read_by_spark`` gives."""
+
+    # An Arrow batch would hold thousands of whole files at once.
+    @F.udf("binary", useArrow=False)
+    def content(relative: str | None) -> bytes | None:
+        if relative is None:
+            return None
+        with file_system.open_input_file(folder + relative) as file:
+            return file.read()
+
+    root, tasks = Storage(spark, root).qualified(root).rstrip("/"), max(16, spark.sparkContext.defaultParallelism)
+    listed = _list_files(spark, root, names, file_system, folder, tasks)
+    depth, path = "regexp_count(relative, '/')", f"concat({literal(root)}, relative)"
+    files = with_columns(
+        with_columns(listed, modificationTime="if(length > 0, timestamp_millis(millis), NULL)"),
+        version_id=f"if(length > 0, xxhash64({path}, modificationTime, length), xxhash64(uri))",
+        place=f"slice(split(uri, '/'), -{depth}, {depth})",
+    ).drop("uri", "millis")
+    new = materialize(files if known is None else files.join(known, "version_id", "anti"), "export-listing")
+    return new.repartition(tasks, "version_id").withColumn("content", content(F.expr("if(length > 0, relative, NULL)")))
+
+
+def _read_by_spark(spark: SparkSession, root: str, names: Sequence[str], known: DataFrame | None) -> DataFrame:
+    """Each file's ``version_id``, ``place`` under the root, ``modificationTime`` and ``content``."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(names)}}}")
     # An account's folder is listed in a moment, so each one isn't worth the task that Spark would give it.
     listing_tasks = str(max(64, spark.sparkContext.defaultParallelism))
@@ -47,12 +160,4 @@ def read_export_folder(
     if known is not None:
         new = [file.uri for file in files.join(known, "version_id", "anti").select("uri").collect()]
         files, empty = files.where(f"uri IN ({literals(['', *new])})"), empty.join(known, "version_id", "anti")
-
-    fallback = "NULL" if account_id is None else account_id
-    described = named(
-        account_id=f"coalesce(try_cast(place[0] AS bigint), {fallback})",
-        file_name="element_at(place, -1)",
-        arrived_at="TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL '0.000001' SECOND",
-        content="make_valid_utf8(string(content))",
-    )
-    return files.unionByName(empty, allowMissingColumns=True).select("version_id", *described)
+    return files.unionByName(empty, allowMissingColumns=True)

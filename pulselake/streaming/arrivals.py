@@ -18,6 +18,7 @@ from pulselake.plans.loading import merge_exports
 from pulselake.plans.publishing import register_curated
 from pulselake.sources.export_folder import read_export_folder
 from pulselake.sources.partitioned import Partition, PartitionedTable, within_range
+from pulselake.sources.workspace import temporary_results
 from pulselake.streaming.runner import DEFAULT_INTERVAL, DRAIN, Interval, append_once, for_each_batch
 
 _TRIGGER_COLUMNS = (
@@ -116,7 +117,8 @@ def watch_export_folder(
     load = _loader(lake, database)
     while True:
         known = union_all(lake.upload_log(dataset).read().select("version_id") for dataset in DATASETS)
-        lake.for_each_dataset(partial(load, read_export_folder(lake.spark, lake.raw, account_id, known=known)))
+        with temporary_results(lake.spark):
+            lake.for_each_dataset(partial(load, read_export_folder(lake.spark, lake.raw, account_id, known=known)))
         if interval is DRAIN:
             return
         time.sleep(interval)
