@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameReader
 
-from pulselake.datasets import HEALTH
+from pulselake.datasets import HEALTH, WORKOUTS
 from pulselake.operators.cleaning import clean_exports
 from pulselake.operators.exports import inspect_files, well_formed
 from pulselake.sources import export_folder
@@ -18,7 +18,7 @@ def put(root, files: dict[str, bytes]) -> str:
     return str(root)
 
 
-@pytest.mark.parametrize(("dataset", "line"), [(HEALTH, f"{DAY},5")])
+@pytest.mark.parametrize(("dataset", "line"), [(HEALTH, f"{DAY},5"), (WORKOUTS, f"Run,{DAY}")])
 def test_the_application_never_holds_the_list_of_files(spark, tmp_path, monkeypatch, dataset, line):
     content = upload(1, line, dataset=dataset)["content"].encode()
     root = put(tmp_path, {f"{account}/{dataset.file_name(DAY)}": content for account in range(40)})
