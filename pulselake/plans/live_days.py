@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from pulselake.datasets import EXPORT_KEY, Dataset
 from pulselake.functions.sql import union_all, with_columns
 from pulselake.operators.cleaning import add_date_parts
-from pulselake.operators.curation import curate
 from pulselake.operators.exports import well_formed
 from pulselake.operators.lookup import look_up
 from pulselake.operators.messages import MESSAGE_KEY, identified_messages
 from pulselake.plans.lake import Lake
 from pulselake.plans.loading import export_dates
+from pulselake.plans.publishing import recurate_days
 from pulselake.sources.partitioned import PartitionedTable
 from pulselake.sources.workspace import materialized
 
@@ -37,4 +37,4 @@ def load_messages(lake: LiveLake, dataset: Dataset, records: DataFrame) -> None:
         covered = union_all(rows.select(*EXPORT_KEY) for rows in exports).distinct()
         index.note(offered)
         days = cleaned.append_unseen(look_up(offered, covered, EXPORT_KEY, "anti"), [time, *MESSAGE_KEY])
-    lake.curated(dataset).replace(curate(cleaned.read(days), dataset), days)
+    recurate_days(lake, dataset, cleaned.read(days), days)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pulselake.datasets import DAY_COLUMNS, EXPORT_KEY, Dataset
 from pulselake.functions.sql import named, with_columns
 from pulselake.operators.cleaning import add_date_parts, clean_cells, clean_exports
-from pulselake.operators.curation import curate
 from pulselake.operators.exports import (
     identify_exports,
     inspect_files,
@@ -25,8 +24,10 @@ from pulselake.operators.exports import (
     named_like,
     well_formed,
 )
+from pulselake.operators.lookup import matching
 from pulselake.plans.lake import Lake
-from pulselake.sources.partitioned import Partition, PartitionedTable
+from pulselake.plans.publishing import recurate_days
+from pulselake.sources.partitioned import Partition, PartitionedTable, as_read
 from pulselake.sources.workspace import materialized
 
 logger = logging.getLogger(__name__)
@@ -122,7 +123,7 @@ def merge_exports(lake: Lake, dataset: Dataset, files: DataFrame, *, recurate: b
 
     def on_change(rows: DataFrame, days: set[Partition]) -> None:
         if recurate:
-            lake.curated(dataset).replace(curate(rows, dataset), days)
+            recurate_days(lake, dataset, rows, days)
 
     cleaned = lake.cleaned(dataset)
     cleaned.recover()
@@ -155,14 +156,13 @@ def _replace_exports(
     if not (dates := export_dates(exports)):
         return set()
     index.build()
-    losing = cleaned.partitions_of(index.rows_of(dates).join(exports, list(EXPORT_KEY), "semi"))
+    losing = cleaned.partitions_of(matching(index.rows_of(dates), exports, EXPORT_KEY))
     with materialized(arriving) as added:
         index.note(added)
         only_gaining = cleaned.partitions_of(added) - losing
         if losing:
-            kept = cleaned.read(losing).join(exports, list(EXPORT_KEY), "anti")
-            merged = added.where(cleaned.is_in(losing)).unionByName(kept, allowMissingColumns=True)
-            cleaned.rewrite(merged, losing, before=lambda staged: on_change(staged, losing))
+            merged = cleaned.edited(cleaned.read(losing), exports, EXPORT_KEY, added.where(cleaned.is_in(losing)))
+            cleaned.rewrite(merged, losing, before=lambda staged: on_change(staged, losing), layout=as_read)
         if only_gaining:
             cleaned.append(added.where(cleaned.is_in(only_gaining)))
             on_change(cleaned.read(only_gaining), only_gaining)

@@ -28,6 +28,11 @@ def curated_layout(dataset: Dataset) -> Layout | None:
     return as_read if dataset is HEALTH else None
 
 
+def recurate_days(lake: Lake, dataset: Dataset, stored: DataFrame, days: Set[Partition]) -> None:
+    """Rebuild the curated ``days`` from all their cleaned rows, as they were ``stored`` or staged."""
+    lake.curated(dataset).replace(curate(stored, dataset), days, curated_layout(dataset))
+
+
 def curate_days(
     lake: Lake,
     dataset: Dataset,
@@ -42,15 +47,16 @@ def curate_days(
     Rows come from the lake's cleaned zone unless ``cleaned`` gives others. 'replace' rebuilds each day
     whole, so a rerun adds nothing and a day without rows ends up empty; 'append' adds to what is stored.
     """
+    layout = curated_layout(dataset) if cleaned is None else None
     if cleaned is None:
         source = lake.cleaned(dataset)
         source.recover()
         cleaned = source.read(_stored_days(source, first, last) if first or last else None)
     rows, target = curate(select_days(cleaned, dataset, first, last), dataset), lake.curated(dataset)
     if mode == "replace":
-        target.replace(rows, _stored_days(target, first, last))
+        target.replace(rows, _stored_days(target, first, last), layout)
     elif mode == "append":
-        target.append(rows)
+        target.append(rows, layout)
     else:
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
 

@@ -84,3 +84,10 @@ def test_versions_shuffle_the_history_only_to_store_it_first(run):
     changed = sorted(day for day in days if (day.dataset, day.activity_date) == ("health", DAY))
     assert [(day.cleaned_rows, day.curated_rows) for day in changed] == [(n, n) for n in (1000, 1000, 967, 1000)]
     assert big_shuffles(writes) == [READINGS]
+
+
+def test_filling_days_shuffles_the_history_only_to_store_it_first(run):
+    days, writes = run("fill_days_from_stream")
+    health = [day for day in days if day.dataset == "health"]
+    assert (sum(day.exported_rows for day in health), sum(day.live_rows for day in health)) == (READINGS - 33, 1)
+    assert big_shuffles(writes) == [READINGS]
