@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulselake.datasets import DATASETS, DAY_COLUMNS, EXPORT_KEY, HEALTH, WORKOUTS, Dataset
 from pulselake.functions.sql import union_all
 from pulselake.operators.exports import well_formed
-from pulselake.operators.lookup import look_up
+from pulselake.operators.lookup import look_up, sift
 from pulselake.plans.lake import Lake
 from pulselake.plans.publishing import register_curated
 from pulselake.plans.workflow import daily_totals, published, start_from_history
@@ -71,7 +71,8 @@ def load_announced_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def totals(dataset: Dataset) -> DataFrame:
         exports = well_formed(lake.upload_log(dataset).read()).select(*EXPORT_KEY).distinct()
-        rows = look_up(lake.cleaned(dataset).read(), exports.selectExpr("*", "struct(*) AS export"), EXPORT_KEY, "left")
+        older, doubtful = sift(lake.cleaned(dataset).read(), exports, EXPORT_KEY)
+        rows = union_all([older, look_up(doubtful, exports.selectExpr("*", "struct(*) AS export"), EXPORT_KEY, "left")])
         loaded = {"loaded_rows": "count(export)", "loaded_exports": "count(DISTINCT export)"}
         return daily_totals(dataset, rows, published(lake, database, dataset), **loaded)
 

@@ -91,3 +91,10 @@ def test_filling_days_shuffles_the_history_only_to_store_it_first(run):
     health = [day for day in days if day.dataset == "health"]
     assert (sum(day.exported_rows for day in health), sum(day.live_rows for day in health)) == (READINGS - 33, 1)
     assert big_shuffles(writes) == [READINGS]
+
+
+def test_announced_exports_are_loaded_and_counted_without_shuffling_the_history_again(run):
+    days, writes = run("load_announced_exports")
+    [day] = [day for day in days if day.loaded_rows]
+    assert (day.cleaned_rows, day.loaded_rows, day.loaded_exports, day.curated_rows) == (967, 1, 1, 967)
+    assert big_shuffles(writes) == [READINGS]
