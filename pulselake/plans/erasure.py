@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pulselake.datasets import DATASETS, DAY_COLUMNS, Dataset
 from pulselake.functions.sql import named, union_all, with_columns
 from pulselake.operators.cleaning import add_date_parts
-from pulselake.operators.curation import curate
+from pulselake.operators.lookup import matching
 from pulselake.plans.lake import Lake
-from pulselake.plans.publishing import register_curated
+from pulselake.plans.publishing import recurate_days, register_curated
 from pulselake.plans.workflow import ACTIVE_KCAL
-from pulselake.sources.partitioned import PartitionedTable
+from pulselake.sources.partitioned import Partition, PartitionedTable, as_read
 from pulselake.sources.tables import EXPORT_FILES, OBJECT_EVENTS, STREAM_RECORDS
 from pulselake.sources.workspace import materialize, scratch_tables
 
@@ -23,8 +23,6 @@ _RAW = {
     "events": (OBJECT_EVENTS, "event_time"),
 }
 
-Survivors = Callable[[DataFrame], DataFrame]
-
 
 class ErasureIncomplete(RuntimeError):
     """Rows of an erased account are still on storage."""
@@ -50,44 +48,54 @@ def erase(lake: Lake, requests: DataFrame, database: str) -> DataFrame:
     with scratch_tables(lake.spark) as store:
         before, accounts = store(_stored_days(lake)), store(requests.select("account_id").distinct())
         versions = store(raw_archive(lake, "files").read().join(accounts, "account_id", "semi").select("version_id"))
-
-        def of_others(rows: DataFrame) -> DataFrame:
-            return rows.join(accounts, "account_id", "anti").select(rows.columns)
-
         # Events go first: only the files tell whose some of them are.
-        _keep_only(raw_archive(lake, "events"), partial(_events_of_others, accounts, versions))
+        _erase_events(raw_archive(lake, "events"), accounts, versions)
         for table in (raw_archive(lake, "files"), raw_archive(lake, "records"), *map(lake.upload_log, DATASETS)):
-            _keep_only(table, of_others)
-        lake.for_each_dataset(partial(_erase_from_zones, lake, of_others))
+            _erase_rows(table, accounts)
+        lake.for_each_dataset(partial(_erase_from_zones, lake, accounts))
         register_curated(lake, database)
         return materialize(_report(before, _stored_days(lake)), "erasure")
 
 
-def _events_of_others(accounts: DataFrame, versions: DataFrame, events: DataFrame) -> DataFrame:
-    filed = with_columns(events, folder="regexp_extract(detail.object.key, '^[^/]*/', 0)")
-    folders = accounts.selectExpr("concat(account_id, '/') AS folder")
-    return filed.join(folders, "folder", "anti").join(versions, "version_id", "anti").select(events.columns)
+def _erase_events(table: PartitionedTable, accounts: DataFrame, versions: DataFrame) -> None:
+    def of_others(events: DataFrame) -> DataFrame:
+        filed = with_columns(events, folder="regexp_extract(detail.object.key, '^[^/]*/', 0)")
+        folders = accounts.selectExpr("concat(account_id, '/') AS folder")
+        return filed.join(folders, "folder", "anti").join(versions, "version_id", "anti").select(events.columns)
+
+    def losing(events: DataFrame) -> set[Partition]:
+        kept = table.row_counts(of_others(events))
+        return {day for day, count in table.row_counts(events).items() if kept.get(day) != count}
 
+    _purge(table, losing, lambda days: table.rewrite(of_others(table.read(days)), days))
 
-def _erase_from_zones(lake: Lake, survivors: Survivors, dataset: Dataset) -> None:
+
+def _erase_from_zones(lake: Lake, accounts: DataFrame, dataset: Dataset) -> None:
     curated = lake.curated(dataset)
-    _keep_only(lake.cleaned(dataset), survivors, lambda days, rows: curated.replace(curate(rows, dataset), days))
+    _erase_rows(lake.cleaned(dataset), accounts, partial(recurate_days, lake, dataset))
     if "account_id" in curated.read(set()).columns:
-        _keep_only(curated, survivors)
+        _erase_rows(curated, accounts)
 
 
-def _keep_only(table: PartitionedTable, survivors: Survivors, derive: Callable | None = None) -> None:
+def _erase_rows(table: PartitionedTable, accounts: DataFrame, derive: Callable | None = None) -> None:
     """``derive`` runs before the swap, so after a stop the old rows still lead a rerun to their days."""
 
-    def losing(rows: DataFrame) -> set:
-        kept = table.row_counts(survivors(rows))
-        return {day for day, count in table.row_counts(rows).items() if kept.get(day) != count}
+    def rewrite(days: set[Partition]) -> None:
+        of_others = table.edited(table.read(days), accounts, ["account_id"])
+        table.rewrite(of_others, days, before=derive and partial(derive, days=days), layout=as_read)
+
+    _purge(table, lambda rows: table.partitions_of(matching(rows, accounts, ["account_id"])), rewrite)
+
 
+def _purge(
+    table: PartitionedTable, losing: Callable[[DataFrame], set[Partition]], rewrite: Callable[[set[Partition]], None]
+) -> None:
+    """Rewrite the days on which ``losing`` finds rows to erase, and check that it then finds none."""
     if not table.exists():
         return
     table.recover()
     if days := losing(table.read()):
-        table.rewrite(survivors(table.read(days)), days, before=derive and partial(derive, days))
+        rewrite(days)
     if losing(table.read(days).unionByName(table.staged_leftovers())):
         raise ErasureIncomplete(f"{table.path} still holds erased rows; clear what stopped jobs left in its _rewrites")
 

@@ -98,3 +98,10 @@ def test_announced_exports_are_loaded_and_counted_without_shuffling_the_history_
     [day] = [day for day in days if day.loaded_rows]
     assert (day.cleaned_rows, day.loaded_rows, day.loaded_exports, day.curated_rows) == (967, 1, 1, 967)
     assert big_shuffles(writes) == [READINGS]
+
+
+def test_an_erasure_does_not_shuffle_the_rows_of_other_accounts(run):
+    days, writes = run("erase_accounts")
+    for zone in ("cleaned_health", "curated_health"):
+        assert sum(day.rows_after for day in days if day.dataset == zone) == READINGS - READINGS // ACCOUNTS
+    assert big_shuffles(writes) == [READINGS]
