@@ -28,8 +28,9 @@ Layout = Callable[[DataFrame], DataFrame]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Days that hash to one slot are split together, so there are many slots; the empty ones cost nothing.
-# This is the most for which Spark records exact shuffle sizes.
-_WRITE_SLOTS = 2000
+# This is the most to which a task streams its rows (spark.shuffle.sort.bypassMergeThreshold). For more,
+# it would first gather in memory all the rows that it reads.
+_WRITE_SLOTS = 200
 
 _WRITE_SETTINGS = {
     # Opening a file costs more than a few rows do, so many small days shouldn't all fall to one task.

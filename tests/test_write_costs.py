@@ -19,6 +19,7 @@ READINGS, ACCOUNTS = 3000, 30
 class Write(NamedTuple):
     path: str
     plan: str
+    open_files: int
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,8 @@ def run(spark, history_dir, monkeypatch, capsys):
     def note(rows: DataFrame, path: str) -> list:
         found = rows.collect()
         rows.explain("formatted")
-        writes.append(Write(path, capsys.readouterr().out))
+        open_files = int(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        writes.append(Write(path, capsys.readouterr().out, open_files))
         return found
 
     def note_and_write(writer, path):
@@ -105,3 +107,17 @@ def test_an_erasure_does_not_shuffle_the_rows_of_other_accounts(run):
     for zone in ("cleaned_health", "curated_health"):
         assert sum(day.rows_after for day in days if day.dataset == zone) == READINGS - READINGS // ACCOUNTS
     assert big_shuffles(writes) == [READINGS]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "backfill_curated_health",
+    ],
+)
+def test_rows_stream_to_their_days_without_being_sorted_in_memory(spark, run, job):
+    most_streamed = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    by_day = [write for write in run(job)[1] if re.search(r"/(cleaned|curated)/\w+$", write.path)]
+    slots = re.findall(r"(\d+)\), REBALANCE_PARTITIONS_BY_COL", "".join(write.plan for write in by_day))
+    assert max(map(int, slots)) <= most_streamed
+    assert min(write.open_files for write in by_day) > 3
