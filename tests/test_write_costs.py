@@ -113,6 +113,7 @@ def test_an_erasure_does_not_shuffle_the_rows_of_other_accounts(run):
     "job",
     [
         "backfill_curated_health",
+        "query_published_tables",
     ],
 )
 def test_rows_stream_to_their_days_without_being_sorted_in_memory(spark, run, job):
