@@ -1,10 +1,10 @@
 """Repairs of cleaned health rows: collapsing what was loaded twice, and dealing with what can't be true."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulselake.datasets import HEALTH
 from pulselake.functions.sql import named, with_columns
-from pulselake.operators.lookup import look_up
 
 _HEART_RATES = ("heart_rate_max_bpm", "heart_rate_min_bpm")
 _PLAUSIBLE_BPM = "BETWEEN 20 AND 250"
@@ -12,6 +12,10 @@ _PLAUSIBLE_BPM = "BETWEEN 20 AND 250"
 # Walking takes some 200 kJ per kilometre, so a distance beyond this per kilojoule was recorded in metres.
 _MOST_KM_PER_KJ = 0.1
 
+# About how many rows a task deduplicates. A sample finds the times that alone hold a quarter of that.
+_TASK_ROWS = 500_000
+_SAMPLED_PER_TASK = 100
+
 # Each rule is broken where its condition is true, so a null measure breaks none.
 _RULES = {
     "no_time": "date IS NULL",
@@ -29,14 +33,24 @@ def _names_that_apply(conditions: dict[str, str]) -> str:
 def deduplicate_readings(readings: DataFrame) -> DataFrame:
     """Keep the newest export's rows for each account and time, and collapse equal rows into their ``copies``.
 
-    Rows without a time belong to no clash. Only the few times that several exports share take part in the join.
+    Rows without a time belong to no clash. Rows are shuffled once, into stretches of time, so the result can be
+    written by day as it lies. An account's time that is crowded has its newest export looked up beforehand,
+    and is then spread over tasks; the result doesn't depend on which times count as crowded.
     """
-    key = ["account_id", "date"]
-    times = readings.where("date IS NOT NULL").groupBy(*key)
-    clashes = times.agg(*named(oldest="min(export_date)", newest="max(export_date)")).where("oldest < newest")
-    distinct = readings.groupBy(*HEALTH.columns).agg(*named(copies="count(*)"))
-    current = look_up(distinct, clashes, key, "left").where("newest IS NULL OR export_date = newest")
-    return current.select(distinct.columns)
+    key, place = ["account_id", "date"], ["date", "account_id", "share"]
+    exports = {"oldest": "min(export_date)", "newest": "max(export_date)"}
+    unkeyed = "account_id IS NULL OR date IS NULL"
+    stays = f"{unkeyed} OR oldest <=> newest OR export_date = newest"
+    sampled = readings.select(*key).sample(fraction=_SAMPLED_PER_TASK / _TASK_ROWS, seed=0)
+    # There are only a few such times for each task, which bounds what is broadcast.
+    crowded = F.broadcast(sampled.groupBy(*key).count().where(f"4 * count >= {_SAMPLED_PER_TASK}"))
+    known = readings.join(crowded, key, "semi").groupBy(*key).agg(*named(**exports, crowd="count(*)"))
+    rows = readings.join(F.broadcast(known), key, "left").where(stays)
+    shared = with_columns(rows, share=f"if({unkeyed} OR crowd > 0, hash({', '.join(HEALTH.columns)}), 0)")
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, readings.count() // _TASK_ROWS)
+    equal = shared.repartitionByRange(tasks, *place).groupBy(*HEALTH.columns, "share")
+    at_time = {name: f"{extreme} OVER (PARTITION BY {', '.join(place)})" for name, extreme in exports.items()}
+    return with_columns(equal.agg(*named(copies="count(*)")), **at_time).where(stays).select(*HEALTH.columns, "copies")
 
 
 def split_implausible(readings: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from pulselake.operators.cleaning import add_date_parts
 from pulselake.plans.lake import Lake
 from pulselake.plans.loading import import_history
 from pulselake.quality import repairs, spellings, zones
+from pulselake.sources.partitioned import as_read
 from pulselake.sources.tables import HEALTH_READINGS, HISTORY, WORKOUT_SESSIONS
 from pulselake.sources.workspace import write_table
 
@@ -15,7 +16,8 @@ from pulselake.sources.workspace import write_table
 def dedupe_cleaned_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the health history repaired of repeated appends: the newest export wins and copies collapse."""
     table = Lake.empty(spark).table(f"repaired/{HEALTH.cleaned_folder}", f"{HEALTH.schema}, copies bigint")
-    table.replace(add_date_parts(repairs.deduplicate_readings(HEALTH_READINGS.read(spark, data_dir)), "date"))
+    repaired = repairs.deduplicate_readings(HEALTH_READINGS.read(spark, data_dir))
+    table.replace(add_date_parts(repaired, "date"), layout=as_read)
     return table.read().drop(*DAY_COLUMNS)
 
 

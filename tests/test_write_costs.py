@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from pulselake.datasets import HEALTH
 from pulselake.operators import lookup
+from pulselake.quality import repairs
 from pulselake.queries.index import all_jobs
 from pulselake.sources import tables
-from tests.rows import DAY, INPUT_TABLES, at, reading, record, session, upload, values, write_part
+from tests.rows import DAY, INPUT_TABLES, at, frame, reading, record, session, upload, values, write_part
 
 READINGS, ACCOUNTS = 3000, 30
 
@@ -123,3 +124,22 @@ def test_rows_stream_to_their_days_without_being_sorted_in_memory(spark, run, jo
     slots = re.findall(r"(\d+)\), REBALANCE_PARTITIONS_BY_COL", "".join(write.plan for write in by_day))
     assert max(map(int, slots)) <= most_streamed
     assert min(write.open_files for write in by_day) > 3
+
+
+def test_deduplication_shuffles_the_readings_once(run):
+    rows, writes = run("dedupe_cleaned_health")
+    assert len(rows) == READINGS
+    assert big_shuffles(writes) == [READINGS]
+
+
+def test_a_crowded_time_is_deduplicated_exactly_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repairs, "_TASK_ROWS", 400)
+    earlier = DAY - dt.timedelta(days=1)
+    crowd = [reading(str(DAY), 1, day, active_energy_kj=n) for n in range(1000) for day in (earlier, DAY, DAY)]
+    keys = [(str(DAY), 2), (None, 2), (str(DAY), None)]
+    others = [reading(time, account, day) for time, account in keys for day in (earlier, DAY)]
+    repaired = repairs.deduplicate_readings(frame(spark, tables.HEALTH_READINGS, crowd + others))
+    found = values(repaired, "account_id", "day(date)", "day(export_date)", "copies", "spark_partition_id()")
+    unkeyed = [(None, 30, 29, 1), (None, 30, 30, 1)], [(2, None, 29, 1), (2, None, 30, 1)]
+    assert [row[:-1] for row in found] == [*unkeyed[0], *[(1, 30, 30, 2)] * 1000, *unkeyed[1], (2, 30, 30, 1)]
+    assert len({row[-1] for row in found if row[0] == 1}) >= 5
