@@ -116,6 +116,7 @@ def test_an_erasure_does_not_shuffle_the_rows_of_other_accounts(run):
         "backfill_curated_health",
         "query_published_tables",
         "register_curated_tables",
+        "append_exports_to_cleaned",
     ],
 )
 def test_rows_stream_to_their_days_without_being_sorted_in_memory(spark, run, job):
