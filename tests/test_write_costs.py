@@ -117,6 +117,7 @@ def test_an_erasure_does_not_shuffle_the_rows_of_other_accounts(run):
         "query_published_tables",
         "register_curated_tables",
         "append_exports_to_cleaned",
+        "merge_health_exports",
     ],
 )
 def test_rows_stream_to_their_days_without_being_sorted_in_memory(spark, run, job):
