@@ -118,6 +118,7 @@ def test_an_erasure_does_not_shuffle_the_rows_of_other_accounts(run):
         "register_curated_tables",
         "append_exports_to_cleaned",
         "merge_health_exports",
+        "run_workflow_appending",
     ],
 )
 def test_rows_stream_to_their_days_without_being_sorted_in_memory(spark, run, job):
