@@ -119,6 +119,7 @@ def test_an_erasure_does_not_shuffle_the_rows_of_other_accounts(run):
         "append_exports_to_cleaned",
         "merge_health_exports",
         "run_workflow_appending",
+        "quarantine_implausible_readings",
     ],
 )
 def test_rows_stream_to_their_days_without_being_sorted_in_memory(spark, run, job):
