@@ -29,6 +29,19 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
+def representatives(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group integers below ``limit`` without sorting.
+
+    Gives one position for each distinct value, all other positions, and for each of those its place among the former.
+    """
+    positions, table = np.arange(len(values), dtype=np.int32), np.empty(limit, np.int32)
+    table[values] = positions
+    is_chosen = table.take(values) == positions
+    chosen, others = np.flatnonzero(is_chosen), np.flatnonzero(~is_chosen)
+    table[values[chosen]] = positions[: len(chosen)]
+    return chosen, others, table.take(values[others])
+
+
 def pairs_within(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of each two rows of one group, in portions no longer than the rows themselves."""
     stops = np.repeat(bounds[1:], np.diff(bounds))

@@ -4,12 +4,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from pulselake.llm.arrays import expand
+from pulselake.llm.arrays import representatives
 
 
 class Layers(NamedTuple):
@@ -33,6 +33,29 @@ class SparseGradient(NamedTuple):
     forks: np.ndarray
 
 
+class _Paths(NamedTuple):
+    """The ``forks`` between targets and their slots, level by level from the bottom, and the ``turns``, 0 or 1.
+
+    ``cases`` are the positions of the targets, longest path first, so each level holds the first ``size`` of them.
+    """
+
+    cases: np.ndarray
+    sizes: list[int]
+    forks: np.ndarray
+    turns: np.ndarray
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """For each fork, the value of its target."""
+        return _by_level(values.take(self.cases, axis=0), self.sizes)
+
+    def add(self, totals: np.ndarray, values: np.ndarray) -> None:
+        """Add to each target's row of ``totals`` the ``values`` of its forks."""
+        sums = totals.take(self.cases, axis=0)
+        for size, stop in zip(self.sizes, accumulate(self.sizes), strict=True):
+            sums[:size] += values[stop - size : stop]
+        _put_rows(totals, self.cases, sums)
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """Embeds ``reach`` symbols on either side, passes them through a tanh layer, and ends in a hierarchical softmax.
@@ -66,8 +89,9 @@ class WindowNetwork:
         return replace(self, bounds=(*bounds, len(counts)))
 
     def layers(self, flat: np.ndarray) -> Layers:
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self._shapes()])[:-1])
-        return Layers(*(part.reshape(shape) for part, shape in zip(parts, self._shapes(), strict=True)))
+        shapes = self._shapes()
+        spans = pairwise(accumulate(map(math.prod, shapes), initial=0))
+        return Layers(*(flat[first:stop].reshape(shape) for (first, stop), shape in zip(spans, shapes, strict=True)))
 
     def initial_weights(self, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Weights that predict each symbol by its count, whatever the context."""
@@ -84,13 +108,15 @@ class WindowNetwork:
         """The natural logarithm of each target's probability, given its row of ``contexts``."""
         order, result, layers = self._group_order(targets), np.empty(len(targets)), self.layers(weights)
         slots, cases = self._slot_of[targets[order]], np.arange(len(targets))
-        _, states, of_groups, of_members = self._forward(layers, contexts.take(order, axis=0), slots)
-        groups, members = np.divmod(slots, self.groups)
-        of_slots = np.log(of_groups[groups, cases].astype(np.float64) * of_members[members, cases] + 1e-60)
-        owners, forks, turns = self._paths(targets[order])
-        odds = _row_products(layers.fork.take(forks, axis=0), states.take(owners, axis=0))
-        losses = np.maximum(odds * (1 - 2 * turns), 0) + np.log1p(np.exp(-np.abs(odds)))
-        result[order] = of_slots - np.bincount(owners, losses, len(targets))
+        _, states, *levels = self._forward(layers, contexts.take(order, axis=0), slots)
+        of_slots = np.ones(len(cases))
+        for (shares, sums), chosen in zip(levels, self._choices(slots), strict=True):
+            of_slots *= shares.take(chosen * len(cases) + cases) / sums
+        totals, paths = np.log(of_slots + 1e-60), self._paths(targets[order], slots)
+        odds = _row_products(layers.fork.take(paths.forks, axis=0), paths.spread(states))
+        losses = np.maximum(odds * (1 - 2 * paths.turns), 0) + np.log1p(np.exp(-np.abs(odds)))
+        paths.add(totals[:, None], -losses[:, None])
+        result[order] = totals
         return result
 
     def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -105,24 +131,28 @@ class WindowNetwork:
         order, layers = self._group_order(targets), self.layers(weights)
         contexts, targets = contexts.take(order, axis=0), targets[order]
         slots, member_slopes = self._slot_of[targets], np.zeros_like(layers.member)
-        inputs, states, group_errors, member_errors = self._forward(layers, contexts, slots)
-        group_errors[slots // self.groups, np.arange(len(targets))] -= 1
-        member_errors[slots % self.groups, np.arange(len(targets))] -= 1
-        errors = group_errors.T @ layers.group.T
+        inputs, states, *levels = self._forward(layers, contexts, slots)
+        (group_errors, _), (member_errors, _) = levels
+        for (shares, sums), chosen in zip(levels, self._choices(slots), strict=True):
+            shares *= 1 / sums
+            shares.ravel()[chosen * len(targets) + np.arange(len(targets))] -= 1
+        errors, backward = np.empty_like(states), layers.member.transpose(0, 2, 1).copy()
         for group, cases in self._by_group(slots):
             member_slopes[group] = (member_errors[:, cases] @ states[cases]).T
-            errors[cases] += member_errors[:, cases].T @ layers.member[group].T
-        owners, forks, turns = self._paths(targets)
-        fork_weights, fork_states = layers.fork.take(forks, axis=0), states.take(owners, axis=0)
-        fork_errors = (0.5 + 0.5 * np.tanh(0.5 * _row_products(fork_weights, fork_states)) - turns)[:, None]
+            np.matmul(member_errors[:, cases].T, backward[group], out=errors[cases])
+        errors += group_errors.T @ layers.group.T.copy()
+        paths = self._paths(targets, slots)
+        fork_weights, fork_states = layers.fork.take(paths.forks, axis=0), paths.spread(states)
+        fork_errors = 0.5 + 0.5 * np.tanh(0.5 * _row_products(fork_weights, fork_states)) - paths.turns
+        fork_errors = _widened(fork_errors, self.hidden + 1)
         fork_weights *= fork_errors
         fork_states *= fork_errors
-        _add_rows(errors, owners, fork_weights)
-        errors = (errors * (1 - states * states))[:, :-1]
-        forks, fork_slopes = _sums_by_row(forks, fork_states)
-        input_errors = (errors @ layers.hidden[:-1].T).reshape(-1, self.embedding)
-        symbols, embedding_slopes = _sums_by_row(contexts.ravel(), input_errors)
-        hidden_slopes = np.vstack([inputs.T @ errors, errors.sum(axis=0)])
+        paths.add(errors, fork_weights)
+        errors *= 1 - states * states
+        forks, fork_slopes = _sums_by_row(paths.forks, fork_states, self.symbols)
+        input_errors = (errors[:, :-1] @ layers.hidden[:-1].T.copy()).reshape(-1, self.embedding)
+        symbols, embedding_slopes = _sums_by_row(contexts.ravel(), input_errors, self.symbols)
+        hidden_slopes = np.vstack([inputs.T @ errors, np.ones(len(errors), errors.dtype) @ errors])[:, :-1]
         slopes = Layers(embedding_slopes, hidden_slopes, (group_errors @ states).T, member_slopes, fork_slopes)
         return SparseGradient(slopes, symbols, forks)
 
@@ -139,30 +169,39 @@ class WindowNetwork:
         forks = (self.symbols - self.slots, self.hidden + 1)
         return (self.symbols, self.embedding), (inputs + 1, self.hidden), output, (self.groups, *output), forks
 
-    def _forward(self, layers: Layers, contexts: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For slots in order of their groups: inputs and states by row, and both levels' probabilities by column."""
+    def _forward(self, layers: Layers, contexts: np.ndarray, slots: np.ndarray) -> tuple:
+        """For slots in order of their groups: inputs and states by row, and both levels' ``_odds`` by column."""
         inputs = layers.embedding.take(contexts, axis=0).reshape(len(contexts), -1)
-        states = np.ones((len(contexts), self.hidden + 1), inputs.dtype)
-        states[:, :-1] = np.tanh(inputs @ layers.hidden[:-1] + layers.hidden[-1])
-        members = np.empty((self.groups, len(contexts)), inputs.dtype)
+        hidden = np.zeros((len(layers.hidden), self.hidden + 1), inputs.dtype)
+        hidden[:, :-1] = layers.hidden
+        states = inputs @ hidden[:-1]
+        states += hidden[-1]
+        np.tanh(states, out=states)
+        states[:, -1] = 1
+        members, columns = np.empty((self.groups, len(contexts)), inputs.dtype), states.T.copy()
         for group, cases in self._by_group(slots):
-            np.matmul(layers.member[group].T, states[cases].T, out=members[:, cases])
-        return inputs, states, _softmax(layers.group.T @ states.T), _softmax(members)
+            np.matmul(layers.member[group].T, columns[:, cases], out=members[:, cases])
+        return inputs, states, _odds(layers.group.T @ columns), _odds(members)
 
-    def _paths(self, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each fork between a target and its slot: the target's position, the fork, and the turn, 0 or 1.
-
-        In a slot of n symbols, node i forks into 2i and 2i + 1, and the nodes from n on are the symbols.
-        """
-        slots = self._slot_of[targets]
+    def _paths(self, targets: np.ndarray, slots: np.ndarray) -> _Paths:
+        """In a slot of n symbols, node i forks into 2i and 2i + 1, and the nodes from n on are the symbols."""
         firsts = self._bounds[slots]
         leaves = self._bounds[slots + 1] + targets - 2 * firsts
-        owners, heights = expand(np.frexp(leaves)[1] - 1)
-        nodes = leaves[owners] >> heights
-        return owners, (firsts - slots - 1)[owners] + (nodes >> 1), (nodes & 1).astype(np.float32)
+        depths = (np.frexp(leaves)[1] - 1).astype(np.int8)
+        sizes = (len(depths) - np.bincount(depths).cumsum()).tolist()
+        cases = np.argsort(-depths, kind="stable")[: sizes[0]]
+        leaves, roots = leaves[cases], _by_level((firsts - slots - 1)[cases], sizes)
+        nodes = np.concatenate([leaves[:size] >> height for height, size in enumerate(sizes)])
+        return _Paths(cases, sizes, roots + (nodes >> 1), (nodes & 1).astype(np.float32))
+
+    def _choices(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each slot's group, and its place in it."""
+        groups = slots // self.groups
+        return groups, slots - groups * self.groups
 
     def _group_order(self, targets: np.ndarray) -> np.ndarray:
-        return np.argsort((self._slot_of[targets] // self.groups).astype(np.uint16), kind="stable")
+        groups = self._slot_of.take(targets) // self.groups
+        return np.argsort(groups.astype(np.min_scalar_type(self.groups)), kind="stable")
 
     def _by_group(self, slots: np.ndarray) -> Iterator[tuple[int, slice]]:
         bounds = np.searchsorted(slots, np.arange(self.groups + 1) * self.groups).tolist()
@@ -196,7 +235,10 @@ class RmsProp:
             squares += _row_products(slopes, slopes) / weights.shape[1]
             self._row_squares[name][rows], self._last_steps[name][rows] = squares, self._steps
             rates = self._rate / np.sqrt(squares / memory + 1e-2)
-            weights[rows] = weights.take(rows, axis=0) - rates[:, None] * slopes
+            moved = _widened(-rates, weights.shape[1])
+            moved *= slopes
+            moved += weights.take(rows, axis=0)
+            _put_rows(weights, rows, moved)
 
 
 def _fork_odds(counts: np.ndarray) -> np.ndarray:
@@ -212,21 +254,43 @@ def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 
 
+def _by_level(values: np.ndarray, sizes: list[int]) -> np.ndarray:
+    return np.concatenate([values[:size] for size in sizes])
+
+
+def _widened(column: np.ndarray, width: int) -> np.ndarray:
+    """``column`` repeated side by side. Numpy is slow to broadcast over rows this short."""
+    return np.dot(column[:, None], np.ones((1, width), column.dtype))
+
+
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] = values``, moving each row as one item."""
+    item = f"V{matrix.shape[1] * matrix.itemsize}"
+    matrix.view(item).put(rows, values.astype(matrix.dtype, copy=False).view(item))
+
+
 def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    if totals.shape[1] % 2 == 0:
+        # As complex numbers, two cells are added at a time.
+        totals, values = (matrix.view(f"c{2 * matrix.itemsize}") for matrix in (totals, values))
     cells = np.arange(totals.size).reshape(totals.shape).take(rows, axis=0)
     np.add.at(totals.ravel(), cells.ravel(), values.ravel())
 
 
-def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and the sum of each one's ``values``."""
-    distinct, places = np.unique(rows, return_inverse=True)
-    totals = np.zeros((len(distinct), values.shape[1]), values.dtype)
-    _add_rows(totals, places, values)
-    return distinct, totals
+def _sums_by_row(rows: np.ndarray, values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, which lie below ``limit``, and the sum of each one's ``values``."""
+    chosen, others, places = representatives(rows, limit)
+    totals = values.take(chosen, axis=0)
+    _add_rows(totals, places, values.take(others, axis=0))
+    return rows[chosen], totals
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numerators and denominator of each column's softmax. Logits are shifted only if they are extreme."""
+    with np.errstate(over="ignore"):
+        odds = np.exp(logits)
+        sums = odds.sum(axis=0)
+    if not np.all((sums > 1e-12) & (sums < 1e30)):
+        odds = np.exp(logits - logits.max(axis=0))
+        sums = odds.sum(axis=0)
+    return odds, sums

@@ -112,3 +112,18 @@ def test_odd_tables(spark):
     ]
     assert rows[:2] == [(0, 0.0, None)] * 2 and rows[2] == pytest.approx(rows[3]) and rows[2][1] < 0
     assert score_pseudo_likelihood(docs.limit(0), untrained).count() == 0
+
+
+def test_a_gradient_sums_repeated_rows_without_sorting_them(monkeypatch):
+    rng = np.random.default_rng(19)
+    network = WindowNetwork(groups=3).covering(np.ones(60))
+    weights = rng.normal(size=len(network.initial_weights(np.ones(60), rng)))
+    contexts, targets = rng.integers(60, size=(200, 4)), rng.integers(60, size=200)
+    one_by_one = sum(network.gradient(weights, contexts[[n]], targets[[n]]) for n in range(200))
+    monkeypatch.setattr(np, "unique", lambda *_, **__: pytest.fail("the rows were sorted"))
+    assert np.allclose(network.gradient(weights, contexts, targets), one_by_one)
+
+
+def test_extreme_weights_still_give_probabilities():
+    weights = (300 * random_weights(np.random.default_rng(20))).astype(np.float32)
+    assert np.exp(TINY.log_probabilities(weights, np.tile([4, 7], (9, 1)), np.arange(9))).sum() == pytest.approx(1)
