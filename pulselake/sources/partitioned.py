@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.datasets import DAY_COLUMNS
-from pulselake.functions.sql import literals
+from pulselake.functions.sql import literals, union_all
 from pulselake.operators.lookup import sift
 from pulselake.session import default_settings
 from pulselake.sources.storage import Storage
@@ -213,7 +213,7 @@ class PartitionedTable:
         on, ``recover`` completes whatever a stop leaves undone.
         """
         with self._storage.working_folder(f"{self.path}/_rewrites") as folder:
-            staged = write_table(rows, f"{folder}/rows")
+            staged = self._stage(rows, f"{folder}/rows", layout)
             if before:
                 before(staged)
             self._storage.write_text(f"{folder}/partitions.json", json.dumps(list(partitions)))
@@ -228,8 +228,19 @@ class PartitionedTable:
 
     def staged_leftovers(self) -> DataFrame:
         """The rows that stopped rewrites have left under ``_rewrites``. A later run never removes them."""
-        folders = list(self._storage.glob(f"{self.path}/_rewrites/*/rows"))
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._read_folders([])
+        folders = self._storage.glob(f"{self.path}/_rewrites/*/rows")
+        return union_all([self._read_folders([]), *map(self.spark.read.schema(self.schema).parquet, folders)])
+
+    def _stage(self, rows: DataFrame, path: str, layout: Layout | None) -> DataFrame:
+        """Write ``rows`` to a new ``path`` and return them as stored.
+
+        Rows that won't be shuffled again keep to one partition per file. A task reads only a few dozen files,
+        but if each mixed partitions, it could meet hundreds and would sort nearly all its rows to write them.
+        """
+        if layout is not as_read:
+            return write_table(rows, path)
+        PartitionedTable(self.spark, path, self._columns, self.partition_by)._write(rows, "error", {}, as_read)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def _pending_rewrites(self) -> Iterator[tuple[str, DataFrame, set[Partition]]]:
         for marker in self._storage.glob(f"{self.path}/_rewrites/*/pending"):

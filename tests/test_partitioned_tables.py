@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from pulselake.sources.partitioned import RowCountMismatch
+from pulselake.sources.partitioned import RowCountMismatch, as_read
 from pulselake.sources.workspace import materialized, new_folder, shared_folder
 from tests.rows import data_files, values
 from tests.stops import stopping_at
@@ -81,6 +81,17 @@ def test_a_rewrite_that_stops_inside_the_overwrite_is_completed_once(table, rows
     assert values(table.read(), "id", "name") == [(1, "a"), (2, "B"), (3, "c")]
 
 
+def test_stopped_rewrites_are_completed_and_found_however_they_were_staged(table, rows):
+    table.append(rows("(1, 'a', 1), (2, 'a', NULL), (3, 'a', 3)"))
+    for name, layout in [("b", as_read), ("c", None), ("d", as_read)]:
+        with stopping_at(table.path, losing="part=1"):
+            table.rewrite(rows(f"(1, '{name}', 1), (2, '{name}', NULL)"), {(1,), (None,), (3,)}, layout=layout)
+        pending = values(table.read())
+        table.recover()
+        assert pending == values(table.read()) == [(1, name, 1), (2, name, None)]
+    assert values(table.staged_leftovers()) == [(n, name, part) for n, part in [(1, 1), (2, None)] for name in "bcd"]
+
+
 def test_a_failed_check_leaves_the_table_as_it_was(table, rows):
     table.append(rows("(1, 'a', 1), (2, 'b', 1)"))
     before = data_files(table.path)

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from pulselake.datasets import HEALTH
 from pulselake.operators import lookup
+from pulselake.plans.loading import import_history, merge_exports
 from pulselake.quality import repairs
 from pulselake.queries.index import all_jobs
 from pulselake.sources import tables
 from tests.rows import DAY, INPUT_TABLES, at, frame, reading, record, session, upload, values, write_part
+from tests.stops import stopping_at
 
 READINGS, ACCOUNTS = 3000, 30
 
@@ -130,6 +132,18 @@ def test_rows_stream_to_their_days_without_being_sorted_in_memory(spark, run, jo
     assert min(write.open_files for write in by_day) > 3
 
 
+def test_a_merge_over_many_days_stages_each_in_its_own_files(spark, lake):
+    days = [DAY - dt.timedelta(days=n) for n in range(40)]
+    history = [reading(f"{day} 08:00", account) for day in days for account in (1, 2)]
+    import_history(lake, HEALTH, frame(spark, tables.HEALTH_READINGS, history))
+    cleaned, files = lake.cleaned(HEALTH), frame(spark, tables.EXPORT_FILES, [upload(1, f"{DAY} 09:00,100")])
+    with stopping_at(cleaned.path):
+        merge_exports(lake, HEALTH, files)
+    staged = set(values(cleaned.staged_leftovers(), "input_file_name()", "make_date(year, month, day)"))
+    assert {day for _, day in staged} == set(days)
+    assert len({file for file, _ in staged}) == len(staged)
+
+
 def test_deduplication_shuffles_the_readings_once(run):
     rows, writes = run("dedupe_cleaned_health")
     assert len(rows) == READINGS
